@@ -3,65 +3,61 @@
 A count, a sum and a sum of squares held as decimals can be added, subtracted and accumulated in
 any order without losing a digit. Doubles appear only in the last step, after the sums have been
 moved to the mean, so large values that lie close together keep their spread.
+
+The formulas take and return Spark SQL text, so their arguments may be columns or aggregates.
 """
 
 from math import isqrt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from shelfwatch.functions.columns import ColumnOrName, column, div
 from shelfwatch.functions.clock import SECOND
 
 EXACT = "decimal(38,0)"
 SIGMAS = 3
 
 
-def exact(value: ColumnOrName) -> Column:
+def exact(value: str) -> str:
     """An integer as a decimal, whose sums have room for 38 digits."""
-    return column(value).cast(EXACT)
+    return f"CAST({value} AS {EXACT})"
 
 
-def square(value: ColumnOrName) -> Column:
+def square(value: str) -> str:
     """The exact square of an integer."""
-    return exact(value) * exact(value)
+    return f"({exact(value)} * {exact(value)})"
 
 
-def square_parts(ns: ColumnOrName) -> tuple[Column, Column]:
+def square_parts(ns: str) -> tuple[str, str]:
     """Squared nanoseconds as ``(whole, rest)``, meaning ``whole * 10**18 + rest``.
 
     One such square nearly fills a decimal, so the two parts are summed separately.
     """
-    fraction = exact(column(ns) % SECOND)
-    return square(div(ns, SECOND)), fraction * (exact(ns) * 2 - fraction)
+    fraction = exact(f"{ns} % {SECOND}")
+    return square(f"{ns} div {SECOND}"), f"({fraction} * (2 * {exact(ns)} - {fraction}))"
 
 
-def mean(n: ColumnOrName, total: ColumnOrName) -> Column:
+def mean(n: str, total: str) -> str:
     """The mean of ``n`` values; null when there are none."""
-    return F.try_divide(column(total).cast("double"), n)
+    return f"try_divide(double({total}), {n})"
 
 
-def deviation(n: ColumnOrName, total: ColumnOrName, squares: ColumnOrName) -> Column:
+def deviation(n: str, total: str, squares: str) -> str:
     """The population deviation of ``n`` integers; null when there are none."""
-    n, centre, excess = _centre(n, total)
-    around_centre = column(squares) - centre * (column(total) + excess)
-    return _deviation(n, around_centre.cast("double"), excess)
+    centre, excess = _centre(n, total)
+    return _deviation(n, f"double({squares} - {centre} * ({total} + {excess}))", excess)
 
 
-def fine_deviation(n: ColumnOrName, total: ColumnOrName, whole: ColumnOrName, rest: ColumnOrName) -> Column:
+def fine_deviation(n: str, total: str, whole: str, rest: str) -> str:
     """The population deviation of ``n`` nanosecond values, from sums of their ``square_parts``."""
-    n, centre, excess = _centre(n, total)
+    centre, excess = _centre(n, total)
     centre_whole, centre_rest = square_parts(centre)
-    high = column(whole) - centre_whole * n
-    low = column(rest) - centre_rest * n - excess * centre * 2
-    exactly = F.try_add(F.try_multiply(high, F.lit(SECOND**2)), low).cast("double")
-    nearly = high.cast("double") * SECOND**2 + low.cast("double")
-    return _deviation(n, F.coalesce(exactly, nearly), excess)
+    high = f"({whole} - {n} * {centre_whole})"
+    low = f"({rest} - {n} * {centre_rest} - 2 * {excess} * {centre})"
+    exactly = f"double(try_add(try_multiply({high}, {SECOND**2}), {low}))"
+    return _deviation(n, f"coalesce({exactly}, double({high}) * {SECOND**2} + double({low}))", excess)
 
 
-def upper_limit(centre: ColumnOrName, spread: ColumnOrName) -> Column:
+def upper_limit(centre: str, spread: str) -> str:
     """The upper control limit: a mean plus three deviations."""
-    return column(centre) + SIGMAS * column(spread)
+    return f"({centre} + {SIGMAS} * {spread})"
 
 
 def integer_limits(n: int, total: int, squares: int) -> tuple[int, int]:
@@ -70,12 +66,11 @@ def integer_limits(n: int, total: int, squares: int) -> tuple[int, int]:
     return -((reach - total) // n), (total + reach) // n
 
 
-def _centre(n: ColumnOrName, total: ColumnOrName) -> tuple[Column, Column, Column]:
-    """The count (null for 0), the integer part of the mean, and what the total exceeds it by."""
-    n = F.nullif(n, F.lit(0))
-    centre = div(total, n)
-    return n, centre, column(total) - exact(centre) * n
+def _centre(n: str, total: str) -> tuple[str, str]:
+    """An integer near the mean, and what is left of the total once all values are moved by it."""
+    centre = f"bigint({mean(n, total)})"
+    return centre, f"({total} - {n} * {exact(centre)})"
 
 
-def _deviation(n: Column, around_centre: Column, excess: Column) -> Column:
-    return F.sqrt(around_centre / n - F.pow(excess.cast("double") / n, 2))
+def _deviation(n: str, around_centre: str, excess: str) -> str:
+    return f"if({n} > 0, sqrt(greatest({around_centre} / {n} - pow(double({excess}) / {n}, 2), 0)), NULL)"

@@ -7,7 +7,7 @@ from shelfwatch.jobs.facts import overrule
 from shelfwatch.jobs.rollups import attempt_rows
 from shelfwatch.operators.attempts import describe_changes
 from shelfwatch.operators.facts import current_facts
-from shelfwatch.operators.keyed import corrections, latest, sharing
+from shelfwatch.operators.keyed import corrections, sharing
 from shelfwatch.runtime import cached, checkpoint, together
 from shelfwatch.sources.warehouse import ATTEMPTS, ITEM_STATS, STATUSES, UPLOADS, Warehouse
 
@@ -36,7 +36,6 @@ def upsert_item_stats(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """
     table = warehouse[ITEM_STATS]
     before = table.read().selectExpr("item_id", "arrival_seq AS stored_seq")
-    table.upsert(latest(writes, ITEM_STATS.key))
-    table.compact()
+    table.merge(writes)
     change = F.expr("CASE WHEN stored_seq IS NULL THEN 'inserted' WHEN stored_seq < arrival_seq THEN 'updated' ELSE 'kept' END")
     return table.read().join(before, "item_id", "left").select("item_id", "stat", "bucket", change.alias("change"))

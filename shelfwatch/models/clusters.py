@@ -52,9 +52,8 @@ def _standardised(sellers: DataFrame) -> tuple[int, Column]:
 
     The measures are taken in billionths, so that their sums are exact in any order.
     """
-    n = F.count("*")
-    units = [F.expr(f"bigint({measure} * 1e9)") for measure in _MEASURES]
-    sums = [(F.sum(moments.exact(unit)), F.sum(moments.square(unit))) for unit in units]
-    count, *scales = sellers.agg(n, *(F.array(moments.mean(n, total), moments.deviation(n, total, squares)) for total, squares in sums)).first()
-    scaled = ((unit - mean) / deviation if deviation else F.lit(0.0) for unit, (mean, deviation) in zip(units, scales, strict=True))
+    units = [f"bigint({measure} * 1e9)" for measure in _MEASURES]
+    sums = [("count(*)", f"sum({moments.exact(unit)})", f"sum({moments.square(unit)})") for unit in units]
+    count, *scales = sellers.selectExpr("count(*)", *(f"array({moments.mean(*each[:2])}, {moments.deviation(*each)})" for each in sums)).first()
+    scaled = ((F.expr(unit) - mean) / deviation if deviation else F.lit(0.0) for unit, (mean, deviation) in zip(units, scales, strict=True))
     return count, F.array(*scaled)

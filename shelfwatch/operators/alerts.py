@@ -39,18 +39,18 @@ def has_held(seconds: Column | int) -> Column:
 def evaluate(samples: DataFrame, rules: DataFrame, by: Sequence[str] = PER_DEPLOYMENT) -> DataFrame:
     """One evaluation per rule, ``by`` and time at which the rule's metric was sampled.
 
-    ``value`` and ``max_value`` are the extremes of the breaching samples, in any segment.
+    ``value`` and ``max_value`` are the extremes of the breaching samples in any segment, and
+    null where the rule doesn't hold.
     """
     breach = F.when(breaches(), F.col("value"))
     return (
         samples.join(rules, "metric")
         .groupBy("alert", *by, "for_seconds", "eval_ts")
         .agg(F.min(breach).alias("value"), F.max(breach).alias("max_value"))
-        .withColumn("holds", F.col("value").isNotNull())
     )
 
 
-def in_runs(evaluations: DataFrame, series: Sequence[str]) -> DataFrame:
+def in_runs(evaluations: DataFrame, series: Sequence[str], holds: Column) -> DataFrame:
     """The evaluations that hold, with their run's start, ``active_since``, and the ``next_ts`` sampled.
 
     Runs are found within each hour, and a second window over one row per hour tells where the
@@ -61,6 +61,10 @@ def in_runs(evaluations: DataFrame, series: Sequence[str]) -> DataFrame:
     starts = ~_continues(F.lag("holds").over(in_hour), F.lag("eval_ts").over(in_hour), "eval_ts")
     local = (
         evaluations.withColumn("hour", period_number("eval_ts", HOUR))
+        # Saying here what the join below implies makes its two sides start with the same shuffle.
+        .where("hour IS NOT NULL")
+        .repartition(*hourly)
+        .withColumn("holds", holds)
         .withColumns({"since": F.when(starts, F.col("eval_ts")), "next_ts": F.lead("eval_ts").over(in_hour)})
         .withColumn("since", F.max("since").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
     )
@@ -95,7 +99,7 @@ def in_runs(evaluations: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def rule_runs(samples: DataFrame, rules: DataFrame, by: Sequence[str] = PER_DEPLOYMENT) -> DataFrame:
     """Evaluate the rules over the samples and place each breach in its run."""
-    return in_runs(evaluate(samples, rules, by), ["alert", *by])
+    return in_runs(evaluate(samples, rules, by), [*by, "alert", "for_seconds"], F.expr("value IS NOT NULL"))
 
 
 def states(runs: DataFrame, rules: DataFrame, by: Sequence[str] = PER_DEPLOYMENT) -> DataFrame:
@@ -164,9 +168,9 @@ def idle_segments(samples: DataFrame, for_seconds: int = IDLE_SECONDS) -> DataFr
         samples.where((F.col("metric") == "created_items") & F.col("segment").isin(*SEGMENTS))
         .groupBy("deployment_id", "eval_ts")
         .agg(F.when(idle(GLOBAL), GLOBAL).when(idle(HOME), HOME).alias("idle_segment"))
-        .withColumn("holds", F.col("idle_segment").isNotNull())
     )
-    return in_runs(evaluations, PER_DEPLOYMENT).select("deployment_id", "eval_ts", "idle_segment", "active_since", _state(for_seconds))
+    runs = in_runs(evaluations, PER_DEPLOYMENT, F.expr("idle_segment IS NOT NULL"))
+    return runs.select("deployment_id", "eval_ts", "idle_segment", "active_since", _state(for_seconds))
 
 
 def breached_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:

@@ -10,17 +10,18 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import div
-from shelfwatch.functions.clock import SECOND, bucket_of, timestamp_of
+from shelfwatch.functions.clock import MICROSECOND, SECOND, bucket_of
 from shelfwatch.operators.keyed import add_up, lookup
 
 ATTEMPT_KEY = ("item_id", "company_id", "country", "origin")
 ATTEMPT_COLUMNS = ("date_create", *ATTEMPT_KEY, "is_created", "attempt", "full_time")
 
+_OUTCOMES = {"ever": "ever_created", "first": "first_created"}
+
 
 def attempt_starts(uploads: DataFrame, *also_by: str) -> DataFrame:
     """Each attempt's first upload time, ``start_ns``, and its number of ``tries``."""
-    return uploads.groupBy(*also_by, *ATTEMPT_KEY).agg(F.min("ts").alias("start_ns"), F.count("*").alias("tries"))
+    return uploads.groupBy(*also_by, *ATTEMPT_KEY).agg(F.expr("min(ts) AS start_ns"), F.expr("count(*) AS tries"))
 
 
 def item_outcomes(statuses: DataFrame) -> DataFrame:
@@ -54,17 +55,16 @@ def time_attempts(
         starts = attempt_starts(uploads.withColumn("block_start", bucket_of("ts", block)), "block_start")
     else:
         starts = attempt_starts(uploads)
-    start = F.col("start_ns")
-    is_created = F.coalesce({"ever": "ever_created", "first": "first_created"}[outcome], F.lit(False))
-    full_ns = F.greatest(F.when(is_created, F.col("published_ns") - start), F.lit(0))
-    return lookup(starts, item_outcomes(statuses), ["item_id"]).select(
+    is_created = f"coalesce({_OUTCOMES[outcome]}, false)"
+    full_ns = f"if({is_created}, greatest(published_ns - start_ns, 0), 0)"
+    return lookup(starts, item_outcomes(statuses), ["item_id"]).selectExpr(
         *starts.columns,
         "created_ns",
-        timestamp_of(start).alias("date_create"),
-        is_created.alias("is_created"),
-        F.coalesce(div(F.col("last_up_ns") - start, SECOND), F.lit(0)).alias("attempt"),
-        full_ns.alias("full_ns"),
-        (full_ns / SECOND).alias("full_time"),
+        f"timestamp_micros(start_ns div {MICROSECOND}) AS date_create",
+        f"{is_created} AS is_created",
+        f"coalesce((last_up_ns - start_ns) div {SECOND}, 0) AS attempt",
+        f"{full_ns} AS full_ns",
+        f"{full_ns} / {SECOND} AS full_time",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import div
 from shelfwatch.functions.clock import DAY, day_of, month_of
 from shelfwatch.operators.attempts import item_outcomes
-from shelfwatch.operators.keyed import lookup
+from shelfwatch.operators.keyed import gathered, lookup
 
 SELLER_DAY = ("ts", "company_id", "country")
 STATE_KEY = ("company_id", "ts", "country", "origin", "item_id")
@@ -39,16 +39,11 @@ def daily_counts(state: DataFrame) -> DataFrame:
 def daily_maps(state: DataFrame) -> DataFrame:
     """``daily_counts`` with the origins as map keys. An origin without such items is left out."""
     maps = {"origins": "items", "item_origins": "created_items", "try_item_origins": "tried_items"}
-    return (
-        daily_counts(state)
-        .groupBy(*SELLER_DAY)
-        .agg(
-            *(
-                F.expr(f"map_from_entries(sort_array(collect_list((origin, {n})) FILTER (WHERE {n} > 0))) AS {name}")
-                for name, n in maps.items()
-            )
-        )
+    collected = (
+        F.expr(f"map_from_entries(sort_array(collect_list((origin, {n})) FILTER (WHERE {n} > 0))) AS {name}")
+        for name, n in maps.items()
     )
+    return gathered(daily_counts(state), SELLER_DAY, *collected)
 
 
 def monthly_counts(state: DataFrame) -> DataFrame:

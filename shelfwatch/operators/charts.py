@@ -23,14 +23,14 @@ def throughput(attempts: DataFrame, widths: Sequence[int] = (1, 60, 3600)) -> Da
     second, width = F.col("second"), F.col("width_seconds")
     return (
         attempts.groupBy(div("start_ns", SECOND).alias("second"))
-        .agg(*map(F.expr, _COUNTS), F.sum(moments.exact("attempt")).alias("attempt_sum"))
+        .agg(*map(F.expr, _COUNTS), F.expr(f"sum({moments.exact('attempt')}) AS attempt_sum"))
         .select("*", F.explode(F.lit(list(widths))).alias("width_seconds"))
         .groupBy(width, F.timestamp_seconds(second - second % width).alias("bucket"))
         .agg(
             F.expr("sum(attempts) AS n"),
             F.expr("sum(attempts - failed) AS n_created"),
             percent(F.sum("failed"), F.sum("attempts")).alias("failure_pct"),
-            moments.mean(F.sum("attempts"), F.sum("attempt_sum")).alias("avg_attempt"),
+            F.expr(moments.mean("sum(attempts)", "sum(attempt_sum)")).alias("avg_attempt"),
         )
     )
 

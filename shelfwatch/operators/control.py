@@ -40,7 +40,7 @@ def failure_chart(attempts: DataFrame, width: int = HOUR) -> DataFrame:
         attempts.groupBy(bucket_of("start_ns", width).alias("bucket")).agg(F.expr("count(*) AS n"), F.expr("count_if(NOT is_created) AS failed"))
     )
     centre = buckets.agg(percent(F.sum("failed"), F.sum("n"))).scalar()
-    limit = moments.upper_limit("centre", F.expr("sqrt(centre * (100 - centre) / n)"))
+    limit = F.expr(moments.upper_limit("centre", "sqrt(centre * (100 - centre) / n)"))
     return (
         buckets.select("bucket", "n", percent("failed", "n").alias("failure_pct"), centre.alias("centre"))
         .withColumn("upper_limit", F.least(limit, F.lit(100.0)))
@@ -51,8 +51,8 @@ def failure_chart(attempts: DataFrame, width: int = HOUR) -> DataFrame:
 def outliers(attempts: DataFrame) -> DataFrame:
     """The attempts that took longer than the mean plus three deviations of all attempts."""
     timed = stage(attempts.select(*ATTEMPT_KEY, "date_create", "attempt", "tries"))
-    sums = (F.count("*"), F.sum(moments.exact("attempt")), F.sum(moments.square("attempt")))
-    bound = timed.agg(moments.upper_limit(moments.mean(*sums[:2]), moments.deviation(*sums)))
+    sums = "count(*)", f"sum({moments.exact('attempt')})", f"sum({moments.square('attempt')})"
+    bound = timed.selectExpr(moments.upper_limit(moments.mean(*sums[:2]), moments.deviation(*sums)))
     return timed.withColumn("upper_bound", bound.scalar()).where("attempt > upper_bound")
 
 
@@ -78,25 +78,25 @@ def trimmed_limits(attempts: DataFrame, times_per_task: int = TIMES_PER_TASK) ->
     small = kept.join(large, "origin", "left_anti").groupBy("origin").applyInPandas(_trim, _KEPT)
     left = _sums(small.unionByName(kept.join(large, "origin", "left_semi")))
     mean, deviation = moments.mean("kept", "total"), moments.deviation("kept", "total", "squares")
-    return left.join(histogram.groupBy("origin").agg(F.sum("weight").alias("n")), "origin").select(
+    return left.join(histogram.groupBy("origin").agg(F.sum("weight").alias("n")), "origin").selectExpr(
         "origin",
         "n",
         "kept",
-        F.col("trims").alias("rounds"),
-        mean.alias("mean_time"),
-        deviation.alias("stddev_time"),
-        moments.upper_limit(mean, deviation).alias("upper_bound"),
+        "trims AS rounds",
+        f"{mean} AS mean_time",
+        f"{deviation} AS stddev_time",
+        f"{moments.upper_limit(mean, deviation)} AS upper_bound",
     )
 
 
 def _sums(kept: DataFrame) -> DataFrame:
     return kept.groupBy("origin", "trims").agg(
-        F.count("*").alias("times"),
-        F.min("attempt").alias("least"),
-        F.max("attempt").alias("greatest"),
-        F.sum("weight").alias("kept"),
-        F.sum(moments.exact("attempt") * F.col("weight")).alias("total"),
-        F.sum(moments.square("attempt") * F.col("weight")).alias("squares"),
+        F.expr("count(*) AS times"),
+        F.expr("min(attempt) AS least"),
+        F.expr("max(attempt) AS greatest"),
+        F.expr("sum(weight) AS kept"),
+        F.expr(f"sum(weight * {moments.exact('attempt')}) AS total"),
+        F.expr(f"sum(weight * {moments.square('attempt')}) AS squares"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
-from shelfwatch.functions.columns import ColumnOrName, ceil_div, div, percent
+from shelfwatch.functions.columns import ceil_div, div, percent
 from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, nanos, period_start, timestamp_of
 from shelfwatch.functions.market import GLOBAL, HOME, SEGMENTS, segment_of
 from shelfwatch.operators.keyed import add_up, stack
@@ -23,6 +23,9 @@ from shelfwatch.runtime import checkpoint, stage
 
 GAUGE_STEP = 10 * SECOND
 RECENT = MINUTE
+LATENCY_GAUGES = ("avg_attempt", "stddev_attempt", "upper_bound_attempt")
+
+_TIME_SUMS = {"started": "1", "attempt_sum": moments.exact("attempt"), "attempt_squares": moments.square("attempt")}
 
 
 def gauges_at(uploads: DataFrame, attempts: DataFrame, as_of: datetime, lookback: int = RECENT) -> DataFrame:
@@ -38,7 +41,7 @@ def gauges_at(uploads: DataFrame, attempts: DataFrame, as_of: datetime, lookback
         .agg(*_time_sums(), F.count_if(recent).alias("attempts"), F.count_if(recent & ~created).alias("failed"))
     )
     totals = groups.agg(
-        *_latency(F.sum("started"), F.sum("attempt_sum"), F.sum("attempt_squares")),
+        *_latency(*(f"sum({name})" for name in _TIME_SUMS)),
         percent(F.sum("failed"), F.sum("attempts")).alias("failure_rate"),
         *_segment_counts(),
     )
@@ -60,7 +63,7 @@ def attempt_ticks(attempts: DataFrame, step: int = GAUGE_STEP, lookback: int = R
         .select("*", each_tick())
         .selectExpr(
             "tick",
-            *(f"if(tick = first_tick, {name}, 0) AS {name}" for name in ("started", "attempt_sum", "attempt_squares")),
+            *(f"if(tick = first_tick, {name}, 0) AS {name}" for name in _TIME_SUMS),
             "started AS attempts",
             "failed",
         )
@@ -93,41 +96,48 @@ def seller_ticks(uploads: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
 def accumulate(contributions: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
     """The gauges at every tick of each day that has a ``new_sellers`` value, silent ticks too.
 
-    ``contributions`` stacks ``attempt_ticks`` and ``seller_ticks``. History is first carried
-    across days, one row for each, and then accumulated within every day in parallel.
+    ``contributions`` stacks ``attempt_ticks`` and ``seller_ticks``, and is read twice. History is
+    carried across days, one row for each, and then accumulated within every day in parallel.
+    Silent ticks are filled in last, as copies of the tick before.
     """
-    carried = ("started", "attempt_sum", "attempt_squares")
-    current = ("attempts", "failed", "created_ru", "created_global")
-    dated = contributions.withColumn("day_no", div("tick", DAY // step))
-    earlier_days = Window.orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
-    grid = (
+    per_day = DAY // step
+    growing = (*_TIME_SUMS, "new_sellers")
+    dated = contributions.selectExpr("*", f"tick div {per_day} AS day_no")
+    earlier_days = "OVER (ORDER BY day_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    midnights = (
         dated.groupBy("day_no")
-        .agg(*(F.sum(name).alias(name) for name in (*carried, "new_sellers")))
-        .withColumns({name: F.sum(name).over(earlier_days) for name in carried})
-        .where("new_sellers IS NOT NULL")
-        .repartition("day_no")
-        .select("day_no", ticks_of_day("day_no", step), *carried)
-        .selectExpr("day_no", "tick", "true AS shown", *(f"if(tick % {DAY // step} = 0, {name}, NULL) AS {name}" for name in carried))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in growing))
+        .selectExpr(
+            "day_no",
+            f"day_no * {per_day} AS tick",
+            "int(new_sellers IS NOT NULL) AS shown",
+            *(f"sum({name}) {earlier_days} AS {name}" for name in _TIME_SUMS),
+        )
     )
-    by_tick = Window.partitionBy("day_no").orderBy("tick")
-    so_far = by_tick.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    this_tick = by_tick.rangeBetween(Window.currentRow, Window.currentRow)
+    recent = ("attempts", "failed", "created_ru", "created_global")
+    in_day = "PARTITION BY day_no ORDER BY tick"
     return (
-        stack(grid, dated)
-        .select(
-            "tick",
-            "shown",
-            *(F.sum(name).over(so_far).alias(name) for name in (*carried, "new_sellers")),
-            *(F.sum(name).over(this_tick).alias(name) for name in current),
+        stack(midnights, dated)
+        .repartition("day_no")
+        .groupBy("day_no", "tick")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*growing, *recent, "shown")))
+        .selectExpr(
+            "tick AS first_tick",
+            f"coalesce(lead(tick) OVER ({in_day}), (day_no + 1) * {per_day}) - 1 AS last_tick",
+            *(f"sum({name}) OVER ({in_day} ROWS UNBOUNDED PRECEDING) AS {name}" for name in (*growing, "shown")),
+            *recent,
         )
-        .where("shown")
+        .where("shown > 0")
+        .select("*", *_latency(*_TIME_SUMS))
+        .select("*", each_tick())
+        .withColumns({name: F.expr(f"if(tick = first_tick, {name}, 0)") for name in recent})
         .select(
             period_start("tick", step).alias("eval_ts"),
-            F.expr("coalesce(new_sellers, 0) AS unique_sellers"),
-            *_latency(*carried),
+            F.expr("new_sellers AS unique_sellers"),
+            *LATENCY_GAUGES,
             percent("failed", "attempts").alias("failure_rate"),
-            F.expr("coalesce(created_ru, 0) AS created_ru"),
-            F.expr("coalesce(created_global, 0) AS created_global"),
+            "created_ru",
+            "created_global",
         )
     )
 
@@ -140,7 +150,7 @@ def gauge_series(uploads: DataFrame, attempts: DataFrame, step: int = GAUGE_STEP
 
 def as_samples(gauges: DataFrame) -> DataFrame:
     """Rows of gauges as a labelled time series: ``eval_ts``, ``metric``, ``segment``, ``value``."""
-    plain = ("unique_sellers", "avg_attempt", "stddev_attempt", "upper_bound_attempt", "failure_rate")
+    plain = ("unique_sellers", *LATENCY_GAUGES, "failure_rate")
     samples = [f"('{name}', string(NULL), double({name}))" for name in plain] + [
         f"('created_items', '{HOME}', double(created_ru))",
         f"('created_items', '{GLOBAL}', double(created_global))",
@@ -170,7 +180,7 @@ def trailing_gauges(uploads: DataFrame, attempts: DataFrame, step: int = HOUR, l
             F.bool_or("shown").alias("shown"),
             F.count("company_id").alias("unique_sellers"),
             F.expr("coalesce(sum(started), 0) AS attempts"),
-            *_latency(F.sum("started"), F.sum("attempt_sum"), F.sum("attempt_squares")),
+            *_latency(*(f"sum({name})" for name in _TIME_SUMS)),
         )
         .where("shown")
         .select(period_start("tick", step).alias("eval_ts"), "*")
@@ -190,26 +200,19 @@ def segment_summary(attempts: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(started), 0) AS attempts"),
             F.count("item_id").alias("created_items"),
             percent(failed, F.sum("started")).alias("failure_rate"),
-            *_latency(F.sum("started"), F.sum("attempt_sum"), F.sum("attempt_squares")),
+            *_latency(*(f"sum({name})" for name in _TIME_SUMS)),
         )
     )
 
 
 def _time_sums() -> list[Column]:
-    return [
-        F.count("*").alias("started"),
-        F.sum(moments.exact("attempt")).alias("attempt_sum"),
-        F.sum(moments.square("attempt")).alias("attempt_squares"),
-    ]
+    return [F.expr(f"sum({term}) AS {name}") for name, term in _TIME_SUMS.items()]
 
 
-def _latency(n: ColumnOrName, total: ColumnOrName, squares: ColumnOrName) -> list[Column]:
+def _latency(n: str, total: str, squares: str) -> list[Column]:
     mean, deviation = moments.mean(n, total), moments.deviation(n, total, squares)
-    return [
-        mean.alias("avg_attempt"),
-        deviation.alias("stddev_attempt"),
-        moments.upper_limit(mean, deviation).alias("upper_bound_attempt"),
-    ]
+    values = mean, deviation, moments.upper_limit(mean, deviation)
+    return [F.expr(f"{value} AS {name}") for name, value in zip(LATENCY_GAUGES, values, strict=True)]
 
 
 def _segment_counts() -> list[Column]:

@@ -1,9 +1,9 @@
 """Rows that share a key: picking the current one, adding them up, and joining on hot keys."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -23,8 +23,9 @@ def latest(rows: DataFrame, key: Sequence[str], arrival: Sequence[str] = ("arriv
     Spark applies the rank limit before the shuffle too, so a key delivered a billion times
     sends one row per input partition.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, arrival))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    # A key's last column is its most selective, and sorting is fastest with that one in front.
+    rank = f"row_number() OVER (PARTITION BY {', '.join(reversed(key))} ORDER BY {', '.join(f'{name} DESC' for name in arrival)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def latest_counted(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
@@ -53,6 +54,16 @@ def corrections(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
     return add_up(after.unionByName(undone), key)
 
 
+def gathered(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate keys that each have a few already reduced rows, typically into arrays or maps.
+
+    Such rows lie in different tasks, so they are shuffled as they are. Spark sorts in order to
+    collect, and with the key's hash in front it seldom has to compare more than that.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key)).repartition("_hash")
+    return hashed.groupBy("_hash", *key).agg(*aggregates).drop("_hash")
+
+
 def lookup(rows: DataFrame, values: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join one row of ``values`` per non-null key to ``rows``, in which any key may be hot.
 
@@ -72,6 +83,11 @@ def sharing(rows: DataFrame, id_column: str, broadcast_limit: int = BROADCAST_KE
     they are few, so that the large table is not shuffled; otherwise it is a shuffle join.
     """
     ids = rows.select(id_column).distinct()
-    count, low, high = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    wanted = F.broadcast(ids) if count <= broadcast_limit else ids
-    return lambda table: table.where(F.col(id_column).between(low, high)).join(wanted, id_column, "left_semi")
+    measure = cache(lambda: ids.selectExpr("count(*)", f"min({id_column})", f"max({id_column})").first())
+
+    def narrow(table: DataFrame) -> DataFrame:
+        count, low, high = measure()
+        wanted = F.broadcast(ids) if count <= broadcast_limit else ids
+        return table.where(F.col(id_column).between(low, high)).join(wanted, id_column, "left_semi")
+
+    return narrow

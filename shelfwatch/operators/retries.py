@@ -7,7 +7,6 @@ that comes back after publication starts a new cycle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import moments
 from shelfwatch.functions.columns import div, percent
 from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, period_start, timestamp_of
 from shelfwatch.functions.market import ERROR
@@ -60,7 +59,7 @@ def funnel(events: DataFrame) -> DataFrame:
             F.expr("count(pause) AS retried"),
             F.expr("count_if(NOT is_created) - count(pause) AS given_up"),
             percent(F.count_if("is_created"), F.count("is_created")).alias("success_pct"),
-            (moments.mean(F.count("pause"), F.sum(moments.exact("pause"))) / SECOND).alias("mean_pause_seconds"),
+            F.expr(f"avg(pause) / {SECOND} AS mean_pause_seconds"),
         )
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
 from shelfwatch.functions.clock import DAY, SECOND, day_of, midnight_ns
-from shelfwatch.operators.keyed import lookup, stack
+from shelfwatch.operators.keyed import gathered, lookup, stack
 
 SELLER_MONTH = ("ts", "company_id", "country")
 STATE_KEY = (*SELLER_MONTH, "item_id", "day", "category_id", "origin", "media_kind")
@@ -113,12 +113,12 @@ def statistics(frozen: DataFrame) -> DataFrame:
     """Frozen rows for reading: the time sums become means and population deviations in seconds."""
     n = "observations"
     full_deviation = moments.fine_deviation(n, "full_sum", "full_squares_whole", "full_squares_rest")
-    return frozen.select(
+    return frozen.selectExpr(
         *(name for name in frozen.columns if name not in MOMENTS),
-        moments.mean(n, "attempt_sum").alias("attempt_time_mean"),
-        moments.deviation(n, "attempt_sum", "attempt_squares").alias("attempt_time_stddev"),
-        (moments.mean(n, "full_sum") / SECOND).alias("full_time_mean"),
-        (full_deviation / SECOND).alias("full_time_stddev"),
+        f"{moments.mean(n, 'attempt_sum')} AS attempt_time_mean",
+        f"{moments.deviation(n, 'attempt_sum', 'attempt_squares')} AS attempt_time_stddev",
+        f"{moments.mean(n, 'full_sum')} / {SECOND} AS full_time_mean",
+        f"{full_deviation} / {SECOND} AS full_time_stddev",
         n,
     )
 
@@ -126,8 +126,8 @@ def statistics(frozen: DataFrame) -> DataFrame:
 def _daily_time_sums(attempts: DataFrame) -> DataFrame:
     terms = (moments.exact("attempt"), moments.square("attempt"), moments.exact("full_ns"), *moments.square_parts("full_ns"))
     return attempts.groupBy("item_id", day_of("start_ns").alias("attempt_day")).agg(
-        F.count("*").alias("attempts"),
-        *(F.sum(term).alias(name) for name, term in zip(TIME_SUMS, terms, strict=True)),
+        F.expr("count(*) AS attempts"),
+        *(F.expr(f"sum({term}) AS {name}") for name, term in zip(TIME_SUMS, terms, strict=True)),
     )
 
 
@@ -136,9 +136,9 @@ def _sums(*names: str) -> list[Column]:
 
 
 def _assemble(entries: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
-    """One frozen row per key. Only finished map entries are collected: one per category, origin or kind."""
+    """One frozen row per key, from its finished map entries: one per category, origin or media kind."""
     maps = (
         F.expr(f"map_from_entries(sort_array(collect_list(({entry}, n)) FILTER (WHERE {entry} IS NOT NULL))) AS {name}")
         for name, entry in _MAPS.items()
     )
-    return entries.groupBy(*key).agg(*extra, *_sums("first_time"), *maps, *_sums(*MOMENTS))
+    return gathered(entries, key, *extra, *_sums("first_time"), *maps, *_sums(*MOMENTS))

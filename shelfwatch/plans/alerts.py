@@ -8,14 +8,14 @@ from shelfwatch.operators import alerts, gauges, samples
 from shelfwatch.plans.common import attempts_in
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.warehouse import METRICS, Warehouse, by_day_of_time, by_month_of_time
+from shelfwatch.sources.warehouse import METRICS, Warehouse, by_month_of_time
 
 ALERT_STATES = TableSpec(
     "alert_states",
     """alert string, deployment_id bigint, eval_ts timestamp, state string, active_since timestamp,
     value double, severity string, component string, summary string""",
     ("deployment_id", "alert", "eval_ts"),
-    by_day_of_time("eval_ts"),
+    by_month_of_time("eval_ts"),
 )
 
 METRIC_SUMMARIES = TableSpec(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import nanos, timestamp_of
 from shelfwatch.jobs import facts, refresh, retention, rollups
 from shelfwatch.operators import balance
-from shelfwatch.operators.facts import ARRIVAL, TRY_KEY, current_facts
+from shelfwatch.operators.facts import ARRIVAL, TRY_KEY, as_facts, current_facts
 from shelfwatch.operators.keyed import latest, latest_counted, stack
 from shelfwatch.plans.common import AS_OF, CUTOFF
 from shelfwatch.plans.rollups import with_monthly
@@ -36,9 +36,9 @@ def store_item_attributes(spark: SparkSession, data_dir: str, output: str | None
 def store_item_statuses(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
     """Backfill the status table from the events received before ``cutoff``, then merge in the rest."""
     events, statuses = Inputs(spark, data_dir).read("upload_events"), Warehouse(spark, output)[STATUSES]
-    for load in _split(events, "received_at", cutoff):
-        statuses.upsert(current_facts(load))
-    statuses.compact()
+    earlier, later = _split(events, "received_at", cutoff)
+    statuses.upsert(current_facts(earlier))
+    statuses.merge(as_facts(later))
     return statuses.read().drop(*ARRIVAL)
 
 

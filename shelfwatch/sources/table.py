@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwatch.operators.keyed import Narrowing, latest
+from shelfwatch.operators.keyed import Narrowing, latest, stack
 from shelfwatch.sources.files import Files
 
 # A partition that has collected more loads than this is rewritten as one.
@@ -40,11 +40,15 @@ class Batch(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """An integer partition column and how it follows from a row's key."""
+    """An integer partition column and how it follows from a row's key.
+
+    ``fine`` says that one write can touch dozens of partitions, as with days but not months.
+    """
 
     column: str
     kind: str
     value: Callable[[], Column]
+    fine: bool = False
 
 
 def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,6 +81,7 @@ class Table:
         self.spark, self.spec, self.path = spark, spec, f"{root}/{spec.name}"
         self._fields = StructType.fromDDL(spec.schema)
         self._partition = [spec.partitioning.column] if spec.partitioning else []
+        self._order = [*self._partition, *spec.key]
         self._files = Files(spark, root)
         self._made: set[str] = set()
         self._retired: dict[str, float] = {}
@@ -94,6 +99,10 @@ class Table:
         """The partitions that hold files. An unpartitioned table has the single partition 0."""
         return sorted(self._current().loads)
 
+    def is_empty(self) -> bool:
+        """Whether the table holds no files."""
+        return not self._current().loads
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to."""
         if not self.spec.partitioning:
@@ -116,22 +125,23 @@ class Table:
         stored = self._current().loads
         chosen = stored if partitions is None else {each: stored[each] for each in partitions if each in stored}
         layered = {each: loads for each, loads in chosen.items() if len(loads) > 1}
-        rows = narrow(self._scan({each: loads for each, loads in chosen.items() if each not in layered}))
-        columns = [*self._fields.names, *self._partition]
-        if not layered:
-            return rows.select(*columns)
-        return rows.select(*columns).union(self._combine(narrow(self._scan(layered))).select(*columns))
+        single = {each: loads for each, loads in chosen.items() if len(loads) == 1}
+        parts = [narrow(self._scan(single))] if single else []
+        if layered:
+            parts.append(self._combine(narrow(self._scan(layered))))
+        return stack(*(parts or [self._scan({})])).selectExpr(*self._fields.names, *self._partition)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(version := self._current(), self._write(version, rows))
+        version = self._current()
+        self._publish(version, self._write(version, self._in_ranges(rows)))
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[int] = (), batch: Batch | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, empty those in ``also``, and keep the rest."""
         if not self.has(batch):
             version, emptied = self._current(), set(also)
             kept = {each: loads for each, loads in version.loads.items() if each not in emptied}
-            self._publish(version, kept | self._write(version, rows), batch)
+            self._publish(version, kept | self._write(version, self._in_ranges(rows)), batch)
 
     def drop_partitions(self, partitions: Iterable[int]) -> None:
         """Take whole partitions out of the table without reading them."""
@@ -146,10 +156,19 @@ class Table:
         """
         if not self.has(batch):
             version = self._current()
-            added = {each: version.loads.get(each, []) + load for each, load in self._write(version, rows).items()}
+            placed = self._placed(rows)
+            if self._partition and self.spec.partitioning.fine:
+                placed = placed.hint("rebalance", *self._partition)
+            added = {each: version.loads.get(each, []) + load for each, load in self._write(version, placed).items()}
             self._publish(version, version.loads | added, batch)
         self.compact(max_loads)
 
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert ``rows``, which may repeat keys, by rewriting the partitions that they touch."""
+        incoming = self.conform(rows)
+        stored = self.read(self.partitions_of(incoming)).withColumn("load", F.lit(0))
+        self.replace_partitions(self._combine(stored.union(self._placed(incoming).withColumn("load", F.lit(1)))))
+
     def compact(self, max_loads: int = 1) -> None:
         """Rewrite the partitions with more than ``max_loads`` loads as one row per key."""
         crowded = [each for each, loads in self._current().loads.items() if len(loads) > max_loads]
@@ -178,7 +197,7 @@ class Table:
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         layers = rows if self.spec.combine is newest else rows.drop("load")
-        return self.spec.combine(layers, [*self._partition, *self.spec.key])
+        return self.spec.combine(layers, self._order)
 
     def _folders(self, loads: Loads) -> list[str]:
         return [
@@ -194,13 +213,17 @@ class Table:
             return self.spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*self._folders(loads))
 
-    def _write(self, version: _Version, rows: DataFrame) -> Loads:
-        """Write a load. Key ranges spread a large partition evenly and let readers skip files."""
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self.conform(rows).withColumns({column: self.spec.partitioning.value() for column in self._partition})
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Key ranges spread a large partition evenly over files, and let readers skip most of these."""
+        return self._placed(rows).repartitionByRange(*self._order)
+
+    def _write(self, version: _Version, placed: DataFrame) -> Loads:
         load = f"{version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/load={load}"
-        order = [*self._partition, *self.spec.key]
-        placed = self.conform(rows).withColumns({column: self.spec.partitioning.value() for column in self._partition})
-        placed.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder, partitionBy=self._partition)
+        placed.sortWithinPartitions(*self._order).write.parquet(folder, partitionBy=self._partition)
         found = [int(name.partition("=")[2]) for name in self._files.names(folder)] if self._partition else [0]
         written = {each: [load] for each in found}
         self._made.update([folder, *self._folders(written)])

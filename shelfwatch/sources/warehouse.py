@@ -26,7 +26,7 @@ def by_month(ns: str) -> Partitioning:
 
 def by_day(ns: str) -> Partitioning:
     """Partitions by the UTC day of a nanosecond column."""
-    return Partitioning("yyyymmdd", "int", lambda: yyyymmdd(day_of(ns)))
+    return Partitioning("yyyymmdd", "int", lambda: yyyymmdd(day_of(ns)), fine=True)
 
 
 def by_month_of_date(day: str) -> Partitioning:
@@ -41,7 +41,7 @@ def by_month_of_time(timestamp: str) -> Partitioning:
 
 def by_day_of_time(timestamp: str) -> Partitioning:
     """Partitions by the UTC day of a timestamp column."""
-    return Partitioning("yyyymmdd", "int", lambda: yyyymmdd(utc_date(timestamp)))
+    return Partitioning("yyyymmdd", "int", lambda: yyyymmdd(utc_date(timestamp)), fine=True)
 
 
 def partition_at(spec: TableSpec, ns: int) -> int:
@@ -122,7 +122,7 @@ ITEM_STATS = TableSpec(
     "item_stats",
     "item_id bigint, arrival_seq bigint, written_at timestamp, stat string",
     ("item_id",),
-    Partitioning("bucket", "bigint", lambda: div("item_id", ITEMS_PER_BUCKET)),
+    Partitioning("bucket", "bigint", lambda: div("item_id", ITEMS_PER_BUCKET), fine=True),
     latest,
 )
 

@@ -13,12 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.clock import DAY, HOUR, SECOND, period_number
 from shelfwatch.functions.columns import floor_div
 from shelfwatch.operators import alerts
-from shelfwatch.operators.keyed import add_up
+from shelfwatch.operators.keyed import add_up, corrections
 from shelfwatch.runtime import cached
 from shelfwatch.sources.table import Batch, TableSpec
 from shelfwatch.sources.warehouse import Warehouse, by_day_of_time, partitions_between
 from shelfwatch.streaming.runner import start
-from shelfwatch.streaming.views import correct
 
 EVALUATIONS = TableSpec(
     "rule_evaluations",
@@ -59,20 +58,21 @@ def keep_fired_alerts(samples: DataFrame, rules: DataFrame, warehouse: Warehouse
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with (
-            cached(evaluations.conform(alerts.evaluate(rows, rules))) as arrived,
+            cached(evaluations.conform(alerts.evaluate(rows, rules).selectExpr("*", "value IS NOT NULL AS holds"))) as arrived,
             cached(in_reached_blocks(arrived).select(*_BLOCK, "reach", "length").distinct()) as blocks,
         ):
             evaluations.upsert(arrived, batch)
             days = days_around(blocks)
             nearby = in_reached_blocks(evaluations.read(days)).join(blocks, _BLOCK, "left_semi")
             due = (
-                alerts.fired(alerts.in_runs(nearby, _BLOCK), _BLOCK[1:])
+                alerts.fired(alerts.in_runs(nearby, [*_BLOCK, "for_seconds"], F.col("holds")), _BLOCK[1:])
                 .join(timing, "alert")
                 .where(F.col("block") == _block_of("active_since"))
                 .join(rules.select("alert", "severity", "component", F.lit(1).alias("sign")), "alert")
             )
             recorded = fired.read(days).join(timing, "alert").withColumn("block", _block_of("active_since"))
-            correct(fired, recorded.join(blocks, _BLOCK, "left_semi"), due, batch)
+            changes = corrections(recorded.join(blocks, _BLOCK, "left_semi"), fired.conform(due), FIRED_ALERTS.key)
+            fired.upsert(changes, batch)
 
     return start(samples, warehouse, FIRED_ALERTS.name, handle, every)
 

@@ -1,7 +1,6 @@
 """The stream that keeps the facts and all four derived tables current.
 
-As in ``views``, a batch corrects the derived tables by what its own items contribute before and
-after it, and lands its facts last so that a repeated batch sees the same "before".
+The fact tables serve as the history of a ``Revision``, so each batch lands in them last.
 """
 
 from collections.abc import Iterator
@@ -16,7 +15,7 @@ from shelfwatch.jobs.rollups import attempt_rows
 from shelfwatch.operators import seller_stats
 from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
-from shelfwatch.operators.keyed import corrections, sharing, stack
+from shelfwatch.operators.keyed import sharing, stack
 from shelfwatch.runtime import cached, together
 from shelfwatch.sources.table import Batch
 from shelfwatch.sources.warehouse import (
@@ -30,8 +29,8 @@ from shelfwatch.sources.warehouse import (
     UPLOADS,
     Warehouse,
 )
+from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import start
-from shelfwatch.streaming.views import correct
 
 
 class ItemFacts(NamedTuple):
@@ -44,11 +43,12 @@ class ItemFacts(NamedTuple):
 
 
 @contextmanager
-def before_and_after(warehouse: Warehouse, facts: DataFrame) -> Iterator[tuple[ItemFacts, ItemFacts]]:
+def revising(warehouse: Warehouse, facts: DataFrame) -> Iterator[Revision[ItemFacts]]:
     """All that is stored about the items of ``facts``: as it is, and as it will be with them."""
     touched = sharing(facts, "item_id")
-    tables = warehouse[UPLOADS], warehouse[STATUSES]
-    sealed_uploads, sealed_statuses = (warehouse[spec].read(narrow=touched) for spec in (SEALED_UPLOADS, SEALED_STATUSES))
+    raw = warehouse[UPLOADS], warehouse[STATUSES]
+    sealed = warehouse[SEALED_UPLOADS], warehouse[SEALED_STATUSES]
+    sealed_uploads, sealed_statuses = (table.read(narrow=touched) for table in sealed)
     with ExitStack() as caches:
 
         def keep(rows: DataFrame) -> DataFrame:
@@ -58,22 +58,24 @@ def before_and_after(warehouse: Warehouse, facts: DataFrame) -> Iterator[tuple[I
             outcomes = stack(statuses, sealed_statuses)
             return ItemFacts(uploads, statuses, outcomes, keep(attempt_rows(stack(uploads, sealed_uploads), outcomes)))
 
-        stored = [keep(table.conform(table.read(narrow=touched))) for table in tables]
-        merged = [keep(current_facts(rows.union(table.conform(facts)))) for table, rows in zip(tables, stored, strict=True)]
-        yield complete(*stored), complete(*merged)
+        arrived = [table.conform(facts) for table in raw]
+        if all(table.is_empty() for table in (*raw, *sealed)):
+            yield Revision(None, complete(*arrived))
+        else:
+            stored = [keep(table.conform(table.read(narrow=touched))) for table in raw]
+            merged = [keep(current_facts(old.union(new))) for old, new in zip(stored, arrived, strict=True)]
+            yield Revision(complete(*stored), complete(*merged))
 
 
 def absorb(warehouse: Warehouse, facts: DataFrame, batch: Batch | None) -> None:
     """Restate what one row per try changes in the derived tables, then land these rows."""
-    if not (warehouse[UPLOADS].has(batch) or warehouse[STATUSES].has(batch)):
-        with before_and_after(warehouse, facts) as versions:
-            changes = [change_log_state(each.uploads, each.outcomes) for each in versions]
-            together(
-                warehouse.spark,
-                lambda: correct(warehouse[ATTEMPTS], *(each.attempts for each in versions), batch),
-                lambda: correct(warehouse[CHANGE_LOG], *changes, batch),
-                lambda: _restate_months(warehouse, *versions, batch),
-            )
+    with revising(warehouse, facts) as revision:
+        together(
+            warehouse.spark,
+            lambda: revision.apply(warehouse[ATTEMPTS], lambda items: items.attempts, batch),
+            lambda: revision.apply(warehouse[CHANGE_LOG], lambda items: change_log_state(items.uploads, items.outcomes), batch),
+            lambda: _restate_months(warehouse, revision, batch),
+        )
     land(warehouse, facts, batch)
 
 
@@ -87,14 +89,14 @@ def keep_rollups(events: DataFrame, warehouse: Warehouse, every: str | None = No
     return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", handle, every)
 
 
-def _restate_months(warehouse: Warehouse, before: ItemFacts, after: ItemFacts, batch: Batch | None) -> None:
+def _monthly_state(items: ItemFacts) -> DataFrame:
+    return seller_stats.monthly_state(seller_stats.paired_tries(items.uploads, items.statuses), items.attempts)
+
+
+def _restate_months(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
     """Correct the monthly state, then freeze again the months and sellers that this changed."""
     monthly, long_term = warehouse[MONTHLY], warehouse[LONG_TERM]
-    states = (
-        monthly.conform(seller_stats.monthly_state(seller_stats.paired_tries(each.uploads, each.statuses), each.attempts))
-        for each in (before, after)
-    )
-    with cached(corrections(*states, MONTHLY.key)) as changes:
+    with cached(revision.changes(monthly, _monthly_state)) as changes:
         monthly.upsert(changes, batch)
         months = monthly.partitions_of(changes)
         others = long_term.read(months).join(changes.select("company_id").distinct(), "company_id", "left_anti")

@@ -20,9 +20,9 @@ from shelfwatch.operators.keyed import stack
 from shelfwatch.runtime import cached
 from shelfwatch.sources.table import Batch, Table, TableSpec
 from shelfwatch.sources.warehouse import METRICS, UPLOADS, Warehouse, by_month_of_time, partitions_between, read_between
-from shelfwatch.streaming.cascade import before_and_after
+from shelfwatch.streaming.cascade import revising
 from shelfwatch.streaming.runner import StreamClock, start
-from shelfwatch.streaming.views import TICK_METRICS, correct
+from shelfwatch.streaming.views import TICK_METRICS
 
 LIVE_ALERTS = TableSpec(
     "live_alerts",
@@ -82,8 +82,8 @@ def timeline(warehouse: Warehouse) -> DataFrame:
 
 def _absorb(warehouse: Warehouse, facts: DataFrame, batch: Batch | None) -> None:
     """Keep what the attempts contribute to each tick, so that no tick has to scan all attempts."""
-    with before_and_after(warehouse, facts) as versions:
-        correct(warehouse[TICK_METRICS], *(gauges.attempt_ticks(each.attempts) for each in versions), batch)
+    with revising(warehouse, facts) as revision:
+        revision.apply(warehouse[TICK_METRICS], lambda items: gauges.attempt_ticks(items.attempts), batch)
     land(warehouse, facts, batch)
 
 

@@ -1,13 +1,4 @@
-"""Streams that keep an aggregate of upload events exact under late and corrected events.
-
-Each of these aggregates is a sum of what every item contributes; even a distinct count of items
-is. So a batch looks up the history of its own items, computes their contribution without and
-with the new events, and adds the difference to the table. A replaced event thereby leaves no
-trace, and no event is ever too late.
-
-The history is written last. A batch that is repeated after a stop thus finds the same history
-again, and hands the same differences to the tables that don't have them yet.
-"""
+"""Streams that each keep one aggregate of the upload events exact, by way of ``Revision``."""
 
 from collections.abc import Callable
 
@@ -23,8 +14,9 @@ from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import TRY_KEY
 from shelfwatch.operators.keyed import add_up, corrections, latest, sharing
 from shelfwatch.runtime import cached
-from shelfwatch.sources.table import Batch, Table, TableSpec
+from shelfwatch.sources.table import Batch, TableSpec
 from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month, by_month_of_date, by_month_of_time
+from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import start
 
 _HISTORY = """item_id bigint, ts bigint, arrival_seq bigint, company_id bigint, country string, origin string,
@@ -55,11 +47,6 @@ SELLER_METRICS = TableSpec(
 )
 
 
-def correct(table: Table, before: DataFrame, after: DataFrame, batch: Batch | None) -> None:
-    """Change a table of sums by the difference between two versions of some of its rows."""
-    table.upsert(corrections(table.conform(before), table.conform(after), table.spec.key), batch)
-
-
 def keep_attempts(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the attempt table current."""
     return _keep_sums(ATTEMPTS, lambda tries: attempt_rows(tries, tries), events, warehouse, every)
@@ -95,8 +82,8 @@ def keep_seller_metrics(events: DataFrame, warehouse: Warehouse, every: str | No
         firsts = active.groupBy("company_id", utc_date("bucket")).agg(F.min("bucket").alias("bucket"))
         return firsts.groupBy("bucket").agg(F.count("*").alias("new_sellers"))
 
-    def revise(before: DataFrame, after: DataFrame, batch: Batch) -> None:
-        with cached(corrections(per_bucket(before), per_bucket(after), SELLER_ACTIVITY.key)) as changes:
+    def revise(tries: Revision[DataFrame], batch: Batch) -> None:
+        with cached(tries.changes(activity, per_bucket)) as changes:
             months = activity.partitions_of(changes)
             stored = activity.conform(activity.read(months, sharing(changes, "company_id")))
             moves = corrections(joining(stored), joining(add_up(stored.union(changes), SELLER_ACTIVITY.key)), ["bucket"])
@@ -116,15 +103,15 @@ def _keep_sums(
     every: str | None,
     all_months: bool = True,
 ) -> StreamingQuery:
-    def revise(before: DataFrame, after: DataFrame, batch: Batch) -> None:
-        correct(warehouse[spec], contribution(before), contribution(after), batch)
+    def revise(tries: Revision[DataFrame], batch: Batch) -> None:
+        tries.apply(warehouse[spec], contribution, batch)
 
     return _follow(spec.name, revise, events, warehouse, every, all_months)
 
 
 def _follow(
     name: str,
-    revise: Callable[[DataFrame, DataFrame, Batch], None],
+    revise: Callable[[Revision[DataFrame], Batch], None],
     events: DataFrame,
     warehouse: Warehouse,
     every: str | None,
@@ -140,12 +127,15 @@ def _follow(
         if history.has(batch):
             return
         with cached(latest(rows, TRY_KEY)) as arrived:
-            months = None if all_months else history.partitions_of(arrived)
-            with (
-                cached(history.conform(history.read(months, sharing(arrived, "item_id")))) as before,
-                cached(latest(before.union(arrived), TRY_KEY)) as after,
-            ):
-                revise(before, after, batch)
+            if history.is_empty():
+                revise(Revision(None, arrived), batch)
+            else:
+                months = None if all_months else history.partitions_of(arrived)
+                with (
+                    cached(history.conform(history.read(months, sharing(arrived, "item_id")))) as before,
+                    cached(latest(before.union(arrived), TRY_KEY)) as after,
+                ):
+                    revise(Revision(before, after), batch)
             history.upsert(arrived, batch)
 
     tries = events.withColumns({"ts": F.col("ts_ns"), "files": sellers.media_total()})

@@ -34,7 +34,7 @@ def with_clusters(sellers: DataFrame, k: int = 4) -> DataFrame:
     """
     sellers = checkpoint(sellers)
     count, point = _standardised(sellers)
-    if not count:
+    if point is None:
         return sellers.withColumn("cluster_no", F.lit(0))
     points = (
         sellers.groupBy(point.alias("point"))
@@ -47,13 +47,14 @@ def with_clusters(sellers: DataFrame, k: int = 4) -> DataFrame:
     return model.transform(sellers.withColumn("features", array_to_vector(point))).drop("features")
 
 
-def _standardised(sellers: DataFrame) -> tuple[int, Column]:
+def _standardised(sellers: DataFrame) -> tuple[int, Column | None]:
     """The number of sellers, and a seller's measures scaled to mean 0 and deviation 1.
 
-    The measures are taken in billionths, so that their sums are exact in any order.
+    There is no such point unless some sellers differ. The measures are taken in billionths,
+    so that their sums are exact in any order.
     """
     units = [f"bigint({measure} * 1e9)" for measure in _MEASURES]
     sums = [("count(*)", f"sum({moments.exact(unit)})", f"sum({moments.square(unit)})") for unit in units]
     count, *scales = sellers.selectExpr("count(*)", *(f"array({moments.mean(*each[:2])}, {moments.deviation(*each)})" for each in sums)).first()
     scaled = ((F.expr(unit) - mean) / deviation if deviation else F.lit(0.0) for unit, (mean, deviation) in zip(units, scales, strict=True))
-    return count, F.array(*scaled)
+    return count, F.array(*scaled) if any(deviation for _, deviation in scales) else None

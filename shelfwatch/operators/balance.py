@@ -1,4 +1,4 @@
-"""How evenly rows are spread over storage partitions."""
+"""How evenly rows are spread over storage partitions and files."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,15 @@ def partition_counts(rows: DataFrame, name: str, partition: Column, key: Sequenc
     )
 
 
+def file_counts(stored: DataFrame, name: str) -> DataFrame:
+    """The rows, bytes and range of items in each file that ``stored`` scans."""
+    return (
+        stored.groupBy("_metadata.file_path", "_metadata.file_size")
+        .agg(F.expr("count(*) AS row_count"), F.expr("min(item_id) AS first_item"), F.expr("max(item_id) AS last_item"))
+        .select(F.lit(name).alias("table_name"), "*")
+    )
+
+
 def with_skew(counts: DataFrame) -> DataFrame:
     """Add each ``row_count``'s share of its table, and its ratio to the table's mean."""
     table = Window.partitionBy("table_name")

@@ -138,9 +138,9 @@ def _with_default(name: str) -> Column:
 
 
 def _on_one_line(text: Column) -> Column:
-    """JSON may hold these line separators raw, but some readers split lines at them."""
-    for separator in "\u0085  ":
-        text = F.replace(text, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
+    """JSON may hold Unicode's own line separators raw, but some readers split lines at them."""
+    for code in (0x85, 0x2028, 0x2029):
+        text = F.replace(text, F.lit(chr(code)), F.lit(f"\\u{code:04x}"))
     return text
 
 

@@ -1,11 +1,13 @@
-"""What the queries share: their default times, and the attempts of an input folder."""
+"""What the queries share: their default times, and the first steps over an input folder."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.jobs import rollups
 from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.sources.inputs import Inputs
+from shelfwatch.sources.warehouse import Warehouse
 
 # When gauges are evaluated and rows expire, unless the caller names another time.
 AS_OF = datetime(2025, 2, 3, 12, tzinfo=UTC)
@@ -17,3 +19,11 @@ def attempts_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts of a folder's current uploads and statuses."""
     inputs = Inputs(spark, data_dir)
     return time_attempts(inputs.uploads(), inputs.statuses())
+
+
+def with_monthly(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
+    """A warehouse that holds the monthly state of a folder's facts."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    current = inputs.uploads(), inputs.statuses()
+    rollups.build_monthly(warehouse, *current, time_attempts(*current))
+    return warehouse

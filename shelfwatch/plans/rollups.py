@@ -9,6 +9,7 @@ from shelfwatch.jobs import rollups
 from shelfwatch.operators import change_log
 from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.seller_stats import freeze, merge_frozen, monthly_state, paired_tries, statistics
+from shelfwatch.plans.common import with_monthly
 from shelfwatch.runtime import stage
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.warehouse import MONTHLY, Warehouse
@@ -36,6 +37,11 @@ def market_rollup_merge(spark: SparkSession, data_dir: str, output: str | None =
     return statistics(freeze(state.withColumn("segment", segment_of("country")), ["segment"]))
 
 
+def seller_month_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each seller's month over all countries, from the stored monthly state, with each item counted once."""
+    return statistics(freeze(with_monthly(spark, data_dir, output)[MONTHLY].read(), ["ts", "company_id"]))
+
+
 def monthly_stats_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statistics with the faults of older reports kept, to check a migration against them.
 
@@ -57,14 +63,6 @@ def change_log_by_month(spark: SparkSession, data_dir: str, output: str | None =
     return change_log.monthly_counts(_stored_change_log(spark, data_dir, output))
 
 
-def with_monthly(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
-    """A warehouse that holds the monthly state of a folder's facts."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
-    current = inputs.uploads(), inputs.statuses()
-    rollups.build_monthly(warehouse, *current, time_attempts(*current))
-    return warehouse
-
-
 def _stored_change_log(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return rollups.build_change_log(Warehouse(spark, output), inputs.uploads(), inputs.statuses())

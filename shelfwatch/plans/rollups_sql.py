@@ -56,6 +56,10 @@ YEARLY_SELLER_TOTALS = seller_statistics(
 
 MARKET_ROLLUP_MERGE = f"SELECT * EXCLUDE (active_months) FROM ({seller_statistics(STORED_FACTS, f'{{segment: {SEGMENT}}}')})"
 
+_ANY_COUNTRY = f"{{ts: epoch_ns({month('ts')}), company_id: company_id}}"
+
+SELLER_MONTH_TOTALS = f"SELECT * EXCLUDE (active_months) FROM ({seller_statistics(STORED_FACTS, _ANY_COUNTRY)})"
+
 _ITEM_COUNTS = """count(DISTINCT item_id) AS items,
     count(DISTINCT item_id) FILTER (s.is_created) AS created_items,
     count(DISTINCT item_id) FILTER (NOT s.is_created) AS tried_items"""

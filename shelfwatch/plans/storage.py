@@ -11,12 +11,11 @@ from shelfwatch.jobs import facts, refresh, retention, rollups
 from shelfwatch.operators import balance
 from shelfwatch.operators.facts import ARRIVAL, TRY_KEY, as_facts, current_facts
 from shelfwatch.operators.keyed import latest, latest_counted, stack
-from shelfwatch.plans.common import AS_OF, CUTOFF
-from shelfwatch.plans.rollups import with_monthly
+from shelfwatch.plans.common import AS_OF, CUTOFF, with_monthly
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.schemas import INPUT_SCHEMAS
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.warehouse import ITEM_STATS, STATUSES, UPLOADS, Warehouse, by_month, read_between
+from shelfwatch.sources.warehouse import ATTEMPTS, ITEM_STATS, STATUSES, UPLOADS, Warehouse, by_month, read_between
 
 COMPACTED_UPLOADS = TableSpec(
     "compacted_uploads", f"{INPUT_SCHEMAS['item_uploads']}, versions bigint", TRY_KEY, by_month("ts"), partial(latest_counted, count="versions")
@@ -88,6 +87,13 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.with_skew(stack(*counts))
 
 
+def attempt_file_balance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the attempts, and show how evenly they fill their files and which items each file covers."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    rollups.build_attempts(warehouse, inputs.uploads(), inputs.statuses())
+    return balance.with_skew(balance.file_counts(warehouse[ATTEMPTS].stored_rows(), ATTEMPTS.name))
+
+
 def _split(rows: DataFrame, timestamp: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     earlier = F.col(timestamp) < timestamp_of(F.lit(nanos(cutoff)))
     return rows.where(earlier), rows.where(~earlier)

@@ -13,7 +13,7 @@ from shelfwatch.operators.attempts import ATTEMPT_COLUMNS
 from shelfwatch.plans.common import AS_OF
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, ITEM_STATS, LONG_TERM, STATUSES, UPLOADS, Warehouse
-from shelfwatch.streaming import alerts, cascade, expiry, lateness, live, upserts, views
+from shelfwatch.streaming import alerts, cascade, expiry, lateness, live, upserts, views, windows
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -88,6 +88,13 @@ def stream_late_events(spark: SparkSession, data_dir: str, output: str | None =
     return warehouse.rows(lateness.PUNCTUALITY)
 
 
+def stream_daily_tries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count each day's distinct tries behind a one-day watermark, without storing any history."""
+    warehouse = Warehouse(spark, output)
+    windows.keep_try_windows(_events(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.rows(windows.TRY_WINDOWS)
+
+
 def stream_rollup_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep facts, attempts, seller statistics and change log current; return the long-term statistics."""
     warehouse = Warehouse(spark, output)

@@ -131,6 +131,10 @@ class Table:
             parts.append(self._combine(narrow(self._scan(layered))))
         return stack(*(parts or [self._scan({})])).selectExpr(*self._fields.names, *self._partition)
 
+    def stored_rows(self) -> DataFrame:
+        """The rows as they lie in the files, not combined, with Spark's ``_metadata`` column."""
+        return self._scan(self._current().loads)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         version = self._current()
@@ -210,7 +214,7 @@ class Table:
         partition = [f"{column} {self.spec.partitioning.kind}" for column in self._partition]
         schema = ", ".join([self.spec.schema, "load string", *partition])
         if not loads:
-            return self.spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+            return self.spark.read.schema(schema).parquet().limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*self._folders(loads))
 
     def _placed(self, rows: DataFrame) -> DataFrame:

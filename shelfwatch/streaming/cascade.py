@@ -3,15 +3,16 @@
 The fact tables serve as the history of a ``Revision``, so each batch lands in them last.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.jobs.facts import land
-from shelfwatch.jobs.rollups import attempt_rows
+from shelfwatch.jobs.rollups import attempt_rows, rebuild
 from shelfwatch.operators import seller_stats
 from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
@@ -67,26 +68,12 @@ def revising(warehouse: Warehouse, facts: DataFrame) -> Iterator[Revision[ItemFa
             yield Revision(complete(*stored), complete(*merged))
 
 
-def absorb(warehouse: Warehouse, facts: DataFrame, batch: Batch | None) -> None:
-    """Restate what one row per try changes in the derived tables, then land these rows."""
-    with revising(warehouse, facts) as revision:
-        together(
-            warehouse.spark,
-            lambda: revision.apply(warehouse[ATTEMPTS], lambda items: items.attempts, batch),
-            lambda: revision.apply(warehouse[CHANGE_LOG], lambda items: change_log_state(items.uploads, items.outcomes), batch),
-            lambda: _restate_months(warehouse, revision, batch),
-        )
-    land(warehouse, facts, batch)
+def _restate_attempts(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
+    revision.apply(warehouse[ATTEMPTS], lambda items: items.attempts, batch)
 
 
-def keep_rollups(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep facts, attempts, monthly and long-term statistics and the change log current."""
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(current_facts(rows)) as facts:
-            absorb(warehouse, facts, batch)
-
-    return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", handle, every)
+def _restate_change_log(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
+    revision.apply(warehouse[CHANGE_LOG], lambda items: change_log_state(items.uploads, items.outcomes), batch)
 
 
 def _monthly_state(items: ItemFacts) -> DataFrame:
@@ -102,3 +89,31 @@ def _restate_months(warehouse: Warehouse, revision: Revision[ItemFacts], batch:
         others = long_term.read(months).join(changes.select("company_id").distinct(), "company_id", "left_anti")
         frozen = seller_stats.freeze(monthly.read(months, sharing(changes, "company_id")))
         long_term.replace_partitions(stack(frozen, others), months, batch)
+
+
+Step = Callable[[Warehouse, Revision[ItemFacts], Batch | None], None]
+ROLLUPS = (_restate_attempts, _restate_change_log, _restate_months)
+
+
+def absorb(warehouse: Warehouse, facts: DataFrame, batch: Batch | None, steps: Sequence[Step] = ROLLUPS) -> None:
+    """Let each step restate what one row per try changes in its tables, then land these rows."""
+    with revising(warehouse, facts) as revision:
+        together(warehouse.spark, *(partial(step, warehouse, revision, batch) for step in steps))
+    land(warehouse, facts, batch)
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Build the derived tables of backfilled facts, since a stream only ever corrects them."""
+    if not warehouse[UPLOADS].is_empty() and not all(warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG)):
+        rebuild(warehouse)
+
+
+def keep_rollups(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep facts, attempts, monthly and long-term statistics and the change log current."""
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        with cached(current_facts(rows)) as facts:
+            absorb(warehouse, facts, batch)
+
+    catch_up(warehouse)
+    return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", handle, every)

@@ -34,7 +34,7 @@ from shelfwatch.sources.warehouse import (
     partition_at,
     read_between,
 )
-from shelfwatch.streaming.cascade import absorb
+from shelfwatch.streaming.cascade import absorb, catch_up
 from shelfwatch.streaming.runner import StreamClock, start
 
 _NAME = "expiring_rollups"
@@ -60,6 +60,7 @@ def keep_rollups_expiring(events: DataFrame, warehouse: Warehouse, every: str |
             horizon.advance(sealed_before, batch)
         seal(warehouse, sealed_before)
 
+    catch_up(warehouse)
     return start(events, warehouse, _NAME, handle, every)
 
 

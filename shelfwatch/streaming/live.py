@@ -6,21 +6,24 @@ all ticks since the last reading, so a slow batch or a restart delays ticks but
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.clock import DAY, MICROSECOND, nanos, period_number, period_start, timestamp_of
-from shelfwatch.jobs.facts import ingest, land
+from shelfwatch.jobs.facts import ingest
 from shelfwatch.operators import alerts, gauges
 from shelfwatch.operators.alerts import EVALUATION_STEP
+from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.gauges import GAUGE_STEP
 from shelfwatch.operators.keyed import stack
 from shelfwatch.runtime import cached
 from shelfwatch.sources.table import Batch, Table, TableSpec
-from shelfwatch.sources.warehouse import METRICS, UPLOADS, Warehouse, by_month_of_time, partitions_between, read_between
-from shelfwatch.streaming.cascade import revising
+from shelfwatch.sources.warehouse import METRICS, STATUSES, UPLOADS, Warehouse, by_month_of_time, partitions_between, read_between
+from shelfwatch.streaming import cascade
+from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import StreamClock, start
 from shelfwatch.streaming.views import TICK_METRICS
 
@@ -49,15 +52,26 @@ def replay_clock(spark: SparkSession, first: datetime, stride: timedelta) -> Dat
     return spark.readStream.format("rate-micro-batch").options(**options).load().selectExpr("timestamp AS now")
 
 
-def watch(messages: DataFrame, clock: DataFrame, rules: DataFrame, warehouse: Warehouse, every: str | None = "5 seconds") -> StreamingQuery:
-    """Ingest ``messages``, and fill the metric and live alert tables as ``clock`` advances."""
+def watch(
+    messages: DataFrame,
+    clock: DataFrame,
+    rules: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = "5 seconds",
+    with_rollups: bool = False,
+) -> StreamingQuery:
+    """Ingest ``messages``, and fill the metric and live alert tables as ``clock`` advances.
+
+    ``with_rollups`` keeps the attempts, the seller statistics and the change log current too.
+    """
     handled = StreamClock(warehouse, "live")
+    absorb = partial(cascade.absorb, steps=(_restate_ticks, *(cascade.ROLLUPS if with_rollups else ())))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             arrivals, reading = rows.agg(F.count("topic"), F.max(F.unix_micros("now"))).first()
             if arrivals:
-                ingest(warehouse, rows.where("now IS NULL"), batch, _absorb)
+                ingest(warehouse, rows.where("now IS NULL"), batch, absorb)
         previous = handled.read()
         if reading is None or handled.has(batch) or reading * MICROSECOND <= (previous or 0):
             return
@@ -69,6 +83,10 @@ def watch(messages: DataFrame, clock: DataFrame, rules: DataFrame, warehouse: Wa
             warehouse[LIVE_ALERTS].upsert(_alert_states(warehouse, rules, ticks), batch)
         handled.advance(now, batch)
 
+    if with_rollups:
+        cascade.catch_up(warehouse)
+    if not warehouse[UPLOADS].is_empty() and not warehouse[TICK_METRICS].exists():
+        warehouse[TICK_METRICS].overwrite(gauges.attempt_ticks(time_attempts(warehouse[UPLOADS].read(), warehouse[STATUSES].read())))
     return start(stack(messages, clock), warehouse, "live", handle, every)
 
 
@@ -80,11 +98,9 @@ def timeline(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _absorb(warehouse: Warehouse, facts: DataFrame, batch: Batch | None) -> None:
+def _restate_ticks(warehouse: Warehouse, revision: Revision[cascade.ItemFacts], batch: Batch | None) -> None:
     """Keep what the attempts contribute to each tick, so that no tick has to scan all attempts."""
-    with revising(warehouse, facts) as revision:
-        revision.apply(warehouse[TICK_METRICS], lambda items: gauges.attempt_ticks(items.attempts), batch)
-    land(warehouse, facts, batch)
+    revision.apply(warehouse[TICK_METRICS], lambda items: gauges.attempt_ticks(items.attempts), batch)
 
 
 def _ticks(first_ns: int, last_ns: int, step: int) -> range:

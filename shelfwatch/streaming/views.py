@@ -92,7 +92,7 @@ def keep_seller_metrics(events: DataFrame, warehouse: Warehouse, every: str | No
             series.replace_partitions(buckets.withColumn("unique_sellers", since_midnight), months, batch)
             activity.upsert(changes, batch)
 
-    return _follow(SELLER_METRICS.name, revise, events, warehouse, every, all_months=False)
+    return _follow(SELLER_METRICS, revise, events, warehouse, every, all_months=False)
 
 
 def _keep_sums(
@@ -106,11 +106,11 @@ def _keep_sums(
     def revise(tries: Revision[DataFrame], batch: Batch) -> None:
         tries.apply(warehouse[spec], contribution, batch)
 
-    return _follow(spec.name, revise, events, warehouse, every, all_months)
+    return _follow(spec, revise, events, warehouse, every, all_months)
 
 
 def _follow(
-    name: str,
+    spec: TableSpec,
     revise: Callable[[Revision[DataFrame], Batch], None],
     events: DataFrame,
     warehouse: Warehouse,
@@ -121,7 +121,10 @@ def _follow(
 
     Unless ``all_months`` is set, only the months that the batch touches are looked up.
     """
-    history = warehouse[TableSpec(f"{name}_history", _HISTORY, TRY_KEY, by_month("ts"), latest)]
+    history = warehouse[TableSpec(f"{spec.name}_history", _HISTORY, TRY_KEY, by_month("ts"), latest)]
+    if not history.exists() and not warehouse[spec].is_empty():
+        raise ValueError(f"{warehouse[spec].path} was filled by another job, whose rows this stream could not correct")
+    history.create()
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if history.has(batch):
@@ -139,4 +142,4 @@ def _follow(
             history.upsert(arrived, batch)
 
     tries = events.withColumns({"ts": F.col("ts_ns"), "files": sellers.media_total()})
-    return start(history.conform(tries), warehouse, name, handle, every)
+    return start(history.conform(tries), warehouse, spec.name, handle, every)

@@ -8,7 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from shelfwatch.jobs import console, retention
-from shelfwatch.plans import alerts, attempts, charts, estimates, gauges, listings, messages, quality, rollups, storage, streams
+from shelfwatch.plans import (
+    alerts,
+    attempts,
+    charts,
+    estimates,
+    gauges,
+    listings,
+    messages,
+    quality,
+    rollups,
+    storage,
+    streams,
+)
 from shelfwatch.runtime import session
 from shelfwatch.sources import topic
 from shelfwatch.sources.inputs import Inputs
@@ -51,7 +63,9 @@ def _watch(options: argparse.Namespace) -> None:
     """Keep all tables, gauges and alerts current from the topic, until stopped."""
     warehouse = _warehouse(options)
     spark = warehouse.spark
-    feed = topic.read_kafka(spark, *options.kafka) if options.kafka else Inputs(spark, options.data).stream("topic_messages")
+    feed = topic.read_kafka(
+        spark, *options.kafka
+    ) if options.kafka else Inputs(spark, options.data).stream("topic_messages")
     rules = Inputs(spark, options.rules).read("alert_rules") if options.rules else standard_rules(spark)
     live.watch(feed, live.wall_clock(spark), rules, warehouse, with_rollups=True).awaitTermination()
 
@@ -101,7 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action: Callable[[argparse.Namespace], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        action: Callable[[argparse.Namespace], None], *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=_summary(action), parents=parents)
         added.set_defaults(command=action)
         return added
@@ -112,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         run.set_defaults(query=query)
         run.add_argument("--data", metavar="FOLDER", required=True, help="the folder of input tables")
         for each in _own_parameters(query):
-            run.add_argument(f"--{each.name.replace('_', '-')}", type=_OPTION_TYPES.get(each.annotation, str), default=each.default)
+            run.add_argument(
+                f"--{each.name.replace('_', '-')}", type=_OPTION_TYPES.get(each.annotation, str), default=each.default
+            )
 
     command(_sql, stored, shown).add_argument("text")
 

@@ -36,7 +36,9 @@ def last_per_key(mapping: Column) -> Column:
     """A map parsed from JSON, keeping only the last entry of a key that the text repeats."""
     keys = F.map_keys(mapping)
     size = F.size(mapping)
-    last = F.filter(F.map_entries(mapping), lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry["key"]))
+    last = F.filter(
+        F.map_entries(mapping), lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry["key"])
+    )
     return F.when(F.size(F.array_distinct(keys)) < size, F.map_from_entries(last)).otherwise(mapping)
 
 

@@ -13,7 +13,9 @@ from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, LONG_TERM, STATUS
 
 # A point of a series lies at a time (bucket), at a category (label), or at both.
 PANELS = TableSpec(
-    "dashboard", "panel string, series string, bucket timestamp, label string, value double", ("panel", "series", "bucket", "label")
+    "dashboard",
+    "panel string, series string, bucket timestamp, label string, value double",
+    ("panel", "series", "bucket", "label"),
 )
 
 
@@ -55,7 +57,9 @@ def _failing_sellers(attempts: DataFrame) -> DataFrame:
 
 
 def _active_sellers(uploads: DataFrame) -> DataFrame:
-    return uploads.groupBy(bucket_of("ts", DAY).alias("bucket")).agg(F.countDistinct("company_id").alias("sellers"), F.count("*").alias("uploads"))
+    return uploads.groupBy(bucket_of("ts", DAY).alias("bucket")).agg(
+        F.countDistinct("company_id").alias("sellers"), F.count("*").alias("uploads")
+    )
 
 
 def _try_outcomes(statuses: DataFrame) -> DataFrame:
@@ -75,4 +79,6 @@ def _items_by_origin(state: DataFrame) -> DataFrame:
 def _months(long_term: DataFrame) -> DataFrame:
     placed = long_term.withColumns({"bucket": timestamp_of("ts"), "label": segment_of("country")})
     totals = seller_stats.statistics(seller_stats.merge_frozen(placed, ["bucket", "label"]))
-    return totals.selectExpr("bucket", "label", "first_time AS created_items", "attempt_time_mean", "full_time_mean", "full_time_stddev")
+    return totals.selectExpr(
+        "bucket", "label", "first_time AS created_items", "attempt_time_mean", "full_time_mean", "full_time_stddev"
+    )

@@ -36,7 +36,10 @@ def ingest(
     absorb: Callable[[Warehouse, DataFrame, Batch | None], None] = land,
 ) -> None:
     """Decode topic messages once, quarantine the invalid ones and ``absorb`` the rest as facts."""
-    with cached(messages.parse(raw).drop(*UNSTORED_FIELDS)) as parsed, cached(current_facts(messages.decoded(parsed))) as facts:
+    with (
+        cached(messages.parse(raw).drop(*UNSTORED_FIELDS)) as parsed,
+        cached(current_facts(messages.decoded(parsed))) as facts,
+    ):
         together(
             warehouse.spark,
             lambda: warehouse[REJECTED_MESSAGES].upsert(messages.rejected(parsed), batch),

@@ -10,7 +10,15 @@ from shelfwatch.jobs import facts, rollups
 from shelfwatch.operators import alerts, gauges
 from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.runtime import together
-from shelfwatch.sources.warehouse import METRICS, MONITOR_TABLES, REJECTED_MESSAGES, STATUSES, UPLOADS, Warehouse, partition_at
+from shelfwatch.sources.warehouse import (
+    METRICS,
+    MONITOR_TABLES,
+    REJECTED_MESSAGES,
+    STATUSES,
+    UPLOADS,
+    Warehouse,
+    partition_at,
+)
 
 
 def record_gauges(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame, as_of: datetime) -> DataFrame:
@@ -23,7 +31,9 @@ def record_gauges(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame,
     attempts = time_attempts(uploads.where(known), statuses.where(known))
     metrics = warehouse[METRICS]
     metrics.upsert(gauges.as_samples(gauges.gauges_at(uploads, attempts, as_of)))
-    return metrics.conform(metrics.read([partition_at(METRICS, now)]).where(F.col("eval_ts") == timestamp_of(F.lit(now))))
+    return metrics.conform(
+        metrics.read([partition_at(METRICS, now)]).where(F.col("eval_ts") == timestamp_of(F.lit(now)))
+    )
 
 
 def run_monitor(messages: DataFrame, rules: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:

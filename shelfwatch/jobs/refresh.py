@@ -37,5 +37,7 @@ def upsert_item_stats(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     table = warehouse[ITEM_STATS]
     before = table.read().selectExpr("item_id", "arrival_seq AS stored_seq")
     table.merge(writes)
-    change = F.expr("CASE WHEN stored_seq IS NULL THEN 'inserted' WHEN stored_seq < arrival_seq THEN 'updated' ELSE 'kept' END")
+    change = F.expr(
+        "CASE WHEN stored_seq IS NULL THEN 'inserted' WHEN stored_seq < arrival_seq THEN 'updated' ELSE 'kept' END"
+    )
     return table.read().join(before, "item_id", "left").select("item_id", "stat", "bucket", change.alias("change"))

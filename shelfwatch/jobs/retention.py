@@ -40,7 +40,9 @@ def expire_months(table: Table, as_of: datetime, months: int) -> None:
 def expire_facts(warehouse: Warehouse, as_of: datetime, lifetime: int = FACT_LIFETIME) -> DataFrame:
     """Remove the uploads and statuses that are ``lifetime`` old, and count each day's losses."""
     tables = {"item_uploads": warehouse[UPLOADS], "item_statuses": warehouse[STATUSES]}
-    report = _expire(warehouse, tables, day_of("ts").alias("day"), lambda table: expire_through(table, nanos(as_of) - lifetime))
+    report = _expire(
+        warehouse, tables, day_of("ts").alias("day"), lambda table: expire_through(table, nanos(as_of) - lifetime)
+    )
     return report.withColumn("rows_removed", F.expr("rows_before - rows_kept"))
 
 
@@ -66,7 +68,9 @@ def _expire(
     """Expire the tables side by side, counting their stored rows per period before and after."""
 
     def census(name: str) -> DataFrame:
-        rows = stack(*(counted(table.read()).select(F.lit(label).alias("table_name"), period) for label, table in tables.items()))
+        rows = stack(
+            *(counted(table.read()).select(F.lit(label).alias("table_name"), period) for label, table in tables.items())
+        )
         return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
     before = checkpoint(census("rows_before"))

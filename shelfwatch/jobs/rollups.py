@@ -23,7 +23,9 @@ def build_attempts(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame
 
 def build_monthly(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame, attempts: DataFrame) -> DataFrame:
     """Write the monthly state of the months that the facts cover, and return the table."""
-    warehouse[MONTHLY].replace_partitions(seller_stats.monthly_state(seller_stats.paired_tries(uploads, statuses), attempts))
+    warehouse[MONTHLY].replace_partitions(
+        seller_stats.monthly_state(seller_stats.paired_tries(uploads, statuses), attempts)
+    )
     return warehouse[MONTHLY].read()
 
 

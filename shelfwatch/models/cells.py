@@ -30,7 +30,9 @@ def url_band() -> Column:
 
 def with_features(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Add the one-hot vector ``features``. A value never seen in training has no weight."""
-    hasher = FeatureHasher(numFeatures=_SLOTS, inputCols=list(traits), categoricalCols=list(traits), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=_SLOTS, inputCols=list(traits), categoricalCols=list(traits), outputCol="features"
+    )
     return hasher.transform(rows)
 
 

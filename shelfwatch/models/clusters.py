@@ -55,6 +55,14 @@ def _standardised(sellers: DataFrame) -> tuple[int, Column | None]:
     """
     units = [f"bigint({measure} * 1e9)" for measure in _MEASURES]
     sums = [("count(*)", f"sum({moments.exact(unit)})", f"sum({moments.square(unit)})") for unit in units]
-    count, *scales = sellers.selectExpr("count(*)", *(f"array({moments.mean(*each[:2])}, {moments.deviation(*each)})" for each in sums)).first()
-    scaled = ((F.expr(unit) - mean) / deviation if deviation else F.lit(0.0) for unit, (mean, deviation) in zip(units, scales, strict=True))
+    count, *scales = (
+        sellers.selectExpr(
+            "count(*)", *(f"array({moments.mean(*each[:2])}, {moments.deviation(*each)})" for each in sums)
+        )
+        .first()
+    )
+    scaled = (
+        (F.expr(unit) - mean) / deviation if deviation else F.lit(0.0)
+        for unit, (mean, deviation) in zip(units, scales, strict=True)
+    )
     return count, F.array(*scaled) if any(deviation for _, deviation in scales) else None

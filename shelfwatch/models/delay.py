@@ -34,7 +34,9 @@ def train(waits: DataFrame, path: str) -> None:
         F.expr("double(avg(CAST(ln(actual_seconds) AS decimal(8, 5)))) AS label"), F.expr("double(count(*)) AS weight")
     )
     # One usual wait stands in for history when there is none.
-    prior = waits.sparkSession.range(1, numPartitions=1).selectExpr(f"ln({USUAL_WAIT_SECONDS}) AS label", "1D AS weight")
+    prior = waits.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"ln({USUAL_WAIT_SECONDS}) AS label", "1D AS weight"
+    )
     learner = LinearRegression(weightCol="weight", regParam=0.001, solver="l-bfgs")
     learner.fit(training_set(stack(cells, prior), TRAITS)).save(path)
 

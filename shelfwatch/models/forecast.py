@@ -44,7 +44,11 @@ def predict(model: DataFrame, counts: DataFrame, cutoff: datetime) -> DataFrame:
     return (
         _on_grid(counts, first, first + WEEK_HOURS)
         .join(model, ["weekday", "hour_of_day"], "left")
-        .select(period_start("hour", HOUR).alias("bucket"), F.expr("uploads AS actual"), F.expr("coalesce(expected, 0D) AS forecast"))
+        .select(
+            period_start("hour", HOUR).alias("bucket"),
+            F.expr("uploads AS actual"),
+            F.expr("coalesce(expected, 0D) AS forecast"),
+        )
     )
 
 

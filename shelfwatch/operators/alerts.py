@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import ColumnOrName
 from shelfwatch.functions.clock import HOUR, SECOND, period_number, seconds_between
+from shelfwatch.functions.columns import ColumnOrName
 from shelfwatch.functions.market import GLOBAL, HOME, SEGMENTS
 from shelfwatch.operators.keyed import stack
 
@@ -106,7 +106,15 @@ def states(runs: DataFrame, rules: DataFrame, by: Sequence[str] = PER_DEPLOYMENT
     """Every breach as pending or firing, with its rule's labels and filled-in summary."""
     summary = F.replace("summary", F.lit(VALUE_PLACEHOLDER), F.col("value").cast("string"))
     return runs.join(rules.select("alert", "severity", "component", "summary"), "alert").select(
-        "alert", *by, "eval_ts", _state(F.col("for_seconds")), "active_since", "value", "severity", "component", summary.alias("summary")
+        "alert",
+        *by,
+        "eval_ts",
+        _state(F.col("for_seconds")),
+        "active_since",
+        "value",
+        "severity",
+        "component",
+        summary.alias("summary"),
     )
 
 
@@ -176,7 +184,9 @@ def idle_segments(samples: DataFrame, for_seconds: int = IDLE_SECONDS) -> DataFr
 def breached_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``breached``: the rules that each sample breaches right now, joined by commas."""
     names = F.sort_array(F.collect_list(F.when(breaches(), F.col("alert"))))
-    return samples.join(rules, "metric", "left").groupBy(*samples.columns).agg(F.array_join(names, ",").alias("breached"))
+    return (
+        samples.join(rules, "metric", "left").groupBy(*samples.columns).agg(F.array_join(names, ",").alias("breached"))
+    )
 
 
 def _run_times() -> list[Column]:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
-from shelfwatch.functions.columns import div, floor_div, percent
 from shelfwatch.functions.clock import HOUR, SECOND, bucket_of, day_of
+from shelfwatch.functions.columns import div, floor_div, percent
 from shelfwatch.operators.running import total, with_earlier
 from shelfwatch.runtime import checkpoint
 
@@ -66,7 +66,9 @@ def percentiles(attempts: DataFrame, pcts: Sequence[int] = (50, 90, 99)) -> Data
     Ranks come from running counts over the distinct times, so no group's values are collected.
     """
     group = ["day", "origin"]
-    times = checkpoint(attempts.where("is_created").groupBy(day_of("start_ns").alias("day"), "origin", "attempt").count())
+    times = checkpoint(
+        attempts.where("is_created").groupBy(day_of("start_ns").alias("day"), "origin", "attempt").count()
+    )
     sizes = times.groupBy(*group).agg(F.sum("count").alias("n"))
     return (
         with_earlier(times, group, "attempt", floor_div("attempt", _SECONDS_PER_CHUNK), below=total("count"))
@@ -81,10 +83,14 @@ def percentiles(attempts: DataFrame, pcts: Sequence[int] = (50, 90, 99)) -> Data
 
 def worst_sellers(attempts: DataFrame, places: int = 10) -> DataFrame:
     """Each day's sellers with the most failed attempts, and their share of the day's failures."""
-    sellers = checkpoint(attempts.groupBy(day_of("start_ns").alias("day"), "company_id").agg(*map(F.expr, _COUNTS)).where("failed > 0"))
+    sellers = checkpoint(
+        attempts.groupBy(day_of("start_ns").alias("day"), "company_id").agg(*map(F.expr, _COUNTS)).where("failed > 0")
+    )
     days = sellers.groupBy("day").agg(F.sum("failed").alias("day_failed"))
     return (
-        sellers.withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("failed"), "company_id")))
+        sellers.withColumn(
+            "place", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("failed"), "company_id"))
+        )
         .where(F.col("place") <= places)
         .join(days, "day")
         .select(
@@ -113,5 +119,12 @@ def incidents(attempts: DataFrame, above_pct: float = 50) -> DataFrame:
             F.expr("sum(failed) AS hour_failed"),
         )
         .where(F.col("hour_failed") * 100 > F.col("hour_attempts") * above_pct)
-        .select("bucket", "dimension", "worst.member", "worst.attempts", "worst.failed", percent("worst.failed", "hour_failed").alias("share_pct"))
+        .select(
+            "bucket",
+            "dimension",
+            "worst.member",
+            "worst.attempts",
+            "worst.failed",
+            percent("worst.failed", "hour_failed").alias("share_pct"),
+        )
     )

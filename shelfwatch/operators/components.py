@@ -30,9 +30,13 @@ def connected_components(edges: DataFrame, edges_per_buffer: int = EDGES_PER_BUF
 
     def contracted(rows: DataFrame) -> DataFrame:
         distinct = rows.distinct()
-        return distinct.mapInArrow(lambda batches: _contract(batches, edges_per_buffer), _EDGES) if edges_per_buffer else distinct
+        return distinct.mapInArrow(
+            lambda batches: _contract(batches, edges_per_buffer), _EDGES
+        ) if edges_per_buffer else distinct
 
-    links = stage(contracted(edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")))
+    links = stage(
+        contracted(edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
+    )
     while not _is_flat(links):
         links = stage(contracted(_small_star(stage(_large_star(links)))))
     roots = links.selectExpr("parent AS node", "parent").distinct()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
-from shelfwatch.functions.columns import percent
 from shelfwatch.functions.clock import HOUR, bucket_of
+from shelfwatch.functions.columns import percent
 from shelfwatch.operators.attempts import ATTEMPT_KEY
 from shelfwatch.runtime import checkpoint, ship_package, stage
 
@@ -22,7 +22,8 @@ _KEPT = "origin string, attempt bigint, weight bigint, trims int"
 def latency_chart(attempts: DataFrame, width: int = HOUR) -> DataFrame:
     """Each bucket's mean attempt time against three deviations around the mean of all buckets."""
     buckets = checkpoint(
-        attempts.groupBy(bucket_of("start_ns", width).alias("bucket")).agg(F.count("*").alias("n"), F.avg("attempt").alias("value"))
+        attempts.groupBy(bucket_of("start_ns", width).alias("bucket"))
+        .agg(F.count("*").alias("n"), F.avg("attempt").alias("value"))
     )
     overall = buckets.agg(F.struct(F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread")))
     centre, reach = F.col("overall.centre"), F.col("overall.spread") * moments.SIGMAS
@@ -37,7 +38,8 @@ def latency_chart(attempts: DataFrame, width: int = HOUR) -> DataFrame:
 def failure_chart(attempts: DataFrame, width: int = HOUR) -> DataFrame:
     """A p-chart: each bucket's failure rate against a limit that narrows as its volume grows."""
     buckets = checkpoint(
-        attempts.groupBy(bucket_of("start_ns", width).alias("bucket")).agg(F.expr("count(*) AS n"), F.expr("count_if(NOT is_created) AS failed"))
+        attempts.groupBy(bucket_of("start_ns", width).alias("bucket"))
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(NOT is_created) AS failed"))
     )
     centre = buckets.agg(percent(F.sum("failed"), F.sum("n"))).scalar()
     limit = F.expr(moments.upper_limit("centre", "sqrt(centre * (100 - centre) / n)"))
@@ -114,7 +116,9 @@ def _trim(histogram: pd.DataFrame) -> pd.DataFrame:
     """Trim one origin's histogram to the end. With prefix sums each step is two binary searches."""
     ordered = histogram.sort_values("attempt")
     times, weights = ordered["attempt"].tolist(), ordered["weight"].tolist()
-    prefixes = [list(accumulate((w * t**power for t, w in zip(times, weights, strict=True)), initial=0)) for power in range(3)]
+    prefixes = [
+        list(accumulate((w * t**power for t, w in zip(times, weights, strict=True)), initial=0)) for power in range(3)
+    ]
     start, stop, trims = 0, len(times), 0
     while True:
         low, high = moments.integer_limits(*(prefix[stop] - prefix[start] for prefix in prefixes))

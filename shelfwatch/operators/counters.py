@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import ceil_div, div, percent
 from shelfwatch.functions.clock import DAY, MINUTE, period_start
+from shelfwatch.functions.columns import ceil_div, div, percent
 from shelfwatch.functions.market import EVENT_TYPES
 from shelfwatch.operators.gauges import GAUGE_STEP, RECENT
 from shelfwatch.operators.running import total, with_earlier
@@ -15,7 +15,10 @@ from shelfwatch.runtime import checkpoint
 def event_counts(events: DataFrame) -> DataFrame:
     """Events per type and minute, with each type's running total. Unknown types count as OTHER."""
     event_type = F.when(F.col("event").isin(*EVENT_TYPES), F.col("event")).otherwise("OTHER")
-    minutes = checkpoint(events.groupBy(event_type.alias("event_type"), div("ts_ns", MINUTE).alias("minute")).agg(F.count("*").alias("n")))
+    minutes = checkpoint(
+        events.groupBy(event_type.alias("event_type"), div("ts_ns", MINUTE).alias("minute"))
+        .agg(F.count("*").alias("n"))
+    )
     return with_earlier(minutes, ["event_type"], "minute", div("minute", DAY // MINUTE), before=total("n")).select(
         "event_type", period_start("minute", MINUTE).alias("minute_start"), "n", F.expr("before + n AS total")
     )
@@ -30,7 +33,8 @@ def live_and_final_failure(attempts: DataFrame, step: int = GAUGE_STEP, lookback
         .groupBy(period_start("tick", step).alias("eval_ts"))
         .agg(
             F.count("*").alias("attempts"),
-            percent(F.expr("count_if(created_tick IS NULL OR created_tick > tick)"), F.count("*")).alias("live_failure_pct"),
+            percent(F.expr("count_if(created_tick IS NULL OR created_tick > tick)"), F.count("*"))
+            .alias("live_failure_pct"),
             percent(F.expr("count_if(created_tick IS NULL)"), F.count("*")).alias("final_failure_pct"),
         )
     )

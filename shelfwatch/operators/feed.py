@@ -57,7 +57,9 @@ def gaps(messages: DataFrame) -> DataFrame:
 
 def assignments(snapshots: DataFrame, source_table: str = FEED) -> DataFrame:
     """The partitions and offsets in each consumer's latest report, by host and partition."""
-    newest_first = Window.partitionBy("host", "consumer_id").orderBy(F.desc("last_poll_time"), F.desc("num_messages_read"))
+    newest_first = Window.partitionBy("host", "consumer_id").orderBy(
+        F.desc("last_poll_time"), F.desc("num_messages_read")
+    )
     return (
         _of(snapshots, source_table)
         .distinct()
@@ -87,7 +89,9 @@ def lag(snapshots: DataFrame, messages: DataFrame, source_table: str = FEED) ->
     return (
         with_earlier(timeline, PARTITION, "at", period_number("at", _MESSAGE_CHUNK), appended=peak("msg_offset"))
         .where("current_offset IS NOT NULL")
-        .selectExpr(*PARTITION, "at AS last_poll_time", "current_offset", "greatest(appended, msg_offset) + 1 AS end_offset")
+        .selectExpr(
+            *PARTITION, "at AS last_poll_time", "current_offset", "greatest(appended, msg_offset) + 1 AS end_offset"
+        )
         .withColumn("offset_lag", F.expr("end_offset - least(current_offset, end_offset)"))
     )
 
@@ -98,7 +102,9 @@ def read_rates(snapshots: DataFrame, source_table: str = FEED) -> DataFrame:
     poll = "last_poll_time"
     readings = _of(snapshots, source_table).groupBy(*consumer, poll).agg(F.expr("max(num_messages_read) AS reading"))
     return (
-        with_earlier(readings, consumer, poll, period_number(poll, DAY), previous=last("reading"), previous_poll=peak(poll))
+        with_earlier(
+            readings, consumer, poll, period_number(poll, DAY), previous=last("reading"), previous_poll=peak(poll)
+        )
         .where("previous IS NOT NULL")
         .groupBy(*consumer, utc_date(poll).alias("day"))
         .agg(

@@ -10,12 +10,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
-from shelfwatch.functions.columns import ceil_div, div, percent
 from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, nanos, period_start, timestamp_of
+from shelfwatch.functions.columns import ceil_div, div, percent
 from shelfwatch.functions.market import GLOBAL, HOME, SEGMENTS, segment_of
 from shelfwatch.operators.keyed import add_up, stack
 from shelfwatch.operators.ticks import distinct_per_tick, each_tick, ticks_of_day, with_tick_range
@@ -74,7 +74,9 @@ def attempt_ticks(attempts: DataFrame, step: int = GAUGE_STEP, lookback: int = R
 def recent_gauges(ticks: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
     """The last-minute gauges of the ticks in ``attempt_ticks``."""
     failure_rate = percent("failed", "attempts").alias("failure_rate")
-    return ticks.select(period_start("tick", step).alias("eval_ts"), "attempts", failure_rate, "created_ru", "created_global")
+    return ticks.select(
+        period_start("tick", step).alias("eval_ts"), "attempts", failure_rate, "created_ru", "created_global"
+    )
 
 
 def seller_ticks(uploads: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
@@ -190,7 +192,10 @@ def trailing_gauges(uploads: DataFrame, attempts: DataFrame, step: int = HOUR, l
 
 def segment_summary(attempts: DataFrame) -> DataFrame:
     """Volume, failure rate and latency of all attempts, in one row for each market segment."""
-    items = attempts.groupBy(segment_of("country").alias("segment"), F.expr("if(is_created, item_id, NULL) AS item_id")).agg(*_time_sums())
+    items = (
+        attempts.groupBy(segment_of("country").alias("segment"), F.expr("if(is_created, item_id, NULL) AS item_id"))
+        .agg(*_time_sums())
+    )
     segments = attempts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(SEGMENTS))).alias("segment"))
     failed = F.expr("coalesce(sum(started) FILTER (WHERE item_id IS NULL), 0)")
     return (
@@ -216,4 +221,7 @@ def _latency(n: str, total: str, squares: str) -> list[Column]:
 
 
 def _segment_counts() -> list[Column]:
-    return [F.expr(f"count_if(segment = '{HOME}') AS created_ru"), F.expr(f"count_if(segment = '{GLOBAL}') AS created_global")]
+    return [
+        F.expr(f"count_if(segment = '{HOME}') AS created_ru"),
+        F.expr(f"count_if(segment = '{GLOBAL}') AS created_global"),
+    ]

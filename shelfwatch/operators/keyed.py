@@ -24,7 +24,9 @@ def latest(rows: DataFrame, key: Sequence[str], arrival: Sequence[str] = ("arriv
     sends one row per input partition.
     """
     # A key's last column is its most selective, and sorting is fastest with that one in front.
-    rank = f"row_number() OVER (PARTITION BY {', '.join(reversed(key))} ORDER BY {', '.join(f'{name} DESC' for name in arrival)})"
+    group = ", ".join(reversed(key))
+    newest_first = ", ".join(f"{name} DESC" for name in arrival)
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {newest_first})"
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 

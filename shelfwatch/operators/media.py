@@ -25,7 +25,11 @@ def host_failures(events: DataFrame) -> DataFrame:
         events.select("company_id", "is_created", F.transform(F.map_entries("url_by_media"), link).alias("entries"))
         .selectExpr("company_id", "is_created", f"inline(concat(entries, {uses}))")
         .groupBy("host", "url", F.expr("if(url IS NULL, company_id, NULL) AS company_id"))
-        .agg(F.expr("sum(links) AS links"), F.expr("count_if(url IS NULL) AS tries"), F.expr("count_if(url IS NULL AND NOT is_created) AS failed"))
+        .agg(
+            F.expr("sum(links) AS links"),
+            F.expr("count_if(url IS NULL) AS tries"),
+            F.expr("count_if(url IS NULL AND NOT is_created) AS failed"),
+        )
         .groupBy("host")
         .agg(
             F.expr("count(url) AS urls"),

@@ -65,7 +65,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def encode(requests: DataFrame) -> DataFrame:
     """Each queued try as ``request_seq`` and ``value``, its event on one line of JSON."""
     keep_nulls = {"ignoreNullFields": "false"}
-    payload = F.struct("info", "company_id", F.col("country").alias("production_country"), urls.listed("media_files").alias("media_files"))
+    payload = F.struct(
+        "info",
+        "company_id",
+        F.col("country").alias("production_country"),
+        urls.listed("media_files").alias("media_files"),
+    )
     events = requests.withColumns(
         {
             "up_ts": F.coalesce("up_ts", F.lit(0)),

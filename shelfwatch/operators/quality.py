@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import percent
 from shelfwatch.functions.clock import day_of, seconds_between, timestamp_of, utc_date
+from shelfwatch.functions.columns import percent
 from shelfwatch.functions.market import ERROR, ORIGINS, SAVE, UPDATE
 from shelfwatch.operators.keyed import lookup, stack
 from shelfwatch.sources.schemas import EVENT_FIELDS
@@ -48,7 +48,13 @@ def delay_profile(deliveries: DataFrame) -> DataFrame:
         deliveries.withColumn("delay", delay_seconds())
         .groupBy(utc_date("received_at").alias("day"), band.alias("band"))
         .agg(F.count("*").alias("n"), F.max(delay).alias("max_delay_seconds"))
-        .select("day", "band", "n", percent("n", F.sum("n").over(Window.partitionBy("day"))).alias("share_pct"), "max_delay_seconds")
+        .select(
+            "day",
+            "band",
+            "n",
+            percent("n", F.sum("n").over(Window.partitionBy("day"))).alias("share_pct"),
+            "max_delay_seconds",
+        )
     )
 
 
@@ -58,7 +64,8 @@ def redeliveries(deliveries: DataFrame) -> DataFrame:
     Deliveries are compared by a SHA-256 digest, so their payloads stay out of the shuffle.
     """
     content = (
-        F.sort_array(F.map_entries(name)).alias(name) if kind.startswith("map") else name for name, kind in EVENT_FIELDS.items()
+        F.sort_array(F.map_entries(name)).alias(name) if kind.startswith("map") else name
+        for name, kind in EVENT_FIELDS.items()
     )
     return (
         deliveries.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)))
@@ -130,5 +137,10 @@ def unpaired(uploads: DataFrame, statuses: DataFrame) -> DataFrame:
     )
     items = both.groupBy("item_id").agg(F.expr(f"{on_both_sides} AS item_known"))
     return lookup(lone, items, ["item_id"], "inner").selectExpr(
-        "item_id", "ts", "if(company_id IS NULL, 'no_upload', 'no_status') AS problem", "company_id", "is_created", "item_known"
+        "item_id",
+        "ts",
+        "if(company_id IS NULL, 'no_upload', 'no_status') AS problem",
+        "company_id",
+        "is_created",
+        "item_known",
     )

@@ -7,8 +7,8 @@ that comes back after publication starts a new cycle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import div, percent
 from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, period_start, timestamp_of
+from shelfwatch.functions.columns import div, percent
 from shelfwatch.functions.market import ERROR
 from shelfwatch.operators.running import Running, last, streak, total, with_earlier
 from shelfwatch.operators.ticks import ticks_of_day
@@ -43,7 +43,11 @@ def funnel(events: DataFrame) -> DataFrame:
     A retry reports its pause back to the try before it, so history is scanned in one direction only.
     """
     placed = with_item_history(
-        events, "ts_ns", failures=streak(~F.col("is_created")), previous_ts=last("ts_ns"), previous_origin=last("origin")
+        events,
+        "ts_ns",
+        failures=streak(~F.col("is_created")),
+        previous_ts=last("ts_ns"),
+        previous_origin=last("origin"),
     )
     reports = """stack(2,
         origin, failures + 1, is_created, bigint(NULL),
@@ -72,7 +76,11 @@ def waiting(events: DataFrame, now: DataFrame) -> DataFrame:
     numbered = with_item_history(events, "ts_ns", finished=total(F.col("is_created").cast("int")))
     return (
         numbered.groupBy("item_id", "finished")
-        .agg(F.expr("max_by((company_id, event, is_created), ts_ns) AS latest"), F.expr("count(*) AS failed_tries"), F.expr("min(ts_ns) AS since"))
+        .agg(
+            F.expr("max_by((company_id, event, is_created), ts_ns) AS latest"),
+            F.expr("count(*) AS failed_tries"),
+            F.expr("min(ts_ns) AS since"),
+        )
         .where("NOT latest.is_created")
         .select(
             "item_id",
@@ -93,7 +101,10 @@ def backlog(events: DataFrame) -> DataFrame:
         .groupBy(div("ts_ns", DAY).alias("day_no"), div("ts_ns", HOUR).alias("tick"))
         .agg(F.expr("count_if(coalesce(previous_created, true)) AS opened"), F.expr("count_if(is_created) AS closed"))
         .groupBy("day_no")
-        .agg(F.expr("map_from_entries(collect_list((tick, (opened, closed)))) AS hours"), F.expr("sum(opened - closed) AS growth"))
+        .agg(
+            F.expr("map_from_entries(collect_list((tick, (opened, closed)))) AS hours"),
+            F.expr("sum(opened - closed) AS growth"),
+        )
     )
     earlier_days = Window.orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
     today = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("day_no").orderBy("tick"))
@@ -101,7 +112,9 @@ def backlog(events: DataFrame) -> DataFrame:
         days.withColumn("carried", F.coalesce(F.sum("growth").over(earlier_days), F.lit(0)))
         .select("*", ticks_of_day("day_no", HOUR))
         .withColumns({name: F.expr(f"coalesce(hours[tick].{name}, 0)") for name in ("opened", "closed")})
-        .select(period_start("tick", HOUR).alias("bucket"), "opened", "closed", (F.col("carried") + today).alias("backlog"))
+        .select(
+            period_start("tick", HOUR).alias("bucket"), "opened", "closed", (F.col("carried") + today).alias("backlog")
+        )
     )
 
 

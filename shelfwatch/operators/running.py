@@ -67,12 +67,16 @@ def streak(condition: Column) -> Running:
     return Running(F.when(condition, 1).otherwise(-1), summarise, scan, since_last_break)
 
 
-def with_earlier(rows: DataFrame, key: Sequence[str], order: ColumnOrName, chunk: Column, **wanted: Running) -> DataFrame:
+def with_earlier(
+    rows: DataFrame, key: Sequence[str], order: ColumnOrName, chunk: Column, **wanted: Running
+) -> DataFrame:
     """Add one column per keyword: its aggregate over the key's rows before this one.
 
     ``order`` must be unique within a key, and ``chunk`` must never fall as it rises.
     """
-    chunked = rows.withColumns({"_order": column(order), "_chunk": chunk, **{name: each.value for name, each in wanted.items()}})
+    chunked = rows.withColumns(
+        {"_order": column(order), "_chunk": chunk, **{name: each.value for name, each in wanted.items()}}
+    )
     one_chunk = Window.partitionBy(*key, "_chunk")
     earlier_rows = one_chunk.orderBy(F.asc_nulls_first("_order")).rowsBetween(Window.unboundedPreceding, -1)
     chunks = Window.partitionBy(*key).orderBy("_chunk")
@@ -89,7 +93,12 @@ def with_earlier(rows: DataFrame, key: Sequence[str], order: ColumnOrName, chunk
         .where("_chunk_no > 1")
         .drop("_chunk_no")
     )
-    return stack(chunked, inherited).withColumns(scanned(earlier_rows)).where("_order IS NOT NULL").drop("_order", "_chunk")
+    return (
+        stack(chunked, inherited)
+        .withColumns(scanned(earlier_rows))
+        .where("_order IS NOT NULL")
+        .drop("_order", "_chunk")
+    )
 
 
 def _sum_over(values: Column, earlier: WindowSpec) -> Column:

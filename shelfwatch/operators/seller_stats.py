@@ -124,7 +124,12 @@ def statistics(frozen: DataFrame) -> DataFrame:
 
 
 def _daily_time_sums(attempts: DataFrame) -> DataFrame:
-    terms = (moments.exact("attempt"), moments.square("attempt"), moments.exact("full_ns"), *moments.square_parts("full_ns"))
+    terms = (
+        moments.exact("attempt"),
+        moments.square("attempt"),
+        moments.exact("full_ns"),
+        *moments.square_parts("full_ns"),
+    )
     return attempts.groupBy("item_id", day_of("start_ns").alias("attempt_day")).agg(
         F.expr("count(*) AS attempts"),
         *(F.expr(f"sum({term}) AS {name}") for name, term in zip(TIME_SUMS, terms, strict=True)),

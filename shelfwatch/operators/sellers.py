@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import percent
 from shelfwatch.functions.clock import day_of, month_of
+from shelfwatch.functions.columns import percent
 from shelfwatch.runtime import checkpoint
 
 CALENDAR_KEY = ("grain", "bucket_start", "company_id")
@@ -17,9 +17,13 @@ def media_total() -> Column:
 
 def month_change(uploads: DataFrame) -> DataFrame:
     """Each seller's distinct items against the month before. One who stops gets a row of -100."""
-    months = checkpoint(uploads.groupBy("company_id", month_of("ts").alias("month")).agg(F.countDistinct("item_id").alias("n")))
+    months = checkpoint(
+        uploads.groupBy("company_id", month_of("ts").alias("month")).agg(F.countDistinct("item_id").alias("n"))
+    )
     return (
-        months.selectExpr("company_id", "stack(2, month, n, 0L, add_months(month, 1), 0L, n) AS (month, items, previous_items)")
+        months.selectExpr(
+            "company_id", "stack(2, month, n, 0L, add_months(month, 1), 0L, n) AS (month, items, previous_items)"
+        )
         .where(F.col("month") <= months.agg(F.max("month")).scalar())
         .groupBy("company_id", "month")
         .agg(F.expr("sum(items) AS items"), F.expr("sum(previous_items) AS previous_items"))
@@ -37,7 +41,13 @@ def cohorts(uploads: DataFrame) -> DataFrame:
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_since"))
         .agg(F.count("*").alias("active_sellers"))
         .withColumn("cohort_size", F.max("active_sellers").over(Window.partitionBy("cohort_week")))
-        .select("cohort_week", "weeks_since", "cohort_size", "active_sellers", percent("active_sellers", "cohort_size").alias("retained_pct"))
+        .select(
+            "cohort_week",
+            "weeks_since",
+            "cohort_size",
+            "active_sellers",
+            percent("active_sellers", "cohort_size").alias("retained_pct"),
+        )
     )
 
 

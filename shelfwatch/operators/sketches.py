@@ -92,7 +92,9 @@ def heavy_hitters(deliveries: DataFrame, share: float = 0.0045) -> DataFrame:
         .agg(F.expr("count(*) AS total_rows"), F.expr(f"approx_top_k_accumulate(id, {TRACKED_IDS}) AS sketch"))
         .groupBy("kind")
         .agg(F.expr("sum(total_rows) AS total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS}) AS sketch"))
-        .selectExpr("kind", f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS (id, estimated_rows)", "total_rows")
+        .selectExpr(
+            "kind", f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS (id, estimated_rows)", "total_rows"
+        )
         .where(F.col("estimated_rows") >= F.col("total_rows") * share)
     )
 

@@ -29,7 +29,9 @@ METRIC_SUMMARIES = TableSpec(
 REPLAYED_METRICS = replace(METRICS, name="replayed_metrics")
 
 REPLAYED_ALERTS = TableSpec(
-    "replayed_alerts", "alert string, active_since timestamp, fired_at timestamp, last_ts timestamp, severity string", ("alert", "active_since")
+    "replayed_alerts",
+    "alert string, active_since timestamp, fired_at timestamp, last_ts timestamp, severity string",
+    ("alert", "active_since"),
 )
 
 
@@ -66,7 +68,9 @@ def alerts_from_uploads(spark: SparkSession, data_dir: str, output: str | None =
 
 def metric_downsample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store five-minute summaries of the samples, for charts that span weeks."""
-    return Warehouse(spark, output).publish(METRIC_SUMMARIES, samples.downsample(Inputs(spark, data_dir).read("metric_samples")))
+    return Warehouse(spark, output).publish(
+        METRIC_SUMMARIES, samples.downsample(Inputs(spark, data_dir).read("metric_samples"))
+    )
 
 
 def metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from shelfwatch.plans.gauges_sql import SAMPLES, gauge_series
 
 _HELD_SECONDS = "(epoch_us(eval_ts) - epoch_us(active_since)) / 1e6"
 _FIRED_AT = f"min(eval_ts) FILTER ({_HELD_SECONDS} >= for_seconds) AS fired_at"
-_DISTINCT_SAMPLES = "samples AS (SELECT DISTINCT * REPLACE (if(isnan(value), NULL, value) AS value) FROM metric_samples)"
+_DISTINCT_SAMPLES = """
+samples AS (SELECT DISTINCT * REPLACE (if(isnan(value), NULL, value) AS value) FROM metric_samples)"""
 
 
 def _runs(samples: str = "metric_samples", rules: str = "alert_rules", rule_key: str = "alert") -> str:
@@ -21,7 +22,8 @@ linked AS (
     FROM evaluations WINDOW w AS (PARTITION BY {rule_key}, deployment_id ORDER BY eval_ts)
 ),
 runs AS (
-    SELECT *, max(eval_ts) FILTER (NOT goes_on) OVER (PARTITION BY {rule_key}, deployment_id ORDER BY eval_ts) AS active_since
+    SELECT *, max(eval_ts) FILTER (NOT goes_on) OVER (PARTITION BY {rule_key},
+        deployment_id ORDER BY eval_ts) AS active_since
     FROM linked JOIN {rules} USING ({rule_key}) WHERE holds
 )"""
 
@@ -34,12 +36,14 @@ FROM runs"""
 ALERT_EPISODES = f"""WITH {_runs()}
 SELECT alert, deployment_id, active_since, {_FIRED_AT}, max(eval_ts) AS last_ts,
     min(value) AS min_value, max(max_value) AS max_value,
-    arg_max(CASE WHEN next_ts IS NULL THEN 'open' WHEN next_ts <= eval_ts + INTERVAL 15 SECOND THEN 'cleared' ELSE 'gap' END,
+    arg_max(CASE WHEN next_ts IS NULL THEN 'open' WHEN next_ts <= eval_ts + INTERVAL 15 SECOND THEN 'cleared'
+        ELSE 'gap' END,
         eval_ts) AS ending
 FROM runs GROUP BY ALL"""
 
 FIRED_ALERTS = f"""WITH {_runs()}
-SELECT alert, deployment_id, active_since, {_FIRED_AT}, severity, component FROM runs GROUP BY ALL HAVING fired_at IS NOT NULL"""
+SELECT alert, deployment_id, active_since, {_FIRED_AT}, severity, component
+FROM runs GROUP BY ALL HAVING fired_at IS NOT NULL"""
 
 ALERT_THRESHOLD_BACKTEST = f"""
 WITH variants AS (
@@ -56,13 +60,15 @@ LEFT JOIN runs USING (alert, threshold_pct) GROUP BY ALL"""
 IDLE_SEGMENT_ALERT = f"""
 WITH idle_rule AS (SELECT 'idle' AS alert, 'created_items' AS metric, '==' AS op, 0::DOUBLE AS threshold),
 segments AS (FROM metric_samples WHERE segment IN ('Global', 'RU')), {_runs("segments", "idle_rule")}
-SELECT deployment_id, eval_ts, segment AS idle_segment, active_since, if({_HELD_SECONDS} >= 600, 'firing', 'pending') AS state
+SELECT deployment_id, eval_ts, segment AS idle_segment, active_since,
+    if({_HELD_SECONDS} >= 600, 'firing', 'pending') AS state
 FROM runs"""
 
 ALERTS_FROM_UPLOADS = f"""
 WITH gauges AS ({gauge_series(15 * SECOND)}),
 replayed AS (SELECT 0 AS deployment_id, * FROM ({SAMPLES})), {_runs("replayed")}
-SELECT alert, active_since, {_FIRED_AT}, max(eval_ts) AS last_ts, severity FROM runs GROUP BY ALL HAVING fired_at IS NOT NULL"""
+SELECT alert, active_since, {_FIRED_AT}, max(eval_ts) AS last_ts, severity
+FROM runs GROUP BY ALL HAVING fired_at IS NOT NULL"""
 
 METRIC_DOWNSAMPLE = f"""WITH {_DISTINCT_SAMPLES}
 SELECT deployment_id, metric, segment, time_bucket(INTERVAL 5 MINUTE, eval_ts) AS bucket, count(*) AS samples,
@@ -71,9 +77,11 @@ SELECT deployment_id, metric, segment, time_bucket(INTERVAL 5 MINUTE, eval_ts) A
 FROM samples GROUP BY ALL"""
 
 METRIC_GAPS = f"""WITH {_DISTINCT_SAMPLES},
-numbered AS (SELECT *, row_number() OVER (PARTITION BY deployment_id, metric, segment ORDER BY eval_ts) AS place FROM samples)
+numbered AS (SELECT *, row_number() OVER (PARTITION BY deployment_id, metric, segment ORDER BY eval_ts) AS place
+    FROM samples)
 SELECT deployment_id, metric, segment, lag(eval_ts) OVER w AS gap_start, eval_ts AS gap_end,
-    (epoch_us(eval_ts) - lag(epoch_us(eval_ts)) OVER w) / 1e6 AS gap_seconds, place - lag(place) OVER w - 1 AS unusable_samples
+    (epoch_us(eval_ts) - lag(epoch_us(eval_ts)) OVER w) / 1e6 AS gap_seconds,
+    place - lag(place) OVER w - 1 AS unusable_samples
 FROM numbered WHERE value IS NOT NULL
 WINDOW w AS (PARTITION BY deployment_id, metric, segment ORDER BY eval_ts)
 QUALIFY gap_seconds > 15"""

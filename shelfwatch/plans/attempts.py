@@ -19,7 +19,9 @@ PREVIEW = f"""
 def attempt_times(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store when each listing was first seen, whether it was published and how many seconds that took."""
     inputs = Inputs(spark, data_dir)
-    return rollups.build_attempts(Warehouse(spark, output), inputs.uploads(), inputs.statuses()).select(*ATTEMPT_COLUMNS)
+    return (
+        rollups.build_attempts(Warehouse(spark, output), inputs.uploads(), inputs.statuses()).select(*ATTEMPT_COLUMNS)
+    )
 
 
 def attempt_times_first_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,9 @@ def attempt_times_first_outcome(spark: SparkSession, data_dir: str) -> DataFrame
 def attempt_times_by_block(spark: SparkSession, data_dir: str, block_seconds: int = 10) -> DataFrame:
     """Attempt times per block of seconds, so that a later retry is timed from its own start."""
     inputs = Inputs(spark, data_dir)
-    return time_attempts(inputs.uploads(), inputs.statuses(), block=block_seconds * SECOND).select("block_start", *ATTEMPT_COLUMNS)
+    return time_attempts(
+        inputs.uploads(), inputs.statuses(), block=block_seconds * SECOND
+    ).select("block_start", *ATTEMPT_COLUMNS)
 
 
 def incremental_attempt_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,5 +52,7 @@ def sql_table_preview(spark: SparkSession, data_dir: str, output: str | None = N
 def _stored(inputs: Inputs, output: str | None) -> Warehouse:
     warehouse = Warehouse(inputs.spark, output)
     current = inputs.uploads(), inputs.statuses()
-    together(inputs.spark, lambda: facts.store(warehouse, *current), lambda: rollups.build_attempts(warehouse, *current))
+    together(
+        inputs.spark, lambda: facts.store(warehouse, *current), lambda: rollups.build_attempts(warehouse, *current)
+    )
     return warehouse

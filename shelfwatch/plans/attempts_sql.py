@@ -1,6 +1,16 @@
 """What the attempt queries return, as DuckDB SQL."""
 
-from shelfwatch.plans.common_sql import ATTEMPT_COLUMNS, ATTEMPT_VALUES, ATTEMPTS, EVENTS, SECOND, STORED_FACTS, WITH_ATTEMPTS, bucket, current
+from shelfwatch.plans.common_sql import (
+    ATTEMPT_COLUMNS,
+    ATTEMPT_VALUES,
+    ATTEMPTS,
+    EVENTS,
+    SECOND,
+    STORED_FACTS,
+    WITH_ATTEMPTS,
+    bucket,
+    current,
+)
 
 ATTEMPT_TIMES = f"{WITH_ATTEMPTS} SELECT {ATTEMPT_COLUMNS} FROM attempts"
 

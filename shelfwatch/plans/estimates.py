@@ -36,7 +36,9 @@ def approx_monthly_items(spark: SparkSession, data_dir: str, output: str | None
     """Store and read monthly item counts per seller as sketches, whose size doesn't grow with the seller."""
     inputs = Inputs(spark, data_dir)
     months = sketches.seller_sketches(paired_tries(inputs.uploads(), inputs.statuses()))
-    return Warehouse(spark, output).publish(MONTHLY_SKETCHES, months).withColumn("items", F.hll_sketch_estimate("items"))
+    return (
+        Warehouse(spark, output).publish(MONTHLY_SKETCHES, months).withColumn("items", F.hll_sketch_estimate("items"))
+    )
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,9 @@ def approx_heavy_uploaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(Inputs(spark, data_dir).read("item_uploads"))
 
 
-def upload_success_model(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def upload_success_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn the odds of publication before ``cutoff``, save the model in ``output`` and score later tries."""
     tries = stage(success.with_traits(Inputs(spark, data_dir).events()))
     earlier, path = F.col("ts_ns") < nanos(cutoff), output or new_folder(spark, "model")
@@ -57,7 +61,9 @@ def upload_success_model(spark: SparkSession, data_dir: str, output: str | None
     return success.score(tries.where(~earlier), path)
 
 
-def publish_delay_model(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def publish_delay_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn the wait for publication before ``cutoff``, save the model in ``output`` and predict later ones."""
     waits = delay.with_traits(Inputs(spark, data_dir).events())
     earlier, path = F.col("ts_ns") < nanos(cutoff), output or new_folder(spark, "model")

@@ -11,10 +11,14 @@ from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.warehouse import METRICS, Warehouse
 
 
-def monitor_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def monitor_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Run the whole monitor: from raw messages through all tables to the gauges and breached rules."""
     inputs = Inputs(spark, data_dir)
-    return monitor.run_monitor(inputs.read("topic_messages"), inputs.read("alert_rules"), Warehouse(spark, output), as_of)
+    return monitor.run_monitor(
+        inputs.read("topic_messages"), inputs.read("alert_rules"), Warehouse(spark, output), as_of
+    )
 
 
 def segment_health(spark: SparkSession, data_dir: str) -> DataFrame:

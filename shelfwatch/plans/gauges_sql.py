@@ -25,7 +25,8 @@ CREATED_ITEMS = f"""count(DISTINCT item_id) FILTER (is_created AND {SEGMENT} = '
 # Every attempt with each 10-second tick whose last minute holds its start.
 COVERED = f"""
 covered AS (
-    SELECT * FROM (SELECT *, start_ns - start_ns % {10 * SECOND} + unnest(range(7)) * {10 * SECOND} AS tick FROM attempts)
+    SELECT * FROM (SELECT *, start_ns - start_ns % {10 * SECOND} + unnest(range(7)) * {10 * SECOND} AS tick
+        FROM attempts)
     WHERE start_ns BETWEEN tick - {MINUTE} AND tick
 )"""
 
@@ -41,7 +42,8 @@ FROM gauges"""
 
 
 def _ticks(step: int) -> str:
-    return f"ticks AS (SELECT unnest(range(midnight, midnight + {DAY}, {step})) AS tick FROM (SELECT DISTINCT ts - ts % {DAY} AS midnight FROM uploads))"
+    midnights = f"SELECT DISTINCT ts - ts % {DAY} AS midnight FROM uploads"
+    return f"ticks AS (SELECT unnest(range(midnight, midnight + {DAY}, {step})) AS tick FROM ({midnights}))"
 
 
 def _gauges_now(facts: str) -> str:
@@ -54,7 +56,8 @@ gauges AS (
     SELECT {time(AS_OF)} AS eval_ts, *
     FROM (SELECT count(DISTINCT company_id) AS unique_sellers FROM uploads WHERE ts // {DAY} = {AS_OF} // {DAY})
     POSITIONAL JOIN (SELECT {LATENCY} FROM attempts)
-    POSITIONAL JOIN (SELECT {FAILURE_PCT} AS failure_rate, {CREATED_ITEMS} FROM attempts WHERE start_ns >= {AS_OF} - {MINUTE})
+    POSITIONAL JOIN (SELECT {FAILURE_PCT} AS failure_rate, {CREATED_ITEMS}
+        FROM attempts WHERE start_ns >= {AS_OF} - {MINUTE})
 )
 {SAMPLES}"""
 

@@ -14,25 +14,29 @@ in_cycles AS (
 RETRY_CYCLES = f"""{_IN_CYCLES}
 SELECT item_id, cycle_no, arg_min(company_id, ts_ns) AS company_id, min(ts_ns) AS first_ts, max(ts_ns) AS last_ts,
     count(*) AS tries, count(*) FILTER (event = 'ERROR') AS errors, arg_max(is_created, ts_ns) AS is_created,
-    CASE WHEN arg_max(is_created AND up_ts > 0, ts_ns) THEN (arg_max(up_ts, ts_ns) - min(ts_ns)) / 1e9 END AS publish_seconds
+    CASE WHEN arg_max(is_created AND up_ts > 0, ts_ns)
+        THEN (arg_max(up_ts, ts_ns) - min(ts_ns)) / 1e9 END AS publish_seconds
 FROM in_cycles GROUP BY item_id, cycle_no"""
 
 SUCCESS_BY_TRY = f"""{_IN_CYCLES}
 SELECT origin, try_no, count(*) AS tries, count(*) FILTER (is_created) AS created,
     count(next_ns) FILTER (NOT is_created) AS retried, count(*) FILTER (NOT is_created AND next_ns IS NULL) AS given_up,
     100 * avg(is_created::INT) AS success_pct, avg(next_ns - ts_ns) FILTER (NOT is_created) / 1e9 AS mean_pause_seconds
-FROM (SELECT *, row_number() OVER (PARTITION BY item_id, cycle_no ORDER BY ts_ns) AS try_no FROM in_cycles) GROUP BY ALL"""
+FROM (SELECT *, row_number() OVER (PARTITION BY item_id, cycle_no ORDER BY ts_ns) AS try_no FROM in_cycles)
+GROUP BY ALL"""
 
 STUCK_ITEMS = f"""WITH {EVENTS},
 marked AS (SELECT *, max(ts_ns) FILTER (is_created) OVER (PARTITION BY item_id) AS created_ns FROM events)
 SELECT item_id, arg_max(company_id, ts_ns) AS company_id, arg_max(event, ts_ns) AS last_event, count(*) AS failed_tries,
-    {time("min(ts_ns)")} AS waiting_since, ((SELECT max(ts_ns) FROM events) - min(ts_ns)) // {SECOND} AS waiting_seconds,
+    {time("min(ts_ns)")} AS waiting_since,
+    ((SELECT max(ts_ns) FROM events) - min(ts_ns)) // {SECOND} AS waiting_seconds,
     count(created_ns) > 0 AS created_before
 FROM marked WHERE created_ns IS NULL OR ts_ns > created_ns GROUP BY item_id"""
 
 BACKLOG_SERIES = f"""
 WITH cycles AS ({RETRY_CYCLES}),
-hours AS (SELECT day_no * 24 + unnest(range(24)) AS hour_no FROM (SELECT DISTINCT ts_ns // {DAY} AS day_no FROM upload_events))
+hours AS (SELECT day_no * 24 + unnest(range(24)) AS hour_no
+    FROM (SELECT DISTINCT ts_ns // {DAY} AS day_no FROM upload_events))
 SELECT *, (sum(opened - closed) OVER (ORDER BY bucket))::BIGINT AS backlog FROM (
     SELECT {time(f"hour_no * {HOUR}")} AS bucket,
         (SELECT count(*) FROM cycles WHERE first_ts // {HOUR} = hour_no) AS opened,
@@ -48,9 +52,11 @@ marked AS (
 ),
 versions AS (
     SELECT item_id, version_no, company_id, category_id, country, min(ts) AS valid_from, count(*) AS tries
-    FROM (SELECT *, count(*) FILTER (changes) OVER (PARTITION BY item_id ORDER BY ts) AS version_no FROM marked) GROUP BY ALL
+    FROM (SELECT *, count(*) FILTER (changes) OVER (PARTITION BY item_id ORDER BY ts) AS version_no FROM marked)
+    GROUP BY ALL
 )
-SELECT * EXCLUDE (tries), lead(valid_from) OVER (PARTITION BY item_id ORDER BY version_no) AS valid_to, tries FROM versions"""
+SELECT * EXCLUDE (tries), lead(valid_from) OVER (PARTITION BY item_id ORDER BY version_no) AS valid_to, tries
+FROM versions"""
 
 SELLER_MONTH_CHANGE = f"""WITH {STORED_FACTS},
 months AS (SELECT company_id, {month("ts")} AS month, count(DISTINCT item_id) AS n FROM uploads GROUP BY ALL),
@@ -85,5 +91,6 @@ links AS (
 SELECT CASE WHEN contains(url, '://') THEN translate(regexp_split_to_array(url[strpos(url, '://') + 3:], '[/:?#]')[1],
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS host,
     count(DISTINCT url) AS urls, sum(n)::BIGINT AS links, count(DISTINCT arrival_seq) AS tries,
-    100 * count(DISTINCT arrival_seq) FILTER (NOT is_created) / tries AS failure_pct, count(DISTINCT company_id) AS sellers
+    100 * count(DISTINCT arrival_seq) FILTER (NOT is_created) / tries AS failure_pct,
+    count(DISTINCT company_id) AS sellers
 FROM links GROUP BY 1"""

@@ -73,7 +73,8 @@ FROM checked WHERE NOT valid"""
 
 MEDIA_URL_COUNTS = """
 SELECT request_seq, ext || ':' || url AS url_key, ext, count(*) AS n
-FROM (SELECT *, string_split(url, '.')[-1] AS ext FROM (SELECT request_seq, unnest(media_files) AS url FROM upload_requests))
+FROM (SELECT *, string_split(url, '.')[-1] AS ext
+    FROM (SELECT request_seq, unnest(media_files) AS url FROM upload_requests))
 WHERE url IS NOT NULL GROUP BY ALL"""
 
 UNPACK_PAYLOADS = f"""
@@ -142,7 +143,8 @@ WITH readings AS (
     FROM consumer_snapshots WHERE source_table = 'listing_feed' GROUP BY ALL
 ),
 intervals AS (
-    SELECT *, reading - lag(reading) OVER w AS step, epoch_us(last_poll_time) - lag(epoch_us(last_poll_time)) OVER w AS micros
+    SELECT *, reading - lag(reading) OVER w AS step,
+        epoch_us(last_poll_time) - lag(epoch_us(last_poll_time)) OVER w AS micros
     FROM readings WINDOW w AS (PARTITION BY host, consumer_id ORDER BY last_poll_time)
 )
 SELECT host, consumer_id, last_poll_time::DATE AS day, sum(if(step < 0, reading, step))::BIGINT AS messages,

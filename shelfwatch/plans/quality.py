@@ -12,7 +12,9 @@ from shelfwatch.sources.warehouse import Warehouse, by_month_of_time
 _EVENT = INPUT_SCHEMAS["upload_events"]
 
 CLEAN_EVENTS = TableSpec("clean_events", _EVENT, ("arrival_seq",), by_month_of_time("received_at"))
-QUARANTINED_EVENTS = TableSpec("quarantined_events", f"{_EVENT}, rules array<string>", ("arrival_seq",), by_month_of_time("received_at"))
+QUARANTINED_EVENTS = TableSpec(
+    "quarantined_events", f"{_EVENT}, rules array<string>", ("arrival_seq",), by_month_of_time("received_at")
+)
 
 
 def event_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

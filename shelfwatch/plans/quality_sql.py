@@ -23,7 +23,8 @@ SELECT {day("ts_ns")} AS day, sum(n)::BIGINT AS deliveries, count(*) AS events,
 FROM (
     SELECT ts_ns, count(*) AS n, arg_min(is_created, arrival_seq) <> arg_max(is_created, arrival_seq) AS flips,
         count(DISTINCT (company_id, category_id, origin, list_sort(map_entries(media)), country,
-            list_sort(map_entries(url_by_media)), event, attempt_id, request_id, up_ts, is_created, origin_id, data)) AS variants
+            list_sort(map_entries(url_by_media)), event, attempt_id, request_id, up_ts, is_created, origin_id,
+            data)) AS variants
     FROM upload_events GROUP BY item_id, ts_ns
 ) GROUP BY ALL"""
 
@@ -38,7 +39,8 @@ SELECT day, band, n, 100 * n / sum(n) OVER (PARTITION BY day) AS share_pct, max_
 
 LATE_EVENT_RESTATEMENT = f"""WITH {EVENTS},
 in_time AS (FROM upload_events WHERE received_at < {day("ts_ns")} + INTERVAL 1 DAY),
-views AS (SELECT true AS at_close, * FROM ({current("in_time", "item_id, ts_ns")}) UNION ALL SELECT false, * FROM events)
+views AS (SELECT true AS at_close, * FROM ({current("in_time", "item_id, ts_ns")}) UNION ALL SELECT false, *
+    FROM events)
 SELECT {day("ts_ns")} AS day, company_id,
     count(DISTINCT item_id) FILTER (at_close) AS items_at_close,
     count(DISTINCT item_id) FILTER (NOT at_close) AS items_final,

@@ -6,7 +6,9 @@ TRIES = "tries AS (SELECT u.*, s.is_created FROM uploads u JOIN statuses s USING
 SELLER_MONTH = f"{{ts: epoch_ns({month('ts')}), company_id: company_id, country: country}}"
 
 
-def seller_statistics(facts: str, key: str, item: str = "item_id", matches: str = "true", media_from: str = "keyed") -> str:
+def seller_statistics(
+    facts: str, key: str, item: str = "item_id", matches: str = "true", media_from: str = "keyed"
+) -> str:
     """The statistics per struct ``key``, counting distinct ``item`` values."""
     return f"""
 WITH {facts}, {ATTEMPTS}, {TRIES},
@@ -38,8 +40,10 @@ moments AS (
         avg(full_time) AS full_time_mean, stddev_pop(full_time) AS full_time_stddev, count(*) AS observations
     FROM observed GROUP BY k
 )
-SELECT unnest(k), active_months, first_time, coalesce(media, MAP {{}}) AS media, categories, origins, moments.* EXCLUDE (k)
-FROM totals JOIN category_items USING (k) JOIN origin_items USING (k) JOIN moments USING (k) LEFT JOIN media_sums USING (k)"""
+SELECT unnest(k), active_months, first_time, coalesce(media, MAP {{}}) AS media, categories, origins,
+    moments.* EXCLUDE (k)
+FROM totals JOIN category_items USING (k) JOIN origin_items USING (k) JOIN moments USING (k) LEFT JOIN media_sums
+    USING (k)"""
 
 
 LONG_TERM_SELLER_STATS = f"SELECT * EXCLUDE (active_months) FROM ({seller_statistics(STORED_FACTS, SELLER_MONTH)})"
@@ -51,10 +55,14 @@ SELECT * EXCLUDE (active_months, observations) REPLACE (least(first_time, 1) AS
 FROM ({seller_statistics(STORED_FACTS, SELLER_MONTH, matches=f"t.ts % {DAY} < {SECOND}", media_from="observed")})"""
 
 YEARLY_SELLER_TOTALS = seller_statistics(
-    STORED_FACTS, f"{{year: year({day('ts')})::INT, company_id: company_id}}", item=f"[item_id::TEXT, {month('ts')}::TEXT, country]"
+    STORED_FACTS,
+    f"{{year: year({day('ts')})::INT, company_id: company_id}}",
+    item=f"[item_id::TEXT, {month('ts')}::TEXT, country]",
 )
 
-MARKET_ROLLUP_MERGE = f"SELECT * EXCLUDE (active_months) FROM ({seller_statistics(STORED_FACTS, f'{{segment: {SEGMENT}}}')})"
+_MARKET = f"{{segment: {SEGMENT}}}"
+
+MARKET_ROLLUP_MERGE = f"SELECT * EXCLUDE (active_months) FROM ({seller_statistics(STORED_FACTS, _MARKET)})"
 
 _ANY_COUNTRY = f"{{ts: epoch_ns({month('ts')}), company_id: company_id}}"
 
@@ -76,5 +84,6 @@ SELECT epoch_ns(day) AS ts, company_id, country,
 FROM ({DAILY_ITEM_COUNTS}) GROUP BY ALL"""
 
 CHANGE_LOG_BY_MONTH = f"""WITH {STORED_FACTS}
-SELECT {month("u.ts")} AS month, company_id, origin, {_ITEM_COUNTS}, count(DISTINCT (item_id, u.ts // {DAY})) AS item_days
+SELECT {month("u.ts")} AS month, company_id, origin, {_ITEM_COUNTS},
+    count(DISTINCT (item_id, u.ts // {DAY})) AS item_days
 FROM uploads u JOIN statuses s USING (item_id) GROUP BY ALL"""

@@ -18,7 +18,11 @@ from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.warehouse import ATTEMPTS, ITEM_STATS, STATUSES, UPLOADS, Warehouse, by_month, read_between
 
 COMPACTED_UPLOADS = TableSpec(
-    "compacted_uploads", f"{INPUT_SCHEMAS['item_uploads']}, versions bigint", TRY_KEY, by_month("ts"), partial(latest_counted, count="versions")
+    "compacted_uploads",
+    f"{INPUT_SCHEMAS['item_uploads']}, versions bigint",
+    TRY_KEY,
+    by_month("ts"),
+    partial(latest_counted, count="versions"),
 )
 
 SCAN_START = datetime(2025, 1, 31, 18, tzinfo=UTC)
@@ -32,7 +36,9 @@ def store_item_attributes(spark: SparkSession, data_dir: str, output: str | None
     return uploads.read().drop(*ARRIVAL)
 
 
-def store_item_statuses(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def store_item_statuses(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Backfill the status table from the events received before ``cutoff``, then merge in the rest."""
     events, statuses = Inputs(spark, data_dir).read("upload_events"), Warehouse(spark, output)[STATUSES]
     earlier, later = _split(events, "received_at", cutoff)
@@ -42,7 +48,11 @@ def store_item_statuses(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def status_range_scan(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: datetime = SCAN_START, end: datetime = SCAN_END
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime = SCAN_START,
+    end: datetime = SCAN_END,
 ) -> DataFrame:
     """Store the statuses by day, and read those from ``start`` up to ``end`` without opening other days."""
     statuses = Warehouse(spark, output)[STATUSES]
@@ -57,7 +67,9 @@ def compact_uploads(spark: SparkSession, data_dir: str, output: str | None = Non
     return Warehouse(spark, output).publish(COMPACTED_UPLOADS, COMPACTED_UPLOADS.combine(delivered, TRY_KEY))
 
 
-def item_stat_upsert(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def item_stat_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Store the statistics written before ``cutoff``, upsert the rest, and tell what became of each item."""
     warehouse = Warehouse(spark, output)
     earlier, later = _split(Inputs(spark, data_dir).read("item_stat_writes"), "written_at", cutoff)
@@ -72,7 +84,9 @@ def fact_retention(spark: SparkSession, data_dir: str, output: str | None = None
     return retention.expire_facts(warehouse, as_of)
 
 
-def rollup_retention(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def rollup_retention(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Store the seller statistics, expire monthly rows after a month and long-term ones after a year."""
     warehouse = with_monthly(spark, data_dir, output)
     rollups.build_long_term(warehouse)
@@ -83,7 +97,10 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows and distinct keys per storage partition, to show skew and what compaction saves."""
     inputs = Inputs(spark, data_dir)
     layouts = {"item_uploads": UPLOADS, "item_statuses": STATUSES, "item_stat_writes": ITEM_STATS}
-    counts = (balance.partition_counts(inputs.read(name), name, spec.partitioning.value(), spec.key) for name, spec in layouts.items())
+    counts = (
+        balance.partition_counts(inputs.read(name), name, spec.partitioning.value(), spec.key)
+        for name, spec in layouts.items()
+    )
     return balance.with_skew(stack(*counts))
 
 

@@ -35,16 +35,19 @@ GROUP BY 1, 2"""
 ROLLUP_RETENTION = f"""WITH {STORED_FACTS}, {TRIES}
 SELECT table_name, month, count(*) AS rows_before, count(*) FILTER (epoch_ns(month + lifetime) > {AS_OF}) AS rows_kept
 FROM (
-    SELECT month, unnest(['monthly', 'long_term']) AS table_name, unnest([INTERVAL 1 MONTH, INTERVAL 1 YEAR]) AS lifetime
+    SELECT month, unnest(['monthly', 'long_term']) AS table_name,
+        unnest([INTERVAL 1 MONTH, INTERVAL 1 YEAR]) AS lifetime
     FROM (SELECT DISTINCT {month("ts")} AS month, company_id, country FROM tries)
 ) GROUP BY ALL"""
 
 PARTITION_BALANCE = f"""
 WITH placed AS (
-    SELECT 'item_uploads' AS table_name, strftime({day("ts")}, '%Y%m')::BIGINT AS partition_no, item_id, ts FROM item_uploads
+    SELECT 'item_uploads' AS table_name, strftime({day("ts")}, '%Y%m')::BIGINT AS partition_no, item_id, ts
+    FROM item_uploads
     UNION ALL SELECT 'item_statuses', strftime({day("ts")}, '%Y%m%d')::BIGINT, item_id, ts FROM item_statuses
     UNION ALL SELECT 'item_stat_writes', item_id // 10000000, item_id, 0 FROM item_stat_writes
 )
 SELECT *, 100 * row_count / sum(row_count) OVER w AS share_pct, row_count / avg(row_count) OVER w AS skew
-FROM (SELECT table_name, partition_no, count(*) AS row_count, count(DISTINCT (item_id, ts)) AS key_count FROM placed GROUP BY ALL)
+FROM (SELECT table_name, partition_no, count(*) AS row_count, count(DISTINCT (item_id, ts)) AS key_count
+    FROM placed GROUP BY ALL)
 WINDOW w AS (PARTITION BY table_name)"""

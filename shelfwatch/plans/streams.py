@@ -21,7 +21,16 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     warehouse = Warehouse(spark, output)
     upserts.ingest(Inputs(spark, data_dir).stream("topic_messages"), warehouse).awaitTermination()
     return seller_stats.paired_tries(warehouse[UPLOADS].read(), warehouse[STATUSES].read()).select(
-        "ts", "item_id", "company_id", "category_id", "origin", "media", "country", "url_by_media", "is_created", "up_ts"
+        "ts",
+        "item_id",
+        "company_id",
+        "category_id",
+        "origin",
+        "media",
+        "country",
+        "url_by_media",
+        "is_created",
+        "up_ts",
     )
 
 
@@ -117,7 +126,12 @@ def stream_alerts(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def live_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: datetime = AS_OF, stride_seconds: int = 600, strides: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime = AS_OF,
+    stride_seconds: int = 600,
+    strides: int = 1,
 ) -> DataFrame:
     """Run the live monitor on a replayed clock, and return its gauges and alerts as one timeline.
 
@@ -127,7 +141,9 @@ def live_monitor(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     clock = live.replay_clock(spark, start, timedelta(seconds=stride_seconds))
     for _ in range(1 + strides):
-        live.watch(inputs.stream("topic_messages"), clock, inputs.read("alert_rules"), warehouse, every=None).awaitTermination()
+        live.watch(
+            inputs.stream("topic_messages"), clock, inputs.read("alert_rules"), warehouse, every=None
+        ).awaitTermination()
     return live.timeline(warehouse)
 
 

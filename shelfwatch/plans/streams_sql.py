@@ -26,10 +26,12 @@ STREAM_INGEST = f"WITH {MESSAGE_FACTS} SELECT * FROM uploads JOIN statuses USING
 
 STREAM_DEDUP_EVENTS = f"""WITH {EVENTS}
 SELECT item_id, ts_ns, arrival_seq, company_id, origin, country, event, is_created, up_ts, deliveries
-FROM events JOIN (SELECT item_id, ts_ns, count(*) AS deliveries FROM upload_events GROUP BY ALL) USING (item_id, ts_ns)"""
+FROM events JOIN (SELECT item_id, ts_ns, count(*) AS deliveries FROM upload_events GROUP BY ALL)
+    USING (item_id, ts_ns)"""
 
 STREAM_ITEM_STATS = f"""
-SELECT item_id, arrival_seq, written_at, stat, item_id // 10000000 AS bucket FROM ({current("item_stat_writes", "item_id")})"""
+SELECT item_id, arrival_seq, written_at, stat, item_id // 10000000 AS bucket
+FROM ({current("item_stat_writes", "item_id")})"""
 
 STREAM_UPLOAD_STATUS_JOIN = f"""WITH {STORED_FACTS}
 SELECT item_id, ts, company_id, origin, country, s.arrival_seq IS NOT NULL AS has_status,
@@ -43,11 +45,13 @@ STREAM_CHANGE_LOG = f"WITH {EVENT_FACTS} {DAILY_ITEM_COUNTS}"
 STREAM_CALENDAR_BUCKETS = f"""WITH {EVENTS}
 SELECT grain, bucket_start, company_id, count(*) AS events, count(*) FILTER (is_created) AS created_events,
     count(DISTINCT item_id) AS items, {MEDIA_TOTAL}
-FROM (SELECT *, unnest(['day', 'month']) AS grain, unnest([{day("ts_ns")}, {month("ts_ns")}]) AS bucket_start FROM events)
+FROM (SELECT *, unnest(['day', 'month']) AS grain, unnest([{day("ts_ns")}, {month("ts_ns")}]) AS bucket_start
+    FROM events)
 GROUP BY ALL"""
 
 STREAM_MINUTE_GAUGES = f"""WITH {EVENT_FACTS}, {ATTEMPTS}, {COVERED}
-SELECT {time("tick")} AS eval_ts, count(*) AS attempts, {FAILURE_PCT} AS failure_rate, {CREATED_ITEMS} FROM covered GROUP BY tick"""
+SELECT {time("tick")} AS eval_ts, count(*) AS attempts, {FAILURE_PCT} AS failure_rate, {CREATED_ITEMS}
+FROM covered GROUP BY tick"""
 
 STREAM_UNIQUE_SELLERS = f"""WITH {EVENTS}
 SELECT *, (sum(new_sellers) OVER (PARTITION BY bucket::DATE ORDER BY bucket))::BIGINT AS unique_sellers FROM (
@@ -60,7 +64,8 @@ SELECT day, origin, count(*) FILTER (kind = 'on time') AS on_time, count(*) FILT
     count(*) FILTER (kind = 'expired') AS expired, count(DISTINCT item_id) FILTER (kind <> 'expired') AS items
 FROM (
     SELECT *, {day("ts_ns")} AS day,
-        CASE WHEN {DELAY_SECONDS} >= 86400 THEN 'expired' WHEN received_at::DATE > day THEN 'late' ELSE 'on time' END AS kind
+        CASE WHEN {DELAY_SECONDS} >= 86400 THEN 'expired' WHEN received_at::DATE > day THEN 'late'
+            ELSE 'on time' END AS kind
     FROM upload_events
 ) GROUP BY ALL"""
 

@@ -27,7 +27,9 @@ class Inputs:
         """A table as a stream of its files, present and future."""
         # A file stream takes a single file only when a pattern names it.
         pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.folder) + f"/{{{name}.parquet}}"
-        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return (
+            self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        )
 
     def uploads(self) -> DataFrame:
         """The current upload of each try."""

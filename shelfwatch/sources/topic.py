@@ -26,7 +26,12 @@ def read_kafka(spark: SparkSession, brokers: str, topic: str, batch_messages: in
 
 def write_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
     """Send each ``value`` without a key, and wait until all replicas have it."""
-    options = {"kafka.bootstrap.servers": brokers, "topic": topic, "kafka.acks": "all", "kafka.compression.type": "snappy"}
+    options = {
+        "kafka.bootstrap.servers": brokers,
+        "topic": topic,
+        "kafka.acks": "all",
+        "kafka.compression.type": "snappy",
+    }
     messages.select("value").write.format("kafka").options(**options).save()
 
 

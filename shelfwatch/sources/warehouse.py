@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import div
 from shelfwatch.functions.clock import date_at, day_number, day_of, month_number, utc_date, yyyymm, yyyymmdd
+from shelfwatch.functions.columns import div
 from shelfwatch.functions.moments import EXACT
 from shelfwatch.operators import change_log, seller_stats
 from shelfwatch.operators.attempts import ATTEMPT_KEY
@@ -57,7 +57,9 @@ def partitions_between(table: Table, first_ns: int, last_ns: int) -> list[int]:
 
 def read_between(table: Table, first_ns: int, last_ns: int) -> DataFrame:
     """The rows whose ``ts`` lies in a period, both ends included. Other partitions aren't even listed."""
-    return table.read(partitions_between(table, first_ns, last_ns), lambda rows: rows.where(F.col("ts").between(first_ns, last_ns)))
+    return table.read(
+        partitions_between(table, first_ns, last_ns), lambda rows: rows.where(F.col("ts").between(first_ns, last_ns))
+    )
 
 
 _ARRIVAL = ddl(ARRIVAL_FIELDS)
@@ -87,7 +89,18 @@ ATTEMPTS = TableSpec(
     "attempts",
     """date_create timestamp, item_id bigint, company_id bigint, country string, origin string,
     is_created boolean, attempt bigint, full_time double, start_ns bigint, full_ns bigint, sign int""",
-    ("item_id", "date_create", "company_id", "country", "origin", "is_created", "attempt", "full_time", "start_ns", "full_ns"),
+    (
+        "item_id",
+        "date_create",
+        "company_id",
+        "country",
+        "origin",
+        "is_created",
+        "attempt",
+        "full_time",
+        "start_ns",
+        "full_ns",
+    ),
     by_month("start_ns"),
     add_up,
 )
@@ -133,7 +146,9 @@ REJECTED_MESSAGES = TableSpec(
 )
 
 # Events that came too late to be counted, kept whole for a later backfill.
-BACKFILL_EVENTS = TableSpec("backfill_events", INPUT_SCHEMAS["upload_events"], ("arrival_seq",), by_month_of_time("received_at"))
+BACKFILL_EVENTS = TableSpec(
+    "backfill_events", INPUT_SCHEMAS["upload_events"], ("arrival_seq",), by_month_of_time("received_at")
+)
 
 METRICS = TableSpec("metrics", SAMPLE, ("eval_ts", "metric", "segment"), by_month_of_time("eval_ts"))
 

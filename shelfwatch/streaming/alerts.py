@@ -30,7 +30,8 @@ EVALUATIONS = TableSpec(
 # A late sample can show that an alert began earlier, or never held; a sign of -1 withdraws it.
 FIRED_ALERTS = TableSpec(
     "fired_alerts",
-    "alert string, deployment_id bigint, active_since timestamp, fired_at timestamp, severity string, component string, sign int",
+    """alert string, deployment_id bigint, active_since timestamp, fired_at timestamp,
+    severity string, component string, sign int""",
     ("deployment_id", "alert", "active_since", "fired_at", "severity", "component"),
     by_day_of_time("active_since"),
     add_up,
@@ -40,12 +41,19 @@ _BLOCK = ["alert", "deployment_id", "block"]
 _STEP_SECONDS = alerts.EVALUATION_STEP // SECOND
 
 
-def keep_fired_alerts(samples: DataFrame, rules: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def keep_fired_alerts(
+    samples: DataFrame, rules: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep one row for each run of breaches that has lasted as long as its rule demands."""
     evaluations, fired = warehouse[EVALUATIONS], warehouse[FIRED_ALERTS]
     # All in seconds. A block is at least as long as a sample's reach, which so spans two at most.
     reach = F.greatest("for_seconds", F.lit(0)) + _STEP_SECONDS
-    timing = rules.select("alert", "for_seconds", reach.alias("reach"), F.greatest(reach + _STEP_SECONDS, F.lit(HOUR // SECOND)).alias("length"))
+    timing = rules.select(
+        "alert",
+        "for_seconds",
+        reach.alias("reach"),
+        F.greatest(reach + _STEP_SECONDS, F.lit(HOUR // SECOND)).alias("length"),
+    )
 
     def in_reached_blocks(rows: DataFrame) -> DataFrame:
         reached = F.sequence(_block_of("eval_ts", -F.col("reach")), _block_of("eval_ts", _STEP_SECONDS))
@@ -54,11 +62,15 @@ def keep_fired_alerts(samples: DataFrame, rules: DataFrame, warehouse: Warehouse
     def days_around(blocks: DataFrame) -> list[int]:
         ends = (f"block * length - {_STEP_SECONDS}", "(block + 1) * length + reach")
         spans = blocks.select(*(floor_div(F.expr(end), DAY // SECOND) for end in ends)).distinct().collect()
-        return sorted({day for first, last in spans for day in partitions_between(evaluations, first * DAY, last * DAY)})
+        return sorted(
+            {day for first, last in spans for day in partitions_between(evaluations, first * DAY, last * DAY)}
+        )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with (
-            cached(evaluations.conform(alerts.evaluate(rows, rules).selectExpr("*", "value IS NOT NULL AS holds"))) as arrived,
+            cached(
+                evaluations.conform(alerts.evaluate(rows, rules).selectExpr("*", "value IS NOT NULL AS holds"))
+            ) as arrived,
             cached(in_reached_blocks(arrived).select(*_BLOCK, "reach", "length").distinct()) as blocks,
         ):
             evaluations.upsert(arrived, batch)

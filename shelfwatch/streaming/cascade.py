@@ -104,7 +104,9 @@ def absorb(warehouse: Warehouse, facts: DataFrame, batch: Batch | None, steps: S
 
 def catch_up(warehouse: Warehouse) -> None:
     """Build the derived tables of backfilled facts, since a stream only ever corrects them."""
-    if not warehouse[UPLOADS].is_empty() and not all(warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG)):
+    if not warehouse[UPLOADS].is_empty() and not all(
+        warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG)
+    ):
         rebuild(warehouse)
 
 

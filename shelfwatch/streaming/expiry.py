@@ -40,7 +40,9 @@ from shelfwatch.streaming.runner import StreamClock, start
 _NAME = "expiring_rollups"
 
 
-def keep_rollups_expiring(events: DataFrame, warehouse: Warehouse, every: str | None = None, keep_days: int = 1) -> StreamingQuery:
+def keep_rollups_expiring(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, keep_days: int = 1
+) -> StreamingQuery:
     """Keep the rollups current, and seal each day ``keep_days`` after its end."""
     horizon = StreamClock(warehouse, _NAME)
 
@@ -82,4 +84,6 @@ def long_term_statistics(warehouse: Warehouse) -> DataFrame:
     """The long-term statistics, with ``sealed`` true for the months that can no longer change."""
     table = warehouse[LONG_TERM]
     sealed_before = F.lit(StreamClock(warehouse, _NAME).read() or 0)
-    return seller_stats.statistics(table.conform(table.read())).withColumn("sealed", F.col("ts") < midnight_ns(month_of(sealed_before)))
+    return seller_stats.statistics(table.conform(table.read())).withColumn(
+        "sealed", F.col("ts") < midnight_ns(month_of(sealed_before))
+    )

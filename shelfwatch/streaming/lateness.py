@@ -14,13 +14,20 @@ from shelfwatch.sources.warehouse import BACKFILL_EVENTS, Warehouse, by_month_of
 from shelfwatch.streaming.runner import start
 
 PUNCTUALITY = TableSpec(
-    "punctuality", "day date, origin string, on_time bigint, late bigint, expired bigint, items bigint", ("day", "origin"), combine=add_up
+    "punctuality",
+    "day date, origin string, on_time bigint, late bigint, expired bigint, items bigint",
+    ("day", "origin"),
+    combine=add_up,
 )
 
-COUNTED_ITEMS = TableSpec("counted_items", "item_id bigint, day date, origin string", ("item_id", "day", "origin"), by_month_of_date("day"))
+COUNTED_ITEMS = TableSpec(
+    "counted_items", "item_id bigint, day date, origin string", ("item_id", "day", "origin"), by_month_of_date("day")
+)
 
 
-def keep_punctuality(events: DataFrame, warehouse: Warehouse, every: str | None = None, lifetime: int = FACT_LIFETIME) -> StreamingQuery:
+def keep_punctuality(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, lifetime: int = FACT_LIFETIME
+) -> StreamingQuery:
     """Count each day's on-time, late and expired deliveries, and keep the expired ones for backfill.
 
     A delivery is judged by its own ``received_at`` and not by a watermark, so the verdict doesn't
@@ -32,16 +39,27 @@ def keep_punctuality(events: DataFrame, warehouse: Warehouse, every: str | None
 
     def count(rows: DataFrame, batch: Batch) -> None:
         listings = rows.groupBy("item_id", day_of("ts_ns").alias("day"), "origin").agg(
-            F.count_if(~expired & ~late).alias("on_time"), F.count_if(~expired & late).alias("late"), F.count_if(expired).alias("expired")
+            F.count_if(~expired & ~late).alias("on_time"),
+            F.count_if(~expired & late).alias("late"),
+            F.count_if(expired).alias("expired"),
         )
         with cached(listings):
-            known = counted.read(counted.partitions_of(listings), sharing(listings, "item_id")).withColumn("known", F.lit(True))
-            marked = listings.join(known, list(COUNTED_ITEMS.key), "left").withColumn("items", F.expr("known IS NULL AND on_time + late > 0"))
+            known = (
+                counted.read(counted.partitions_of(listings), sharing(listings, "item_id"))
+                .withColumn("known", F.lit(True))
+            )
+            marked = listings.join(known, list(COUNTED_ITEMS.key), "left").withColumn(
+                "items", F.expr("known IS NULL AND on_time + late > 0")
+            )
             days = warehouse[PUNCTUALITY]
             days.upsert(add_up(days.conform(marked), PUNCTUALITY.key), batch)
             counted.upsert(marked.where("items"), batch)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        together(warehouse.spark, lambda: warehouse[BACKFILL_EVENTS].upsert(rows.where(expired), batch), lambda: count(rows, batch))
+        together(
+            warehouse.spark,
+            lambda: warehouse[BACKFILL_EVENTS].upsert(rows.where(expired), batch),
+            lambda: count(rows, batch),
+        )
 
     return start(events, warehouse, PUNCTUALITY.name, handle, every)

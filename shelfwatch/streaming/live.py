@@ -21,7 +21,15 @@ from shelfwatch.operators.gauges import GAUGE_STEP
 from shelfwatch.operators.keyed import stack
 from shelfwatch.runtime import cached
 from shelfwatch.sources.table import Batch, Table, TableSpec
-from shelfwatch.sources.warehouse import METRICS, STATUSES, UPLOADS, Warehouse, by_month_of_time, partitions_between, read_between
+from shelfwatch.sources.warehouse import (
+    METRICS,
+    STATUSES,
+    UPLOADS,
+    Warehouse,
+    by_month_of_time,
+    partitions_between,
+    read_between,
+)
 from shelfwatch.streaming import cascade
 from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import StreamClock, start
@@ -38,7 +46,9 @@ LIVE_ALERTS = TableSpec(
 
 def wall_clock(spark: SparkSession) -> DataFrame:
     """A stream of the present time, ``now``, once a second."""
-    return spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load().selectExpr("timestamp AS now")
+    return (
+        spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load().selectExpr("timestamp AS now")
+    )
 
 
 def replay_clock(spark: SparkSession, first: datetime, stride: timedelta) -> DataFrame:
@@ -86,7 +96,9 @@ def watch(
     if with_rollups:
         cascade.catch_up(warehouse)
     if not warehouse[UPLOADS].is_empty() and not warehouse[TICK_METRICS].exists():
-        warehouse[TICK_METRICS].overwrite(gauges.attempt_ticks(time_attempts(warehouse[UPLOADS].read(), warehouse[STATUSES].read())))
+        warehouse[TICK_METRICS].overwrite(
+            gauges.attempt_ticks(time_attempts(warehouse[UPLOADS].read(), warehouse[STATUSES].read()))
+        )
     return start(stack(messages, clock), warehouse, "live", handle, every)
 
 
@@ -94,7 +106,9 @@ def timeline(warehouse: Warehouse) -> DataFrame:
     """All that the monitor has recorded: its gauge samples and its pending and firing alerts."""
     return stack(
         warehouse[METRICS].read().selectExpr("eval_ts", "'gauge' AS kind", "metric AS name", "segment", "value"),
-        warehouse[LIVE_ALERTS].read().selectExpr("eval_ts", "'alert' AS kind", "alert AS name", "value", "state", "active_since"),
+        warehouse[LIVE_ALERTS].read().selectExpr(
+            "eval_ts", "'alert' AS kind", "alert AS name", "value", "state", "active_since"
+        ),
     )
 
 
@@ -135,5 +149,7 @@ def _alert_states(warehouse: Warehouse, rules: DataFrame, ticks: range) -> DataF
     timers = _stored_during(warehouse[LIVE_ALERTS], first - ticks.step, first - ticks.step).select(
         "alert", F.col("active_since").alias("running_since"), timestamp_of(F.lit(first)).alias("active_since")
     )
-    runs = alerts.rule_runs(readings.withColumn("eval_ts", read_at), rules, by=()).join(timers, ["alert", "active_since"], "left")
+    runs = alerts.rule_runs(readings.withColumn("eval_ts", read_at), rules, by=()).join(
+        timers, ["alert", "active_since"], "left"
+    )
     return alerts.states(runs.withColumn("active_since", F.coalesce("running_since", "active_since")), rules, by=())

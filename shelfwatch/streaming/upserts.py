@@ -21,7 +21,9 @@ from shelfwatch.streaming.runner import start
 
 def _pair_up(halves: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per try with the last-arrived upload and the last-arrived status, where there is one."""
-    return halves.groupBy(*key).agg(*(F.max_by(side, f"{side}.arrival_seq").alias(side) for side in ("upload", "status")))
+    return halves.groupBy(*key).agg(
+        *(F.max_by(side, f"{side}.arrival_seq").alias(side) for side in ("upload", "status"))
+    )
 
 
 CURRENT_EVENTS = TableSpec(
@@ -59,7 +61,9 @@ def keep_current_events(events: DataFrame, warehouse: Warehouse, every: str | No
     return _upsert_into(CURRENT_EVENTS, events.withColumn("deliveries", F.lit(1)), warehouse, every)
 
 
-def keep_pairs(uploads: DataFrame, statuses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def keep_pairs(
+    uploads: DataFrame, statuses: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Pair two streams by try. Whichever side comes first waits in the table, for as long as it takes."""
     halves = stack(
         uploads.select(*TRY_KEY, F.struct("arrival_seq", "company_id", "origin", "country").alias("upload")),

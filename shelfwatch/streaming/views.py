@@ -24,7 +24,8 @@ _HISTORY = """item_id bigint, ts bigint, arrival_seq bigint, company_id bigint,
 
 CALENDAR = TableSpec(
     "calendar_buckets",
-    "grain string, bucket_start date, company_id bigint, events bigint, created_events bigint, items bigint, media_total bigint",
+    """grain string, bucket_start date, company_id bigint,
+    events bigint, created_events bigint, items bigint, media_total bigint""",
     sellers.CALENDAR_KEY,
     by_month_of_date("bucket_start"),
     add_up,
@@ -39,11 +40,18 @@ TICK_METRICS = TableSpec(
 )
 
 SELLER_ACTIVITY = TableSpec(
-    "seller_activity", "company_id bigint, bucket timestamp, events bigint", ("company_id", "bucket"), by_month_of_time("bucket"), add_up
+    "seller_activity",
+    "company_id bigint, bucket timestamp, events bigint",
+    ("company_id", "bucket"),
+    by_month_of_time("bucket"),
+    add_up,
 )
 
 SELLER_METRICS = TableSpec(
-    "seller_metrics", "bucket timestamp, new_sellers bigint, unique_sellers bigint", ("bucket",), by_month_of_time("bucket")
+    "seller_metrics",
+    "bucket timestamp, new_sellers bigint, unique_sellers bigint",
+    ("bucket",),
+    by_month_of_time("bucket"),
 )
 
 
@@ -59,7 +67,9 @@ def keep_change_log(events: DataFrame, warehouse: Warehouse, every: str | None =
 
 def keep_tick_metrics(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the counts behind the last-minute gauges of every tick current."""
-    return _keep_sums(TICK_METRICS, lambda tries: gauges.attempt_ticks(time_attempts(tries, tries)), events, warehouse, every)
+    return _keep_sums(
+        TICK_METRICS, lambda tries: gauges.attempt_ticks(time_attempts(tries, tries)), events, warehouse, every
+    )
 
 
 def keep_calendar(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -76,7 +86,10 @@ def keep_seller_metrics(events: DataFrame, warehouse: Warehouse, every: str | No
     activity, series = warehouse[SELLER_ACTIVITY], warehouse[SELLER_METRICS]
 
     def per_bucket(tries: DataFrame) -> DataFrame:
-        return tries.groupBy("company_id", bucket_of("ts", gauges.GAUGE_STEP).alias("bucket")).agg(F.count("*").alias("events"))
+        return (
+            tries.groupBy("company_id", bucket_of("ts", gauges.GAUGE_STEP).alias("bucket"))
+            .agg(F.count("*").alias("events"))
+        )
 
     def joining(active: DataFrame) -> DataFrame:
         firsts = active.groupBy("company_id", utc_date("bucket")).agg(F.min("bucket").alias("bucket"))
@@ -86,7 +99,9 @@ def keep_seller_metrics(events: DataFrame, warehouse: Warehouse, every: str | No
         with cached(tries.changes(activity, per_bucket)) as changes:
             months = activity.partitions_of(changes)
             stored = activity.conform(activity.read(months, sharing(changes, "company_id")))
-            moves = corrections(joining(stored), joining(add_up(stored.union(changes), SELLER_ACTIVITY.key)), ["bucket"])
+            moves = corrections(
+                joining(stored), joining(add_up(stored.union(changes), SELLER_ACTIVITY.key)), ["bucket"]
+            )
             buckets = add_up(series.read(months).select(*moves.columns).union(moves), ["bucket"])
             since_midnight = F.sum("new_sellers").over(Window.partitionBy(utc_date("bucket")).orderBy("bucket"))
             series.replace_partitions(buckets.withColumn("unique_sellers", since_midnight), months, batch)

@@ -13,10 +13,14 @@ from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.warehouse import Warehouse
 from shelfwatch.streaming.runner import start
 
-TRY_WINDOWS = TableSpec("try_windows", "window_start timestamp, tries bigint, first_try timestamp, last_try timestamp", ("window_start",))
+TRY_WINDOWS = TableSpec(
+    "try_windows", "window_start timestamp, tries bigint, first_try timestamp, last_try timestamp", ("window_start",)
+)
 
 
-def keep_try_windows(events: DataFrame, warehouse: Warehouse, every: str | None = None, width: str = "1 day", patience: str = "1 day") -> StreamingQuery:
+def keep_try_windows(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, width: str = "1 day", patience: str = "1 day"
+) -> StreamingQuery:
     """Count distinct tries per tumbling window of event time."""
     windows = (
         events.select("item_id", "ts_ns", timestamp_of("ts_ns").alias("tried_at"))
@@ -26,9 +30,13 @@ def keep_try_windows(events: DataFrame, warehouse: Warehouse, every: str | None
         .agg(F.expr("count(*) AS tries"), F.expr("min(tried_at) AS first_try"), F.expr("max(tried_at) AS last_try"))
         .withColumn("window_start", F.col("window.start"))
     )
-    return start(windows, warehouse, TRY_WINDOWS.name, lambda rows, _: warehouse[TRY_WINDOWS].upsert(rows), every, "update")
+    return start(
+        windows, warehouse, TRY_WINDOWS.name, lambda rows, _: warehouse[TRY_WINDOWS].upsert(rows), every, "update"
+    )
 
 
 def dropped_rows(query: StreamingQuery) -> int:
     """How many rows the query's recent batches left out as too late."""
-    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+    return sum(
+        state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators
+    )

@@ -13,9 +13,35 @@ from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tests.builders import at, event, message, moment, ns, rule, sample
 
 _LANDMARKS = [
-    ns(text) for text in ("2024-02-01", "2025-01-01", "2025-01-27", "2025-01-31 18:00", "2025-02-01", "2025-02-02 12:00", "2025-02-03", "2025-02-03 12:00")
+    ns(text)
+    for text in (
+        "2024-02-01",
+        "2025-01-01",
+        "2025-01-27",
+        "2025-01-31 18:00",
+        "2025-02-01",
+        "2025-02-02 12:00",
+        "2025-02-03",
+        "2025-02-03 12:00",
+    )
+]
+_NUDGES = [
+    0,
+    0,
+    1,
+    -1,
+    999,
+    -999,
+    SECOND - 1,
+    SECOND,
+    10 * SECOND,
+    -10 * SECOND,
+    -15 * SECOND,
+    -MINUTE,
+    -MINUTE - 1,
+    10 * MINUTE,
+    -HOUR,
 ]
-_NUDGES = [0, 0, 1, -1, 999, -999, SECOND - 1, SECOND, 10 * SECOND, -10 * SECOND, -15 * SECOND, -MINUTE, -MINUTE - 1, 10 * MINUTE, -HOUR]
 _ITEMS = [0, 1, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 2**63 - 1]
 _URLS = [
     "https://cdn.example/a.jpg",
@@ -64,7 +90,9 @@ def tables(seed: int = 1, tries: int = 240) -> dict[str, list[dict]]:
     """Awkward rows for every input table."""
     random = Random(seed)
     uploads = _tries(random, tries)
-    own_statuses = [_try(random, each["item_id"], each["ts"]) for each in uploads if each["item_id"] != 9 and random.random() < 0.8]
+    own_statuses = [
+        _try(random, each["item_id"], each["ts"]) for each in uploads if each["item_id"] != 9 and random.random() < 0.8
+    ]
     return {
         "item_uploads": uploads,
         "item_statuses": own_statuses + [_try(random, item, ns("2025-01-02")) for item in (1, 12)],
@@ -73,14 +101,25 @@ def tables(seed: int = 1, tries: int = 240) -> dict[str, list[dict]]:
         "upload_requests": _tries(random, 40),
         "item_stat_writes": _stat_writes(random),
         "metric_samples": _samples(random),
-        "alert_rules": [rule("Load", "load", ">", 1, 30), rule("calm", "load", "<", 2, 0), rule("unfed", "absent", "==", 0, 15), rule("any", "failure_rate", ">", -1, 20)],
+        "alert_rules": [
+            rule("Load", "load", ">", 1, 30),
+            rule("calm", "load", "<", 2, 0),
+            rule("unfed", "absent", "==", 0, 15),
+            rule("any", "failure_rate", ">", -1, 20),
+        ],
         "consumer_snapshots": _snapshots(random),
     }
 
 
 def _tries(random: Random, count: int) -> list[dict]:
-    rows = [_try(random, random.choice(_ITEMS), random.choice(_LANDMARKS) + random.choice(_NUDGES)) for _ in range(count // 2)]
-    rows += [_try(random, 100 + random.randrange(count // 5), random.choice(_LANDMARKS) + random.choice(_NUDGES)) for _ in range(count // 4)]
+    rows = [
+        _try(random, random.choice(_ITEMS), random.choice(_LANDMARKS) + random.choice(_NUDGES))
+        for _ in range(count // 2)
+    ]
+    rows += [
+        _try(random, 100 + random.randrange(count // 5), random.choice(_LANDMARKS) + random.choice(_NUDGES))
+        for _ in range(count // 4)
+    ]
     rows += [_try(random, each["item_id"], each["ts"]) for each in random.choices(rows, k=count // 4)]
     rows.append(_try(random, 3, 0))
     random.shuffle(rows)
@@ -104,7 +143,10 @@ def _try(random: Random, item_id: int, ts: int) -> dict:
         url_by_media={random.choice(["jpg:", "jpg:", ":", ""]) + url: random.randrange(3) for url in urls},
         event=random.choice(["SAVE", "UPDATE", "ERROR", "error", ""]),
         is_created=created,
-        up_ts=max(0, random.choice([0, ts - 1_500_000_000, ts + 7_900_000_001, ts + 2 * MINUTE] + [0] * (0 if created else 12))),
+        up_ts=max(
+            0,
+            random.choice([0, ts - 1_500_000_000, ts + 7_900_000_001, ts + 2 * MINUTE] + [0] * (0 if created else 12)),
+        ),
         data=random.choice([json.dumps(payload)] * 6 + _PAYLOADS),
         info=random.choice([None, "", 'a "quoted"\r\nline\\', "новый 商品 🙂\x85\N{LINE SEPARATOR}"]),
         media_files=random.choice([None, urls, [*urls, None, *urls]]),
@@ -135,7 +177,12 @@ def _messages(random: Random, count: int) -> list[dict]:
 def _stat_writes(random: Random) -> list[dict]:
     ids = [-10_000_000, -9_999_999, -1, 0, 9_999_999, 10_000_000, 10_000_001, 2**63 - 1]
     return [
-        event(random.choice(ids), 0, written_at=at("2025-01-27") + timedelta(microseconds=random.choice([-1, 0, 1])), stat=random.choice(["", "{", "x"]))
+        event(
+            random.choice(ids),
+            0,
+            written_at=at("2025-01-27") + timedelta(microseconds=random.choice([-1, 0, 1])),
+            stat=random.choice(["", "{", "x"]),
+        )
         for _ in range(20)
     ]
 
@@ -146,9 +193,23 @@ def _samples(random: Random) -> list[dict]:
         second = 0.0
         for _ in range(120):
             second += random.choice([15] * 12 + [5, 15.000001, 30, 3300])
-            for metric, segment in (("load", None), ("load", ""), ("created_items", "RU"), ("created_items", "Global"), ("created_items", "ru")):
+            for metric, segment in (
+                ("load", None),
+                ("load", ""),
+                ("created_items", "RU"),
+                ("created_items", "Global"),
+                ("created_items", "ru"),
+            ):
                 if random.random() < 0.8:
-                    rows.append(sample(second, random.choice([0, 0, 0, 1, 2, 2, 3, 3, None, math.nan]), metric, segment=segment, deployment_id=deployment))
+                    rows.append(
+                        sample(
+                            second,
+                            random.choice([0, 0, 0, 1, 2, 2, 3, 3, None, math.nan]),
+                            metric,
+                            segment=segment,
+                            deployment_id=deployment,
+                        )
+                    )
     rows += random.choices(rows, k=50)
     random.shuffle(rows)
     return rows

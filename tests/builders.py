@@ -13,20 +13,84 @@ from shelfwatch.functions.clock import EPOCH, SECOND, nanos
 
 _TIME = pa.timestamp("us", "UTC")
 _COUNTS = pa.map_(pa.string(), pa.int64())
-_LISTING = {"item_id": "int64", "company_id": "int64", "category_id": "int64", "origin": "string", "media": _COUNTS, "country": "string"}
-_OUTCOME = {"event": "string", "attempt_id": "string", "request_id": "string", "up_ts": "int64", "is_created": "bool", "origin_id": "string"}
+_LISTING = {
+    "item_id": "int64",
+    "company_id": "int64",
+    "category_id": "int64",
+    "origin": "string",
+    "media": _COUNTS,
+    "country": "string",
+}
+_OUTCOME = {
+    "event": "string",
+    "attempt_id": "string",
+    "request_id": "string",
+    "up_ts": "int64",
+    "is_created": "bool",
+    "origin_id": "string",
+}
 _ASSIGNMENT = pa.struct({"topic": pa.string(), "partition_id": pa.int32(), "current_offset": pa.int64()})
 
 SCHEMAS = {
     "item_uploads": {"arrival_seq": "int64", "ts": "int64", **_LISTING, "url_by_media": _COUNTS},
-    "item_statuses": {"arrival_seq": "int64", "ts": "int64", "item_id": "int64", "is_created": "bool", "up_ts": "int64"},
-    "upload_events": {"arrival_seq": "int64", "received_at": _TIME, "ts_ns": "int64", **_LISTING, "url_by_media": _COUNTS, **_OUTCOME, "data": "string"},
-    "topic_messages": {"msg_offset": "int64", "topic": "string", "partition_id": "int32", "broker_ts": _TIME, "value": "string"},
-    "upload_requests": {"request_seq": "int64", "ts_ns": "int64", **_LISTING, **_OUTCOME, "info": "string", "media_files": pa.list_(pa.string())},
+    "item_statuses": {
+        "arrival_seq": "int64",
+        "ts": "int64",
+        "item_id": "int64",
+        "is_created": "bool",
+        "up_ts": "int64",
+    },
+    "upload_events": {
+        "arrival_seq": "int64",
+        "received_at": _TIME,
+        "ts_ns": "int64",
+        **_LISTING,
+        "url_by_media": _COUNTS,
+        **_OUTCOME,
+        "data": "string",
+    },
+    "topic_messages": {
+        "msg_offset": "int64",
+        "topic": "string",
+        "partition_id": "int32",
+        "broker_ts": _TIME,
+        "value": "string",
+    },
+    "upload_requests": {
+        "request_seq": "int64",
+        "ts_ns": "int64",
+        **_LISTING,
+        **_OUTCOME,
+        "info": "string",
+        "media_files": pa.list_(pa.string()),
+    },
     "item_stat_writes": {"arrival_seq": "int64", "written_at": _TIME, "item_id": "int64", "stat": "string"},
-    "metric_samples": {"deployment_id": "int64", "eval_ts": _TIME, "metric": "string", "segment": "string", "value": "double"},
-    "alert_rules": {"alert": "string", "metric": "string", "op": "string", "threshold": "double", "for_seconds": "int64", "severity": "string", "component": "string", "summary": "string", "description": "string"},
-    "consumer_snapshots": {"host": "string", "consumer_id": "string", "source_table": "string", "assignments": pa.list_(_ASSIGNMENT), "last_poll_time": _TIME, "num_messages_read": "int64"},
+    "metric_samples": {
+        "deployment_id": "int64",
+        "eval_ts": _TIME,
+        "metric": "string",
+        "segment": "string",
+        "value": "double",
+    },
+    "alert_rules": {
+        "alert": "string",
+        "metric": "string",
+        "op": "string",
+        "threshold": "double",
+        "for_seconds": "int64",
+        "severity": "string",
+        "component": "string",
+        "summary": "string",
+        "description": "string",
+    },
+    "consumer_snapshots": {
+        "host": "string",
+        "consumer_id": "string",
+        "source_table": "string",
+        "assignments": pa.list_(_ASSIGNMENT),
+        "last_poll_time": _TIME,
+        "num_messages_read": "int64",
+    },
 }
 
 # Rows built later arrive later, and after all rows of the sample tables.
@@ -78,7 +142,13 @@ def event(item_id: int, ts: int, **changes: object) -> dict:
 def message(value: str | dict | None, **changes: object) -> dict:
     """One landed message, from its text or from the object to encode."""
     text = json.dumps(value, default=str) if isinstance(value, dict) else value
-    row = {"msg_offset": next(_sequence), "topic": "made_up", "partition_id": 0, "broker_ts": at("2025-02-03 12:00"), "value": text}
+    row = {
+        "msg_offset": next(_sequence),
+        "topic": "made_up",
+        "partition_id": 0,
+        "broker_ts": at("2025-02-03 12:00"),
+        "value": text,
+    }
     return row | changes
 
 
@@ -90,7 +160,12 @@ def sample(second: float, value: float | None, metric: str = "failure_rate", **c
 
 def rule(alert: str, metric: str, op: str, threshold: float, for_seconds: int) -> dict:
     """An alert rule."""
-    labels = {"severity": "warning", "component": "intake", "summary": "now {{ $value }}, again {{ $value }}", "description": ""}
+    labels = {
+        "severity": "warning",
+        "component": "intake",
+        "summary": "now {{ $value }}, again {{ $value }}",
+        "description": "",
+    }
     return {"alert": alert, "metric": metric, "op": op, "threshold": threshold, "for_seconds": for_seconds} | labels
 
 

@@ -25,7 +25,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples of plain values, with maps as dicts and timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*([_plain(value, column.type) for value in column.to_pylist()] for column in table.columns), strict=True))
+    return list(
+        zip(*([_plain(value, column.type) for value in column.to_pylist()] for column in table.columns), strict=True)
+    )
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -35,7 +37,9 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: DataFrame | pa.Table | list[tuple]) -> None:
     """Both hold the same rows equally often."""
-    found, wanted = (sorted(each if isinstance(each, list) else rows_of(each), key=_order) for each in (actual, expected))
+    found, wanted = (
+        sorted(each if isinstance(each, list) else rows_of(each), key=_order) for each in (actual, expected)
+    )
     for left, right in zip(found, wanted, strict=False):
         assert len(left) == len(right) and all(map(_same, left, right)), f"found {left}, expected {right}"
     assert len(found) == len(wanted)
@@ -44,7 +48,9 @@ def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: DataFrame
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """A query gives the columns, the types and the rows of its SQL."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert [(each.name, _kind(each.type)) for each in actual.schema] == [(each.name, _kind(each.type)) for each in expected.schema]
+    assert [(each.name, _kind(each.type)) for each in actual.schema] == [
+        (each.name, _kind(each.type)) for each in expected.schema
+    ]
     assert_rows(actual, expected)
 
 
@@ -63,7 +69,11 @@ def _plain(value: object, kind: pa.DataType) -> object:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(sorted(value.items()) if isinstance(value, dict) else value) for value in row if not isinstance(value, float)]
+    exact = [
+        repr(sorted(value.items()) if isinstance(value, dict) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [value for value in row if isinstance(value, float)]
 
 

@@ -19,7 +19,9 @@ def first_seconds(rows, state):
     firsts = {}
     for row in sorted(rows, key=lambda row: row["eval_ts"]):
         if row["state"] == state:
-            firsts.setdefault(row["deployment_id"], {}).setdefault(row["active_since"], (row["eval_ts"] - START).seconds)
+            firsts.setdefault(row["deployment_id"], {}).setdefault(
+                row["active_since"], (row["eval_ts"] - START).seconds
+            )
     return {deployment: list(runs.values()) for deployment, runs in firsts.items()}
 
 
@@ -27,9 +29,17 @@ def first_seconds(rows, state):
 def test_any_interruption_restarts_the_timer(spark, tmp_path, interruption):
     steady = [sample(second, 51) for second in SECONDS]
     on_threshold = [sample(second, 50, deployment_id=2) for second in SECONDS]
-    interrupted = [sample(second, value, deployment_id=3) for second in SECONDS for value in (interruption if second == 150 else [51])]
+    interrupted = [
+        sample(second, value, deployment_id=3)
+        for second in SECONDS
+        for value in (interruption if second == 150 else [51])
+    ]
     rules = [rule("failing", "failure_rate", ">", 50, 300)]
-    rows = records(alerts.alert_states(spark, write_tables(tmp_path, metric_samples=steady + on_threshold + interrupted, alert_rules=rules)))
+    rows = records(
+        alerts.alert_states(
+            spark, write_tables(tmp_path, metric_samples=steady + on_threshold + interrupted, alert_rules=rules)
+        )
+    )
     assert first_seconds(rows, "pending") == {1: [0], 3: [0, 165]}
     assert first_seconds(rows, "firing") == {1: [300], 3: [465]}
     assert {row["summary"] for row in rows} == {"now 51.0, again 51.0"}

@@ -21,7 +21,11 @@ from tests.compare import assert_rows, rows_of
 @pytest.mark.parametrize("chunk_width", [1, 7, 1000])
 def test_running_aggregates_do_not_depend_on_the_chunks(spark, chunk_width):
     random = Random(3)
-    rows = [(key, order, random.choice([None, -4, 0, 1, 2, 3, 5, 9])) for key in ("a", "b", None) for order in sorted(random.sample(range(-60, 60), 70))]
+    rows = [
+        (key, order, random.choice([None, -4, 0, 1, 2, 3, 5, 9]))
+        for key in ("a", "b", None)
+        for order in sorted(random.sample(range(-60, 60), 70))
+    ]
     expected = []
     for key, order, value in rows:
         earlier = [row[2] for row in rows if row[0] == key and row[1] < order]
@@ -57,14 +61,19 @@ def test_deviations_keep_their_digits_for_huge_close_values(spark):
         "wide": [0, 2**63 - 1] * 40,
         "single": [7_900_000_001],
     }
-    values = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, ns bigint")
+    values = spark.createDataFrame(
+        [(name, value) for name in groups for value in groups[name]], "name string, ns bigint"
+    )
     whole, rest = moments.square_parts("ns")
     seconds = f"-(ns div {clock.SECOND})"
     result = values.groupBy("name").agg(
         F.expr(moments.fine_deviation("count(*)", f"sum({moments.exact('ns')})", f"sum({whole})", f"sum({rest})")),
         F.expr(moments.deviation("count(*)", f"sum({moments.exact(seconds)})", f"sum({moments.square(seconds)})")),
     )
-    expected = [(name, statistics.pstdev(ns), statistics.pstdev([each // clock.SECOND for each in ns])) for name, ns in groups.items()]
+    expected = [
+        (name, statistics.pstdev(ns), statistics.pstdev([each // clock.SECOND for each in ns]))
+        for name, ns in groups.items()
+    ]
     assert_rows(result, expected)
 
 

@@ -14,7 +14,9 @@ def test_help_lists_every_query(capsys):
 
 
 def test_store_expire_and_query_a_warehouse(spark, tmp_path, warehouse, capsys):
-    data_dir = write_tries(tmp_path / "inputs", [event(1, ns("2025-01-01")), event(2, ns("2025-01-05")), event(3, ns("2025-01-09"))])
+    data_dir = write_tries(
+        tmp_path / "inputs", [event(1, ns("2025-01-01")), event(2, ns("2025-01-05")), event(3, ns("2025-01-09"))]
+    )
     main(["run", "fact_retention", "--data", data_dir, "--output", warehouse.root, "--as-of", "2025-01-03"])
     main(["expire", "facts", "--warehouse", warehouse.root, "--as-of", "2025-01-06T03:00+03:00"])
     main(["sql", "--warehouse", warehouse.root, "--save", str(tmp_path / "result"), "SELECT item_id FROM uploads"])

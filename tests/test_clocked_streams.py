@@ -41,7 +41,9 @@ def test_expiry_loses_nothing_of_the_events_that_came_in_time(spark, tmp_path):
     events = awkward.tables(seed=4)["upload_events"]
     in_time = [row for row in events if (row["received_at"] - at("1970-01-01")).days <= row["ts"] // DAY + 1]
     result = streams.stream_rollups_with_expiry(spark, write_tries(tmp_path / "all", events))
-    assert_matches_sql(result.drop("sealed"), write_tries(tmp_path / "in_time", in_time), streams_sql.STREAM_ROLLUP_CASCADE)
+    assert_matches_sql(
+        result.drop("sealed"), write_tries(tmp_path / "in_time", in_time), streams_sql.STREAM_ROLLUP_CASCADE
+    )
 
 
 def test_the_cascade_takes_over_backfilled_facts(spark, tmp_path, warehouse):
@@ -54,12 +56,16 @@ def test_the_cascade_takes_over_backfilled_facts(spark, tmp_path, warehouse):
 
 def test_watermarked_windows_absorb_redeliveries_and_report_what_they_drop(spark, tmp_path, warehouse):
     noon = ns("2025-01-10 12:00")
-    data_dir = write_tables(tmp_path, upload_events=[event(1, noon - 5 * DAY), event(1, noon), event(1, noon), event(1, noon + 1)])
+    data_dir = write_tables(
+        tmp_path, upload_events=[event(1, noon - 5 * DAY), event(1, noon), event(1, noon), event(1, noon + 1)]
+    )
     streams.stream_daily_tries(spark, data_dir, warehouse.root)
     add_file(data_dir, "upload_events", [event(1, noon), event(2, noon - SECOND), event(2, noon - 5 * DAY)])
     query = windows.keep_try_windows(Inputs(spark, data_dir).stream("upload_events"), warehouse)
     query.awaitTermination()
-    assert {row["window_start"].day: row["tries"] for row in records(warehouse.rows(windows.TRY_WINDOWS))} == {5: 1, 10: 3}
+    assert {
+        row["window_start"].day: row["tries"] for row in records(warehouse.rows(windows.TRY_WINDOWS))
+    } == {5: 1, 10: 3}
     assert windows.dropped_rows(query) == 1
 
 
@@ -71,16 +77,24 @@ def test_live_timers_run_on_through_silence_and_a_restart(spark, tmp_path, wareh
     streams.live_monitor(spark, data_dir, warehouse.root, start, stride_seconds=65, strides=1)
     with stopped_before_publishing("live_clock"):
         streams.live_monitor(spark, data_dir, warehouse.root, start, stride_seconds=65, strides=0)
-    rows = records(streams.live_monitor(spark, data_dir, warehouse.root, start, stride_seconds=65, strides=0).orderBy("eval_ts"))
+    rows = records(
+        streams.live_monitor(spark, data_dir, warehouse.root, start, stride_seconds=65, strides=0).orderBy("eval_ts")
+    )
 
     def series(name, column):
-        return [((row["eval_ts"] - start.replace(tzinfo=None)).seconds, row[column]) for row in rows if row["name"] == name]
+        return [
+            ((row["eval_ts"] - start.replace(tzinfo=None)).seconds, row[column]) for row in rows if row["name"] == name
+        ]
 
     assert series("unique_sellers", "value")[:14] == [(second, 2 if second < 60 else 0) for second in range(0, 131, 10)]
-    assert series("failure_rate", "value")[:14] == [(second, 50 if second < 60 else None) for second in range(0, 131, 10)]
+    assert series("failure_rate", "value")[:14] == [
+        (second, 50 if second < 60 else None) for second in range(0, 131, 10)
+    ]
     assert {value for _, value in series("avg_attempt", "value")} == {2.5}
     assert series("failing", "state") == [(0, "pending"), (15, "pending"), (30, "firing"), (45, "firing")]
-    assert series("few", "state")[:9] == [(second, "pending" if second < 90 else "firing") for second in range(0, 121, 15)]
+    assert series("few", "state")[:9] == [
+        (second, "pending" if second < 90 else "firing") for second in range(0, 121, 15)
+    ]
 
 
 def test_the_wall_clock_raises_alerts_on_a_silent_topic(spark, tmp_path, warehouse):

@@ -32,7 +32,9 @@ def by_key(result, width):
 
 
 def events_before_cutoff(data_dir):
-    return run_sql(data_dir, f"WITH {EVENTS} SELECT is_created, ts_ns, up_ts FROM events WHERE ts_ns < {CUT}").to_pandas()
+    return (
+        run_sql(data_dir, f"WITH {EVENTS} SELECT is_created, ts_ns, up_ts FROM events WHERE ts_ns < {CUT}").to_pandas()
+    )
 
 
 def test_distinct_sellers_and_items_are_within_three_percent(spark, large):
@@ -103,11 +105,18 @@ def test_delay_model_beats_the_training_mean(spark, medium):
 def test_predictions_ignore_row_order_and_the_scored_outcome(spark, data_root, tmp_path):
     history = read_tables(data_root / "sf0.001")["upload_events"]
     newest = max(row["ts_ns"] for row in history) + 1
-    first = write_tables(tmp_path / "first", upload_events=[*history, event(1, newest), event(2, newest, is_created=True)])
+    first = write_tables(
+        tmp_path / "first", upload_events=[*history, event(1, newest), event(2, newest, is_created=True)]
+    )
     altered = [event(1, newest, is_created=True, up_ts=0), event(2, newest, is_created=True, up_ts=newest + HOUR)]
     second = write_tables(tmp_path / "second", upload_events=[*altered, *reversed(history)])
-    for query, column in ((estimates.upload_success_model, "probability"), (estimates.publish_delay_model, "predicted_seconds")):
-        one, other = (by_key(query(spark, data_dir).select("item_id", "ts_ns", column), 2) for data_dir in (first, second))
+    for query, column in (
+        (estimates.upload_success_model, "probability"),
+        (estimates.publish_delay_model, "predicted_seconds"),
+    ):
+        one, other = (
+            by_key(query(spark, data_dir).select("item_id", "ts_ns", column), 2) for data_dir in (first, second)
+        )
         assert one == other
 
 
@@ -133,9 +142,18 @@ def test_seller_clusters_are_tight_and_ignore_row_order(spark, data_root, medium
 
 def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, data_root, medium, tmp_path):
     week = estimates.upload_volume_forecast(spark, medium).orderBy("bucket").toArrow().to_pandas()
-    hours = run_sql(medium, f"WITH {STORED_FACTS} SELECT ts // {HOUR} - {CUT // HOUR} AS hour FROM uploads").to_pandas()["hour"]
+    hours = (
+        run_sql(medium, f"WITH {STORED_FACTS} SELECT ts // {HOUR} - {CUT // HOUR} AS hour FROM uploads")
+        .to_pandas()["hour"]
+    )
     assert week["bucket"].tolist() == list(pd.date_range(CUTOFF, periods=168, freq=timedelta(hours=1)))
     assert week["actual"].tolist() == [(hours == hour).sum() for hour in range(168)]
-    assert (week["forecast"] - week["actual"]).abs().mean() < (hours.between(-672, -1).sum() / 672 - week["actual"]).abs().mean()
-    past = write_tables(tmp_path, item_uploads=[row for row in read_tables(data_root / "sf0.01")["item_uploads"] if row["ts"] < CUT])
-    assert [row[2] for row in rows_of(estimates.upload_volume_forecast(spark, past).orderBy("bucket"))] == week["forecast"].tolist()
+    assert (week["forecast"] - week["actual"]).abs().mean() < (
+        hours.between(-672, -1).sum() / 672 - week["actual"]
+    ).abs().mean()
+    past = write_tables(
+        tmp_path, item_uploads=[row for row in read_tables(data_root / "sf0.01")["item_uploads"] if row["ts"] < CUT]
+    )
+    assert [
+        row[2] for row in rows_of(estimates.upload_volume_forecast(spark, past).orderBy("bucket"))
+    ] == week["forecast"].tolist()

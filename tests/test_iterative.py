@@ -19,7 +19,9 @@ def groups_of(linked_sets):
     """The unions of all sets that overlap."""
     groups = []
     for linked in map(set, linked_sets):
-        groups = [group for group in groups if not group & linked] + [linked.union(*(group for group in groups if group & linked))]
+        groups = [group for group in groups if not group & linked] + [
+            linked.union(*(group for group in groups if group & linked))
+        ]
     return groups
 
 
@@ -30,7 +32,9 @@ def trimmed(rows):
         while len(history) == 1 or history[-1] != history[-2]:
             mean, variance = statistics.mean(history[-1]), statistics.pvariance(history[-1])
             history.append([time for time in history[-1] if (time - mean) ** 2 <= 9 * variance])
-        yield origin, len(history[0]), len(history[-1]), len(history) - 2, float(mean), variance**0.5, mean + 3 * variance**0.5
+        yield origin, len(history[0]), len(
+            history[-1]
+        ), len(history) - 2, float(mean), variance**0.5, mean + 3 * variance**0.5
 
 
 @pytest.mark.parametrize("edges_per_buffer", [0, 1_000_000], ids=["stars only", "with contraction"])

@@ -7,10 +7,30 @@ from shelfwatch.jobs import console, dashboard, refresh, retention
 from shelfwatch.jobs.rollups import build_long_term
 from shelfwatch.operators import seller_stats
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS, time_attempts
-from shelfwatch.plans import attempts, charts, charts_sql, gauges, gauges_sql, messages_sql, rollups, rollups_sql, storage
+from shelfwatch.plans import (
+    attempts,
+    charts,
+    charts_sql,
+    gauges,
+    gauges_sql,
+    messages_sql,
+    rollups,
+    rollups_sql,
+    storage,
+)
 from shelfwatch.plans.common import with_monthly
 from shelfwatch.sources.inputs import Inputs
-from shelfwatch.sources.warehouse import ATTEMPTS, ITEM_STATS, LONG_TERM, METRICS, MONITOR_TABLES, MONTHLY, REJECTED_MESSAGES, STATUSES, UPLOADS
+from shelfwatch.sources.warehouse import (
+    ATTEMPTS,
+    ITEM_STATS,
+    LONG_TERM,
+    METRICS,
+    MONITOR_TABLES,
+    MONTHLY,
+    REJECTED_MESSAGES,
+    STATUSES,
+    UPLOADS,
+)
 from tests import awkward
 from tests.builders import at, event, ns, write_tables, write_tries
 from tests.compare import assert_matches_sql, assert_rows, records, rows_of, run_sql
@@ -27,13 +47,19 @@ def test_the_monitor_finishes_after_a_stop_and_a_rerun_changes_nothing(spark, od
         gauges.monitor_end_to_end(spark, odd_dir, warehouse.root)
     runs = []
     for _ in range(2):
-        assert_matches_sql(gauges.monitor_end_to_end(spark, odd_dir, warehouse.root), odd_dir, gauges_sql.MONITOR_END_TO_END)
+        assert_matches_sql(
+            gauges.monitor_end_to_end(spark, odd_dir, warehouse.root), odd_dir, gauges_sql.MONITOR_END_TO_END
+        )
         runs.append([rows_of(warehouse.rows(spec)) for spec in MONITOR_TABLES])
     for first, second in zip(*runs, strict=True):
         assert_rows(first, second)
     assert_matches_sql(warehouse.rows(REJECTED_MESSAGES), odd_dir, messages_sql.REJECTED_MESSAGES)
     long_term = rollups_sql.seller_statistics(messages_sql.MESSAGE_FACTS, rollups_sql.SELLER_MONTH)
-    assert_matches_sql(seller_stats.statistics(warehouse.rows(LONG_TERM)), odd_dir, f"SELECT * EXCLUDE (active_months) FROM ({long_term})")
+    assert_matches_sql(
+        seller_stats.statistics(warehouse.rows(LONG_TERM)),
+        odd_dir,
+        f"SELECT * EXCLUDE (active_months) FROM ({long_term})",
+    )
 
 
 def test_an_interrupted_or_repeated_merge_ends_in_the_same_attempts(spark, odd_dir, warehouse):
@@ -52,7 +78,9 @@ def test_monthly_states_of_two_loads_merge_without_recounting_items(spark, odd_d
     tries, timed = (step(inputs.uploads(), inputs.statuses()) for step in (seller_stats.paired_tries, time_attempts))
     for half in (0, 1):
         warehouse[MONTHLY].upsert(seller_stats.monthly_state(tries.where(f"arrival_seq % 2 = {half}"), timed))
-    assert_matches_sql(seller_stats.statistics(build_long_term(warehouse)).drop("yyyymm"), odd_dir, rollups_sql.LONG_TERM_SELLER_STATS)
+    assert_matches_sql(
+        seller_stats.statistics(build_long_term(warehouse)).drop("yyyymm"), odd_dir, rollups_sql.LONG_TERM_SELLER_STATS
+    )
 
 
 def test_rerunning_a_rollup_adds_no_rows(spark, odd_dir, warehouse):
@@ -69,7 +97,9 @@ def test_each_evaluation_time_is_recorded_once(spark, odd_dir, warehouse):
 def test_a_backfill_replaces_its_months_and_keeps_the_others(spark, tmp_path, warehouse):
     first = [event(1, ns("2025-01-05")), event(2, ns("2025-02-05"))]
     storage.store_item_attributes(spark, write_tries(tmp_path / "first", first), warehouse.root)
-    stored = storage.store_item_attributes(spark, write_tries(tmp_path / "second", [event(3, ns("2025-02-09"))]), warehouse.root)
+    stored = storage.store_item_attributes(
+        spark, write_tries(tmp_path / "second", [event(3, ns("2025-02-09"))]), warehouse.root
+    )
     assert_rows(stored.select("item_id", "yyyymm"), [(1, 202501), (3, 202502)])
 
 
@@ -100,7 +130,11 @@ def test_facts_exactly_a_day_old_go_and_expiring_again_writes_nothing(spark, tmp
 
 
 def test_a_month_expires_as_it_ends_and_its_long_term_row_outlives_it(spark, tmp_path):
-    warehouse = with_monthly(spark, write_tries(tmp_path, [event(1, ns(day)) for day in ("2023-02-28", "2023-03-01", "2024-01-31", "2024-02-01")]), None)
+    warehouse = with_monthly(
+        spark,
+        write_tries(tmp_path, [event(1, ns(day)) for day in ("2023-02-28", "2023-03-01", "2024-01-31", "2024-02-01")]),
+        None,
+    )
     build_long_term(warehouse)
     retention.expire_rollups(warehouse, at("2024-02-01"))
     build_long_term(warehouse)

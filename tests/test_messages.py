@@ -42,17 +42,30 @@ DECODED = {
     "{}": {"ts_ns": 0, "origin": "", "media": {}, "country": None, "is_created": False, "data": ""},
     '\n {"item_id": 9223372036854775807}\t': {"item_id": 2**63 - 1},
     '{"Item_Id": "ignored", "_seal": [1], "broken": {}}': {"item_id": 0},
-    '{"origin": 123456789012345678901234567890, "country": " ru"}': {"origin": "123456789012345678901234567890", "country": " ru"},
+    '{"origin": 123456789012345678901234567890, "country": " ru"}': {
+        "origin": "123456789012345678901234567890",
+        "country": " ru",
+    },
     '{"media": {"a": 1, "b": 0, "a": 2}}': {"media": {"b": 0, "a": 2}},
-    **{f'{{"is_created": {flag}}}': {"is_created": True} for flag in ("true", '"true"', "1", "2", "-1", '"10"', "9" * 30)},
-    **{f'{{"is_created": {flag}}}': {"is_created": False} for flag in ("false", "0", '"0"', "0.5", '"yes"', '"1\\n"', "[1]", "{}")},
+    **{
+        f'{{"is_created": {flag}}}': {"is_created": True}
+        for flag in ("true", '"true"', "1", "2", "-1", '"10"', "9" * 30)
+    },
+    **{
+        f'{{"is_created": {flag}}}': {"is_created": False}
+        for flag in ("false", "0", '"0"', "0.5", '"yes"', '"1\\n"', "[1]", "{}")
+    },
 }
 
 
 def test_every_message_is_either_decoded_or_rejected_with_its_reason(spark, tmp_path):
     values = [*REJECTED, *DECODED]
-    data_dir = write_tables(tmp_path, topic_messages=[message(value, msg_offset=offset) for offset, value in enumerate(values)] * 2)
-    rejected, decoded = records(messages.rejected_messages(spark, data_dir)), records(messages.decode_messages(spark, data_dir))
+    data_dir = write_tables(
+        tmp_path, topic_messages=[message(value, msg_offset=offset) for offset, value in enumerate(values)] * 2
+    )
+    rejected, decoded = (
+        records(messages.rejected_messages(spark, data_dir)), records(messages.decode_messages(spark, data_dir))
+    )
     assert {row["value"]: row["reason"] for row in rejected} == REJECTED
     assert len(rejected) + len(decoded) == len(values)
     for row in decoded:
@@ -69,7 +82,12 @@ def test_published_lines_hold_exactly_the_requests(spark, mixed_dir, tmp_path):
     for row in published:
         request, sent = requests[row.pop("request_seq")], json.loads(row.pop("value"))
         urls = [url for url in request["media_files"] or [] if url is not None]
-        payload = {"info": request["info"], "company_id": request["company_id"], "production_country": request["country"], "media_files": urls}
+        payload = {
+            "info": request["info"],
+            "company_id": request["company_id"],
+            "production_country": request["country"],
+            "media_files": urls,
+        }
         expected = request | {
             "media": dict(request["media"]),
             "up_ts": request["up_ts"] or 0,
@@ -84,5 +102,11 @@ def test_published_lines_hold_exactly_the_requests(spark, mixed_dir, tmp_path):
 def test_kafka_records_become_topic_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     fetched = spark.createDataFrame([(None, "{ü}".encode(), "made_up", 3, 41, at("2025-01-01"))], schema)
-    expected = {"msg_offset": 41, "topic": "made_up", "partition_id": 3, "broker_ts": at("2025-01-01").replace(tzinfo=None), "value": "{ü}"}
+    expected = {
+        "msg_offset": 41,
+        "topic": "made_up",
+        "partition_id": 3,
+        "broker_ts": at("2025-01-01").replace(tzinfo=None),
+        "value": "{ü}",
+    }
     assert records(topic.from_kafka_records(fetched)) == [expected]

@@ -2,9 +2,9 @@
 
 import pytest
 
-from shelfwatch.plans import attempts_sql, messages_sql, rollups_sql, streams, streams_sql
 from shelfwatch.operators import change_log, seller_stats
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS
+from shelfwatch.plans import attempts_sql, messages_sql, rollups_sql, streams, streams_sql
 from shelfwatch.plans.quality_sql import DELAY_SECONDS
 from shelfwatch.sources.warehouse import ATTEMPTS, BACKFILL_EVENTS, CHANGE_LOG, LONG_TERM, MONTHLY, REJECTED_MESSAGES
 from tests import awkward
@@ -70,7 +70,9 @@ def test_cascade_keeps_every_derived_table(spark, tmp_path, warehouse):
 
 def test_cascade_forgets_a_replaced_event_and_leaves_other_months_unwritten(spark, tmp_path, warehouse):
     january, february = ns("2025-01-10"), ns("2025-02-10")
-    data_dir = write_tables(tmp_path, upload_events=[event(1, january), event(2, february, company_id=20, media={"spin": 0})])
+    data_dir = write_tables(
+        tmp_path, upload_events=[event(1, january), event(2, february, company_id=20, media={"spin": 0})]
+    )
     streams.stream_rollup_cascade(spark, data_dir, warehouse.root)
 
     def january_files():
@@ -85,7 +87,9 @@ def test_cascade_forgets_a_replaced_event_and_leaves_other_months_unwritten(spar
 
 def test_late_sample_withdraws_an_alert_with_a_hold_of_hours(spark, tmp_path, warehouse):
     breaches = [sample(second, 60) for second in range(0, 5 * 3600, 15)]
-    data_dir = write_tables(tmp_path, metric_samples=breaches, alert_rules=[rule("slow", "failure_rate", ">", 50, 7200)])
+    data_dir = write_tables(
+        tmp_path, metric_samples=breaches, alert_rules=[rule("slow", "failure_rate", ">", 50, 7200)]
+    )
     [first] = records(streams.stream_alerts(spark, data_dir, warehouse.root))
     add_file(data_dir, "metric_samples", [sample(7190, 10)])
     [second] = records(streams.stream_alerts(spark, data_dir, warehouse.root))

@@ -31,7 +31,16 @@ TRIES = [
 def example(tmp_path_factory):
     def build(time, item, seller, category, origin, country, media, delay):
         outcome = {"is_created": True, "up_ts": ns(time) + int(delay * SECOND)} if delay else {}
-        return event(item, ns(time), company_id=seller, category_id=category, origin=origin, country=country, media=media, **outcome)
+        return event(
+            item,
+            ns(time),
+            company_id=seller,
+            category_id=category,
+            origin=origin,
+            country=country,
+            media=media,
+            **outcome,
+        )
 
     return write_tries(tmp_path_factory.mktemp("example"), [build(*row) for row in TRIES])
 
@@ -90,7 +99,10 @@ def test_change_log(spark, example):
 
 
 def gauge_values(spark, data_dir, as_of):
-    return {row["segment"] or row["metric"]: row["value"] for row in records(gauges.health_gauges(spark, data_dir, as_of=at(as_of)))}
+    return {
+        row["segment"] or row["metric"]: row["value"]
+        for row in records(gauges.health_gauges(spark, data_dir, as_of=at(as_of)))
+    }
 
 
 def test_gauges(spark, example):
@@ -101,4 +113,8 @@ def test_gauges(spark, example):
 
 def test_gauges_over_nothing_are_zero_or_null(spark, tmp_path):
     unknown = dict.fromkeys(["avg_attempt", "stddev_attempt", "upper_bound_attempt", "failure_rate"])
-    assert gauge_values(spark, write_tables(tmp_path), "2024-02-01") == unknown | {"unique_sellers": 0, "Global": 0, "RU": 0}
+    assert gauge_values(spark, write_tables(tmp_path), "2024-02-01") == unknown | {
+        "unique_sellers": 0,
+        "Global": 0,
+        "RU": 0,
+    }

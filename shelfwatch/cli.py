@@ -67,7 +67,8 @@ def _watch(options: argparse.Namespace) -> None:
         spark, *options.kafka
     ) if options.kafka else Inputs(spark, options.data).stream("topic_messages")
     rules = Inputs(spark, options.rules).read("alert_rules") if options.rules else standard_rules(spark)
-    live.watch(feed, live.wall_clock(spark), rules, warehouse, with_rollups=True).awaitTermination()
+    clock = live.wall_clock(spark)
+    live.watch(feed, clock, rules, warehouse, with_rollups=True, keep_days=options.keep_days).awaitTermination()
 
 
 def _expire(options: argparse.Namespace) -> None:
@@ -81,7 +82,7 @@ def _compact(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     for spec in MONITOR_TABLES:
         warehouse[spec].compact()
-        for folder in warehouse[spec].leftovers():
+        for folder in warehouse[spec].versions.leftovers():
             print(folder)
 
 
@@ -139,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
     feed.add_argument("--data", metavar="FOLDER", help="follow the topic_messages table of this folder")
     watch.add_argument("--rules", metavar="FOLDER", help="use this folder's alert_rules table, not the standard rules")
+    watch.add_argument("--keep-days", type=int, help="remove the raw facts of a day this long after its end")
 
     expire = command(_expire, stored, shown)
     expire.add_argument("tables", choices=["facts", "rollups"])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from shelfwatch.operators import messages
 from shelfwatch.operators.facts import TRY_KEY, UNSTORED_FIELDS, as_facts, current_facts
 from shelfwatch.runtime import cached, together
-from shelfwatch.sources.table import Batch, Table
+from shelfwatch.sources.table import Table
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import REJECTED_MESSAGES, STATUSES, UPLOADS, Warehouse
 
 
@@ -29,21 +30,24 @@ def land(warehouse: Warehouse, facts: DataFrame, batch: Batch | None = None) ->
     )
 
 
+def land_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: Batch | None = None) -> None:
+    """``land`` the current delivery of each try."""
+    with cached(current_facts(deliveries)) as facts:
+        land(warehouse, facts, batch)
+
+
 def ingest(
     warehouse: Warehouse,
     raw: DataFrame,
     batch: Batch | None = None,
-    absorb: Callable[[Warehouse, DataFrame, Batch | None], None] = land,
+    absorb: Callable[[Warehouse, DataFrame, Batch | None], None] = land_deliveries,
 ) -> None:
-    """Decode topic messages once, quarantine the invalid ones and ``absorb`` the rest as facts."""
-    with (
-        cached(messages.parse(raw).drop(*UNSTORED_FIELDS)) as parsed,
-        cached(current_facts(messages.decoded(parsed))) as facts,
-    ):
+    """Decode topic messages once, quarantine the invalid ones and hand the rest to ``absorb``."""
+    with cached(messages.parse(raw).drop(*UNSTORED_FIELDS)) as parsed:
         together(
             warehouse.spark,
             lambda: warehouse[REJECTED_MESSAGES].upsert(messages.rejected(parsed), batch),
-            lambda: absorb(warehouse, facts, batch),
+            lambda: absorb(warehouse, messages.decoded(parsed), batch),
         )
 
 

@@ -1,4 +1,8 @@
-"""Expiring old rows. Nothing expires by itself: every job takes the time as a parameter."""
+"""Expiring old rows. Nothing expires by itself: every job takes the time as a parameter.
+
+These jobs serve warehouses that batch jobs or plain ingestion fill. A stream that corrects rollups
+needs a summary of the facts that go, and so expires them itself; see ``streaming.expiry``.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -76,5 +80,5 @@ def _expire(
     before = checkpoint(census("rows_before"))
     together(warehouse.spark, *(partial(expire, table) for table in tables.values()))
     for table in tables.values():
-        table.sweep(grace_seconds=0)
+        table.versions.sweep(grace_seconds=0)
     return before.join(census("rows_kept"), before.columns[:2], "left").fillna(0, "rows_kept")

@@ -13,7 +13,7 @@ from shelfwatch.runtime import checkpoint
 
 _MEASURES = ("ln(tries)", "created_share", "api_share", "media_share")
 _SELLERS_PER_PARTITION = 250_000
-_SEED = 17
+_SEEDS = range(17, 21)
 
 
 def profiles(events: DataFrame) -> DataFrame:
@@ -36,14 +36,18 @@ def with_clusters(sellers: DataFrame, k: int = 4) -> DataFrame:
     count, point = _standardised(sellers)
     if point is None:
         return sellers.withColumn("cluster_no", F.lit(0))
-    points = (
+    points = checkpoint(
         sellers.groupBy(point.alias("point"))
         .count()
         .repartition(ceil(count / _SELLERS_PER_PARTITION), "point")
         .sortWithinPartitions("point")
         .withColumn("features", array_to_vector("point"))
     )
-    model = KMeans(k=k, seed=_SEED, weightCol="count", predictionCol="cluster_no", tol=0.01).fit(checkpoint(points))
+    # An unlucky start leaves a cluster empty, and so do fewer than k distinct points.
+    for seed in _SEEDS:
+        model = KMeans(k=k, seed=seed, weightCol="count", predictionCol="cluster_no", tol=0.01).fit(points)
+        if all(model.summary.clusterSizes):
+            break
     return model.transform(sellers.withColumn("features", array_to_vector(point))).drop("features")
 
 

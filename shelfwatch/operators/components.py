@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame, edges_per_buffer: int = EDGES_PER_BUF
 
     def contracted(rows: DataFrame) -> DataFrame:
         distinct = rows.distinct()
-        return distinct.mapInArrow(
-            lambda batches: _contract(batches, edges_per_buffer), _EDGES
-        ) if edges_per_buffer else distinct
+        if not edges_per_buffer:
+            return distinct
+        return distinct.mapInArrow(lambda batches: _contract(batches, edges_per_buffer), _EDGES)
 
     links = stage(
         contracted(edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))

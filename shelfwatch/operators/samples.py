@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import HOUR, MINUTE, SECOND, period_number, period_start, seconds_between
 from shelfwatch.operators.alerts import EVALUATION_STEP
-from shelfwatch.operators.running import peak, streak, with_earlier
+from shelfwatch.operators.running import peak, with_earlier
 
 SERIES = ("deployment_id", "metric", "segment")
 
@@ -30,17 +30,21 @@ def downsample(samples: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
 def blind_spots(samples: DataFrame, step: int = EVALUATION_STEP) -> DataFrame:
     """The stretches between two usable samples of a series that are more than ``step`` apart."""
     usable = F.col("value").isNotNull()
-    scanned = with_earlier(
-        _distinct(samples),
-        SERIES,
-        "eval_ts",
-        period_number("eval_ts", HOUR),
-        gap_start=peak(F.when(usable, F.col("eval_ts"))),
-        unusable_samples=streak(~usable),
-    )
-    length = seconds_between("gap_start", "eval_ts")
-    return scanned.where(usable & (length > step / SECOND)).select(
-        *SERIES, "gap_start", F.col("eval_ts").alias("gap_end"), length.alias("gap_seconds"), "unusable_samples"
+    hour = period_number("eval_ts", HOUR)
+    too_long = seconds_between("gap_start", "eval_ts") > step / SECOND
+    return (
+        with_earlier(_distinct(samples), SERIES, "eval_ts", hour, gap_start=peak(F.when(usable, F.col("eval_ts"))))
+        .where(~usable | too_long)
+        .groupBy(*SERIES, "gap_start")
+        .agg(F.max(F.when(usable, F.col("eval_ts"))).alias("gap_end"), F.count_if(~usable).alias("unusable_samples"))
+        .where("gap_end IS NOT NULL")
+        .select(
+            *SERIES,
+            "gap_start",
+            "gap_end",
+            seconds_between("gap_start", "gap_end").alias("gap_seconds"),
+            "unusable_samples",
+        )
     )
 
 

@@ -16,7 +16,7 @@ RANK_ACCURACY = 10_000
 # With this many counters a frequency is off by less than 0.04 percent of all rows.
 TRACKED_IDS = 10_000
 
-SELLER_ENTRY = ("month", "company_id", "country", "measure", "entry")
+SELLER_ENTRY = ("company_id", "month", "country", "measure", "entry")
 
 # Sketches of a few huge groups are merged in two steps, so no task gets one from every input task.
 _MERGE_LANES = 64

@@ -52,7 +52,8 @@ WITH variants AS (
 ), {_runs(rules="variants", rule_key="alert, threshold_pct")}
 SELECT alert, threshold_pct, hold_pct,
     count(DISTINCT (deployment_id, active_since)) FILTER (holds) AS runs,
-    count(DISTINCT (deployment_id, active_since)) FILTER ({_HELD_SECONDS} >= for_seconds * hold_pct / 100) AS fired_runs,
+    count(DISTINCT (deployment_id, active_since))
+        FILTER ({_HELD_SECONDS} >= for_seconds * hold_pct / 100) AS fired_runs,
     count(*) FILTER ({_HELD_SECONDS} >= for_seconds * hold_pct / 100) AS firing_ticks
 FROM (SELECT alert, threshold_pct, unnest([50, 100, 200]) AS hold_pct FROM variants)
 LEFT JOIN runs USING (alert, threshold_pct) GROUP BY ALL"""

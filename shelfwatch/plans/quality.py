@@ -7,14 +7,12 @@ from shelfwatch.runtime import together
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.schemas import INPUT_SCHEMAS
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.warehouse import Warehouse, by_month_of_time
+from shelfwatch.sources.warehouse import Warehouse
 
 _EVENT = INPUT_SCHEMAS["upload_events"]
 
-CLEAN_EVENTS = TableSpec("clean_events", _EVENT, ("arrival_seq",), by_month_of_time("received_at"))
-QUARANTINED_EVENTS = TableSpec(
-    "quarantined_events", f"{_EVENT}, rules array<string>", ("arrival_seq",), by_month_of_time("received_at")
-)
+CLEAN_EVENTS = TableSpec("clean_events", _EVENT)
+QUARANTINED_EVENTS = TableSpec("quarantined_events", f"{_EVENT}, rules array<string>", ("arrival_seq",))
 
 
 def event_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,6 +19,10 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, folder: str) -> int:
+        """The bytes in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read(self, file: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._path(file))

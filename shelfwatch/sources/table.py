@@ -1,20 +1,7 @@
-"""A partitioned Parquet table that is written first and published afterwards.
+"""A declared, partitioned Parquet table whose every write becomes visible whole or not at all."""
 
-Overwriting Parquet in place loses rows when a job stops halfway, and appending repeats them when
-it starts again. So every write goes to a new folder, a *load*, and takes effect only when a
-small version file lists it:
-
-    uploads/load=0000000002-5c1e09aa/yyyymm=202501/part-....parquet
-    uploads/_versions/0000000002.json
-
-A table has one writer at a time and any number of readers.
-"""
-
-import json
-import time
-import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,20 +10,10 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.operators.keyed import Narrowing, latest, stack
 from shelfwatch.sources.files import Files
+from shelfwatch.sources.versions import Batch, Loads, Version, Versions
 
-# A partition that has collected more loads than this is rewritten as one.
-MAX_LOADS = 32
-# How long replaced files stay, for readers that planned their query before the replacement.
-GRACE_SECONDS = 900
-
-Loads = dict[int, list[str]]
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one streaming query. A table takes each batch at most once."""
-
-    stream: str
-    number: int
+# When upserts have left a partition with more loads than this, its small ones are rewritten as one.
+MAX_LOADS = 24
 
 
 class Partitioning(NamedTuple):
@@ -51,57 +28,47 @@ class Partitioning(NamedTuple):
     fine: bool = False
 
 
-def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of the rows that share a key, the one written last."""
-    return latest(rows, key, ["load"])
-
-
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Files are ordered by ``key``; ``combine`` makes one row of a key's rows."""
+    """A table's declaration. Its files are ordered by ``key``.
+
+    ``combine`` makes one row of the rows that share a key; without it the one written last wins.
+    A table without a key can only be replaced, and is written as its rows come, with no shuffle.
+    """
 
     name: str
     schema: str
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
-    combine: Callable[[DataFrame, Sequence[str]], DataFrame] = newest
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    loads: Loads = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
 
 class Table:
-    """Reads and writes one declared table. Rows handed to a write hold each key at most once."""
+    """Reads and writes one table. Except for ``merge``, a write expects each key at most once."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark, self.spec, self.path = spark, spec, f"{root}/{spec.name}"
+        self._files = Files(spark, root)
+        self.versions = Versions(self._files, self.path, spec.partitioning and spec.partitioning.column)
         self._fields = StructType.fromDDL(spec.schema)
         self._partition = [spec.partitioning.column] if spec.partitioning else []
         self._order = [*self._partition, *spec.key]
-        self._files = Files(spark, root)
-        self._made: set[str] = set()
-        self._retired: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
-        return self._current().number > 0
-
-    def create(self) -> None:
-        """Publish the table as empty unless it exists."""
-        if not self.exists():
-            self._publish(_Version(), {})
-
-    def partitions(self) -> list[int]:
-        """The partitions that hold files. An unpartitioned table has the single partition 0."""
-        return sorted(self._current().loads)
+        return self.versions.current().number > 0
 
     def is_empty(self) -> bool:
         """Whether the table holds no files."""
-        return not self._current().loads
+        return not self.versions.current().loads
+
+    def has(self, batch: Batch | None) -> bool:
+        """Whether this micro-batch is already in the table."""
+        return self.versions.current().has(batch)
+
+    def partitions(self) -> list[int]:
+        """The partitions that hold files."""
+        return sorted(self.versions.current().loads)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to."""
@@ -109,10 +76,6 @@ class Table:
             return [0]
         return sorted(row[0] for row in rows.select(self.spec.partitioning.value()).distinct().collect())
 
-    def has(self, batch: Batch | None) -> bool:
-        """Whether this micro-batch is already in the table."""
-        return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in their declared types."""
         return rows.selectExpr(*(f"CAST({each.name} AS {each.dataType.simpleString()})" for each in self._fields))
@@ -122,10 +85,10 @@ class Table:
 
         Only partitions with several loads pay for combining. ``narrow`` filters by key before that.
         """
-        stored = self._current().loads
-        chosen = stored if partitions is None else {each: stored[each] for each in partitions if each in stored}
-        layered = {each: loads for each, loads in chosen.items() if len(loads) > 1}
+        version = self.versions.current()
+        chosen = version.loads if partitions is None else version.only(partitions)
         single = {each: loads for each, loads in chosen.items() if len(loads) == 1}
+        layered = {each: loads for each, loads in chosen.items() if len(loads) > 1}
         parts = [narrow(self._scan(single))] if single else []
         if layered:
             parts.append(self._combine(narrow(self._scan(layered))))
@@ -133,123 +96,90 @@ class Table:
 
     def stored_rows(self) -> DataFrame:
         """The rows as they lie in the files, not combined, with Spark's ``_metadata`` column."""
-        return self._scan(self._current().loads)
+        return self._scan(self.versions.current().loads)
+
+    def create(self) -> None:
+        """Publish the table as empty unless it exists."""
+        if not self.exists():
+            self.versions.publish(Version(), {}, {})
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = self._current()
-        self._publish(version, self._write(version, self._in_ranges(rows)))
+        version = self.versions.current()
+        self.versions.publish(version, self._write(version, self._in_ranges(rows)), version.loads)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[int] = (), batch: Batch | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, empty those in ``also``, and keep the rest."""
-        if not self.has(batch):
-            version, emptied = self._current(), set(also)
-            kept = {each: loads for each, loads in version.loads.items() if each not in emptied}
-            self._publish(version, kept | self._write(version, self._in_ranges(rows)), batch)
+        version = self.versions.current()
+        if not version.has(batch):
+            added = self._write(version, self._in_ranges(rows))
+            self.versions.publish(version, added, version.only([*added, *also]), batch)
 
     def drop_partitions(self, partitions: Iterable[int]) -> None:
         """Take whole partitions out of the table without reading them."""
-        version, dropped = self._current(), set(partitions)
-        if dropped & version.loads.keys():
-            self._publish(version, {each: loads for each, loads in version.loads.items() if each not in dropped})
+        version = self.versions.current()
+        if dropped := version.only(partitions):
+            self.versions.publish(version, {}, dropped)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, max_loads: int = MAX_LOADS) -> None:
-        """Add ``rows``, to be combined with the stored rows of their keys.
-
-        Only ``rows`` are written, until a partition has more than ``max_loads`` loads.
-        """
-        if not self.has(batch):
-            version = self._current()
+        """Write just ``rows``; readers combine them with the stored rows of the same keys."""
+        version = self.versions.current()
+        if not version.has(batch):
             placed = self._placed(rows)
             if self._partition and self.spec.partitioning.fine:
                 placed = placed.hint("rebalance", *self._partition)
-            added = {each: version.loads.get(each, []) + load for each, load in self._write(version, placed).items()}
-            self._publish(version, version.loads | added, batch)
-        self.compact(max_loads)
+            self.versions.publish(version, self._write(version, placed), {}, batch)
+            self._fold_small_loads(max_loads)
 
     def merge(self, rows: DataFrame) -> None:
-        """Upsert ``rows``, which may repeat keys, by rewriting the partitions that they touch."""
-        incoming = self.conform(rows)
+        """Combine ``rows`` with the stored rows now, by rewriting the partitions that they touch."""
+        incoming = self._placed(rows).withColumn("load", F.lit(1))
         stored = self.read(self.partitions_of(incoming)).withColumn("load", F.lit(0))
-        self.replace_partitions(self._combine(stored.union(self._placed(incoming).withColumn("load", F.lit(1)))))
-
-    def compact(self, max_loads: int = 1) -> None:
-        """Rewrite the partitions with more than ``max_loads`` loads as one row per key."""
-        crowded = [each for each, loads in self._current().loads.items() if len(loads) > max_loads]
-        if crowded:
-            self.replace_partitions(self.read(crowded), crowded)
-
-    def sweep(self, grace_seconds: float = GRACE_SECONDS) -> None:
-        """Delete what this very object wrote and has since replaced. Nothing else is ever deleted."""
-        now = time.monotonic()
-        for path in sorted(self._made - self._in_use(self._current())):
-            if now - self._retired.setdefault(path, now) >= grace_seconds:
-                self._files.remove(path)
-                self._made.remove(path)
-                del self._retired[path]
-
-    def leftovers(self) -> list[str]:
-        """Folders that the table no longer uses, for whoever runs the storage to reclaim."""
-        version = self._current()
-        in_use, found = self._in_use(version), []
-        for name in self._files.names(self.path):
-            load = f"{self.path}/{name}"
-            if name.startswith("load=") and name < f"load={version.number + 1:010d}":
-                inside = self._files.names(load) if load in in_use and self._partition else []
-                found += [load, *(f"{load}/{each}" for each in inside)]
-        return [path for path in found if path not in in_use]
+        self.replace_partitions(self._combine(stored.union(incoming)))
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        layers = rows if self.spec.combine is newest else rows.drop("load")
-        return self.spec.combine(layers, self._order)
+    def compact(self) -> None:
+        """Rewrite the partitions that have several loads as one stored row per key."""
+        layered = [each for each, loads in self.versions.current().loads.items() if len(loads) > 1]
+        if layered:
+            self.replace_partitions(self.read(layered), layered)
+
+    def _fold_small_loads(self, max_loads: int) -> None:
+        version = self.versions.current()
+        small = {
+            each: self._small_loads(each, loads) for each, loads in version.loads.items() if len(loads) > max_loads
+        }
+        if small:
+            self.versions.publish(
+                version, self._write(version, self._in_ranges(self._combine(self._scan(small)))), small
+            )
+
+    def _small_loads(self, partition: int, loads: list[str]) -> list[str]:
+        """All but the leading loads that outweigh everything after them, so a large one is seldom rewritten."""
+        sizes = [self._files.size(self.versions.folder(load, partition)) for load in loads]
+        first = next((at for at in range(len(loads) - 2) if sizes[at] <= sum(sizes[at + 1 :])), -2)
+        return loads[first:]
 
-    def _folders(self, loads: Loads) -> list[str]:
-        return [
-            "/".join([self.path, f"load={load}", *(f"{column}={each}" for column in self._partition)])
-            for each, names in loads.items()
-            for load in names
-        ]
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        if self.spec.combine:
+            return self.spec.combine(rows.drop("load"), self._order)
+        return latest(rows, self._order, ["load"])
 
     def _scan(self, loads: Loads) -> DataFrame:
         partition = [f"{column} {self.spec.partitioning.kind}" for column in self._partition]
-        schema = ", ".join([self.spec.schema, "load string", *partition])
+        reader = self.spark.read.schema(", ".join([self.spec.schema, "load string", *partition]))
         if not loads:
-            return self.spark.read.schema(schema).parquet().limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*self._folders(loads))
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*self.versions.folders(loads))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self.conform(rows).withColumns({column: self.spec.partitioning.value() for column in self._partition})
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Key ranges spread a large partition evenly over files, and let readers skip most of these."""
-        return self._placed(rows).repartitionByRange(*self._order)
-
-    def _write(self, version: _Version, placed: DataFrame) -> Loads:
-        load = f"{version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/load={load}"
-        placed.sortWithinPartitions(*self._order).write.parquet(folder, partitionBy=self._partition)
-        found = [int(name.partition("=")[2]) for name in self._files.names(folder)] if self._partition else [0]
-        written = {each: [load] for each in found}
-        self._made.update([folder, *self._folders(written)])
-        return written
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
-
-    def _in_use(self, version: _Version) -> set[str]:
-        loads = {f"{self.path}/load={load}" for names in version.loads.values() for load in names}
-        return {self._version_file(version.number), *loads, *self._folders(version.loads)}
-
-    def _current(self) -> _Version:
-        names = self._files.names(f"{self.path}/_versions")
-        if not names:
-            return _Version()
-        saved = json.loads(self._files.read(f"{self.path}/_versions/{names[-1]}"))
-        return _Version(saved["number"], {int(each): loads for each, loads in saved["loads"].items()}, saved["batches"])
-
-    def _publish(self, previous: _Version, loads: Loads, batch: Batch | None = None) -> None:
-        if self._current().number != previous.number:
-            raise RuntimeError(f"{self.path} was changed by another writer")
-        version = _Version(previous.number + 1, loads, previous.batches | dict([batch] if batch else []))
-        self._files.create(self._version_file(version.number), json.dumps(asdict(version)))
-        self._made.add(self._version_file(version.number))
+        return self._placed(rows).repartitionByRange(*self._order) if self._order else self._placed(rows)
+
+    def _write(self, version: Version, placed: DataFrame) -> Loads:
+        load = self.versions.new_load(version)
+        ordered = placed.sortWithinPartitions(*self._order) if self._order else placed
+        ordered.write.parquet(self.versions.folder(load), partitionBy=self._partition)
+        return self.versions.written(load)

@@ -1,0 +1,130 @@
+"""Which of a table's folders are current.
+
+Overwriting Parquet in place loses rows when a job stops halfway, and appending repeats them when
+it starts again. So every write goes to a new folder, a *load*, and takes effect only when a
+small version file lists it:
+
+    uploads/load=0000000002-5c1e09aa/yyyymm=202501/part-....parquet
+    uploads/_versions/0000000002.json
+
+A table has one writer at a time and any number of readers.
+"""
+
+import json
+import time
+import uuid
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from shelfwatch.sources.files import Files
+
+# How long replaced folders stay, for readers that planned their query before the replacement.
+GRACE_SECONDS = 900
+# How many of its own version files a long-running writer keeps.
+KEPT_VERSIONS = 8
+
+# For each partition, the loads that have rows of it, oldest first. Without partitions there is only 0.
+Loads = dict[int, list[str]]
+
+
+class Batch(NamedTuple):
+    """One micro-batch of one streaming query. A table takes each batch at most once."""
+
+    stream: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table's loads at one moment, and the last batch of each stream that they include."""
+
+    number: int = 0
+    loads: Loads = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def has(self, batch: Batch | None) -> bool:
+        """Whether this micro-batch is included."""
+        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
+
+    def only(self, partitions: Iterable[int]) -> Loads:
+        """The loads of these partitions."""
+        return {each: self.loads[each] for each in partitions if each in self.loads}
+
+
+class Versions:
+    """The version files of the table in ``path``, and the folders that this object has written."""
+
+    def __init__(self, files: Files, path: str, partition_column: str | None) -> None:
+        self._files, self._path, self._column = files, path, partition_column
+        self._own_folders: set[str] = set()
+        self._own_files: list[str] = []
+        self._unused_since: dict[str, float] = {}
+
+    def current(self) -> Version:
+        """The newest version; number 0 if there is none."""
+        names = self._files.names(f"{self._path}/_versions")
+        if not names:
+            return Version()
+        saved = json.loads(self._files.read(f"{self._path}/_versions/{names[-1]}"))
+        return Version(saved["number"], {int(each): loads for each, loads in saved["loads"].items()}, saved["batches"])
+
+    def folder(self, load: str, partition: int | None = None) -> str:
+        """The folder of a load, or of one partition in it."""
+        whole = f"{self._path}/load={load}"
+        return f"{whole}/{self._column}={partition}" if self._column and partition is not None else whole
+
+    def folders(self, loads: Loads) -> list[str]:
+        """The folders that hold the rows of these loads."""
+        return [self.folder(load, each) for each, names in loads.items() for load in names]
+
+    def new_load(self, previous: Version) -> str:
+        """An unused load name. Names sort in the order of their publication."""
+        return f"{previous.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def written(self, load: str) -> Loads:
+        """Note a new load as this object's own, and find the partitions that it has rows of."""
+        names = self._files.names(self.folder(load))
+        loads = {int(name.partition("=")[2]): [load] for name in names} if self._column else {0: [load]}
+        self._own_folders.update([self.folder(load), *self.folders(loads)])
+        return loads
+
+    def publish(self, previous: Version, added: Loads, removed: Loads, batch: Batch | None = None) -> None:
+        """Follow ``previous`` with a version that has these loads added and those removed."""
+        if self.current().number != previous.number:
+            raise RuntimeError(f"{self._path} was changed by another writer")
+        loads = {}
+        for each in sorted({*previous.loads, *added}):
+            kept = [load for load in previous.loads.get(each, []) if load not in removed.get(each, [])]
+            if kept or each in added:
+                loads[each] = kept + added.get(each, [])
+        version = Version(previous.number + 1, loads, previous.batches | dict([batch] if batch else []))
+        file = f"{self._path}/_versions/{version.number:010d}.json"
+        self._files.create(file, json.dumps(asdict(version)))
+        self._own_files.append(file)
+        if len(self._own_files) > KEPT_VERSIONS:
+            self._files.remove(self._own_files.pop(0))
+
+    def sweep(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Delete the folders that this very object wrote and has since replaced, and no others."""
+        now = time.monotonic()
+        for folder in sorted(self._own_folders - self._in_use(self.current())):
+            if now - self._unused_since.setdefault(folder, now) >= grace_seconds:
+                self._files.remove(folder)
+                self._own_folders.remove(folder)
+                del self._unused_since[folder]
+
+    def leftovers(self) -> list[str]:
+        """The folders that the table no longer uses, for whoever runs the storage to reclaim."""
+        version = self.current()
+        in_use, found = self._in_use(version), []
+        for name in self._files.names(self._path):
+            folder = f"{self._path}/{name}"
+            if name.startswith("load=") and name < f"load={version.number + 1:010d}":
+                partitions = self._files.names(folder) if self._column and folder in in_use else []
+                found += [folder, *(f"{folder}/{each}" for each in partitions)]
+        return [folder for folder in found if folder not in in_use]
+
+    def _in_use(self, version: Version) -> set[str]:
+        whole = {self.folder(load) for loads in version.loads.values() for load in loads}
+        return whole.union(self.folders(version.loads))

@@ -178,4 +178,4 @@ class Warehouse:
     def sweep(self) -> None:
         """Delete the files that this object's tables wrote and replaced a while ago."""
         for table in self._tables.values():
-            table.sweep()
+            table.versions.sweep()

@@ -15,7 +15,8 @@ from shelfwatch.functions.columns import floor_div
 from shelfwatch.operators import alerts
 from shelfwatch.operators.keyed import add_up, corrections
 from shelfwatch.runtime import cached
-from shelfwatch.sources.table import Batch, TableSpec
+from shelfwatch.sources.table import TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import Warehouse, by_day_of_time, partitions_between
 from shelfwatch.streaming.runner import start
 
@@ -67,10 +68,9 @@ def keep_fired_alerts(
         )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        evaluated = alerts.evaluate(rows, rules).selectExpr("*", "value IS NOT NULL AS holds")
         with (
-            cached(
-                evaluations.conform(alerts.evaluate(rows, rules).selectExpr("*", "value IS NOT NULL AS holds"))
-            ) as arrived,
+            cached(evaluations.conform(evaluated)) as arrived,
             cached(in_reached_blocks(arrived).select(*_BLOCK, "reach", "length").distinct()) as blocks,
         ):
             evaluations.upsert(arrived, batch)

@@ -18,7 +18,7 @@ from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
 from shelfwatch.operators.keyed import sharing, stack
 from shelfwatch.runtime import cached, together
-from shelfwatch.sources.table import Batch
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import (
     ATTEMPTS,
     CHANGE_LOG,
@@ -95,11 +95,12 @@ Step = Callable[[Warehouse, Revision[ItemFacts], Batch | None], None]
 ROLLUPS = (_restate_attempts, _restate_change_log, _restate_months)
 
 
-def absorb(warehouse: Warehouse, facts: DataFrame, batch: Batch | None, steps: Sequence[Step] = ROLLUPS) -> None:
-    """Let each step restate what one row per try changes in its tables, then land these rows."""
-    with revising(warehouse, facts) as revision:
-        together(warehouse.spark, *(partial(step, warehouse, revision, batch) for step in steps))
-    land(warehouse, facts, batch)
+def absorb(warehouse: Warehouse, deliveries: DataFrame, batch: Batch | None, steps: Sequence[Step] = ROLLUPS) -> None:
+    """Let each step restate what the deliveries change in its tables, then land them as facts."""
+    with cached(current_facts(deliveries)) as facts:
+        with revising(warehouse, facts) as revision:
+            together(warehouse.spark, *(partial(step, warehouse, revision, batch) for step in steps))
+        land(warehouse, facts, batch)
 
 
 def catch_up(warehouse: Warehouse) -> None:
@@ -112,10 +113,5 @@ def catch_up(warehouse: Warehouse) -> None:
 
 def keep_rollups(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep facts, attempts, monthly and long-term statistics and the change log current."""
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(current_facts(rows)) as facts:
-            absorb(warehouse, facts, batch)
-
     catch_up(warehouse)
-    return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", handle, every)
+    return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", partial(absorb, warehouse), every)

@@ -5,12 +5,16 @@ A day is *sealed* once the stream has received an event a full lifetime after th
 - Its uploads and statuses are removed. Each attempt keeps its first upload time, and each item
   its latest publication times, so a listing that is retried for a week is still timed exactly.
 - Its share of the monthly statistics and of the change log stays as it is, for good.
-- Events that still arrive for it go whole to the backfill table.
+- Events that still arrive for it are not counted, but kept in ``late_facts``.
 - When a whole month is sealed, its item-level state goes and its long-term rows remain.
 
-The clock is the greatest ``received_at`` so far, so a replay seals as the live run did.
+The clock is the latest time of receipt so far, so a replay seals as the live run did.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +23,11 @@ from shelfwatch.functions.clock import DAY, midnight_ns, month_of, period_number
 from shelfwatch.functions.columns import div
 from shelfwatch.jobs.retention import expire_through
 from shelfwatch.operators import seller_stats
-from shelfwatch.operators.facts import current_facts
-from shelfwatch.runtime import cached, together
-from shelfwatch.sources.table import Batch, TableSpec
+from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
+from shelfwatch.runtime import together
+from shelfwatch.sources.table import TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import (
-    BACKFILL_EVENTS,
     LONG_TERM,
     MONTHLY,
     SEALED_STATUSES,
@@ -34,36 +38,47 @@ from shelfwatch.sources.warehouse import (
     partition_at,
     read_between,
 )
-from shelfwatch.streaming.cascade import absorb, catch_up
+from shelfwatch.streaming import cascade
 from shelfwatch.streaming.runner import StreamClock, start
 
 _NAME = "expiring_rollups"
 
+# Tries of sealed days, with all that a backfill of the two fact tables needs.
+LATE_FACTS = replace(UPLOADS, name="late_facts", schema=f"{UPLOADS.schema}, is_created boolean, up_ts bigint")
+
 
 def keep_rollups_expiring(
     events: DataFrame, warehouse: Warehouse, every: str | None = None, keep_days: int = 1
 ) -> StreamingQuery:
     """Keep the rollups current, and seal each day ``keep_days`` after its end."""
+    cascade.catch_up(warehouse)
+    handle = partial(absorb, warehouse, keep_days=keep_days)
+    return start(events.drop(*UNSTORED_FIELDS), warehouse, _NAME, handle, every)
+
+
+def absorb(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    batch: Batch,
+    steps: Sequence[cascade.Step] = cascade.ROLLUPS,
+    keep_days: int = 1,
+    received: str = "received_at",
+) -> None:
+    """Absorb the deliveries for open days, divert the others, and seal as far as ``received`` allows."""
     horizon = StreamClock(warehouse, _NAME)
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        sealed_before = horizon.read() or 0
-        if not horizon.has(batch):
-            first_open_day = F.greatest(period_number("received_at", DAY) - keep_days, F.lit(sealed_before // DAY))
-            is_open = div("ts_ns", DAY) >= first_open_day
-            with cached(current_facts(rows.where(is_open))) as facts:
-                _, _, open_day = together(
-                    warehouse.spark,
-                    lambda: warehouse[BACKFILL_EVENTS].upsert(rows.where(~is_open), batch),
-                    lambda: absorb(warehouse, facts, batch),
-                    lambda: rows.agg(F.max(first_open_day)).first()[0],
-                )
-            sealed_before = sealed_before if open_day is None else open_day * DAY
-            horizon.advance(sealed_before, batch)
-        seal(warehouse, sealed_before)
-
-    catch_up(warehouse)
-    return start(events, warehouse, _NAME, handle, every)
+    sealed_before = horizon.read() or 0
+    if not horizon.has(batch):
+        first_open_day = F.greatest(period_number(received, DAY) - keep_days, F.lit(sealed_before // DAY))
+        is_open = div("ts_ns", DAY) >= first_open_day
+        open_day, _, _ = together(
+            warehouse.spark,
+            lambda: deliveries.agg(F.max(first_open_day)).first()[0],
+            lambda: warehouse[LATE_FACTS].upsert(current_facts(deliveries.where(~is_open)), batch),
+            lambda: cascade.absorb(warehouse, deliveries.where(is_open), batch, steps),
+        )
+        sealed_before = sealed_before if open_day is None else open_day * DAY
+        horizon.advance(sealed_before, batch)
+    seal(warehouse, sealed_before)
 
 
 def seal(warehouse: Warehouse, before_ns: int) -> None:

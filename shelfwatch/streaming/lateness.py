@@ -9,7 +9,8 @@ from shelfwatch.jobs.retention import FACT_LIFETIME
 from shelfwatch.operators.keyed import add_up, sharing
 from shelfwatch.operators.quality import delay_seconds
 from shelfwatch.runtime import cached, together
-from shelfwatch.sources.table import Batch, TableSpec
+from shelfwatch.sources.table import TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import BACKFILL_EVENTS, Warehouse, by_month_of_date
 from shelfwatch.streaming.runner import start
 

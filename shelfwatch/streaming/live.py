@@ -20,7 +20,8 @@ from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.gauges import GAUGE_STEP
 from shelfwatch.operators.keyed import stack
 from shelfwatch.runtime import cached
-from shelfwatch.sources.table import Batch, Table, TableSpec
+from shelfwatch.sources.table import Table, TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import (
     METRICS,
     STATUSES,
@@ -30,7 +31,7 @@ from shelfwatch.sources.warehouse import (
     partitions_between,
     read_between,
 )
-from shelfwatch.streaming import cascade
+from shelfwatch.streaming import cascade, expiry
 from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import StreamClock, start
 from shelfwatch.streaming.views import TICK_METRICS
@@ -46,9 +47,8 @@ LIVE_ALERTS = TableSpec(
 
 def wall_clock(spark: SparkSession) -> DataFrame:
     """A stream of the present time, ``now``, once a second."""
-    return (
-        spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load().selectExpr("timestamp AS now")
-    )
+    seconds = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
+    return seconds.selectExpr("timestamp AS now")
 
 
 def replay_clock(spark: SparkSession, first: datetime, stride: timedelta) -> DataFrame:
@@ -69,29 +69,26 @@ def watch(
     warehouse: Warehouse,
     every: str | None = "5 seconds",
     with_rollups: bool = False,
+    keep_days: int | None = None,
 ) -> StreamingQuery:
     """Ingest ``messages``, and fill the metric and live alert tables as ``clock`` advances.
 
     ``with_rollups`` keeps the attempts, the seller statistics and the change log current too.
+    ``keep_days`` seals each day and removes its raw facts that long after its end.
     """
-    handled = StreamClock(warehouse, "live")
-    absorb = partial(cascade.absorb, steps=(_restate_ticks, *(cascade.ROLLUPS if with_rollups else ())))
+    steps = (_restate_ticks, *(cascade.ROLLUPS if with_rollups else ()))
+    if keep_days is None:
+        absorb = partial(cascade.absorb, steps=steps)
+    else:
+        absorb = partial(expiry.absorb, steps=steps, keep_days=keep_days, received="broker_ts")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             arrivals, reading = rows.agg(F.count("topic"), F.max(F.unix_micros("now"))).first()
             if arrivals:
                 ingest(warehouse, rows.where("now IS NULL"), batch, absorb)
-        previous = handled.read()
-        if reading is None or handled.has(batch) or reading * MICROSECOND <= (previous or 0):
-            return
-        now = reading * MICROSECOND
-        since = now - now % GAUGE_STEP if previous is None else previous + 1
-        if ticks := _ticks(since, now, GAUGE_STEP):
-            warehouse[METRICS].upsert(_samples(warehouse, ticks), batch)
-        if ticks := _ticks(since, now, EVALUATION_STEP):
-            warehouse[LIVE_ALERTS].upsert(_alert_states(warehouse, rules, ticks), batch)
-        handled.advance(now, batch)
+        if reading is not None:
+            _advance(warehouse, rules, reading * MICROSECOND, batch)
 
     if with_rollups:
         cascade.catch_up(warehouse)
@@ -117,6 +114,20 @@ def _restate_ticks(warehouse: Warehouse, revision: Revision[cascade.ItemFacts],
     revision.apply(warehouse[TICK_METRICS], lambda items: gauges.attempt_ticks(items.attempts), batch)
 
 
+def _advance(warehouse: Warehouse, rules: DataFrame, now: int, batch: Batch) -> None:
+    """Record the gauges and evaluate the rules at every tick from the last reading through ``now``."""
+    handled = StreamClock(warehouse, "live")
+    previous = handled.read()
+    since = now - now % GAUGE_STEP if previous is None else previous + 1
+    gauge_ticks, alert_ticks = _ticks(since, now, GAUGE_STEP), _ticks(since, now, EVALUATION_STEP)
+    if gauge_ticks:
+        warehouse[METRICS].upsert(_samples(warehouse, gauge_ticks), batch)
+    if alert_ticks:
+        warehouse[LIVE_ALERTS].upsert(_alert_states(warehouse, rules, alert_ticks), batch)
+    if gauge_ticks or alert_ticks:
+        handled.advance(now, batch)
+
+
 def _ticks(first_ns: int, last_ns: int, step: int) -> range:
     return range(first_ns + -first_ns % step, last_ns + 1, step)
 

@@ -15,7 +15,8 @@ from typing import Generic, NamedTuple, TypeVar
 from pyspark.sql import DataFrame
 
 from shelfwatch.operators.keyed import corrections
-from shelfwatch.sources.table import Batch, Table
+from shelfwatch.sources.table import Table
+from shelfwatch.sources.versions import Batch
 
 T = TypeVar("T")
 

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.sources.table import Batch, TableSpec
+from shelfwatch.sources.table import TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import Warehouse
 
 
@@ -36,7 +37,7 @@ class StreamClock:
     """A point in time, in epoch nanoseconds, that a stream remembers across restarts."""
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._table = warehouse[TableSpec(f"{name}_clock", "ns bigint", ("ns",))]
+        self._table = warehouse[TableSpec(f"{name}_clock", "ns bigint")]
 
     def read(self) -> int | None:
         """The time last stored, if any."""

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.jobs import facts
 from shelfwatch.operators.facts import TRY_KEY
 from shelfwatch.operators.keyed import latest_counted, stack
-from shelfwatch.sources.table import Batch, TableSpec
+from shelfwatch.sources.table import TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import ITEM_STATS, Warehouse, by_month
 from shelfwatch.streaming.runner import start
 

@@ -14,7 +14,8 @@ from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import TRY_KEY
 from shelfwatch.operators.keyed import add_up, corrections, latest, sharing
 from shelfwatch.runtime import cached
-from shelfwatch.sources.table import Batch, TableSpec
+from shelfwatch.sources.table import TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month, by_month_of_date, by_month_of_time
 from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import start

@@ -11,8 +11,8 @@ from shelfwatch.operators import change_log
 from shelfwatch.plans import streams, streams_sql
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.rules import standard_rules
-from shelfwatch.sources.warehouse import ATTEMPTS, BACKFILL_EVENTS, CHANGE_LOG, MONTHLY, STATUSES, UPLOADS
-from shelfwatch.streaming import live, windows
+from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, MONTHLY, STATUSES, UPLOADS
+from shelfwatch.streaming import expiry, live, windows
 from tests import awkward
 from tests.builders import add_file, at, event, message, ns, rule, write_tables, write_tries
 from tests.compare import assert_matches_sql, assert_rows, records
@@ -31,7 +31,7 @@ def test_expiry_seals_old_days_but_still_times_long_retries(spark, tmp_path, war
     expected = [(ns("2025-01-01"), 0, {"image": 2}, {7: 1}, True), (ns("2025-02-01"), 1, {}, {7: 2}, False)]
     assert_rows(result.select("ts", "first_time", "media", "categories", "sealed"), expected)
     assert_rows(warehouse.rows(ATTEMPTS).select("item_id", "attempt"), [(1, 3 * 86_400 + 5), (2, 0)])
-    assert_rows(warehouse.rows(BACKFILL_EVENTS).select("arrival_seq"), [(straggler["arrival_seq"],)])
+    assert_rows(warehouse.rows(expiry.LATE_FACTS).select("arrival_seq"), [(straggler["arrival_seq"],)])
     days = change_log.daily_counts(warehouse.rows(CHANGE_LOG)).select("ts", "items", "created_items", "tried_items")
     assert_rows(days, [(ns("2025-01-30"), 1, 0, 1), (ns("2025-02-02"), 2, 1, 2)])
     assert [warehouse[spec].partitions() for spec in (UPLOADS, STATUSES, MONTHLY)] == [[202502], [20250202], [202502]]

@@ -74,7 +74,8 @@ def test_wait_percentiles_are_within_half_a_percent_of_rank(spark, large):
 
 def test_heavy_uploaders_are_found_and_light_ones_are_not(spark, large):
     sql = """SELECT kind, id, count(*) FROM (
-        SELECT unnest(['seller', 'item']) AS kind, unnest([company_id, item_id]) AS id FROM item_uploads) GROUP BY ALL"""
+        SELECT unnest(['seller', 'item']) AS kind, unnest([company_id, item_id]) AS id FROM item_uploads
+    ) GROUP BY ALL"""
     exact, found = by_key(run_sql(large, sql), 2), by_key(estimates.approx_heavy_uploaders(spark, large), 2)
     total = sum(count for (count,) in exact.values()) // 2
     assert {key for key in exact if exact[key][0] >= 0.005 * total} <= found.keys()

@@ -8,7 +8,8 @@ import pytest
 from shelfwatch.functions.columns import div
 from shelfwatch.operators.keyed import add_up
 from shelfwatch.sources.files import Files
-from shelfwatch.sources.table import Batch, Partitioning, TableSpec
+from shelfwatch.sources.table import Partitioning, TableSpec
+from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.failures import stopped_before_publishing
@@ -55,6 +56,16 @@ def test_crowded_partitions_are_compacted_and_cancelled_ones_vanish(warehouse, n
     assert_rows(table.stored_rows().select("id", "n"), [(1, 3)])
 
 
+def test_many_small_upserts_leave_a_large_load_unwritten(spark, warehouse, numbers):
+    table = warehouse[replace(NEWEST, partitioning=None)]
+    large = warehouse.publish(table.spec, spark.range(20_000).selectExpr("id", "id AS n"))
+    for step in range(10):
+        table.upsert(numbers((1, -step)), max_loads=3)
+    assert set(large.inputFiles()) < set(table.read().inputFiles())
+    assert len(table.versions.current().loads[0]) <= 3
+    assert_rows(table.read().where("id < 3"), [(0, 0), (1, -9), (2, 2)])
+
+
 def test_a_write_that_stops_midway_changes_nothing(warehouse, numbers):
     warehouse[NEWEST].overwrite(numbers((1, 1)))
     with stopped_before_publishing(NEWEST.name):
@@ -74,9 +85,9 @@ def test_a_sweep_deletes_only_what_the_same_run_wrote(spark, warehouse, numbers)
     later_run = Warehouse(spark, warehouse.root)
     own_files = later_run.publish(NEWEST, numbers((1, 2))).inputFiles()
     later_run[NEWEST].overwrite(numbers((1, 3)))
-    later_run[NEWEST].sweep(grace_seconds=0)
+    later_run[NEWEST].versions.sweep(grace_seconds=0)
     assert [Path(file.removeprefix("file://")).exists() for file in earlier_files + own_files] == [True, False]
-    [leftover] = later_run[NEWEST].leftovers()
+    [leftover] = later_run[NEWEST].versions.leftovers()
     assert leftover in earlier_files[0]
     assert_rows(later_run.rows(NEWEST), [(1, 3)])
 

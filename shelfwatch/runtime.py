@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -18,7 +19,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this timestamp type has the statistics that skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every Column triples the time it takes to build a plan.
@@ -26,6 +26,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_RESIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_settings_lock = Lock()
+
 
 def session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same in any other session."""
@@ -74,8 +77,19 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for one block. Lineage stays, so lost partitions are computed again."""
-    rows.persist()
+    """Cache ``rows`` for one block. Lineage stays, so lost partitions are computed again.
+
+    The cache gets partitions that fit its size. Spark's default of one per shuffle partition
+    would make thousands of tiny tasks and files of every small batch.
+    """
+    settings = rows.sparkSession.conf
+    with _settings_lock:
+        usual = settings.get(_RESIZE_CACHES)
+        settings.set(_RESIZE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_RESIZE_CACHES, usual)
     try:
         yield rows
     finally:

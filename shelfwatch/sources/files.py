@@ -12,6 +12,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder in order; none if it doesn't exist."""
         path = self._path(folder)

@@ -4,11 +4,11 @@ import pytest
 
 from shelfwatch.operators import change_log, seller_stats
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS
-from shelfwatch.plans import attempts_sql, messages_sql, rollups_sql, streams, streams_sql
+from shelfwatch.plans import attempts, attempts_sql, messages_sql, rollups_sql, streams, streams_sql
 from shelfwatch.plans.quality_sql import DELAY_SECONDS
 from shelfwatch.sources.warehouse import ATTEMPTS, BACKFILL_EVENTS, CHANGE_LOG, LONG_TERM, MONTHLY, REJECTED_MESSAGES
 from tests import awkward
-from tests.builders import add_file, event, ns, rule, sample, write_tables
+from tests.builders import add_file, event, ns, rule, sample, write_tables, write_tries
 from tests.compare import assert_matches_sql, records
 from tests.failures import stopped_before_publishing
 
@@ -94,3 +94,15 @@ def test_late_sample_withdraws_an_alert_with_a_hold_of_hours(spark, tmp_path, wa
     add_file(data_dir, "metric_samples", [sample(7190, 10)])
     [second] = records(streams.stream_alerts(spark, data_dir, warehouse.root))
     assert second["active_since"] == first["fired_at"]
+
+
+def test_a_missing_input_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="upload_events"):
+        streams.stream_dedup_events(spark, str(tmp_path))
+
+
+def test_a_stream_refuses_a_table_whose_history_it_does_not_have(spark, tmp_path, warehouse):
+    data_dir = write_tries(tmp_path, [event(1, ns("2025-01-10"))])
+    attempts.attempt_times(spark, data_dir, warehouse.root)
+    with pytest.raises(ValueError, match="another job"):
+        streams.stream_attempt_times(spark, data_dir, warehouse.root)

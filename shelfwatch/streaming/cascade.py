@@ -17,7 +17,8 @@ from shelfwatch.operators import seller_stats
 from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
 from shelfwatch.operators.keyed import sharing, stack
-from shelfwatch.runtime import cached, together
+from shelfwatch.runtime import cached, staged, together
+from shelfwatch.sources.table import Table
 from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import (
     ATTEMPTS,
@@ -55,6 +56,9 @@ def revising(warehouse: Warehouse, facts: DataFrame) -> Iterator[Revision[ItemFa
         def keep(rows: DataFrame) -> DataFrame:
             return caches.enter_context(cached(rows))
 
+        def look_up(table: Table) -> DataFrame:
+            return caches.enter_context(staged(table.conform(table.read(narrow=touched))))
+
         def complete(uploads: DataFrame, statuses: DataFrame) -> ItemFacts:
             outcomes = stack(statuses, sealed_statuses)
             return ItemFacts(uploads, statuses, outcomes, keep(attempt_rows(stack(uploads, sealed_uploads), outcomes)))
@@ -63,7 +67,7 @@ def revising(warehouse: Warehouse, facts: DataFrame) -> Iterator[Revision[ItemFa
         if all(table.is_empty() for table in (*raw, *sealed)):
             yield Revision(None, complete(*arrived))
         else:
-            stored = [keep(table.conform(table.read(narrow=touched))) for table in raw]
+            stored = together(warehouse.spark, *(partial(look_up, table) for table in raw))
             merged = [keep(current_facts(old.union(new))) for old, new in zip(stored, arrived, strict=True)]
             yield Revision(complete(*stored), complete(*merged))
 
@@ -97,7 +101,7 @@ ROLLUPS = (_restate_attempts, _restate_change_log, _restate_months)
 
 def absorb(warehouse: Warehouse, deliveries: DataFrame, batch: Batch | None, steps: Sequence[Step] = ROLLUPS) -> None:
     """Let each step restate what the deliveries change in its tables, then land them as facts."""
-    with cached(current_facts(deliveries)) as facts:
+    with staged(current_facts(deliveries)) as facts:
         with revising(warehouse, facts) as revision:
             together(warehouse.spark, *(partial(step, warehouse, revision, batch) for step in steps))
         land(warehouse, facts, batch)

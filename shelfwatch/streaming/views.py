@@ -13,7 +13,7 @@ from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import TRY_KEY
 from shelfwatch.operators.keyed import add_up, corrections, latest, sharing
-from shelfwatch.runtime import cached
+from shelfwatch.runtime import cached, staged
 from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month, by_month_of_date, by_month_of_time
@@ -151,7 +151,7 @@ def _follow(
             else:
                 months = None if all_months else history.partitions_of(arrived)
                 with (
-                    cached(history.conform(history.read(months, sharing(arrived, "item_id")))) as before,
+                    staged(history.conform(history.read(months, sharing(arrived, "item_id")))) as before,
                     cached(latest(before.union(arrived), TRY_KEY)) as after,
                 ):
                     revise(Revision(before, after), batch)

@@ -21,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, to show up anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",

@@ -1,4 +1,4 @@
-"""General column helpers: integer division, percentages and computing a value only once."""
+"""General column helpers: integer division, percentages, sums and computing a value only once."""
 
 from collections.abc import Callable
 
@@ -33,6 +33,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(column(part) * 100.0, whole)
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates that sum these columns under their own names; 0 where there is nothing to add."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)

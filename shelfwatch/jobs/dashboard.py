@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, bucket_of, timestamp_of
+from shelfwatch.functions.columns import sums
 from shelfwatch.functions.market import segment_of
 from shelfwatch.operators import change_log, charts, control, gauges, seller_stats
 from shelfwatch.operators.keyed import stack
@@ -72,7 +73,7 @@ def _items_by_origin(state: DataFrame) -> DataFrame:
     return (
         change_log.daily_counts(state)
         .groupBy(timestamp_of("ts").alias("bucket"), F.col("origin").alias("label"))
-        .agg(*(F.sum(name).alias(name) for name in ("items", "created_items", "tried_items")))
+        .agg(*sums("items", "created_items", "tried_items"))
     )
 
 

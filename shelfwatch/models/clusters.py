@@ -58,15 +58,16 @@ def _standardised(sellers: DataFrame) -> tuple[int, Column | None]:
     so that their sums are exact in any order.
     """
     units = [f"bigint({measure} * 1e9)" for measure in _MEASURES]
-    sums = [("count(*)", f"sum({moments.exact(unit)})", f"sum({moments.square(unit)})") for unit in units]
-    count, *scales = (
-        sellers.selectExpr(
-            "count(*)", *(f"array({moments.mean(*each[:2])}, {moments.deviation(*each)})" for each in sums)
-        )
-        .first()
-    )
+    count, *scales = sellers.selectExpr("count(*)", *map(_mean_and_deviation, units)).first()
+    if not any(deviation for _, deviation in scales):
+        return count, None
     scaled = (
         (F.expr(unit) - mean) / deviation if deviation else F.lit(0.0)
         for unit, (mean, deviation) in zip(units, scales, strict=True)
     )
-    return count, F.array(*scaled) if any(deviation for _, deviation in scales) else None
+    return count, F.array(*scaled)
+
+
+def _mean_and_deviation(value: str) -> str:
+    total, squares = f"sum({moments.exact(value)})", f"sum({moments.square(value)})"
+    return f"array({moments.mean('count(*)', total)}, {moments.deviation('count(*)', total, squares)})"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, day_of, month_of
-from shelfwatch.functions.columns import div
+from shelfwatch.functions.columns import div, sums
 from shelfwatch.operators.attempts import item_outcomes
 from shelfwatch.operators.keyed import gathered, lookup
 
@@ -51,7 +51,7 @@ def monthly_counts(state: DataFrame) -> DataFrame:
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day_of("ts")))
     return (
         state.groupBy(month_of("ts").alias("month"), "company_id", "origin", "item_id")
-        .agg(*(F.sum(name).alias(name) for name in ("listed", "created", "tried")), F.bit_or(day_bit).alias("days"))
+        .agg(*sums("listed", "created", "tried"), F.bit_or(day_bit).alias("days"))
         .groupBy("month", "company_id", "origin")
         .agg(*map(F.expr, _ITEM_COUNTS), F.expr("sum(bit_count(days)) AS item_days"))
     )

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import moments
+from shelfwatch.functions import health, moments
 from shelfwatch.functions.clock import HOUR, bucket_of
 from shelfwatch.functions.columns import percent
 from shelfwatch.operators.attempts import ATTEMPT_KEY
@@ -53,8 +53,7 @@ def failure_chart(attempts: DataFrame, width: int = HOUR) -> DataFrame:
 def outliers(attempts: DataFrame) -> DataFrame:
     """The attempts that took longer than the mean plus three deviations of all attempts."""
     timed = stage(attempts.select(*ATTEMPT_KEY, "date_create", "attempt", "tries"))
-    sums = "count(*)", f"sum({moments.exact('attempt')})", f"sum({moments.square('attempt')})"
-    bound = timed.selectExpr(moments.upper_limit(moments.mean(*sums[:2]), moments.deviation(*sums)))
+    bound = timed.agg(*health.time_sums()).select(*health.latency()).select("upper_bound_attempt")
     return timed.withColumn("upper_bound", bound.scalar()).where("attempt > upper_bound")
 
 
@@ -66,17 +65,7 @@ def trimmed_limits(attempts: DataFrame, times_per_task: int = TIMES_PER_TASK) ->
     """
     ship_package()
     histogram = stage(attempts.where("is_created").groupBy("origin", "attempt").agg(F.count("*").alias("weight")))
-    kept = histogram.withColumn("trims", F.lit(0))
-    while True:
-        large = checkpoint(_limits(kept, times_per_task))
-        unstable = large.where("least < low OR greatest > high").select("origin", "low", "high")
-        if unstable.isEmpty():
-            break
-        kept = stage(
-            kept.join(unstable, "origin", "left")
-            .where("low IS NULL OR attempt BETWEEN low AND high")
-            .selectExpr("origin", "attempt", "weight", "trims + int(low IS NOT NULL) AS trims")
-        )
+    kept, large = _trim_large(histogram.withColumn("trims", F.lit(0)), times_per_task)
     small = kept.join(large, "origin", "left_anti").groupBy("origin").applyInPandas(_trim, _KEPT)
     left = _sums(small.unionByName(kept.join(large, "origin", "left_semi")))
     mean, deviation = moments.mean("kept", "total"), moments.deviation("kept", "total", "squares")
@@ -91,6 +80,20 @@ def trimmed_limits(attempts: DataFrame, times_per_task: int = TIMES_PER_TASK) ->
     )
 
 
+def _trim_large(kept: DataFrame, times_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Trim in Spark jobs until every origin is small or stable. Return the histogram and the large origins."""
+    while True:
+        large = checkpoint(_limits(kept, times_per_task))
+        unstable = large.where("least < low OR greatest > high").select("origin", "low", "high")
+        if unstable.isEmpty():
+            return kept, large
+        kept = stage(
+            kept.join(unstable, "origin", "left")
+            .where("low IS NULL OR attempt BETWEEN low AND high")
+            .selectExpr("origin", "attempt", "weight", "trims + int(low IS NOT NULL) AS trims")
+        )
+
+
 def _sums(kept: DataFrame) -> DataFrame:
     return kept.groupBy("origin", "trims").agg(
         F.expr("count(*) AS times"),
@@ -104,12 +107,15 @@ def _sums(kept: DataFrame) -> DataFrame:
 
 def _limits(kept: DataFrame, times_per_task: int) -> DataFrame:
     """The extremes and exact limits of each origin that is too large for one task."""
-    limits = F.udf(lambda *sums: moments.integer_limits(*map(int, sums)), "low bigint, high bigint", useArrow=True)
-    return (
-        _sums(kept)
-        .where(F.col("times") > times_per_task)
-        .select("origin", "least", "greatest", F.inline(F.array(limits("kept", "total", "squares"))))
-    )
+    limits = F.pandas_udf(_integer_limits, "low bigint, high bigint")("kept", "total", "squares")
+    large = _sums(kept).where(F.col("times") > times_per_task)
+    return large.withColumn("limits", limits).select("origin", "least", "greatest", "limits.*")
+
+
+def _integer_limits(n: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
+    """Exact limits need an integer square root of more digits than a decimal has."""
+    limits = [moments.integer_limits(*map(int, sums)) for sums in zip(n, total, squares, strict=True)]
+    return pd.DataFrame(limits, columns=["low", "high"])
 
 
 def _trim(histogram: pd.DataFrame) -> pd.DataFrame:

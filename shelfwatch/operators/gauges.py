@@ -1,4 +1,4 @@
-"""The health gauges, at one instant or at every tick of a period.
+"""The health gauges at one instant. ``series`` computes them for every tick of a period.
 
 ``unique_sellers``       distinct sellers since midnight
 ``avg_attempt``          mean attempt time over all history, zeros included
@@ -10,218 +10,68 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import moments
-from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, nanos, period_start, timestamp_of
-from shelfwatch.functions.columns import ceil_div, div, percent
-from shelfwatch.functions.market import GLOBAL, HOME, SEGMENTS, segment_of
-from shelfwatch.operators.keyed import add_up, stack
-from shelfwatch.operators.ticks import distinct_per_tick, each_tick, ticks_of_day, with_tick_range
-from shelfwatch.runtime import checkpoint, stage
+from shelfwatch.functions import health
+from shelfwatch.functions.clock import DAY, MINUTE, SECOND, nanos, timestamp_of
+from shelfwatch.functions.columns import percent
+from shelfwatch.functions.market import SEGMENTS, segment_of
+from shelfwatch.operators.keyed import stack
 
 GAUGE_STEP = 10 * SECOND
 RECENT = MINUTE
-LATENCY_GAUGES = ("avg_attempt", "stddev_attempt", "upper_bound_attempt")
-
-_TIME_SUMS = {"started": "1", "attempt_sum": moments.exact("attempt"), "attempt_squares": moments.square("attempt")}
 
 
 def gauges_at(uploads: DataFrame, attempts: DataFrame, as_of: datetime, lookback: int = RECENT) -> DataFrame:
     """One row with all gauges at ``as_of``. Uploads and attempts that came later are ignored."""
     now = nanos(as_of)
     sellers = uploads.where(F.col("ts").between(now - now % DAY, now)).agg(F.countDistinct("company_id"))
-    recent = F.col("start_ns") >= now - lookback
-    created = recent & F.col("is_created")
-    # Only the last minute's created items keep their id; all other attempts fold into one group.
-    groups = (
-        attempts.where(F.col("start_ns") <= now)
-        .groupBy(F.when(created, segment_of("country")).alias("segment"), F.when(created, F.col("item_id")))
-        .agg(*_time_sums(), F.count_if(recent).alias("attempts"), F.count_if(recent & ~created).alias("failed"))
-    )
-    totals = groups.agg(
-        *_latency(*(f"sum({name})" for name in _TIME_SUMS)),
-        percent(F.sum("failed"), F.sum("attempts")).alias("failure_rate"),
-        *_segment_counts(),
-    )
-    return totals.select(timestamp_of(F.lit(now)).alias("eval_ts"), sellers.scalar().alias("unique_sellers"), "*")
-
-
-def attempt_ticks(attempts: DataFrame, step: int = GAUGE_STEP, lookback: int = RECENT) -> DataFrame:
-    """What the attempts contribute to each tick. The rows of different items add up.
-
-    ``started`` and the time sums cover the attempts first seen by the tick; the other columns
-    cover those in its window. ``attempts`` is read twice.
-    """
-    ranged = with_tick_range(attempts, "start_ns", step, lookback)
-    created = ranged.where("is_created").withColumn("segment", segment_of("country"))
-    items = distinct_per_tick(created, ["segment", "item_id"]).groupBy("tick").agg(*_segment_counts())
-    counts = (
-        ranged.groupBy("first_tick", "last_tick")
-        .agg(*_time_sums(), F.expr("count_if(NOT is_created) AS failed"))
-        .select("*", each_tick())
-        .selectExpr(
-            "tick",
-            *(f"if(tick = first_tick, {name}, 0) AS {name}" for name in _TIME_SUMS),
-            "started AS attempts",
-            "failed",
-        )
-    )
-    return add_up(stack(counts, items), ["tick"])
-
-
-def recent_gauges(ticks: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
-    """The last-minute gauges of the ticks in ``attempt_ticks``."""
-    failure_rate = percent("failed", "attempts").alias("failure_rate")
-    return ticks.select(
-        period_start("tick", step).alias("eval_ts"), "attempts", failure_rate, "created_ru", "created_global"
-    )
-
-
-def seller_ticks(uploads: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
-    """How many sellers each tick is the first of its day to see.
-
-    A seller who first appears after the day's last tick is never seen, but still leaves a row
-    of 0 that marks the day as one with uploads.
-    """
-    tick = ceil_div("first_ns", step)
-    last_of_day = (F.col("day_no") + 1) * (DAY // step) - 1
-    return (
-        uploads.groupBy(div("ts", DAY).alias("day_no"), "company_id")
-        .agg(F.min("ts").alias("first_ns"))
-        .groupBy(F.least(tick, last_of_day).alias("tick"))
-        .agg(F.count_if(tick <= last_of_day).alias("new_sellers"))
-    )
-
-
-def accumulate(contributions: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
-    """The gauges at every tick of each day that has a ``new_sellers`` value, silent ticks too.
-
-    ``contributions`` stacks ``attempt_ticks`` and ``seller_ticks``, and is read twice. History is
-    carried across days, one row for each, and then accumulated within every day in parallel.
-    Silent ticks are filled in last, as copies of the tick before.
-    """
-    per_day = DAY // step
-    growing = (*_TIME_SUMS, "new_sellers")
-    dated = contributions.selectExpr("*", f"tick div {per_day} AS day_no")
-    earlier_days = "OVER (ORDER BY day_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    midnights = (
-        dated.groupBy("day_no")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in growing))
-        .selectExpr(
-            "day_no",
-            f"day_no * {per_day} AS tick",
-            "int(new_sellers IS NOT NULL) AS shown",
-            *(f"sum({name}) {earlier_days} AS {name}" for name in _TIME_SUMS),
+    totals = (
+        attempts.where(f"start_ns <= {now}")
+        .withColumn("recent", F.col("start_ns") >= now - lookback)
+        # Only recently created items keep their id; all other attempts fold into one group.
+        .groupBy(
+            F.when(F.expr("recent AND is_created"), segment_of("country")).alias("segment"),
+            F.expr("if(recent AND is_created, item_id, NULL)"),
         )
-    )
-    recent = ("attempts", "failed", "created_ru", "created_global")
-    in_day = "PARTITION BY day_no ORDER BY tick"
-    return (
-        stack(midnights, dated)
-        .repartition("day_no")
-        .groupBy("day_no", "tick")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*growing, *recent, "shown")))
-        .selectExpr(
-            "tick AS first_tick",
-            f"coalesce(lead(tick) OVER ({in_day}), (day_no + 1) * {per_day}) - 1 AS last_tick",
-            *(f"sum({name}) OVER ({in_day} ROWS UNBOUNDED PRECEDING) AS {name}" for name in (*growing, "shown")),
-            *recent,
+        .agg(
+            *health.time_sums(),
+            F.expr("count_if(recent) AS attempts"),
+            F.expr("count_if(recent AND NOT is_created) AS failed"),
         )
-        .where("shown > 0")
-        .select("*", *_latency(*_TIME_SUMS))
-        .select("*", each_tick())
-        .withColumns({name: F.expr(f"if(tick = first_tick, {name}, 0)") for name in recent})
-        .select(
-            period_start("tick", step).alias("eval_ts"),
-            F.expr("new_sellers AS unique_sellers"),
-            *LATENCY_GAUGES,
-            percent("failed", "attempts").alias("failure_rate"),
-            "created_ru",
-            "created_global",
+        .agg(
+            *health.pooled_latency(),
+            percent(F.sum("failed"), F.sum("attempts")).alias("failure_rate"),
+            *health.segment_counts(),
         )
     )
-
-
-def gauge_series(uploads: DataFrame, attempts: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
-    """The gauges at every tick of each day with an upload, given the attempts' final outcomes."""
-    timed = stage(attempts.select("start_ns", "item_id", "country", "is_created", "attempt"))
-    return accumulate(checkpoint(stack(attempt_ticks(timed, step), seller_ticks(uploads, step))), step)
+    return totals.select(timestamp_of(F.lit(now)).alias("eval_ts"), sellers.scalar().alias("unique_sellers"), "*")
 
 
 def as_samples(gauges: DataFrame) -> DataFrame:
     """Rows of gauges as a labelled time series: ``eval_ts``, ``metric``, ``segment``, ``value``."""
-    plain = ("unique_sellers", *LATENCY_GAUGES, "failure_rate")
-    samples = [f"('{name}', string(NULL), double({name}))" for name in plain] + [
-        f"('created_items', '{HOME}', double(created_ru))",
-        f"('created_items', '{GLOBAL}', double(created_global))",
+    unlabelled = ("unique_sellers", *health.LATENCY_GAUGES, "failure_rate")
+    samples = [
+        *(f"('{name}', string(NULL), double({name}))" for name in unlabelled),
+        *(f"('created_items', '{segment}', double({name}))" for segment, name in health.SEGMENT_COLUMNS.items()),
     ]
     return gauges.selectExpr("eval_ts", f"inline(array({', '.join(samples)})) AS (metric, segment, value)")
 
 
-def trailing_gauges(uploads: DataFrame, attempts: DataFrame, step: int = HOUR, lookback: int = DAY) -> DataFrame:
-    """Sellers and latency over a trailing window, at every tick of each day with an upload."""
-    visits = checkpoint(
-        with_tick_range(uploads, "ts", step, lookback)
-        .select("company_id", "first_tick", "last_tick", div("ts", DAY).alias("day_no"))
-        .distinct()
-    )
-    grid = visits.select("day_no").distinct().select(ticks_of_day("day_no", step), F.lit(True).alias("shown"))
-    sellers = distinct_per_tick(visits, ["company_id"])
-    times = (
-        with_tick_range(attempts, "start_ns", step, lookback)
-        .groupBy("first_tick", "last_tick")
-        .agg(*_time_sums())
-        .select("*", each_tick())
-    )
-    return (
-        stack(grid, sellers, times)
-        .groupBy("tick")
-        .agg(
-            F.bool_or("shown").alias("shown"),
-            F.count("company_id").alias("unique_sellers"),
-            F.expr("coalesce(sum(started), 0) AS attempts"),
-            *_latency(*(f"sum({name})" for name in _TIME_SUMS)),
-        )
-        .where("shown")
-        .select(period_start("tick", step).alias("eval_ts"), "*")
-        .drop("tick", "shown")
-    )
-
-
 def segment_summary(attempts: DataFrame) -> DataFrame:
     """Volume, failure rate and latency of all attempts, in one row for each market segment."""
-    items = (
-        attempts.groupBy(segment_of("country").alias("segment"), F.expr("if(is_created, item_id, NULL) AS item_id"))
-        .agg(*_time_sums())
-    )
+    created_item = F.expr("if(is_created, item_id, NULL) AS created_item")
+    items = attempts.groupBy(segment_of("country").alias("segment"), created_item).agg(*health.time_sums())
     segments = attempts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(SEGMENTS))).alias("segment"))
-    failed = F.expr("coalesce(sum(started) FILTER (WHERE item_id IS NULL), 0)")
+    failed = F.expr("coalesce(sum(started) FILTER (WHERE created_item IS NULL), 0)")
     return (
         stack(items, segments)
         .groupBy("segment")
         .agg(
             F.expr("coalesce(sum(started), 0) AS attempts"),
-            F.count("item_id").alias("created_items"),
+            F.expr("count(created_item) AS created_items"),
             percent(failed, F.sum("started")).alias("failure_rate"),
-            *_latency(*(f"sum({name})" for name in _TIME_SUMS)),
+            *health.pooled_latency(),
         )
     )
-
-
-def _time_sums() -> list[Column]:
-    return [F.expr(f"sum({term}) AS {name}") for name, term in _TIME_SUMS.items()]
-
-
-def _latency(n: str, total: str, squares: str) -> list[Column]:
-    mean, deviation = moments.mean(n, total), moments.deviation(n, total, squares)
-    values = mean, deviation, moments.upper_limit(mean, deviation)
-    return [F.expr(f"{value} AS {name}") for name, value in zip(LATENCY_GAUGES, values, strict=True)]
-
-
-def _segment_counts() -> list[Column]:
-    return [
-        F.expr(f"count_if(segment = '{HOME}') AS created_ru"),
-        F.expr(f"count_if(segment = '{GLOBAL}') AS created_global"),
-    ]

@@ -6,6 +6,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.columns import sums
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 # Two million bigint keys make a hash table of well under 100 MB.
@@ -43,11 +45,7 @@ def latest_counted(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame
 def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sum all other columns per key, leaving out the keys whose sums all cancel to zero."""
     measures = [name for name in rows.columns if name not in key]
-    return (
-        rows.groupBy(*key)
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
-        .where(" OR ".join(f"{name} != 0" for name in measures))
-    )
+    return rows.groupBy(*key).agg(*sums(*measures)).where(" OR ".join(f"{name} != 0" for name in measures))
 
 
 def corrections(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

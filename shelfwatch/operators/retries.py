@@ -25,8 +25,7 @@ def with_item_history(rows: DataFrame, ns: str, **wanted: Running) -> DataFrame:
 
 def cycles(events: DataFrame) -> DataFrame:
     """One row per cycle of the current events, with its time to publication."""
-    numbered = with_item_history(events, "ts_ns", finished=total(F.col("is_created").cast("int")))
-    return numbered.groupBy("item_id", F.expr("finished + 1 AS cycle_no")).agg(
+    return _with_cycle_no(events).groupBy("item_id", "cycle_no").agg(
         F.expr("min_by(company_id, ts_ns) AS company_id"),
         F.expr("min(ts_ns) AS first_ts"),
         F.expr("max(ts_ns) AS last_ts"),
@@ -73,9 +72,9 @@ def waiting(events: DataFrame, now: DataFrame) -> DataFrame:
 
     ``now`` is one row of one column, in epoch nanoseconds.
     """
-    numbered = with_item_history(events, "ts_ns", finished=total(F.col("is_created").cast("int")))
     return (
-        numbered.groupBy("item_id", "finished")
+        _with_cycle_no(events)
+        .groupBy("item_id", "cycle_no")
         .agg(
             F.expr("max_by((company_id, event, is_created), ts_ns) AS latest"),
             F.expr("count(*) AS failed_tries"),
@@ -89,7 +88,7 @@ def waiting(events: DataFrame, now: DataFrame) -> DataFrame:
             "failed_tries",
             timestamp_of("since").alias("waiting_since"),
             div(now.scalar() - F.col("since"), SECOND).alias("waiting_seconds"),
-            F.expr("finished > 0 AS created_before"),
+            F.expr("cycle_no > 1 AS created_before"),
         )
     )
 
@@ -141,3 +140,8 @@ def attribute_versions(uploads: DataFrame) -> DataFrame:
         )
         .select("item_id", "version_no", "attributes.*", "valid_from", "valid_to", "tries")
     )
+
+
+def _with_cycle_no(events: DataFrame) -> DataFrame:
+    counted = with_item_history(events, "ts_ns", finished=total(F.col("is_created").cast("int")))
+    return counted.withColumn("cycle_no", F.col("finished") + 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
 from shelfwatch.functions.clock import DAY, SECOND, day_of, midnight_ns
+from shelfwatch.functions.columns import sums
 from shelfwatch.operators.keyed import gathered, lookup, stack
 
 SELLER_MONTH = ("ts", "company_id", "country")
@@ -44,6 +45,7 @@ def monthly_state(tries: DataFrame, attempts: DataFrame, legacy: bool = False) -
     """
     day = day_of("ts")
     attempt_day = F.when(F.col("ts") % DAY < SECOND, day) if legacy else day
+    # A try has one row per media kind, of which only the first observes.
     daily = (
         tries.select("*", F.posexplode_outer("media").alias("media_no", "media_kind", "files"))
         .withColumns({"day": day, "attempt_day": attempt_day})
@@ -73,6 +75,7 @@ def freeze(state: DataFrame, key: Sequence[str] = SELLER_MONTH) -> DataFrame:
     An item counts once per key however many of the merged rows name it. ``state`` is read twice,
     for different columns, so it should be stored.
     """
+    # An item is a member of its category, of its origin and, with neither set, of the created items.
     memberships = """inline(array(
         named_struct('category_id', category_id, 'origin', string(NULL), 'support', tries),
         named_struct('category_id', bigint(NULL), 'origin', origin, 'support', tries),
@@ -88,12 +91,8 @@ def freeze(state: DataFrame, key: Sequence[str] = SELLER_MONTH) -> DataFrame:
         .agg(F.expr("count(*) AS n"))
         .selectExpr("*", "if(category_id IS NULL AND origin IS NULL, n, 0) AS first_time")
     )
-    sums = (
-        state.groupBy(*key, "media_kind")
-        .agg(F.expr("sum(files) AS n"), *_sums("tries", *MOMENTS))
-        .where("tries > 0")
-    )
-    return _assemble(stack(items, sums), key)
+    totals = state.groupBy(*key, "media_kind").agg(F.expr("sum(files) AS n"), *sums("tries", *MOMENTS))
+    return _assemble(stack(items, totals.where("tries > 0")), key)
 
 
 def merge_frozen(frozen: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,8 +100,8 @@ def merge_frozen(frozen: DataFrame, key: Sequence[str]) -> DataFrame:
     entries = stack(*(frozen.select(*key, F.explode(name).alias(entry, "n")) for name, entry in _MAPS.items()))
     return _assemble(
         stack(
-            entries.groupBy(*key, *_MAPS.values()).agg(*_sums("n")),
-            frozen.groupBy(*key, F.col("ts").alias("month")).agg(*_sums("first_time", *MOMENTS)),
+            entries.groupBy(*key, *_MAPS.values()).agg(*sums("n")),
+            frozen.groupBy(*key, F.col("ts").alias("month")).agg(*sums("first_time", *MOMENTS)),
         ),
         key,
         F.count("month").alias("active_months"),
@@ -136,14 +135,10 @@ def _daily_time_sums(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
-
-
 def _assemble(entries: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     """One frozen row per key, from its finished map entries: one per category, origin or media kind."""
     maps = (
         F.expr(f"map_from_entries(sort_array(collect_list(({entry}, n)) FILTER (WHERE {entry} IS NOT NULL))) AS {name}")
         for name, entry in _MAPS.items()
     )
-    return gathered(entries, key, *extra, *_sums("first_time"), *maps, *_sums(*MOMENTS))
+    return gathered(entries, key, *extra, *sums("first_time"), *maps, *sums(*MOMENTS))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import day_of, month_of
-from shelfwatch.functions.columns import percent
+from shelfwatch.functions.columns import percent, sums
 from shelfwatch.runtime import checkpoint
 
 CALENDAR_KEY = ("grain", "bucket_start", "company_id")
@@ -64,7 +64,7 @@ def category_scores(tries: DataFrame) -> DataFrame:
     return (
         listings.selectExpr("month", "category_id", members)
         .groupBy("month", "category_id", "item_id", "company_id")
-        .agg(*(F.sum(name).alias(name) for name in ("tries", "failed", "files")))
+        .agg(*sums("tries", "failed", "files"))
         .groupBy("month", "category_id")
         .agg(
             F.expr("sum(tries) AS tries"),

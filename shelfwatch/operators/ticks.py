@@ -29,12 +29,17 @@ def each_tick() -> Column:
     return F.explode(F.sequence("first_tick", "last_tick")).alias("tick")
 
 
-def ticks_of_day(day_no: ColumnOrName, step: int) -> Column:
-    """One row, ``tick``, for every tick of the day with this number since the epoch."""
+def ticks_per_day(step: int) -> int:
+    """How many ticks a day has. Every midnight must be one."""
     if DAY % step:
         raise ValueError("the step must divide a day")
-    first = column(day_no) * (DAY // step)
-    return F.explode(F.sequence(first, first + (DAY // step - 1))).alias("tick")
+    return DAY // step
+
+
+def ticks_of_day(day_no: ColumnOrName, step: int) -> Column:
+    """One row, ``tick``, for every tick of the day with this number since the epoch."""
+    first = column(day_no) * ticks_per_day(step)
+    return F.explode(F.sequence(first, first + (ticks_per_day(step) - 1))).alias("tick")
 
 
 def distinct_per_tick(rows: DataFrame, identity: Sequence[str]) -> DataFrame:

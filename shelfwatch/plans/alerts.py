@@ -1,14 +1,13 @@
 """Queries over collected gauge samples: alert states, their history, and the samples' own health."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import alerts, gauges, samples
+from shelfwatch.operators import alerts, gauges, samples, series
 from shelfwatch.plans.common import attempts_in
 from shelfwatch.sources.inputs import Inputs
+from shelfwatch.sources.schemas import SAMPLE
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.warehouse import METRICS, Warehouse, by_month_of_time
+from shelfwatch.sources.warehouse import Warehouse, by_month_of_time
 
 ALERT_STATES = TableSpec(
     "alert_states",
@@ -26,7 +25,7 @@ METRIC_SUMMARIES = TableSpec(
     by_month_of_time("bucket"),
 )
 
-REPLAYED_METRICS = replace(METRICS, name="replayed_metrics")
+REPLAYED_METRICS = TableSpec("replayed_metrics", SAMPLE)
 
 REPLAYED_ALERTS = TableSpec(
     "replayed_alerts",
@@ -60,8 +59,8 @@ def alerts_from_uploads(spark: SparkSession, data_dir: str, output: str | None =
     """Replay the facts as gauges at the alerts' own rhythm, and store the alerts that would have fired."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     rules = inputs.read("alert_rules")
-    series = gauges.gauge_series(inputs.uploads(), attempts_in(spark, data_dir), alerts.EVALUATION_STEP)
-    replayed = warehouse.publish(REPLAYED_METRICS, gauges.as_samples(series))
+    ticks = series.gauge_series(inputs.uploads(), attempts_in(spark, data_dir), alerts.EVALUATION_STEP)
+    replayed = warehouse.publish(REPLAYED_METRICS, gauges.as_samples(ticks))
     fired = alerts.fired(alerts.rule_runs(replayed, rules, by=()), by=())
     return warehouse.publish(REPLAYED_ALERTS, fired.join(rules, "alert"))
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.jobs import monitor
-from shelfwatch.operators import counters, gauges
+from shelfwatch.operators import gauges, series
 from shelfwatch.plans.common import AS_OF, attempts_in
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.warehouse import METRICS, Warehouse
@@ -34,21 +34,21 @@ def health_gauges(spark: SparkSession, data_dir: str, output: str | None = None,
 
 def metric_series_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restate all gauges for every 10 seconds of history, with the outcomes known today, and record them."""
-    series = gauges.gauge_series(Inputs(spark, data_dir).uploads(), attempts_in(spark, data_dir))
-    Warehouse(spark, output)[METRICS].upsert(gauges.as_samples(series))
-    return series
+    ticks = series.gauge_series(Inputs(spark, data_dir).uploads(), attempts_in(spark, data_dir))
+    Warehouse(spark, output)[METRICS].upsert(gauges.as_samples(ticks))
+    return ticks
 
 
 def trailing_day_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers and latency over the last 24 hours, for every hour: a view that midnight doesn't reset."""
-    return gauges.trailing_gauges(Inputs(spark, data_dir).uploads(), attempts_in(spark, data_dir))
+    return series.trailing_gauges(Inputs(spark, data_dir).uploads(), attempts_in(spark, data_dir))
 
 
 def point_in_time_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each tick's failure rate was only tries that had not been retried yet."""
-    return counters.live_and_final_failure(attempts_in(spark, data_dir))
+    return series.live_and_final_failure(attempts_in(spark, data_dir))
 
 
 def event_type_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves, updates and errors per minute, with totals that never restart."""
-    return counters.event_counts(Inputs(spark, data_dir).events())
+    return series.event_counts(Inputs(spark, data_dir).events())

@@ -8,12 +8,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.clock import day_of
-from shelfwatch.operators import change_log, gauges, seller_stats
+from shelfwatch.operators import change_log, seller_stats, series
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS
 from shelfwatch.plans.common import AS_OF
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, ITEM_STATS, LONG_TERM, STATUSES, UPLOADS, Warehouse
-from shelfwatch.streaming import alerts, cascade, expiry, lateness, live, upserts, views, windows
+from shelfwatch.streaming import alerts, cascade, expiry, lateness, live, sellers, upserts, views, windows
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,14 +80,14 @@ def stream_minute_gauges(spark: SparkSession, data_dir: str, output: str | None
     """Keep the last minute's failure rate and created items for every tick, restating earlier ticks."""
     warehouse = Warehouse(spark, output)
     views.keep_tick_metrics(_events(spark, data_dir), warehouse).awaitTermination()
-    return gauges.recent_gauges(warehouse[views.TICK_METRICS].read())
+    return series.recent_gauges(warehouse[views.TICK_METRICS].read())
 
 
 def stream_unique_sellers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the exact number of sellers since midnight, for every 10 seconds in which it grows."""
     warehouse = Warehouse(spark, output)
-    views.keep_seller_metrics(_events(spark, data_dir), warehouse).awaitTermination()
-    return warehouse.rows(views.SELLER_METRICS)
+    sellers.keep_seller_metrics(_events(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.rows(sellers.SELLER_METRICS)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def keep_fired_alerts(
 ) -> StreamingQuery:
     """Keep one row for each run of breaches that has lasted as long as its rule demands."""
     evaluations, fired = warehouse[EVALUATIONS], warehouse[FIRED_ALERTS]
-    # All in seconds. A block is at least as long as a sample's reach, which so spans two at most.
+    # All in seconds. A block is at least as long as a sample's reach, so a sample reaches two at most.
     reach = F.greatest("for_seconds", F.lit(0)) + _STEP_SECONDS
     timing = rules.select(
         "alert",

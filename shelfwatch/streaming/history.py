@@ -1,0 +1,56 @@
+"""Following the event stream with a narrow stored history of each item's tries."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shelfwatch.operators.facts import TRY_KEY
+from shelfwatch.operators.keyed import latest, sharing
+from shelfwatch.operators.sellers import media_total
+from shelfwatch.runtime import cached, staged
+from shelfwatch.sources.table import TableSpec
+from shelfwatch.sources.versions import Batch
+from shelfwatch.sources.warehouse import Warehouse, by_month
+from shelfwatch.streaming.revision import Revision
+from shelfwatch.streaming.runner import start
+
+_TRY = """item_id bigint, ts bigint, arrival_seq bigint, company_id bigint, country string, origin string,
+    is_created boolean, up_ts bigint, files bigint"""
+
+
+def follow(
+    events: DataFrame,
+    warehouse: Warehouse,
+    target: TableSpec,
+    revise: Callable[[Revision[DataFrame], Batch], None],
+    every: str | None,
+    all_months: bool = True,
+) -> StreamingQuery:
+    """Have ``revise`` keep ``target``, from the current tries of each batch's items before and after it.
+
+    Unless ``all_months`` is set, only the months that the batch touches are looked up.
+    """
+    history = warehouse[TableSpec(f"{target.name}_history", _TRY, TRY_KEY, by_month("ts"), latest)]
+    if not history.exists() and not warehouse[target].is_empty():
+        raise ValueError(f"{warehouse[target].path} was filled by another job, whose rows this stream can't correct")
+    history.create()
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        if history.has(batch):
+            return
+        with cached(latest(rows, TRY_KEY)) as arrived:
+            if history.is_empty():
+                revise(Revision(None, arrived), batch)
+            else:
+                months = None if all_months else history.partitions_of(arrived)
+                with (
+                    staged(history.conform(history.read(months, sharing(arrived, "item_id")))) as before,
+                    cached(latest(before.union(arrived), TRY_KEY)) as after,
+                ):
+                    revise(Revision(before, after), batch)
+            history.upsert(arrived, batch)
+
+    tries = events.withColumns({"ts": F.col("ts_ns"), "files": media_total()})
+    return start(history.conform(tries), warehouse, target.name, handle, every)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.clock import DAY, MICROSECOND, nanos, period_number, period_start, timestamp_of
 from shelfwatch.jobs.facts import ingest
-from shelfwatch.operators import alerts, gauges
+from shelfwatch.operators import alerts, gauges, series
 from shelfwatch.operators.alerts import EVALUATION_STEP
 from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.gauges import GAUGE_STEP
@@ -94,7 +94,7 @@ def watch(
         cascade.catch_up(warehouse)
     if not warehouse[UPLOADS].is_empty() and not warehouse[TICK_METRICS].exists():
         warehouse[TICK_METRICS].overwrite(
-            gauges.attempt_ticks(time_attempts(warehouse[UPLOADS].read(), warehouse[STATUSES].read()))
+            series.attempt_ticks(time_attempts(warehouse[UPLOADS].read(), warehouse[STATUSES].read()))
         )
     return start(stack(messages, clock), warehouse, "live", handle, every)
 
@@ -111,7 +111,7 @@ def timeline(warehouse: Warehouse) -> DataFrame:
 
 def _restate_ticks(warehouse: Warehouse, revision: Revision[cascade.ItemFacts], batch: Batch | None) -> None:
     """Keep what the attempts contribute to each tick, so that no tick has to scan all attempts."""
-    revision.apply(warehouse[TICK_METRICS], lambda items: gauges.attempt_ticks(items.attempts), batch)
+    revision.apply(warehouse[TICK_METRICS], lambda items: series.attempt_ticks(items.attempts), batch)
 
 
 def _advance(warehouse: Warehouse, rules: DataFrame, now: int, batch: Batch) -> None:
@@ -145,10 +145,10 @@ def _samples(warehouse: Warehouse, ticks: range) -> DataFrame:
     days = warehouse.spark.range(first // DAY, last // DAY + 1, numPartitions=1)
     contributions = stack(
         warehouse[TICK_METRICS].read(),
-        gauges.seller_ticks(read_between(warehouse[UPLOADS], first - first % DAY, last)),
+        series.seller_ticks(read_between(warehouse[UPLOADS], first - first % DAY, last)),
         days.selectExpr(f"id * {DAY // GAUGE_STEP} AS tick", "0L AS new_sellers"),
     )
-    return gauges.as_samples(_during(gauges.accumulate(contributions), first, last))
+    return gauges.as_samples(_during(series.accumulate(contributions), first, last))
 
 
 def _alert_states(warehouse: Warehouse, rules: DataFrame, ticks: range) -> DataFrame:

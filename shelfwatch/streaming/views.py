@@ -1,33 +1,27 @@
-"""Streams that each keep one aggregate of the upload events exact, by way of ``Revision``."""
+"""Streams that each keep one table of sums exact. They differ only in what an item contributes."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.functions.clock import bucket_of, utc_date
 from shelfwatch.jobs.rollups import attempt_rows
-from shelfwatch.operators import gauges, sellers
 from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.change_log import change_log_state
-from shelfwatch.operators.facts import TRY_KEY
-from shelfwatch.operators.keyed import add_up, corrections, latest, sharing
-from shelfwatch.runtime import cached, staged
+from shelfwatch.operators.keyed import add_up
+from shelfwatch.operators.sellers import CALENDAR_KEY, calendar_totals
+from shelfwatch.operators.series import attempt_ticks
 from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month, by_month_of_date, by_month_of_time
+from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month_of_date
+from shelfwatch.streaming.history import follow
 from shelfwatch.streaming.revision import Revision
-from shelfwatch.streaming.runner import start
-
-_HISTORY = """item_id bigint, ts bigint, arrival_seq bigint, company_id bigint, country string, origin string,
-    is_created boolean, up_ts bigint, files bigint"""
 
 CALENDAR = TableSpec(
     "calendar_buckets",
     """grain string, bucket_start date, company_id bigint,
     events bigint, created_events bigint, items bigint, media_total bigint""",
-    sellers.CALENDAR_KEY,
+    CALENDAR_KEY,
     by_month_of_date("bucket_start"),
     add_up,
 )
@@ -40,21 +34,6 @@ TICK_METRICS = TableSpec(
     combine=add_up,
 )
 
-SELLER_ACTIVITY = TableSpec(
-    "seller_activity",
-    "company_id bigint, bucket timestamp, events bigint",
-    ("company_id", "bucket"),
-    by_month_of_time("bucket"),
-    add_up,
-)
-
-SELLER_METRICS = TableSpec(
-    "seller_metrics",
-    "bucket timestamp, new_sellers bigint, unique_sellers bigint",
-    ("bucket",),
-    by_month_of_time("bucket"),
-)
-
 
 def keep_attempts(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the attempt table current."""
@@ -68,47 +47,12 @@ def keep_change_log(events: DataFrame, warehouse: Warehouse, every: str | None =
 
 def keep_tick_metrics(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the counts behind the last-minute gauges of every tick current."""
-    return _keep_sums(
-        TICK_METRICS, lambda tries: gauges.attempt_ticks(time_attempts(tries, tries)), events, warehouse, every
-    )
+    return _keep_sums(TICK_METRICS, lambda tries: attempt_ticks(time_attempts(tries, tries)), events, warehouse, every)
 
 
 def keep_calendar(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each seller's totals per calendar day and month current."""
-    return _keep_sums(CALENDAR, sellers.calendar_totals, events, warehouse, every, all_months=False)
-
-
-def keep_seller_metrics(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the number of distinct sellers since midnight current.
-
-    A correction can take away the event by which a seller joined the day. Each seller's events
-    are therefore counted per bucket, from which the next bucket can take over.
-    """
-    activity, series = warehouse[SELLER_ACTIVITY], warehouse[SELLER_METRICS]
-
-    def per_bucket(tries: DataFrame) -> DataFrame:
-        return (
-            tries.groupBy("company_id", bucket_of("ts", gauges.GAUGE_STEP).alias("bucket"))
-            .agg(F.count("*").alias("events"))
-        )
-
-    def joining(active: DataFrame) -> DataFrame:
-        firsts = active.groupBy("company_id", utc_date("bucket")).agg(F.min("bucket").alias("bucket"))
-        return firsts.groupBy("bucket").agg(F.count("*").alias("new_sellers"))
-
-    def revise(tries: Revision[DataFrame], batch: Batch) -> None:
-        with cached(tries.changes(activity, per_bucket)) as changes:
-            months = activity.partitions_of(changes)
-            stored = activity.conform(activity.read(months, sharing(changes, "company_id")))
-            moves = corrections(
-                joining(stored), joining(add_up(stored.union(changes), SELLER_ACTIVITY.key)), ["bucket"]
-            )
-            buckets = add_up(series.read(months).select(*moves.columns).union(moves), ["bucket"])
-            since_midnight = F.sum("new_sellers").over(Window.partitionBy(utc_date("bucket")).orderBy("bucket"))
-            series.replace_partitions(buckets.withColumn("unique_sellers", since_midnight), months, batch)
-            activity.upsert(changes, batch)
-
-    return _follow(SELLER_METRICS, revise, events, warehouse, every, all_months=False)
+    return _keep_sums(CALENDAR, calendar_totals, events, warehouse, every, all_months=False)
 
 
 def _keep_sums(
@@ -122,40 +66,4 @@ def _keep_sums(
     def revise(tries: Revision[DataFrame], batch: Batch) -> None:
         tries.apply(warehouse[spec], contribution, batch)
 
-    return _follow(spec, revise, events, warehouse, every, all_months)
-
-
-def _follow(
-    spec: TableSpec,
-    revise: Callable[[Revision[DataFrame], Batch], None],
-    events: DataFrame,
-    warehouse: Warehouse,
-    every: str | None,
-    all_months: bool,
-) -> StreamingQuery:
-    """Call ``revise`` with the current tries of each batch's items, before and after the batch.
-
-    Unless ``all_months`` is set, only the months that the batch touches are looked up.
-    """
-    history = warehouse[TableSpec(f"{spec.name}_history", _HISTORY, TRY_KEY, by_month("ts"), latest)]
-    if not history.exists() and not warehouse[spec].is_empty():
-        raise ValueError(f"{warehouse[spec].path} was filled by another job, whose rows this stream could not correct")
-    history.create()
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        if history.has(batch):
-            return
-        with cached(latest(rows, TRY_KEY)) as arrived:
-            if history.is_empty():
-                revise(Revision(None, arrived), batch)
-            else:
-                months = None if all_months else history.partitions_of(arrived)
-                with (
-                    staged(history.conform(history.read(months, sharing(arrived, "item_id")))) as before,
-                    cached(latest(before.union(arrived), TRY_KEY)) as after,
-                ):
-                    revise(Revision(before, after), batch)
-            history.upsert(arrived, batch)
-
-    tries = events.withColumns({"ts": F.col("ts_ns"), "files": sellers.media_total()})
-    return start(history.conform(tries), warehouse, spec.name, handle, every)
+    return follow(events, warehouse, spec, revise, every, all_months)

@@ -1,9 +1,11 @@
 """The dashboard's panels as one small table of points, so that a viewer never scans the facts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import DAY, bucket_of, timestamp_of
+from shelfwatch.functions.clock import DAY, HOUR, bucket_of, nanos, timestamp_of
 from shelfwatch.functions.columns import sums
 from shelfwatch.functions.market import segment_of
 from shelfwatch.operators import change_log, charts, control, gauges, seller_stats
@@ -20,17 +22,23 @@ PANELS = TableSpec(
 )
 
 
-def refresh(warehouse: Warehouse) -> DataFrame:
-    """Recompute every panel from the stored tables and publish them together."""
-    attempts = warehouse[ATTEMPTS].read()
+def refresh(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Recompute every panel from the stored tables and publish them together.
+
+    ``gauges`` and ``last_hour``, which is drawn per second, end at ``as_of``; the rest cover all history.
+    """
+    uploads, attempts = warehouse[UPLOADS].read(), warehouse[ATTEMPTS].read()
+    last_hour = attempts.where(F.col("start_ns").between(nanos(as_of) - HOUR, nanos(as_of)))
     panels = {
+        "gauges": lambda: gauges.gauges_at(uploads, attempts, as_of).withColumnRenamed("eval_ts", "bucket"),
+        "last_hour": lambda: charts.throughput(last_hour, [1]).drop("width_seconds"),
         "segments": lambda: gauges.segment_summary(attempts).withColumnRenamed("segment", "label"),
         "throughput": lambda: charts.throughput(attempts, [3600]).drop("width_seconds"),
         "failure_control": lambda: control.failure_chart(attempts).drop("n"),
         "latency_control": lambda: control.latency_chart(attempts).drop("n"),
         "latency_histogram": lambda: _histogram(attempts),
         "failing_sellers": lambda: _failing_sellers(attempts),
-        "active_sellers": lambda: _active_sellers(warehouse[UPLOADS].read()),
+        "active_sellers": lambda: _active_sellers(uploads),
         "try_outcomes": lambda: _try_outcomes(warehouse[STATUSES].read()),
         "items_by_origin": lambda: _items_by_origin(warehouse[CHANGE_LOG].read()),
         "months": lambda: _months(warehouse[LONG_TERM].read()),

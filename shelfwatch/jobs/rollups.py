@@ -21,11 +21,9 @@ def build_attempts(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame
     return warehouse[ATTEMPTS].read()
 
 
-def build_monthly(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame, attempts: DataFrame) -> DataFrame:
+def build_monthly(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame) -> DataFrame:
     """Write the monthly state of the months that the facts cover, and return the table."""
-    warehouse[MONTHLY].replace_partitions(
-        seller_stats.monthly_state(seller_stats.paired_tries(uploads, statuses), attempts)
-    )
+    warehouse[MONTHLY].replace_partitions(seller_stats.monthly_state_of(uploads, statuses))
     return warehouse[MONTHLY].read()
 
 
@@ -46,7 +44,12 @@ def rebuild(warehouse: Warehouse) -> None:
     uploads, statuses = warehouse[UPLOADS].read(), warehouse[STATUSES].read()
 
     def seller_tables() -> None:
-        build_monthly(warehouse, uploads, statuses, build_attempts(warehouse, uploads, statuses))
+        build_monthly(warehouse, uploads, statuses)
         build_long_term(warehouse)
 
-    together(warehouse.spark, seller_tables, lambda: build_change_log(warehouse, uploads, statuses))
+    together(
+        warehouse.spark,
+        seller_tables,
+        lambda: build_attempts(warehouse, uploads, statuses),
+        lambda: build_change_log(warehouse, uploads, statuses),
+    )

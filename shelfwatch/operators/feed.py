@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import DAY, MINUTE, period_number, seconds_between, utc_date
+from shelfwatch.functions.clock import HOUR, MINUTE, period_number, seconds_between, utc_date
 from shelfwatch.operators.keyed import stack
 from shelfwatch.operators.running import last, peak, with_earlier
 
@@ -103,7 +103,7 @@ def read_rates(snapshots: DataFrame, source_table: str = FEED) -> DataFrame:
     readings = _of(snapshots, source_table).groupBy(*consumer, poll).agg(F.expr("max(num_messages_read) AS reading"))
     return (
         with_earlier(
-            readings, consumer, poll, period_number(poll, DAY), previous=last("reading"), previous_poll=peak(poll)
+            readings, consumer, poll, period_number(poll, HOUR), previous=last("reading"), previous_poll=peak(poll)
         )
         .where("previous IS NOT NULL")
         .groupBy(*consumer, utc_date(poll).alias("day"))

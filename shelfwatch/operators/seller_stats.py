@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import moments
 from shelfwatch.functions.clock import DAY, SECOND, day_of, midnight_ns
 from shelfwatch.functions.columns import sums
+from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.keyed import gathered, lookup, stack
+from shelfwatch.runtime import stage
 
 SELLER_MONTH = ("ts", "company_id", "country")
 STATE_KEY = (*SELLER_MONTH, "item_id", "day", "category_id", "origin", "media_kind")
@@ -28,13 +30,56 @@ MOMENTS = ("observations", *TIME_SUMS)
 _MAPS = {"media": "media_kind", "categories": "category_id", "origins": "origin"}
 
 
-def paired_tries(uploads: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The current uploads that have a status of their own, with that status."""
-    return uploads.join(statuses.select("item_id", "ts", "is_created", "up_ts"), ["item_id", "ts"])
+def paired_tries(uploads: DataFrame, statuses: DataFrame, how: str = "inner") -> DataFrame:
+    """The current uploads that have a status of their own, with it; ``how="full"`` keeps lone facts too."""
+    return uploads.join(statuses.select("item_id", "ts", "is_created", "up_ts"), ["ts", "item_id"], how)
 
 
-def monthly_state(tries: DataFrame, attempts: DataFrame, legacy: bool = False) -> DataFrame:
-    """The mergeable monthly state of paired ``tries``.
+def daily_activity(tries: DataFrame, legacy: bool = False) -> DataFrame:
+    """Tries summed per item, day, attributes and media kind.
+
+    The counts cover paired tries only, while the times also cover lone uploads and statuses.
+    ``attempt_day`` is the day whose attempts a try observes; see ``monthly_state`` for ``legacy``.
+    """
+    day = day_of("ts")
+    return (
+        tries.selectExpr("*", "posexplode_outer(media) AS (media_no, media_kind, files)")
+        .withColumns(
+            {
+                "day": day,
+                "attempt_day": F.when(F.col("ts") % DAY < SECOND, day) if legacy else day,
+                "paired": F.expr("company_id IS NOT NULL AND is_created IS NOT NULL"),
+            }
+        )
+        .groupBy(*STATE_KEY[1:], "attempt_day")
+        .agg(
+            F.expr("count_if(paired) AS tries"),
+            F.expr("count_if(paired AND is_created) AS created_tries"),
+            F.expr("coalesce(sum(files) FILTER (WHERE paired), 0) AS files"),
+            # A try has one row per media kind, of which only the first observes.
+            F.expr("count_if(paired AND coalesce(media_no, 0) = 0) AS observers"),
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(up_ts) FILTER (WHERE is_created) AS created_up_ts"),
+            F.expr("max(up_ts) FILTER (WHERE NOT is_created) AS failed_up_ts"),
+        )
+    )
+
+
+def monthly_state_of(uploads: DataFrame, statuses: DataFrame, legacy: bool = False) -> DataFrame:
+    """``monthly_state`` from the current facts alone, in a single pass over them.
+
+    The earliest and latest times in the daily activity stand in for the facts in timing attempts.
+    """
+    activity = stage(daily_activity(paired_tries(uploads, statuses, "full"), legacy))
+    first_uploads = activity.where("company_id IS NOT NULL").withColumnRenamed("first_ts", "ts")
+    last_statuses = activity.selectExpr(
+        "item_id", "first_ts AS ts", "stack(2, true, created_up_ts, false, failed_up_ts) AS (is_created, up_ts)"
+    )
+    return monthly_state(activity, time_attempts(first_uploads, last_statuses.where("up_ts IS NOT NULL")), legacy)
+
+
+def monthly_state(activity: DataFrame, attempts: DataFrame, legacy: bool = False) -> DataFrame:
+    """The mergeable monthly state of ``daily_activity``.
 
     Every try observes the times of each attempt that its item started on the same day, or one
     pair of zeros if there is none. Tries and attempts are each summed per item and day first
@@ -43,22 +88,8 @@ def monthly_state(tries: DataFrame, attempts: DataFrame, legacy: bool = False) -
     ``legacy`` reproduces two faults of older reports: only a try in the day's first second finds
     its attempts, and media are counted once per observation.
     """
-    day = day_of("ts")
-    attempt_day = F.when(F.col("ts") % DAY < SECOND, day) if legacy else day
-    # A try has one row per media kind, of which only the first observes.
-    daily = (
-        tries.select("*", F.posexplode_outer("media").alias("media_no", "media_kind", "files"))
-        .withColumns({"day": day, "attempt_day": attempt_day})
-        .groupBy(*STATE_KEY[1:], "attempt_day")
-        .agg(
-            F.expr("count(*) AS tries"),
-            F.expr("count_if(is_created) AS created_tries"),
-            F.expr("coalesce(sum(files), 0) AS files"),
-            F.expr("count_if(coalesce(media_no, 0) = 0) AS observers"),
-        )
-    )
     observed = F.coalesce("attempts", F.lit(1))
-    return lookup(daily, _daily_time_sums(attempts), ["item_id", "attempt_day"]).select(
+    return lookup(activity.where("tries > 0"), _daily_time_sums(attempts), ["item_id", "attempt_day"]).select(
         midnight_ns(F.trunc("day", "month")).alias("ts"),
         *STATE_KEY[1:],
         "tries",

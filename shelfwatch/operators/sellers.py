@@ -74,6 +74,7 @@ def category_scores(tries: DataFrame) -> DataFrame:
             percent(F.sum("failed"), F.sum("tries")).alias("failure_pct"),
             F.expr("sum(files) AS media_total"),
         )
+        # By now a month has one row per category of the catalogue, however many tries there were.
         .withColumn("place", F.rank().over(Window.partitionBy("month").orderBy(F.desc("items"))).cast("bigint"))
     )
 

@@ -12,7 +12,7 @@ from shelfwatch.functions.clock import SECOND, day_of, month_of
 DAILY_PRECISION = 16
 SELLER_PRECISION = 14
 # Quantile ranks are off by at most one part in this many.
-RANK_ACCURACY = 10_000
+RANK_ACCURACY = 2_000
 # With this many counters a frequency is off by less than 0.04 percent of all rows.
 TRACKED_IDS = 10_000
 

@@ -1,20 +1,24 @@
 """Queries behind the dashboard: throughput, latency, control charts and who is to blame."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.jobs import dashboard, facts, rollups
 from shelfwatch.operators import charts, control
-from shelfwatch.plans.common import attempts_in
+from shelfwatch.plans.common import AS_OF, attempts_in
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.warehouse import Warehouse
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Store facts and rollups, then draw every dashboard panel from them as a table of points."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     facts.store(warehouse, inputs.uploads(), inputs.statuses())
     rollups.rebuild(warehouse)
-    return dashboard.refresh(warehouse)
+    return dashboard.refresh(warehouse, as_of)
 
 
 def throughput_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,5 @@ def attempts_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_monthly(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
     """A warehouse that holds the monthly state of a folder's facts."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
-    current = inputs.uploads(), inputs.statuses()
-    rollups.build_monthly(warehouse, *current, time_attempts(*current))
+    rollups.build_monthly(warehouse, inputs.uploads(), inputs.statuses())
     return warehouse

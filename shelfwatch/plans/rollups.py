@@ -7,8 +7,7 @@ from shelfwatch.functions.clock import day_of
 from shelfwatch.functions.market import segment_of
 from shelfwatch.jobs import rollups
 from shelfwatch.operators import change_log
-from shelfwatch.operators.attempts import time_attempts
-from shelfwatch.operators.seller_stats import freeze, merge_frozen, monthly_state, paired_tries, statistics
+from shelfwatch.operators.seller_stats import freeze, merge_frozen, monthly_state_of, statistics
 from shelfwatch.plans.common import with_monthly
 from shelfwatch.runtime import stage
 from shelfwatch.sources.inputs import Inputs
@@ -48,8 +47,7 @@ def monthly_stats_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     Besides the faults that ``monthly_state`` describes, ``first_time`` is only ever 0 or 1.
     """
     inputs = Inputs(spark, data_dir)
-    current = inputs.uploads(), inputs.statuses()
-    state = stage(monthly_state(paired_tries(*current), time_attempts(*current), legacy=True))
+    state = stage(monthly_state_of(inputs.uploads(), inputs.statuses(), legacy=True))
     return statistics(freeze(state)).drop("observations").withColumn("first_time", F.least("first_time", F.lit(1)))
 
 

@@ -57,13 +57,13 @@ def revising(warehouse: Warehouse, facts: DataFrame) -> Iterator[Revision[ItemFa
             return caches.enter_context(cached(rows))
 
         def look_up(table: Table) -> DataFrame:
-            return caches.enter_context(staged(table.conform(table.read(narrow=touched))))
+            return caches.enter_context(staged(_needed(table, table.read(narrow=touched))))
 
         def complete(uploads: DataFrame, statuses: DataFrame) -> ItemFacts:
             outcomes = stack(statuses, sealed_statuses)
             return ItemFacts(uploads, statuses, outcomes, keep(attempt_rows(stack(uploads, sealed_uploads), outcomes)))
 
-        arrived = [table.conform(facts) for table in raw]
+        arrived = [_needed(table, facts) for table in raw]
         if all(table.is_empty() for table in (*raw, *sealed)):
             yield Revision(None, complete(*arrived))
         else:
@@ -72,6 +72,11 @@ def revising(warehouse: Warehouse, facts: DataFrame) -> Iterator[Revision[ItemFa
             yield Revision(complete(*stored), complete(*merged))
 
 
+def _needed(table: Table, rows: DataFrame) -> DataFrame:
+    """No derived table uses the URLs, which are most of the stored bytes."""
+    return table.conform(rows).drop("url_by_media")
+
+
 def _restate_attempts(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
     revision.apply(warehouse[ATTEMPTS], lambda items: items.attempts, batch)
 
@@ -81,7 +86,8 @@ def _restate_change_log(warehouse: Warehouse, revision: Revision[ItemFacts], bat
 
 
 def _monthly_state(items: ItemFacts) -> DataFrame:
-    return seller_stats.monthly_state(seller_stats.paired_tries(items.uploads, items.statuses), items.attempts)
+    activity = seller_stats.daily_activity(seller_stats.paired_tries(items.uploads, items.statuses))
+    return seller_stats.monthly_state(activity, items.attempts)
 
 
 def _restate_months(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
@@ -109,9 +115,8 @@ def absorb(warehouse: Warehouse, deliveries: DataFrame, batch: Batch | None, ste
 
 def catch_up(warehouse: Warehouse) -> None:
     """Build the derived tables of backfilled facts, since a stream only ever corrects them."""
-    if not warehouse[UPLOADS].is_empty() and not all(
-        warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG)
-    ):
+    built = all(warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG))
+    if not built and not warehouse[UPLOADS].is_empty():
         rebuild(warehouse)
 
 

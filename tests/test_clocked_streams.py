@@ -11,10 +11,10 @@ from shelfwatch.operators import change_log
 from shelfwatch.plans import streams, streams_sql
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.rules import standard_rules
-from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, MONTHLY, STATUSES, UPLOADS
+from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, METRICS, MONTHLY, STATUSES, UPLOADS
 from shelfwatch.streaming import expiry, live, windows
 from tests import awkward
-from tests.builders import add_file, at, event, message, ns, rule, write_tables, write_tries
+from tests.builders import add_file, at, event, message, moment, ns, rule, write_tables, write_tries
 from tests.compare import assert_matches_sql, assert_rows, records
 from tests.failures import stopped_before_publishing
 
@@ -97,6 +97,22 @@ def test_live_timers_run_on_through_silence_and_a_restart(spark, tmp_path, wareh
     ]
 
 
+def test_the_live_monitor_keeps_rollups_and_gauges_while_its_facts_expire(spark, tmp_path, warehouse):
+    first, now = ns("2025-01-10 10:00"), ns("2025-01-13 10:00")
+    data_dir = write_tables(tmp_path)
+    clock = live.replay_clock(spark, moment(now), timedelta(seconds=10))
+    for sent in ([event(1, first), event(2, now)], [event(1, now, is_created=True)]):
+        add_file(data_dir, "topic_messages", [message(each, broker_ts=each["received_at"]) for each in sent])
+        feed = Inputs(spark, data_dir).stream("topic_messages")
+        live.watch(
+            feed, clock, standard_rules(spark), warehouse, None, with_rollups=True, keep_days=1
+        ).awaitTermination()
+    waited = 3 * 86_400 + 5
+    assert warehouse[STATUSES].partitions() == [20250113]
+    assert_rows(warehouse.rows(ATTEMPTS).select("item_id", "attempt"), [(1, waited), (2, 0)])
+    assert_rows(warehouse.rows(METRICS).where("metric = 'avg_attempt'").select("value"), [(0.0,), (waited / 2,)])
+
+
 def test_the_wall_clock_raises_alerts_on_a_silent_topic(spark, tmp_path, warehouse):
     silent = Inputs(spark, write_tables(tmp_path)).stream("topic_messages")
     query = live.watch(silent, live.wall_clock(spark), standard_rules(spark), warehouse, every="1 second")

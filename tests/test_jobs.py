@@ -77,7 +77,8 @@ def test_monthly_states_of_two_loads_merge_without_recounting_items(spark, odd_d
     inputs = Inputs(spark, odd_dir)
     tries, timed = (step(inputs.uploads(), inputs.statuses()) for step in (seller_stats.paired_tries, time_attempts))
     for half in (0, 1):
-        warehouse[MONTHLY].upsert(seller_stats.monthly_state(tries.where(f"arrival_seq % 2 = {half}"), timed))
+        activity = seller_stats.daily_activity(tries.where(f"arrival_seq % 2 = {half}"))
+        warehouse[MONTHLY].upsert(seller_stats.monthly_state(activity, timed))
     assert_matches_sql(
         seller_stats.statistics(build_long_term(warehouse)).drop("yyyymm"), odd_dir, rollups_sql.LONG_TERM_SELLER_STATS
     )
@@ -160,7 +161,7 @@ def test_sql_sees_unwritten_tables_and_reports_as_empty(warehouse):
 def test_the_dashboard_has_every_panel_and_agrees_with_the_charts(spark, odd_dir):
     points = charts.dashboard_refresh(spark, odd_dir)
     assert points.select(*dashboard.PANELS.key).distinct().count() == points.count()
-    assert points.select("panel").distinct().count() == 10
+    assert points.select("panel").distinct().count() == 12
     for panel, series, sql in (
         ("latency_control", "upper_limit", charts_sql.LATENCY_CONTROL_CHART),
         ("failure_control", "failure_pct", charts_sql.FAILURE_CONTROL_CHART),

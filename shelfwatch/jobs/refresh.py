@@ -21,7 +21,7 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     uploads, statuses, attempts = warehouse[UPLOADS], warehouse[STATUSES], warehouse[ATTEMPTS]
     with cached(current_facts(events)) as facts:
         touched = sharing(facts, "item_id")
-        together(warehouse.spark, lambda: overrule(uploads, facts), lambda: overrule(statuses, facts))
+        together(warehouse.spark, lambda: overrule(uploads, facts, touched), lambda: overrule(statuses, facts, touched))
         stored = attempts.conform(attempts.read(narrow=touched))
         restated = attempts.conform(attempt_rows(uploads.read(narrow=touched), statuses.read(narrow=touched)))
         changes = checkpoint(corrections(stored, restated, ATTEMPTS.key))

@@ -6,7 +6,7 @@ doesn't hold ends the run, and so does a silence of more than one evaluation int
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import HOUR, SECOND, period_number, seconds_between
@@ -58,37 +58,17 @@ def in_runs(evaluations: DataFrame, series: Sequence[str], holds: Column) -> Dat
     """
     hourly = [*series, "hour"]
     in_hour = Window.partitionBy(*hourly).orderBy("eval_ts")
-    starts = ~_continues(F.lag("holds").over(in_hour), F.lag("eval_ts").over(in_hour), "eval_ts")
     local = (
         evaluations.withColumn("hour", period_number("eval_ts", HOUR))
         # Saying here what the join below implies makes its two sides start with the same shuffle.
         .where("hour IS NOT NULL")
         .repartition(*hourly)
         .withColumn("holds", holds)
-        .withColumns({"since": F.when(starts, F.col("eval_ts")), "next_ts": F.lead("eval_ts").over(in_hour)})
-        .withColumn("since", F.max("since").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    hours = Window.partitionBy(*series).orderBy("hour")
-    goes_on = _continues(F.lag("last_holds").over(hours), F.lag("last_ts").over(hours), "first_ts")
-    earlier_start = F.max(F.coalesce("last_since", "head_since")).over(hours.rowsBetween(Window.unboundedPreceding, -1))
-    heads = (
-        local.groupBy(*hourly)
-        .agg(
-            F.expr("min(eval_ts) AS first_ts"),
-            F.expr("max(eval_ts) AS last_ts"),
-            F.expr("max_by(holds, eval_ts) AS last_holds"),
-            F.expr("max(since) AS last_since"),
-        )
-        .withColumn("head_since", F.when(goes_on, None).otherwise(F.col("first_ts")))
-        .select(
-            *hourly,
-            F.coalesce("head_since", earlier_start).alias("head_since"),
-            F.lead("first_ts").over(hours).alias("next_hour_ts"),
-        )
+        .withColumns({"since": _latest_start(in_hour), "next_ts": F.lead("eval_ts").over(in_hour)})
     )
     return (
         local.where("holds")
-        .join(heads, hourly)
+        .join(_links_between_hours(local, series), hourly)
         .selectExpr(
             *evaluations.columns,
             "coalesce(since, head_since) AS active_since",
@@ -97,6 +77,13 @@ def in_runs(evaluations: DataFrame, series: Sequence[str], holds: Column) -> Dat
     )
 
 
+def in_short_runs(evaluations: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The evaluations whose ``holds`` is set, with ``active_since``, for series that are already cut short."""
+    in_order = Window.partitionBy(*series).orderBy("eval_ts")
+    first = F.min("eval_ts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return evaluations.withColumn("active_since", F.coalesce(_latest_start(in_order), first)).where("holds")
+
+
 def rule_runs(samples: DataFrame, rules: DataFrame, by: Sequence[str] = PER_DEPLOYMENT) -> DataFrame:
     """Evaluate the rules over the samples and place each breach in its run."""
     return in_runs(evaluate(samples, rules, by), [*by, "alert", "for_seconds"], F.expr("value IS NOT NULL"))
@@ -189,6 +176,35 @@ def breached_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _latest_start(in_order: WindowSpec) -> Column:
+    """The latest time at which a run could begin anew; null while none did since the window's first row."""
+    starts = ~_continues(F.lag("holds").over(in_order), F.lag("eval_ts").over(in_order), "eval_ts")
+    return F.max(F.when(starts, F.col("eval_ts"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _links_between_hours(local: DataFrame, series: Sequence[str]) -> DataFrame:
+    """For each hour, when a run through its first evaluation began, and the next hour's first time."""
+    hours = Window.partitionBy(*series).orderBy("hour")
+    goes_on = _continues(F.lag("last_holds").over(hours), F.lag("last_ts").over(hours), "first_ts")
+    earlier_start = F.max(F.coalesce("last_since", "head_since")).over(hours.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        local.groupBy(*series, "hour")
+        .agg(
+            F.expr("min(eval_ts) AS first_ts"),
+            F.expr("max(eval_ts) AS last_ts"),
+            F.expr("max_by(holds, eval_ts) AS last_holds"),
+            F.expr("max(since) AS last_since"),
+        )
+        .withColumn("head_since", F.when(goes_on, None).otherwise(F.col("first_ts")))
+        .select(
+            *series,
+            "hour",
+            F.coalesce("head_since", earlier_start).alias("head_since"),
+            F.lead("first_ts").over(hours).alias("next_hour_ts"),
+        )
+    )
+
+
 def _run_times() -> list[Column]:
     fired_at = F.min(F.when(has_held(F.col("for_seconds")), F.col("eval_ts")))
     return [fired_at.alias("fired_at"), F.max("eval_ts").alias("last_ts")]

@@ -23,12 +23,19 @@ GAUGE_STEP = 10 * SECOND
 RECENT = MINUTE
 
 
-def gauges_at(uploads: DataFrame, attempts: DataFrame, as_of: datetime, lookback: int = RECENT) -> DataFrame:
-    """One row with all gauges at ``as_of``. Uploads and attempts that came later are ignored."""
+def gauges_at(
+    uploads: DataFrame, attempts: DataFrame, as_of: datetime, lookback: int = RECENT, history: int | None = None
+) -> DataFrame:
+    """One row with all gauges at ``as_of``. Uploads and attempts that came later are ignored.
+
+    ``lookback`` replaces the last minute. ``history`` makes sellers and latency trail by that long
+    too. Both are in nanoseconds.
+    """
     now = nanos(as_of)
-    sellers = uploads.where(F.col("ts").between(now - now % DAY, now)).agg(F.countDistinct("company_id"))
+    sellers_since, latency_since = (now - now % DAY, 0) if history is None else (now - history, now - history)
+    sellers = uploads.where(F.col("ts").between(sellers_since, now)).agg(F.countDistinct("company_id"))
     totals = (
-        attempts.where(f"start_ns <= {now}")
+        attempts.where(F.col("start_ns").between(latency_since, now))
         .withColumn("recent", F.col("start_ns") >= now - lookback)
         # Only recently created items keep their id; all other attempts fold into one group.
         .groupBy(

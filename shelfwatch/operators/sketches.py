@@ -57,7 +57,9 @@ def seller_sketches(tries: DataFrame) -> DataFrame:
         'created', '', if(is_created, item_id, NULL)
     ) AS (measure, entry, item_id)"""
     return (
-        tries.select(month_of("ts").alias("month"), "company_id", "country", F.expr(entries))
+        tries.groupBy("company_id", month_of("ts").alias("month"), "country", "origin", "category_id", "item_id")
+        .agg(F.bool_or("is_created").alias("is_created"))
+        .selectExpr("company_id", "month", "country", entries)
         .groupBy(*SELLER_ENTRY)
         .agg(F.hll_sketch_agg("item_id", SELLER_PRECISION).alias("items"))
     )

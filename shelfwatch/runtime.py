@@ -93,14 +93,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The cache gets partitions that fit its size. Spark's default of one per shuffle partition
     would make thousands of tiny tasks and files of every small batch.
     """
-    settings = rows.sparkSession.conf
-    with _settings_lock:
-        usual = settings.get(_RESIZE_CACHES)
-        settings.set(_RESIZE_CACHES, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_RESIZE_CACHES, usual)
+    with _settings_lock, _switched_on(rows.sparkSession, _RESIZE_CACHES):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -117,3 +111,16 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def _through(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for one block, unless the session has made its own choice."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

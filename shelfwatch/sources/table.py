@@ -32,7 +32,8 @@ class Partitioning(NamedTuple):
 class TableSpec:
     """A table's declaration. Its files are ordered by ``key``.
 
-    ``combine`` makes one row of the rows that share a key; without it the one written last wins.
+    ``combine`` makes one row of the rows that share a key. Without it the row with the greatest
+    ``arrival`` columns wins, and among equals the one written last.
     A table without a key can only be replaced, and is written as its rows come, with no shuffle.
     """
 
@@ -41,6 +42,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    arrival: tuple[str, ...] = ()
 
 
 class Table:
@@ -162,7 +164,7 @@ class Table:
     def _combine(self, rows: DataFrame) -> DataFrame:
         if self.spec.combine:
             return self.spec.combine(rows.drop("load"), self._order)
-        return latest(rows, self._order, ["load"])
+        return latest(rows, self._order, [*self.spec.arrival, "load"])
 
     def _scan(self, loads: Loads) -> DataFrame:
         partition = [f"{column} {self.spec.partitioning.kind}" for column in self._partition]

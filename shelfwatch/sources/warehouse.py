@@ -1,7 +1,5 @@
 """The stored tables of the monitor, and the folder that holds them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from shelfwatch.functions.moments import EXACT
 from shelfwatch.operators import change_log, seller_stats
 from shelfwatch.operators.attempts import ATTEMPT_KEY
 from shelfwatch.operators.facts import ARRIVAL, ARRIVAL_FIELDS, TRY_KEY
-from shelfwatch.operators.keyed import add_up, latest
+from shelfwatch.operators.keyed import add_up
 from shelfwatch.runtime import new_folder
 from shelfwatch.sources.schemas import INPUT_SCHEMAS, SAMPLE, STATUS, UPLOAD, ddl
 from shelfwatch.sources.table import Partitioning, Table, TableSpec
@@ -65,9 +63,9 @@ def read_between(table: Table, first_ns: int, last_ns: int) -> DataFrame:
 _ARRIVAL = ddl(ARRIVAL_FIELDS)
 _MOMENTS = ", ".join(["observations bigint", *(f"{name} {EXACT}" for name in seller_stats.TIME_SUMS)])
 
-UPLOADS = TableSpec("uploads", f"{UPLOAD}, {_ARRIVAL}", TRY_KEY, by_month("ts"), partial(latest, arrival=ARRIVAL))
+UPLOADS = TableSpec("uploads", f"{UPLOAD}, {_ARRIVAL}", TRY_KEY, by_month("ts"), arrival=ARRIVAL)
 
-STATUSES = TableSpec("statuses", f"{STATUS}, {_ARRIVAL}", TRY_KEY, by_day("ts"), partial(latest, arrival=ARRIVAL))
+STATUSES = TableSpec("statuses", f"{STATUS}, {_ARRIVAL}", TRY_KEY, by_day("ts"), arrival=ARRIVAL)
 
 # What remains of expired facts: as little as gives the same attempts and the same item outcomes.
 SEALED_UPLOADS = TableSpec(
@@ -136,7 +134,7 @@ ITEM_STATS = TableSpec(
     "item_id bigint, arrival_seq bigint, written_at timestamp, stat string",
     ("item_id",),
     Partitioning("bucket", "bigint", lambda: div("item_id", ITEMS_PER_BUCKET), fine=True),
-    latest,
+    arrival=("arrival_seq",),
 )
 
 REJECTED_MESSAGES = TableSpec(

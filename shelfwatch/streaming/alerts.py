@@ -6,18 +6,20 @@ decides again only the blocks that its samples can reach. Pending timers need no
 own: they are the stored evaluations.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.functions.clock import DAY, HOUR, SECOND, period_number
+from shelfwatch.functions.clock import DAY, HOUR, SECOND, period_number, period_start
 from shelfwatch.functions.columns import floor_div
 from shelfwatch.operators import alerts
 from shelfwatch.operators.keyed import add_up, corrections
 from shelfwatch.runtime import cached
 from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import Warehouse, by_day_of_time, partitions_between
+from shelfwatch.sources.warehouse import Warehouse, by_day_of_time
 from shelfwatch.streaming.runner import start
 
 EVALUATIONS = TableSpec(
@@ -34,60 +36,62 @@ FIRED_ALERTS = TableSpec(
     """alert string, deployment_id bigint, active_since timestamp, fired_at timestamp,
     severity string, component string, sign int""",
     ("deployment_id", "alert", "active_since", "fired_at", "severity", "component"),
-    by_day_of_time("active_since"),
-    add_up,
+    combine=add_up,
 )
 
-_BLOCK = ["alert", "deployment_id", "block"]
+_BLOCK = ["deployment_id", "block", "alert"]
 _STEP_SECONDS = alerts.EVALUATION_STEP // SECOND
+# In seconds: how long after a start a sample still matters, and a block's length. Blocks are never
+# shorter than that reach, so a sample matters to two of them at most.
+_REACH = f"(greatest(for_seconds, 0) + {_STEP_SECONDS})"
+_LENGTH = f"greatest({_REACH} + {_STEP_SECONDS}, {HOUR // SECOND})"
 
 
 def keep_fired_alerts(
     samples: DataFrame, rules: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row for each run of breaches that has lasted as long as its rule demands."""
+    return start(samples, warehouse, FIRED_ALERTS.name, partial(_handle, warehouse, rules), every)
+
+
+def _handle(warehouse: Warehouse, rules: DataFrame, samples: DataFrame, batch: Batch) -> None:
+    """Store the batch's evaluations, then make the recorded alerts of its blocks those that are due."""
     evaluations, fired = warehouse[EVALUATIONS], warehouse[FIRED_ALERTS]
-    # All in seconds. A block is at least as long as a sample's reach, so a sample reaches two at most.
-    reach = F.greatest("for_seconds", F.lit(0)) + _STEP_SECONDS
-    timing = rules.select(
-        "alert",
-        "for_seconds",
-        reach.alias("reach"),
-        F.greatest(reach + _STEP_SECONDS, F.lit(HOUR // SECOND)).alias("length"),
-    )
-
-    def in_reached_blocks(rows: DataFrame) -> DataFrame:
-        reached = F.sequence(_block_of("eval_ts", -F.col("reach")), _block_of("eval_ts", _STEP_SECONDS))
-        return rows.join(timing, "alert").withColumn("block", F.explode(reached))
-
-    def days_around(blocks: DataFrame) -> list[int]:
-        ends = (f"block * length - {_STEP_SECONDS}", "(block + 1) * length + reach")
-        spans = blocks.select(*(floor_div(F.expr(end), DAY // SECOND) for end in ends)).distinct().collect()
-        return sorted(
-            {day for first, last in spans for day in partitions_between(evaluations, first * DAY, last * DAY)}
-        )
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        evaluated = alerts.evaluate(rows, rules).selectExpr("*", "value IS NOT NULL AS holds")
-        with (
-            cached(evaluations.conform(evaluated)) as arrived,
-            cached(in_reached_blocks(arrived).select(*_BLOCK, "reach", "length").distinct()) as blocks,
-        ):
-            evaluations.upsert(arrived, batch)
-            days = days_around(blocks)
-            nearby = in_reached_blocks(evaluations.read(days)).join(blocks, _BLOCK, "left_semi")
-            due = (
-                alerts.fired(alerts.in_runs(nearby, [*_BLOCK, "for_seconds"], F.col("holds")), _BLOCK[1:])
-                .join(timing, "alert")
-                .where(F.col("block") == _block_of("active_since"))
-                .join(rules.select("alert", "severity", "component", F.lit(1).alias("sign")), "alert")
-            )
-            recorded = fired.read(days).join(timing, "alert").withColumn("block", _block_of("active_since"))
-            changes = corrections(recorded.join(blocks, _BLOCK, "left_semi"), fired.conform(due), FIRED_ALERTS.key)
-            fired.upsert(changes, batch)
-
-    return start(samples, warehouse, FIRED_ALERTS.name, handle, every)
+    hold_times = rules.select("alert", "for_seconds")
+    with (
+        cached(alerts.evaluate(samples, rules).selectExpr("*", "value IS NOT NULL AS holds")) as arrived,
+        cached(_in_reached_blocks(arrived).select(*_BLOCK, "for_seconds").distinct()) as blocks,
+    ):
+        evaluations.upsert(arrived, batch)
+        stored = evaluations.read(evaluations.partitions_of(_days_around(blocks))).join(hold_times, "alert")
+        due = _due(_in_reached_blocks(stored).join(blocks, _BLOCK, "left_semi"))
+        labelled = due.join(rules.selectExpr("alert", "severity", "component", "1 AS sign"), "alert")
+        recorded = fired.read(narrow=lambda rows: _starting_in(blocks, rows.join(hold_times, "alert")))
+        fired.upsert(corrections(recorded, fired.conform(labelled), FIRED_ALERTS.key), batch)
+
+
+def _due(evaluations: DataFrame) -> DataFrame:
+    """The alerts that start in each block, from the evaluations within its reach."""
+    runs = alerts.in_short_runs(evaluations, _BLOCK).where(F.col("block") == _block_of("active_since"))
+    return alerts.fired(runs)
+
+
+def _in_reached_blocks(evaluations: DataFrame) -> DataFrame:
+    reached = F.sequence(_block_of("eval_ts", -F.expr(_REACH)), _block_of("eval_ts", _STEP_SECONDS))
+    return evaluations.withColumn("block", F.explode(reached))
+
+
+def _starting_in(blocks: DataFrame, recorded: DataFrame) -> DataFrame:
+    placed = recorded.withColumn("block", _block_of("active_since"))
+    return placed.join(blocks, _BLOCK, "left_semi").drop("block", "for_seconds")
+
+
+def _days_around(blocks: DataFrame) -> DataFrame:
+    """The midnight, as ``eval_ts``, of each day that has evaluations within the blocks' reach."""
+    ends = f"block * {_LENGTH} - {_STEP_SECONDS}", f"(block + 1) * {_LENGTH} + {_REACH}"
+    days = F.sequence(*(floor_div(F.expr(end), DAY // SECOND) for end in ends))
+    return blocks.select(F.explode(days).alias("day_no")).select(period_start("day_no", DAY).alias("eval_ts"))
 
 
 def _block_of(timestamp: str, shift: Column | int = 0) -> Column:
-    return floor_div(period_number(timestamp, SECOND) + shift, F.col("length"))
+    return floor_div(period_number(timestamp, SECOND) + shift, F.expr(_LENGTH))

@@ -32,7 +32,7 @@ def follow(
 
     Unless ``all_months`` is set, only the months that the batch touches are looked up.
     """
-    history = warehouse[TableSpec(f"{target.name}_history", _TRY, TRY_KEY, by_month("ts"), latest)]
+    history = warehouse[TableSpec(f"{target.name}_history", _TRY, TRY_KEY, by_month("ts"), arrival=("arrival_seq",))]
     if not history.exists() and not warehouse[target].is_empty():
         raise ValueError(f"{warehouse[target].path} was filled by another job, whose rows this stream can't correct")
     history.create()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.jobs import facts
 from shelfwatch.operators.facts import TRY_KEY
-from shelfwatch.operators.keyed import latest_counted, stack
+from shelfwatch.operators.keyed import latest, latest_counted, stack
 from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import ITEM_STATS, Warehouse, by_month
@@ -92,9 +92,9 @@ def paired_uploads(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert_into(spec: TableSpec, stream: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
-    table = warehouse[spec]
+    table, combine = warehouse[spec], spec.combine or partial(latest, arrival=spec.arrival)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(spec.combine(rows, spec.key), batch)
+        table.upsert(combine(rows, spec.key), batch)
 
     return start(table.conform(stream), warehouse, spec.name, upsert, every)

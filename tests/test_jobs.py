@@ -73,6 +73,12 @@ def test_an_interrupted_or_repeated_merge_ends_in_the_same_attempts(spark, odd_d
     assert_rows(warehouse.rows(ATTEMPTS).select(*ATTEMPT_COLUMNS), recomputed.select(*ATTEMPT_COLUMNS))
 
 
+def test_a_merged_event_replaces_a_stored_try_with_a_greater_arrival_number(spark, tmp_path):
+    correction, stored = event(1, ns("2025-01-05"), company_id=20), [event(1, ns("2025-01-05"), is_created=True)]
+    changes = attempts.incremental_attempt_refresh(spark, write_tries(tmp_path, stored, upload_events=[correction]))
+    assert_rows(changes.select("company_id", "is_created", "change"), [(10, True, "deleted"), (20, False, "inserted")])
+
+
 def test_monthly_states_of_two_loads_merge_without_recounting_items(spark, odd_dir, warehouse):
     inputs = Inputs(spark, odd_dir)
     tries, timed = (step(inputs.uploads(), inputs.statuses()) for step in (seller_stats.paired_tries, time_attempts))

@@ -2,15 +2,14 @@
 
 import re
 from contextlib import contextmanager
-from types import SimpleNamespace
 
 import pytest
 
 from shelfwatch.operators import gauges
+from shelfwatch.operators.alerts import rule_runs
 from shelfwatch.operators.keyed import lookup
 from shelfwatch.plans import alerts, charts, listings, messages, quality
 from shelfwatch.plans.common import AS_OF, attempts_in
-from shelfwatch.runtime import shared_folder
 from shelfwatch.sources.inputs import Inputs
 
 
@@ -82,7 +81,8 @@ def test_row_wise_queries_do_not_shuffle(spark, mixed_dir, query):
     assert "Exchange" not in plan_of(query(spark, mixed_dir))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_both_sides_of_the_run_join_share_one_shuffle(spark, mixed_dir):
+    inputs = Inputs(spark, mixed_dir)
+    runs = rule_runs(inputs.read("metric_samples"), inputs.read("alert_rules")).select("active_since", "value")
+    runs.toArrow()
+    assert re.search(r"ReusedExchange .* REPARTITION_BY_COL", plan_of(runs))

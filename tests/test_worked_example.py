@@ -5,7 +5,10 @@ from datetime import datetime
 import pytest
 
 from shelfwatch.functions.clock import SECOND
+from shelfwatch.operators.gauges import gauges_at
 from shelfwatch.plans import attempts, gauges, rollups
+from shelfwatch.plans.common import attempts_in
+from shelfwatch.sources.inputs import Inputs
 from tests.builders import at, event, ns, write_tables, write_tries
 from tests.compare import assert_rows, records
 
@@ -111,6 +114,12 @@ def test_gauges(spark, example):
     assert gauge_values(spark, example, "2024-02-01 00:00:30") == pytest.approx(expected)
 
 
+def test_gauges_over_a_trailing_history_include_its_first_instant(spark, example):
+    uploads, timed = Inputs(spark, example).uploads(), attempts_in(spark, example)
+    [row] = records(gauges_at(uploads, timed, at("2024-02-01 00:00:30.5"), 10 * SECOND, history=10 * SECOND))
+    assert (row["unique_sellers"], row["avg_attempt"], row["failure_rate"]) == (2, -7.5, 50)
+
+
 def test_gauges_over_nothing_are_zero_or_null(spark, tmp_path):
     unknown = dict.fromkeys(["avg_attempt", "stddev_attempt", "upper_bound_attempt", "failure_rate"])
     assert gauge_values(spark, write_tables(tmp_path), "2024-02-01") == unknown | {

@@ -38,6 +38,11 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
+def map_of(key: str, value: str, where: str = "true") -> Column:
+    """An aggregate that collects two columns into a map ordered by key. The keys must be few and distinct."""
+    return F.expr(f"map_from_entries(sort_array(collect_list(({key}, {value})) FILTER (WHERE {where})))")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -46,11 +46,8 @@ def ingest(
 ) -> None:
     """Decode topic messages once, quarantine the invalid ones and hand the rest to ``absorb``."""
     with cached(messages.parse(raw).drop(*UNSTORED_FIELDS)) as parsed:
-        together(
-            warehouse.spark,
-            lambda: warehouse[REJECTED_MESSAGES].upsert(messages.rejected(parsed), batch),
-            lambda: absorb(warehouse, messages.decoded(parsed), batch),
-        )
+        warehouse[REJECTED_MESSAGES].upsert(messages.rejected(parsed), batch)
+        absorb(warehouse, messages.decoded(parsed), batch)
 
 
 def overrule(table: Table, facts: DataFrame, narrow: Narrowing) -> None:

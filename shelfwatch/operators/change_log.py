@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, day_of, month_of
-from shelfwatch.functions.columns import div, sums
+from shelfwatch.functions.columns import div, map_of, sums
 from shelfwatch.operators.attempts import item_outcomes
 from shelfwatch.operators.keyed import gathered, lookup
 
@@ -39,10 +39,7 @@ def daily_counts(state: DataFrame) -> DataFrame:
 def daily_maps(state: DataFrame) -> DataFrame:
     """``daily_counts`` with the origins as map keys. An origin without such items is left out."""
     maps = {"origins": "items", "item_origins": "created_items", "try_item_origins": "tried_items"}
-    collected = (
-        F.expr(f"map_from_entries(sort_array(collect_list((origin, {n})) FILTER (WHERE {n} > 0))) AS {name}")
-        for name, n in maps.items()
-    )
+    collected = (map_of("origin", n, f"{n} > 0").alias(name) for name, n in maps.items())
     return gathered(daily_counts(state), SELLER_DAY, *collected)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
 from shelfwatch.functions.clock import HOUR, SECOND, bucket_of, day_of
-from shelfwatch.functions.columns import div, floor_div, percent
+from shelfwatch.functions.columns import div, floor_div, map_of, percent
 from shelfwatch.operators.running import total, with_earlier
 from shelfwatch.runtime import checkpoint
 
@@ -45,7 +45,7 @@ def histogram(attempts: DataFrame, width: int = 5, bins: int = 24) -> DataFrame:
         .groupBy("origin", F.expr(f"int(if(attempt < 0, 0, least(attempt div {width}, {bins}) + 1)) AS bin"))
         .count()
         .groupBy("origin")
-        .agg(F.expr("map_from_entries(collect_list((bin, count))) AS counts"), F.expr("sum(count) AS created"))
+        .agg(map_of("bin", "count").alias("counts"), F.expr("sum(count) AS created"))
     )
     return (
         filled.selectExpr("*", f"explode(sequence(0, {bins + 1})) AS bin")

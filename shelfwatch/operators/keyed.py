@@ -10,7 +10,7 @@ from shelfwatch.functions.columns import sums
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
-# Two million bigint keys make a hash table of well under 100 MB.
+# Two million keys of one or two numbers make a hash table of about 200 MB.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -48,10 +48,14 @@ def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*sums(*measures)).where(" OR ".join(f"{name} != 0" for name in measures))
 
 
+def negated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that cancel these when they are added up with them."""
+    return rows.selectExpr(*(name if name in key else f"-{name} AS {name}" for name in rows.columns))
+
+
 def corrections(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The signed rows that turn ``before`` into ``after`` when they are added up with it."""
-    undone = before.selectExpr(*(name if name in key else f"-{name} AS {name}" for name in after.columns))
-    return add_up(after.unionByName(undone), key)
+    return add_up(after.union(negated(before.selectExpr(*after.columns), key)), key)
 
 
 def gathered(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -76,18 +80,18 @@ def lookup(rows: DataFrame, values: DataFrame, key: Sequence[str], how: str = "l
     return joined.drop("_hash")
 
 
-def sharing(rows: DataFrame, id_column: str, broadcast_limit: int = BROADCAST_KEYS) -> Narrowing:
-    """A filter that keeps the rows of a large table whose id also occurs in ``rows``.
+def sharing(rows: DataFrame, *key: str, broadcast_limit: int = BROADCAST_KEYS) -> Narrowing:
+    """A filter that keeps the rows of a large table whose key of numbers also occurs in ``rows``.
 
-    The ids' range reaches the Parquet scan. The ids themselves are counted, and broadcast if
-    they are few, so that the large table is not shuffled; otherwise it is a shuffle join.
+    The range of the key's first column reaches the Parquet scan. The keys themselves are counted,
+    and broadcast if they are few, so that the large table is not shuffled; otherwise it is.
     """
-    ids = rows.select(id_column).distinct()
-    measure = cache(lambda: ids.selectExpr("count(*)", f"min({id_column})", f"max({id_column})").first())
+    keys = rows.select(*key).distinct()
+    measure = cache(lambda: keys.selectExpr("count(*)", f"min({key[0]})", f"max({key[0]})").first())
 
     def narrow(table: DataFrame) -> DataFrame:
         count, low, high = measure()
-        wanted = F.broadcast(ids) if count <= broadcast_limit else ids
-        return table.where(F.col(id_column).between(low, high)).join(wanted, id_column, "left_semi")
+        wanted = F.broadcast(keys) if count <= broadcast_limit else keys
+        return lookup(table.where(F.col(key[0]).between(low, high)), wanted, key, "left_semi")
 
     return narrow

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, period_start, timestamp_of
-from shelfwatch.functions.columns import div, percent
+from shelfwatch.functions.columns import div, map_of, percent
 from shelfwatch.functions.market import ERROR
 from shelfwatch.operators.running import Running, last, streak, total, with_earlier
 from shelfwatch.operators.ticks import ticks_of_day
@@ -101,10 +101,11 @@ def backlog(events: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(coalesce(previous_created, true)) AS opened"), F.expr("count_if(is_created) AS closed"))
         .groupBy("day_no")
         .agg(
-            F.expr("map_from_entries(collect_list((tick, (opened, closed)))) AS hours"),
+            map_of("tick", "(opened, closed)").alias("hours"),
             F.expr("sum(opened - closed) AS growth"),
         )
     )
+    # This window has no partitions, but sees only one row per day.
     earlier_days = Window.orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
     today = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("day_no").orderBy("tick"))
     return (

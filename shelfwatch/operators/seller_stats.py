@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import moments
-from shelfwatch.functions.clock import DAY, SECOND, day_of, midnight_ns
-from shelfwatch.functions.columns import sums
+from shelfwatch.functions.clock import SECOND, day_of, midnight_ns
+from shelfwatch.functions.columns import map_of, sums
+from shelfwatch.operators.activity import daily_activity, stand_in_statuses, stand_in_uploads
 from shelfwatch.operators.attempts import time_attempts
-from shelfwatch.operators.keyed import gathered, lookup, stack
+from shelfwatch.operators.keyed import add_up, gathered, lookup, negated, stack
 from shelfwatch.runtime import stage
 
 SELLER_MONTH = ("ts", "company_id", "country")
@@ -26,56 +27,21 @@ STATE_KEY = (*SELLER_MONTH, "item_id", "day", "category_id", "origin", "media_ki
 TIME_SUMS = ("attempt_sum", "attempt_squares", "full_sum", "full_squares_whole", "full_squares_rest")
 MOMENTS = ("observations", *TIME_SUMS)
 
-# Each map of a frozen row, with the state column that supplies its keys.
-_MAPS = {"media": "media_kind", "categories": "category_id", "origins": "origin"}
-
-
-def paired_tries(uploads: DataFrame, statuses: DataFrame, how: str = "inner") -> DataFrame:
-    """The current uploads that have a status of their own, with it; ``how="full"`` keeps lone facts too."""
-    return uploads.join(statuses.select("item_id", "ts", "is_created", "up_ts"), ["ts", "item_id"], how)
-
-
-def daily_activity(tries: DataFrame, legacy: bool = False) -> DataFrame:
-    """Tries summed per item, day, attributes and media kind.
-
-    The counts cover paired tries only, while the times also cover lone uploads and statuses.
-    ``attempt_day`` is the day whose attempts a try observes; see ``monthly_state`` for ``legacy``.
-    """
-    day = day_of("ts")
-    return (
-        tries.selectExpr("*", "posexplode_outer(media) AS (media_no, media_kind, files)")
-        .withColumns(
-            {
-                "day": day,
-                "attempt_day": F.when(F.col("ts") % DAY < SECOND, day) if legacy else day,
-                "paired": F.expr("company_id IS NOT NULL AND is_created IS NOT NULL"),
-            }
-        )
-        .groupBy(*STATE_KEY[1:], "attempt_day")
-        .agg(
-            F.expr("count_if(paired) AS tries"),
-            F.expr("count_if(paired AND is_created) AS created_tries"),
-            F.expr("coalesce(sum(files) FILTER (WHERE paired), 0) AS files"),
-            # A try has one row per media kind, of which only the first observes.
-            F.expr("count_if(paired AND coalesce(media_no, 0) = 0) AS observers"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(up_ts) FILTER (WHERE is_created) AS created_up_ts"),
-            F.expr("max(up_ts) FILTER (WHERE NOT is_created) AS failed_up_ts"),
-        )
-    )
+# Each map of a frozen row, with the columns that hold its keys and its values as entries. A media
+# kind with 0 files stays in the map for as long as any try lists it, which ``media_tries`` tells.
+_MAPS = {
+    "media": ("media_kind", "n"),
+    "media_tries": ("media_kind", "tries"),
+    "categories": ("category_id", "n"),
+    "origins": ("origin", "n"),
+}
+_ENTRY = ("category_id", "origin", "media_kind")
 
 
 def monthly_state_of(uploads: DataFrame, statuses: DataFrame, legacy: bool = False) -> DataFrame:
-    """``monthly_state`` from the current facts alone, in a single pass over them.
-
-    The earliest and latest times in the daily activity stand in for the facts in timing attempts.
-    """
-    activity = stage(daily_activity(paired_tries(uploads, statuses, "full"), legacy))
-    first_uploads = activity.where("company_id IS NOT NULL").withColumnRenamed("first_ts", "ts")
-    last_statuses = activity.selectExpr(
-        "item_id", "first_ts AS ts", "stack(2, true, created_up_ts, false, failed_up_ts) AS (is_created, up_ts)"
-    )
-    return monthly_state(activity, time_attempts(first_uploads, last_statuses.where("up_ts IS NOT NULL")), legacy)
+    """``monthly_state`` from the current facts, in a single pass over them."""
+    activity = stage(daily_activity(uploads, statuses, legacy))
+    return monthly_state(activity, time_attempts(stand_in_uploads(activity), stand_in_statuses(activity)), legacy)
 
 
 def monthly_state(activity: DataFrame, attempts: DataFrame, legacy: bool = False) -> DataFrame:
@@ -106,37 +72,30 @@ def freeze(state: DataFrame, key: Sequence[str] = SELLER_MONTH) -> DataFrame:
     An item counts once per key however many of the merged rows name it. ``state`` is read twice,
     for different columns, so it should be stored.
     """
-    # An item is a member of its category, of its origin and, with neither set, of the created items.
-    memberships = """inline(array(
-        named_struct('category_id', category_id, 'origin', string(NULL), 'support', tries),
-        named_struct('category_id', bigint(NULL), 'origin', origin, 'support', tries),
-        named_struct('category_id', bigint(NULL), 'origin', string(NULL), 'support', created_tries)
-    ))"""
-    items = (
-        state.selectExpr(*key, "item_id", memberships)
-        .where("support != 0")
-        .groupBy(*key, "category_id", "origin", "item_id")
-        .agg(F.expr("sum(support) AS support"))
-        .where("support > 0")
-        .groupBy(*key, "category_id", "origin")
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr("*", "if(category_id IS NULL AND origin IS NULL, n, 0) AS first_time")
+    return _assemble(stack(_item_counts(state, key), _totals(state, key)), key)
+
+
+def refreeze(frozen: DataFrame, state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Frozen rows after signed ``changes`` to their state, of which only the changed items' rows are needed.
+
+    ``state`` already includes the changes. However large a seller is, its other items aren't counted again.
+    """
+    key = SELLER_MONTH
+    earlier = stack(state, negated(changes, STATE_KEY))
+    entries = stack(
+        _thawed(frozen, key),
+        _item_counts(state, key),
+        negated(_item_counts(earlier, key), [*key, *_ENTRY]),
+        _totals(changes, key),
     )
-    totals = state.groupBy(*key, "media_kind").agg(F.expr("sum(files) AS n"), *sums("tries", *MOMENTS))
-    return _assemble(stack(items, totals.where("tries > 0")), key)
+    return _assemble(add_up(entries, [*key, *_ENTRY]), key)
 
 
 def merge_frozen(frozen: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add frozen rows up to a coarser ``key``, and count the ``active_months`` behind each."""
-    entries = stack(*(frozen.select(*key, F.explode(name).alias(entry, "n")) for name, entry in _MAPS.items()))
-    return _assemble(
-        stack(
-            entries.groupBy(*key, *_MAPS.values()).agg(*sums("n")),
-            frozen.groupBy(*key, F.col("ts").alias("month")).agg(*sums("first_time", *MOMENTS)),
-        ),
-        key,
-        F.count("month").alias("active_months"),
-    )
+    months = frozen.select(*key, F.col("ts").alias("month")).distinct()
+    entries = add_up(_thawed(frozen, key), [*key, *_ENTRY])
+    return _assemble(stack(entries, months), key, F.count("month").alias("active_months"))
 
 
 def statistics(frozen: DataFrame) -> DataFrame:
@@ -144,7 +103,7 @@ def statistics(frozen: DataFrame) -> DataFrame:
     n = "observations"
     full_deviation = moments.fine_deviation(n, "full_sum", "full_squares_whole", "full_squares_rest")
     return frozen.selectExpr(
-        *(name for name in frozen.columns if name not in MOMENTS),
+        *(name for name in frozen.columns if name not in (*MOMENTS, "media_tries")),
         f"{moments.mean(n, 'attempt_sum')} AS attempt_time_mean",
         f"{moments.deviation(n, 'attempt_sum', 'attempt_squares')} AS attempt_time_stddev",
         f"{moments.mean(n, 'full_sum')} / {SECOND} AS full_time_mean",
@@ -166,10 +125,41 @@ def _daily_time_sums(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _item_counts(state: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Entries that count distinct items."""
+    # An item is a member of its category, of its origin and, with neither set, of the created items.
+    memberships = """inline(array(
+        named_struct('category_id', category_id, 'origin', string(NULL), 'support', tries),
+        named_struct('category_id', bigint(NULL), 'origin', origin, 'support', tries),
+        named_struct('category_id', bigint(NULL), 'origin', string(NULL), 'support', created_tries)
+    ))"""
+    return (
+        state.selectExpr(*key, "item_id", memberships)
+        .where("support != 0")
+        .groupBy(*key, "category_id", "origin", "item_id")
+        .agg(F.expr("sum(support) AS support"))
+        .where("support > 0")
+        .groupBy(*key, "category_id", "origin")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", "if(category_id IS NULL AND origin IS NULL, n, 0) AS first_time")
+    )
+
+
+def _totals(state: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One entry per media kind, which between them also carry the moments."""
+    return state.groupBy(*key, "media_kind").agg(F.expr("sum(files) AS n"), *sums("tries", *MOMENTS))
+
+
+def _thawed(frozen: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Frozen rows taken apart into entries again."""
+    entries = (frozen.selectExpr(*key, f"explode({name}) AS ({', '.join(entry)})") for name, entry in _MAPS.items())
+    return stack(*entries, frozen.selectExpr(*key, "first_time", *MOMENTS))
+
+
 def _assemble(entries: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
-    """One frozen row per key, from its finished map entries: one per category, origin or media kind."""
+    """One frozen row per key, from its finished entries: one per category, origin or media kind."""
     maps = (
-        F.expr(f"map_from_entries(sort_array(collect_list(({entry}, n)) FILTER (WHERE {entry} IS NOT NULL))) AS {name}")
-        for name, entry in _MAPS.items()
+        map_of(entry, value, f"{entry} IS NOT NULL AND (n > 0 OR tries > 0)").alias(name)
+        for name, (entry, value) in _MAPS.items()
     )
-    return gathered(entries, key, *extra, *sums("first_time"), *maps, *sums(*MOMENTS))
+    return gathered(entries, key, *extra, *sums("first_time"), *maps, *sums(*MOMENTS)).where("observations > 0")

@@ -79,16 +79,15 @@ def category_scores(tries: DataFrame) -> DataFrame:
     )
 
 
-def calendar_totals(tries: DataFrame) -> DataFrame:
-    """Events, items and media ``files`` per seller for each calendar day and month."""
+def calendar_totals(days: DataFrame) -> DataFrame:
+    """Each seller's totals per calendar day and month, from ``tries`` and ``files`` per item, day and outcome."""
     periods = "stack(2, 'day', day, 'month', trunc(day, 'month')) AS (grain, bucket_start)"
     return (
-        tries.withColumn("day", day_of("ts"))
-        .selectExpr("*", periods)
+        days.selectExpr("*", periods)
         .groupBy(*CALENDAR_KEY)
         .agg(
-            F.expr("count(*) AS events"),
-            F.expr("count_if(is_created) AS created_events"),
+            F.expr("sum(tries) AS events"),
+            F.expr("sum(if(is_created, tries, 0)) AS created_events"),
             F.expr("count(DISTINCT item_id) AS items"),
             F.expr("sum(files) AS media_total"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import nanos
 from shelfwatch.models import clusters, delay, forecast, success
 from shelfwatch.operators import sketches
-from shelfwatch.operators.seller_stats import paired_tries
+from shelfwatch.operators.activity import paired_tries
 from shelfwatch.plans.common import CUTOFF
 from shelfwatch.runtime import checkpoint, new_folder, stage
 from shelfwatch.sources.inputs import Inputs

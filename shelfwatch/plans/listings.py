@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import media, retries, sellers
-from shelfwatch.operators.seller_stats import paired_tries
+from shelfwatch.operators.activity import paired_tries
 from shelfwatch.sources.inputs import Inputs
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.clock import day_of
 from shelfwatch.operators import change_log, seller_stats, series
+from shelfwatch.operators.activity import paired_tries
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS
 from shelfwatch.plans.common import AS_OF
 from shelfwatch.sources.inputs import Inputs
@@ -20,7 +21,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     """Consume the topic into the upload and status tables, and return them side by side."""
     warehouse = Warehouse(spark, output)
     upserts.ingest(Inputs(spark, data_dir).stream("topic_messages"), warehouse).awaitTermination()
-    return seller_stats.paired_tries(warehouse[UPLOADS].read(), warehouse[STATUSES].read()).select(
+    return paired_tries(warehouse[UPLOADS].read(), warehouse[STATUSES].read()).select(
         "ts",
         "item_id",
         "company_id",

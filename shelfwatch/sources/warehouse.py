@@ -67,38 +67,12 @@ UPLOADS = TableSpec("uploads", f"{UPLOAD}, {_ARRIVAL}", TRY_KEY, by_month("ts"),
 
 STATUSES = TableSpec("statuses", f"{STATUS}, {_ARRIVAL}", TRY_KEY, by_day("ts"), arrival=ARRIVAL)
 
-# What remains of expired facts: as little as gives the same attempts and the same item outcomes.
-SEALED_UPLOADS = TableSpec(
-    "sealed_uploads",
-    "item_id bigint, company_id bigint, country string, origin string, ts bigint",
-    ATTEMPT_KEY,
-    combine=lambda rows, key: rows.groupBy(*key).agg(F.min("ts").alias("ts")),
-)
-
-SEALED_STATUSES = TableSpec(
-    "sealed_statuses",
-    STATUS,
-    ("item_id", "is_created"),
-    combine=lambda rows, key: rows.groupBy(*key).agg(F.min("ts").alias("ts"), F.max("up_ts").alias("up_ts")),
-)
-
 # A row with a sign of -1 withdraws the equal row of an earlier load, so all values are in the key.
 ATTEMPTS = TableSpec(
     "attempts",
     """date_create timestamp, item_id bigint, company_id bigint, country string, origin string,
     is_created boolean, attempt bigint, full_time double, start_ns bigint, full_ns bigint, sign int""",
-    (
-        "item_id",
-        "date_create",
-        "company_id",
-        "country",
-        "origin",
-        "is_created",
-        "attempt",
-        "full_time",
-        "start_ns",
-        "full_ns",
-    ),
+    ("item_id", "date_create", *ATTEMPT_KEY[1:], "is_created", "attempt", "full_time", "start_ns", "full_ns"),
     by_month("start_ns"),
     add_up,
 )
@@ -115,7 +89,7 @@ MONTHLY = TableSpec(
 LONG_TERM = TableSpec(
     "long_term",
     f"""ts bigint, company_id bigint, country string, first_time bigint, media map<string,bigint>,
-    categories map<bigint,bigint>, origins map<string,bigint>, {_MOMENTS}""",
+    media_tries map<string,bigint>, categories map<bigint,bigint>, origins map<string,bigint>, {_MOMENTS}""",
     seller_stats.SELLER_MONTH,
     by_month("ts"),
 )

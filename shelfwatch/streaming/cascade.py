@@ -1,126 +1,140 @@
 """The stream that keeps the facts and all four derived tables current.
 
-The fact tables serve as the history of a ``Revision``, so each batch lands in them last.
+It revises the daily activity of each batch's items, and every derived table follows from that.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.jobs.facts import land
 from shelfwatch.jobs.rollups import attempt_rows, rebuild
 from shelfwatch.operators import seller_stats
+from shelfwatch.operators.activity import (
+    ACTIVITY_KEY,
+    ACTIVITY_MEASURES,
+    daily_activity,
+    stand_in_statuses,
+    stand_in_uploads,
+)
 from shelfwatch.operators.change_log import change_log_state
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
-from shelfwatch.operators.keyed import sharing, stack
+from shelfwatch.operators.keyed import add_up, sharing, stack
 from shelfwatch.runtime import cached, staged, together
-from shelfwatch.sources.table import Table
+from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import (
     ATTEMPTS,
     CHANGE_LOG,
     LONG_TERM,
     MONTHLY,
-    SEALED_STATUSES,
-    SEALED_UPLOADS,
     STATUSES,
     UPLOADS,
     Warehouse,
+    by_month_of_date,
 )
-from shelfwatch.streaming.revision import Revision
+from shelfwatch.streaming.revision import Revision, revising, signed
 from shelfwatch.streaming.runner import start
 
+ACTIVITY = TableSpec(
+    "activity",
+    f"""item_id bigint, day date, company_id bigint, country string, origin string, category_id bigint,
+    media_kind string, attempt_day date, {", ".join(f"{name} bigint" for name in ACTIVITY_MEASURES)}, sign int""",
+    (*ACTIVITY_KEY, *ACTIVITY_MEASURES),
+    by_month_of_date("day"),
+    add_up,
+)
 
-class ItemFacts(NamedTuple):
-    """The stored facts of some items. ``outcomes`` and ``attempts`` also know their expired facts."""
-
-    uploads: DataFrame
-    statuses: DataFrame
-    outcomes: DataFrame
-    attempts: DataFrame
 
+@dataclass(frozen=True)
+class Restatement:
+    """One batch's revision of the activity. The days before ``open_from``, in nanoseconds, are sealed."""
 
-@contextmanager
-def revising(warehouse: Warehouse, facts: DataFrame) -> Iterator[Revision[ItemFacts]]:
-    """All that is stored about the items of ``facts``: as it is, and as it will be with them."""
-    touched = sharing(facts, "item_id")
-    raw = warehouse[UPLOADS], warehouse[STATUSES]
-    sealed = warehouse[SEALED_UPLOADS], warehouse[SEALED_STATUSES]
-    sealed_uploads, sealed_statuses = (table.read(narrow=touched) for table in sealed)
-    with ExitStack() as caches:
+    warehouse: Warehouse
+    activity: Revision
+    batch: Batch | None
+    open_from: int
 
-        def keep(rows: DataFrame) -> DataFrame:
-            return caches.enter_context(cached(rows))
+    def open_days(self, activity: DataFrame) -> DataFrame:
+        """The activity of the days that may still change."""
+        return activity.where(F.col("first_ts") >= self.open_from)
 
-        def look_up(table: Table) -> DataFrame:
-            return caches.enter_context(staged(_needed(table, table.read(narrow=touched))))
 
-        def complete(uploads: DataFrame, statuses: DataFrame) -> ItemFacts:
-            outcomes = stack(statuses, sealed_statuses)
-            return ItemFacts(uploads, statuses, outcomes, keep(attempt_rows(stack(uploads, sealed_uploads), outcomes)))
+Step = Callable[[Restatement], None]
 
-        arrived = [_needed(table, facts) for table in raw]
-        if all(table.is_empty() for table in (*raw, *sealed)):
-            yield Revision(None, complete(*arrived))
-        else:
-            stored = together(warehouse.spark, *(partial(look_up, table) for table in raw))
-            merged = [keep(current_facts(old.union(new))) for old, new in zip(stored, arrived, strict=True)]
-            yield Revision(complete(*stored), complete(*merged))
 
+def attempts_of(activity: DataFrame) -> DataFrame:
+    """The attempts of the items whose whole activity this is."""
+    return attempt_rows(stand_in_uploads(activity), stand_in_statuses(activity))
 
-def _needed(table: Table, rows: DataFrame) -> DataFrame:
-    """No derived table uses the URLs, which are most of the stored bytes."""
-    return table.conform(rows).drop("url_by_media")
 
+def _restate_attempts(change: Restatement) -> None:
+    change.activity.apply(change.warehouse[ATTEMPTS], attempts_of, change.batch)
 
-def _restate_attempts(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
-    revision.apply(warehouse[ATTEMPTS], lambda items: items.attempts, batch)
 
+def _restate_change_log(change: Restatement) -> None:
+    def state(activity: DataFrame) -> DataFrame:
+        return change_log_state(stand_in_uploads(change.open_days(activity)), stand_in_statuses(activity))
 
-def _restate_change_log(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
-    revision.apply(warehouse[CHANGE_LOG], lambda items: change_log_state(items.uploads, items.outcomes), batch)
+    change.activity.apply(change.warehouse[CHANGE_LOG], state, change.batch)
 
 
-def _monthly_state(items: ItemFacts) -> DataFrame:
-    activity = seller_stats.daily_activity(seller_stats.paired_tries(items.uploads, items.statuses))
-    return seller_stats.monthly_state(activity, items.attempts)
+def _restate_months(change: Restatement) -> None:
+    """Correct the monthly state, then carry what changed for these items over to their sellers' frozen rows."""
+    monthly, long_term = change.warehouse[MONTHLY], change.warehouse[LONG_TERM]
 
+    def state(activity: DataFrame) -> DataFrame:
+        return seller_stats.monthly_state(change.open_days(activity), attempts_of(activity))
 
-def _restate_months(warehouse: Warehouse, revision: Revision[ItemFacts], batch: Batch | None) -> None:
-    """Correct the monthly state, then freeze again the months and sellers that this changed."""
-    monthly, long_term = warehouse[MONTHLY], warehouse[LONG_TERM]
-    with cached(revision.changes(monthly, _monthly_state)) as changes:
-        monthly.upsert(changes, batch)
+    if change.activity.before is None:
+        change.activity.apply(monthly, state, change.batch)
+        long_term.replace_partitions(seller_stats.freeze(monthly.read()), batch=change.batch)
+        return
+    with staged(change.activity.changes(monthly, state)) as changes:
+        monthly.upsert(changes, change.batch)
         months = monthly.partitions_of(changes)
-        others = long_term.read(months).join(changes.select("company_id").distinct(), "company_id", "left_anti")
-        frozen = seller_stats.freeze(monthly.read(months, sharing(changes, "company_id")))
-        long_term.replace_partitions(stack(frozen, others), months, batch)
+        frozen, sellers = long_term.read(months), changes.select("company_id").distinct()
+        with cached(monthly.read(months, sharing(changes, "item_id"))) as items:
+            moved = seller_stats.refreeze(frozen.join(sellers, "company_id", "left_semi"), items, changes)
+            others = frozen.join(sellers, "company_id", "left_anti")
+            long_term.replace_partitions(stack(moved, others), months, change.batch)
 
 
-Step = Callable[[Warehouse, Revision[ItemFacts], Batch | None], None]
 ROLLUPS = (_restate_attempts, _restate_change_log, _restate_months)
 
 
-def absorb(warehouse: Warehouse, deliveries: DataFrame, batch: Batch | None, steps: Sequence[Step] = ROLLUPS) -> None:
+def keep_rollups(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep facts, attempts, monthly and long-term statistics and the change log current."""
+    catch_up(warehouse)
+    return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", partial(absorb, warehouse), every)
+
+
+def absorb(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    batch: Batch | None,
+    steps: Sequence[Step] = ROLLUPS,
+    open_from: int = 0,
+) -> None:
     """Let each step restate what the deliveries change in its tables, then land them as facts."""
+    tables = warehouse[UPLOADS], warehouse[STATUSES]
     with staged(current_facts(deliveries)) as facts:
-        with revising(warehouse, facts) as revision:
-            together(warehouse.spark, *(partial(step, warehouse, revision, batch) for step in steps))
+        with revising(facts, tables, warehouse[ACTIVITY], daily_activity, batch) as activity:
+            change = Restatement(warehouse, activity, batch, open_from)
+            together(warehouse.spark, *(partial(step, change) for step in steps))
         land(warehouse, facts, batch)
 
 
-def catch_up(warehouse: Warehouse) -> None:
-    """Build the derived tables of backfilled facts, since a stream only ever corrects them."""
-    built = all(warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG))
-    if not built and not warehouse[UPLOADS].is_empty():
+def catch_up(warehouse: Warehouse, with_rollups: bool = True) -> None:
+    """Build what is missing for facts that a batch job stored, since a stream only ever corrects."""
+    facts = warehouse[UPLOADS], warehouse[STATUSES]
+    if all(table.is_empty() for table in facts):
+        return
+    if not warehouse[ACTIVITY].exists():
+        warehouse[ACTIVITY].overwrite(signed(daily_activity(*(table.read() for table in facts))))
+    if with_rollups and not all(warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG)):
         rebuild(warehouse)
-
-
-def keep_rollups(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep facts, attempts, monthly and long-term statistics and the change log current."""
-    catch_up(warehouse)
-    return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", partial(absorb, warehouse), every)

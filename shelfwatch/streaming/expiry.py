@@ -2,8 +2,8 @@
 
 A day is *sealed* once the stream has received an event a full lifetime after the day's end. Then:
 
-- Its uploads and statuses are removed. Each attempt keeps its first upload time, and each item
-  its latest publication times, so a listing that is retried for a week is still timed exactly.
+- Its uploads and statuses are removed. Their daily activity stays, so a listing that is retried
+  for a week is still timed exactly.
 - Its share of the monthly statistics and of the change log stays as it is, for good.
 - Events that still arrive for it are not counted, but kept in ``late_facts``.
 - When a whole month is sealed, its item-level state goes and its long-term rows remain.
@@ -25,19 +25,8 @@ from shelfwatch.jobs.retention import expire_through
 from shelfwatch.operators import seller_stats
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
 from shelfwatch.runtime import together
-from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import (
-    LONG_TERM,
-    MONTHLY,
-    SEALED_STATUSES,
-    SEALED_UPLOADS,
-    STATUSES,
-    UPLOADS,
-    Warehouse,
-    partition_at,
-    read_between,
-)
+from shelfwatch.sources.warehouse import LONG_TERM, MONTHLY, STATUSES, UPLOADS, Warehouse, partition_at
 from shelfwatch.streaming import cascade
 from shelfwatch.streaming.runner import StreamClock, start
 
@@ -74,7 +63,7 @@ def absorb(
             warehouse.spark,
             lambda: deliveries.agg(F.max(first_open_day)).first()[0],
             lambda: warehouse[LATE_FACTS].upsert(current_facts(deliveries.where(~is_open)), batch),
-            lambda: cascade.absorb(warehouse, deliveries.where(is_open), batch, steps),
+            lambda: cascade.absorb(warehouse, deliveries.where(is_open), batch, steps, sealed_before),
         )
         sealed_before = sealed_before if open_day is None else open_day * DAY
         horizon.advance(sealed_before, batch)
@@ -82,15 +71,10 @@ def absorb(
 
 
 def seal(warehouse: Warehouse, before_ns: int) -> None:
-    """Condense and remove the facts from before a midnight. Doing it again changes nothing."""
-
-    def condense(raw: TableSpec, sealed: TableSpec) -> None:
-        expired = read_between(warehouse[raw], 0, before_ns - 1)
-        if not expired.isEmpty():
-            warehouse[sealed].upsert(sealed.combine(expired, sealed.key))
-            expire_through(warehouse[raw], before_ns - 1)
-
-    together(warehouse.spark, lambda: condense(UPLOADS, SEALED_UPLOADS), lambda: condense(STATUSES, SEALED_STATUSES))
+    """Remove the facts and the whole months from before a midnight. Doing it again changes nothing."""
+    together(
+        warehouse.spark, *(partial(expire_through, warehouse[spec], before_ns - 1) for spec in (UPLOADS, STATUSES))
+    )
     monthly = warehouse[MONTHLY]
     monthly.drop_partitions(each for each in monthly.partitions() if each < partition_at(MONTHLY, before_ns))
 

@@ -16,23 +16,13 @@ from shelfwatch.functions.clock import DAY, MICROSECOND, nanos, period_number, p
 from shelfwatch.jobs.facts import ingest
 from shelfwatch.operators import alerts, gauges, series
 from shelfwatch.operators.alerts import EVALUATION_STEP
-from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.gauges import GAUGE_STEP
 from shelfwatch.operators.keyed import stack
 from shelfwatch.runtime import cached
 from shelfwatch.sources.table import Table, TableSpec
 from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import (
-    METRICS,
-    STATUSES,
-    UPLOADS,
-    Warehouse,
-    by_month_of_time,
-    partitions_between,
-    read_between,
-)
+from shelfwatch.sources.warehouse import METRICS, UPLOADS, Warehouse, by_month_of_time, partitions_between, read_between
 from shelfwatch.streaming import cascade, expiry
-from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import StreamClock, start
 from shelfwatch.streaming.views import TICK_METRICS
 
@@ -90,12 +80,9 @@ def watch(
         if reading is not None:
             _advance(warehouse, rules, reading * MICROSECOND, batch)
 
-    if with_rollups:
-        cascade.catch_up(warehouse)
-    if not warehouse[UPLOADS].is_empty() and not warehouse[TICK_METRICS].exists():
-        warehouse[TICK_METRICS].overwrite(
-            series.attempt_ticks(time_attempts(warehouse[UPLOADS].read(), warehouse[STATUSES].read()))
-        )
+    cascade.catch_up(warehouse, with_rollups)
+    if not warehouse[TICK_METRICS].exists() and not warehouse[cascade.ACTIVITY].is_empty():
+        warehouse[TICK_METRICS].overwrite(_attempt_ticks(warehouse[cascade.ACTIVITY].read()))
     return start(stack(messages, clock), warehouse, "live", handle, every)
 
 
@@ -109,9 +96,13 @@ def timeline(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _restate_ticks(warehouse: Warehouse, revision: Revision[cascade.ItemFacts], batch: Batch | None) -> None:
+def _attempt_ticks(activity: DataFrame) -> DataFrame:
+    return series.attempt_ticks(cascade.attempts_of(activity))
+
+
+def _restate_ticks(change: cascade.Restatement) -> None:
     """Keep what the attempts contribute to each tick, so that no tick has to scan all attempts."""
-    revision.apply(warehouse[TICK_METRICS], lambda items: series.attempt_ticks(items.attempts), batch)
+    change.activity.apply(change.warehouse[TICK_METRICS], _attempt_ticks, change.batch)
 
 
 def _advance(warehouse: Warehouse, rules: DataFrame, now: int, batch: Batch) -> None:

@@ -1,39 +1,85 @@
 """Keeping a table of sums exact when late and corrected events change the past.
 
 Most aggregates here are a sum of what each item contributes; even a distinct count of items is.
-So a batch looks up the history of its own items, computes their contribution without and with
-the new events, and adds the difference to the table. A replaced event thereby leaves no trace,
-no event is ever too late, and what is written grows with the batch and not with the table.
+So a batch computes the contribution of its own items without and with the new events, and adds
+the difference to the table. A replaced event thereby leaves no trace, and none is ever too late.
 
-The history must be written last. A batch that is repeated after a stop then finds the same
-history again, and hands the same differences to the tables that don't have them yet.
+An item's past is kept twice: as its tries, and as a *digest* of a few rows per day. Only the days
+on which the batch has events of the item are digested again, so a long history is never reread.
+
+The digests, and then the tries, are written last. A batch that is repeated after a stop thus finds
+the same past again, and hands the same differences to the tables that don't have them yet.
 """
 
-from collections.abc import Callable
-from typing import Generic, NamedTuple, TypeVar
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwatch.operators.keyed import corrections
+from shelfwatch.functions.clock import day_of
+from shelfwatch.operators.keyed import corrections, latest, sharing
+from shelfwatch.runtime import cached, staged, together
 from shelfwatch.sources.table import Table
 from shelfwatch.sources.versions import Batch
 
-T = TypeVar("T")
+_ITEM_DAY = ["item_id", "day"]
 
 
-class Revision(NamedTuple, Generic[T]):
-    """What is known about a batch's items before and after it; ``before`` is None without any history."""
+class Revision(NamedTuple):
+    """Some rows before and after a batch; ``before`` is None when there was no past at all."""
 
-    before: T | None
-    after: T
+    before: DataFrame | None
+    after: DataFrame
 
-    def changes(self, table: Table, contribution: Callable[[T], DataFrame]) -> DataFrame:
+    def changes(self, table: Table, contribution: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The signed rows by which this revision changes ``table``."""
         after = table.conform(contribution(self.after))
         if self.before is None:
             return after
         return corrections(table.conform(contribution(self.before)), after, table.spec.key)
 
-    def apply(self, table: Table, contribution: Callable[[T], DataFrame], batch: Batch | None) -> None:
+    def apply(self, table: Table, contribution: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
         """Add ``changes`` to the table, unless it already has this batch."""
         table.upsert(self.changes(table, contribution), batch)
+
+
+def signed(rows: DataFrame) -> DataFrame:
+    """Rows for a table in which a ``sign`` of -1 withdraws an equal row."""
+    return rows.withColumn("sign", F.lit(1))
+
+
+@contextmanager
+def revising(
+    arrived: DataFrame, tries: Sequence[Table], digests: Table, digest: Callable[..., DataFrame], batch: Batch | None
+) -> Iterator[Revision]:
+    """The digests of the arrived items before and after the batch. They are stored when the block ends.
+
+    ``digest`` takes the current rows of each table in ``tries``. The caller adds ``arrived`` to
+    those tables afterwards.
+    """
+    with ExitStack() as scratch:
+        if digests.is_empty():
+            revision = Revision(
+                None, scratch.enter_context(cached(digest(*(table.conform(arrived) for table in tries))))
+            )
+        else:
+            touched = arrived.select("item_id", day_of("ts").alias("day"))
+            before, fresh = together(
+                digests.spark,
+                lambda: scratch.enter_context(staged(digests.read(narrow=sharing(touched, "item_id")))),
+                lambda: scratch.enter_context(staged(digest(*_touched_days(arrived, touched, tries)))),
+            )
+            unchanged = before.join(touched.distinct(), _ITEM_DAY, "left_anti").select(*fresh.columns)
+            revision = Revision(before, unchanged.union(fresh))
+        yield revision
+        revision.apply(digests, signed, batch)
+
+
+def _touched_days(arrived: DataFrame, touched: DataFrame, tries: Sequence[Table]) -> Iterator[DataFrame]:
+    """Each table's tries of the touched items and days, as they will be with the arrived ones."""
+    same_day = sharing(touched, *_ITEM_DAY)
+    for table in tries:
+        stored = table.read(table.partitions_of(arrived), lambda rows: same_day(rows.withColumn("day", day_of("ts"))))
+        yield latest(table.conform(stored).union(table.conform(arrived)), table.spec.key, table.spec.arrival)

@@ -12,14 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.clock import bucket_of, utc_date
+from shelfwatch.operators.facts import TRY_KEY
 from shelfwatch.operators.gauges import GAUGE_STEP
-from shelfwatch.operators.keyed import add_up, corrections, sharing
-from shelfwatch.runtime import cached
+from shelfwatch.operators.keyed import add_up, corrections, latest, sharing
+from shelfwatch.runtime import cached, staged
 from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import Warehouse, by_month_of_time
-from shelfwatch.streaming.history import follow
+from shelfwatch.sources.warehouse import Warehouse, by_month, by_month_of_time
 from shelfwatch.streaming.revision import Revision
+from shelfwatch.streaming.runner import start
+
+SELLER_TRIES = TableSpec(
+    "seller_tries",
+    "item_id bigint, ts bigint, arrival_seq bigint, company_id bigint",
+    TRY_KEY,
+    by_month("ts"),
+    arrival=("arrival_seq",),
+)
 
 SELLER_ACTIVITY = TableSpec(
     "seller_activity",
@@ -39,10 +48,24 @@ SELLER_METRICS = TableSpec(
 
 def keep_seller_metrics(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row for each bucket in which sellers join the day, with the day's count so far."""
-    return follow(events, warehouse, SELLER_METRICS, partial(_revise, warehouse), every, all_months=False)
+    tries = warehouse[SELLER_TRIES].conform(events.withColumnRenamed("ts_ns", "ts"))
+    return start(tries, warehouse, SELLER_METRICS.name, partial(_handle, warehouse), every)
+
+
+def _handle(warehouse: Warehouse, rows: DataFrame, batch: Batch) -> None:
+    """Revise the batch's own tries; no other try changes a bucket's count."""
+    history = warehouse[SELLER_TRIES]
+    with cached(latest(rows, TRY_KEY)) as arrived:
+        if history.is_empty():
+            _revise(warehouse, Revision(None, arrived), batch)
+        else:
+            redelivered = history.read(history.partitions_of(arrived), sharing(arrived, *TRY_KEY))
+            with staged(history.conform(redelivered)) as before:
+                _revise(warehouse, Revision(before, latest(before.union(arrived), TRY_KEY)), batch)
+        history.upsert(arrived, batch)
 
 
-def _revise(warehouse: Warehouse, tries: Revision[DataFrame], batch: Batch) -> None:
+def _revise(warehouse: Warehouse, tries: Revision, batch: Batch) -> None:
     """Move the touched sellers to the buckets in which they now join, and count up from midnight again."""
     activity, metrics = warehouse[SELLER_ACTIVITY], warehouse[SELLER_METRICS]
     with cached(tries.changes(activity, _activity)) as changes:

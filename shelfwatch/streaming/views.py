@@ -3,19 +3,37 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.functions.clock import day_of
 from shelfwatch.jobs.rollups import attempt_rows
-from shelfwatch.operators.attempts import time_attempts
+from shelfwatch.operators.attempts import ATTEMPT_KEY, time_attempts
 from shelfwatch.operators.change_log import change_log_state
-from shelfwatch.operators.keyed import add_up
-from shelfwatch.operators.sellers import CALENDAR_KEY, calendar_totals
+from shelfwatch.operators.facts import TRY_KEY
+from shelfwatch.operators.keyed import add_up, latest
+from shelfwatch.operators.sellers import CALENDAR_KEY, calendar_totals, media_total
 from shelfwatch.operators.series import attempt_ticks
+from shelfwatch.runtime import cached
+from shelfwatch.sources.schemas import ddl
 from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month_of_date
-from shelfwatch.streaming.history import follow
-from shelfwatch.streaming.revision import Revision
+from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month, by_month_of_date
+from shelfwatch.streaming.revision import revising
+from shelfwatch.streaming.runner import start
+
+_FIELDS = {
+    "item_id": "bigint",
+    "ts": "bigint",
+    "company_id": "bigint",
+    "country": "string",
+    "origin": "string",
+    "is_created": "boolean",
+    "up_ts": "bigint",
+    "files": "bigint",
+}
+_TRY = ddl({**_FIELDS, "arrival_seq": "bigint"})
+_DIGEST = {**_FIELDS, "day": "date", "tries": "bigint"}
 
 CALENDAR = TableSpec(
     "calendar_buckets",
@@ -52,7 +70,7 @@ def keep_tick_metrics(events: DataFrame, warehouse: Warehouse, every: str | None
 
 def keep_calendar(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each seller's totals per calendar day and month current."""
-    return _keep_sums(CALENDAR, calendar_totals, events, warehouse, every, all_months=False)
+    return _keep_sums(CALENDAR, calendar_totals, events, warehouse, every)
 
 
 def _keep_sums(
@@ -61,9 +79,31 @@ def _keep_sums(
     events: DataFrame,
     warehouse: Warehouse,
     every: str | None,
-    all_months: bool = True,
 ) -> StreamingQuery:
-    def revise(tries: Revision[DataFrame], batch: Batch) -> None:
-        tries.apply(warehouse[spec], contribution, batch)
-
-    return follow(events, warehouse, spec, revise, every, all_months)
+    """Keep a table as the sum of each item's ``contribution``, which is computed from the item's digest."""
+    history = warehouse[TableSpec(f"{spec.name}_history", _TRY, TRY_KEY, by_month("ts"), arrival=("arrival_seq",))]
+    digests = warehouse[
+        TableSpec(f"{spec.name}_digests", f"{ddl(_DIGEST)}, sign int", tuple(_DIGEST), by_month("ts"), add_up)
+    ]
+    if not history.exists() and not warehouse[spec].is_empty():
+        raise ValueError(f"{warehouse[spec].path} was filled by another job, whose rows this stream can't correct")
+    history.create()
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        with cached(latest(rows, TRY_KEY)) as arrived:
+            with revising(arrived, [history], digests, _digest, batch) as revision:
+                revision.apply(warehouse[spec], contribution, batch)
+            history.upsert(arrived, batch)
+
+    tries = events.withColumns({"ts": F.col("ts_ns"), "files": media_total()})
+    return start(history.conform(tries), warehouse, spec.name, handle, every)
+
+
+def _digest(tries: DataFrame) -> DataFrame:
+    """One row for all of a day's tries with the same attributes and outcome. It can stand in for them."""
+    return tries.groupBy(*ATTEMPT_KEY, day_of("ts").alias("day"), "is_created").agg(
+        F.expr("min(ts) AS ts"),
+        F.expr("max(up_ts) AS up_ts"),
+        F.expr("count(*) AS tries"),
+        F.expr("sum(files) AS files"),
+    )

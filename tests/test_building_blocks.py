@@ -101,5 +101,5 @@ def test_corrections_turn_one_version_into_the_other(spark):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
 def test_sharing_keeps_the_same_rows_with_and_without_a_broadcast(spark, broadcast_limit):
-    narrow = sharing(spark.range(3, 20, 8), "id", broadcast_limit)
+    narrow = sharing(spark.range(3, 20, 8), "id", broadcast_limit=broadcast_limit)
     assert Counter(rows_of(narrow(spark.range(30).union(spark.range(5))))) == {(3,): 2, (11,): 1, (19,): 1}

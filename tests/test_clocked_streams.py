@@ -22,7 +22,7 @@ from tests.failures import stopped_before_publishing
 def test_expiry_seals_old_days_but_still_times_long_retries(spark, tmp_path, warehouse):
     start = ns("2025-01-30 10:00")
     data_dir = write_tables(tmp_path, upload_events=[event(1, start, media={"image": 2}), event(2, start + 3 * DAY)])
-    with stopped_before_publishing("sealed_statuses"):
+    with stopped_before_publishing("expiring_rollups_clock"):
         streams.stream_rollups_with_expiry(spark, data_dir, warehouse.root)
     straggler = event(3, start)
     add_file(data_dir, "upload_events", [event(1, start + 3 * DAY, is_created=True), straggler])

@@ -6,6 +6,7 @@ import pytest
 from shelfwatch.jobs import console, dashboard, refresh, retention
 from shelfwatch.jobs.rollups import build_long_term
 from shelfwatch.operators import seller_stats
+from shelfwatch.operators.activity import daily_activity
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS, time_attempts
 from shelfwatch.plans import (
     attempts,
@@ -81,9 +82,10 @@ def test_a_merged_event_replaces_a_stored_try_with_a_greater_arrival_number(spar
 
 def test_monthly_states_of_two_loads_merge_without_recounting_items(spark, odd_dir, warehouse):
     inputs = Inputs(spark, odd_dir)
-    tries, timed = (step(inputs.uploads(), inputs.statuses()) for step in (seller_stats.paired_tries, time_attempts))
+    uploads, statuses = inputs.uploads(), inputs.statuses()
+    timed = time_attempts(uploads, statuses)
     for half in (0, 1):
-        activity = seller_stats.daily_activity(tries.where(f"arrival_seq % 2 = {half}"))
+        activity = daily_activity(uploads.where(f"arrival_seq % 2 = {half}"), statuses)
         warehouse[MONTHLY].upsert(seller_stats.monthly_state(activity, timed))
     assert_matches_sql(
         seller_stats.statistics(build_long_term(warehouse)).drop("yyyymm"), odd_dir, rollups_sql.LONG_TERM_SELLER_STATS

@@ -63,9 +63,10 @@ def _watch(options: argparse.Namespace) -> None:
     """Keep all tables, gauges and alerts current from the topic, until stopped."""
     warehouse = _warehouse(options)
     spark = warehouse.spark
-    feed = topic.read_kafka(
-        spark, *options.kafka
-    ) if options.kafka else Inputs(spark, options.data).stream("topic_messages")
+    if options.kafka:
+        feed = topic.read_kafka(spark, *options.kafka)
+    else:
+        feed = Inputs(spark, options.data).stream("topic_messages")
     rules = Inputs(spark, options.rules).read("alert_rules") if options.rules else standard_rules(spark)
     clock = live.wall_clock(spark)
     live.watch(feed, clock, rules, warehouse, with_rollups=True, keep_days=options.keep_days).awaitTermination()

@@ -87,10 +87,9 @@ def worst_sellers(attempts: DataFrame, places: int = 10) -> DataFrame:
         attempts.groupBy(day_of("start_ns").alias("day"), "company_id").agg(*map(F.expr, _COUNTS)).where("failed > 0")
     )
     days = sellers.groupBy("day").agg(F.sum("failed").alias("day_failed"))
+    worst_first = Window.partitionBy("day").orderBy(F.desc("failed"), "company_id")
     return (
-        sellers.withColumn(
-            "place", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("failed"), "company_id"))
-        )
+        sellers.withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
         .join(days, "day")
         .select(

@@ -19,6 +19,7 @@ from shelfwatch.operators.running import total, with_earlier
 from shelfwatch.operators.ticks import distinct_per_tick, each_tick, ticks_of_day, ticks_per_day, with_tick_range
 from shelfwatch.runtime import checkpoint, stage
 
+_MOST_DAY_TASKS = 128
 _GROWING = (*TIME_SUMS, "new_sellers")
 _WINDOWED = ("attempts", "failed", "created_ru", "created_global")
 
@@ -176,9 +177,11 @@ def _midnights(dated: DataFrame, per_day: int) -> DataFrame:
 
 def _running_within_days(dated: DataFrame, per_day: int) -> DataFrame:
     """The totals at each tick with a contribution, which hold from ``first_tick`` through ``last_tick``."""
+    # Left to itself Spark would size the tasks by these few rows, not by the many ticks that they become.
+    tasks = min(dated.sparkSession.sparkContext.defaultParallelism, _MOST_DAY_TASKS)
     in_day = "PARTITION BY day_no ORDER BY tick"
     return (
-        dated.repartition("day_no")
+        dated.repartition(tasks, "day_no")
         .groupBy("day_no", "tick")
         .agg(*sums(*_GROWING, *_WINDOWED, "shown"))
         .selectExpr(

@@ -8,7 +8,8 @@ A day is *sealed* once the stream has received an event a full lifetime after th
 - Events that still arrive for it are not counted, but kept in ``late_facts``.
 - When a whole month is sealed, its item-level state goes and its long-term rows remain.
 
-The clock is the latest time of receipt so far, so a replay seals as the live run did.
+The clock is the latest time of receipt so far, so a replay needs no wall clock. Days are sealed
+between batches: one batch that spans several days still restates all of them.
 """
 
 from collections.abc import Sequence
@@ -81,8 +82,6 @@ def seal(warehouse: Warehouse, before_ns: int) -> None:
 
 def long_term_statistics(warehouse: Warehouse) -> DataFrame:
     """The long-term statistics, with ``sealed`` true for the months that can no longer change."""
-    table = warehouse[LONG_TERM]
-    sealed_before = F.lit(StreamClock(warehouse, _NAME).read() or 0)
-    return seller_stats.statistics(table.conform(table.read())).withColumn(
-        "sealed", F.col("ts") < midnight_ns(month_of(sealed_before))
-    )
+    first_open_month = month_of(F.lit(StreamClock(warehouse, _NAME).read() or 0))
+    sealed = F.col("ts") < midnight_ns(first_open_month)
+    return seller_stats.statistics(warehouse.rows(LONG_TERM)).withColumn("sealed", sealed)

@@ -88,11 +88,10 @@ def watch(
 
 def timeline(warehouse: Warehouse) -> DataFrame:
     """All that the monitor has recorded: its gauge samples and its pending and firing alerts."""
+    samples, states = warehouse[METRICS].read(), warehouse[LIVE_ALERTS].read()
     return stack(
-        warehouse[METRICS].read().selectExpr("eval_ts", "'gauge' AS kind", "metric AS name", "segment", "value"),
-        warehouse[LIVE_ALERTS].read().selectExpr(
-            "eval_ts", "'alert' AS kind", "alert AS name", "value", "state", "active_since"
-        ),
+        samples.selectExpr("eval_ts", "'gauge' AS kind", "metric AS name", "segment", "value"),
+        states.selectExpr("eval_ts", "'alert' AS kind", "alert AS name", "value", "state", "active_since"),
     )
 
 
@@ -132,6 +131,7 @@ def _stored_during(table: Table, first_ns: int, last_ns: int) -> DataFrame:
 
 
 def _samples(warehouse: Warehouse, ticks: range) -> DataFrame:
+    """The gauges at these ticks. A row of no sellers for each day has silent days computed too."""
     first, last = ticks[0], ticks[-1]
     days = warehouse.spark.range(first // DAY, last // DAY + 1, numPartitions=1)
     contributions = stack(
@@ -143,15 +143,22 @@ def _samples(warehouse: Warehouse, ticks: range) -> DataFrame:
 
 
 def _alert_states(warehouse: Warehouse, rules: DataFrame, ticks: range) -> DataFrame:
-    """Evaluate the rules on each tick's latest gauges, going on with the timers of the tick before."""
-    first, last = ticks[0], ticks[-1]
-    valid_until = F.timestamp_micros(F.unix_micros("eval_ts") + (GAUGE_STEP // MICROSECOND - 1))
-    read_at = period_start(period_number(valid_until, EVALUATION_STEP), EVALUATION_STEP)
-    readings = _stored_during(warehouse[METRICS], first - first % GAUGE_STEP, last).where(read_at >= F.col("eval_ts"))
-    timers = _stored_during(warehouse[LIVE_ALERTS], first - ticks.step, first - ticks.step).select(
+    """Evaluate the rules at these ticks. A run that starts at the first goes on with the timer of the tick before."""
+    first, before = ticks[0], ticks[0] - ticks.step
+    timers = _stored_during(warehouse[LIVE_ALERTS], before, before).select(
         "alert", F.col("active_since").alias("running_since"), timestamp_of(F.lit(first)).alias("active_since")
     )
-    runs = alerts.rule_runs(readings.withColumn("eval_ts", read_at), rules, by=()).join(
-        timers, ["alert", "active_since"], "left"
+    runs = (
+        alerts.rule_runs(_latest_samples(warehouse, ticks), rules, by=())
+        .join(timers, ["alert", "active_since"], "left")
+        .withColumn("active_since", F.coalesce("running_since", "active_since"))
     )
-    return alerts.states(runs.withColumn("active_since", F.coalesce("running_since", "active_since")), rules, by=())
+    return alerts.states(runs, rules, by=())
+
+
+def _latest_samples(warehouse: Warehouse, ticks: range) -> DataFrame:
+    """The samples that are current at each evaluation, dated at that evaluation."""
+    samples = _stored_during(warehouse[METRICS], ticks[0] - ticks[0] % GAUGE_STEP, ticks[-1])
+    current_until = F.timestamp_micros(F.unix_micros("eval_ts") + (GAUGE_STEP // MICROSECOND - 1))
+    read_at = period_start(period_number(current_until, ticks.step), ticks.step)
+    return samples.where(read_at >= F.col("eval_ts")).withColumn("eval_ts", read_at)

@@ -1,6 +1,7 @@
 """Streams that each keep one table of sums exact. They differ only in what an item contributes."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +16,30 @@ from shelfwatch.operators.keyed import add_up, latest
 from shelfwatch.operators.sellers import CALENDAR_KEY, calendar_totals, media_total
 from shelfwatch.operators.series import attempt_ticks
 from shelfwatch.runtime import cached
-from shelfwatch.sources.schemas import ddl
 from shelfwatch.sources.table import TableSpec
 from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month, by_month_of_date
 from shelfwatch.streaming.revision import revising
 from shelfwatch.streaming.runner import start
 
-_FIELDS = {
-    "item_id": "bigint",
-    "ts": "bigint",
-    "company_id": "bigint",
-    "country": "string",
-    "origin": "string",
-    "is_created": "boolean",
-    "up_ts": "bigint",
-    "files": "bigint",
-}
-_TRY = ddl({**_FIELDS, "arrival_seq": "bigint"})
-_DIGEST = {**_FIELDS, "day": "date", "tries": "bigint"}
+# Each stream has its own copy of these two tables, so that several can share a warehouse.
+_HISTORY = TableSpec(
+    "history",
+    """item_id bigint, ts bigint, arrival_seq bigint, company_id bigint, country string, origin string,
+    is_created boolean, up_ts bigint, files bigint""",
+    TRY_KEY,
+    by_month("ts"),
+    arrival=("arrival_seq",),
+)
+
+_DIGESTS = TableSpec(
+    "digests",
+    """item_id bigint, company_id bigint, country string, origin string, day date, is_created boolean,
+    ts bigint, up_ts bigint, tries bigint, files bigint, sign int""",
+    (*ATTEMPT_KEY, "day", "is_created", "ts", "up_ts", "tries", "files"),
+    by_month_of_date("day"),
+    add_up,
+)
 
 CALENDAR = TableSpec(
     "calendar_buckets",
@@ -55,17 +61,17 @@ TICK_METRICS = TableSpec(
 
 def keep_attempts(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the attempt table current."""
-    return _keep_sums(ATTEMPTS, lambda tries: attempt_rows(tries, tries), events, warehouse, every)
+    return _keep_sums(ATTEMPTS, lambda days: attempt_rows(days, days), events, warehouse, every)
 
 
 def keep_change_log(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the change log current, also the earlier days of an item that is published later."""
-    return _keep_sums(CHANGE_LOG, lambda tries: change_log_state(tries, tries), events, warehouse, every)
+    return _keep_sums(CHANGE_LOG, lambda days: change_log_state(days, days), events, warehouse, every)
 
 
 def keep_tick_metrics(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the counts behind the last-minute gauges of every tick current."""
-    return _keep_sums(TICK_METRICS, lambda tries: attempt_ticks(time_attempts(tries, tries)), events, warehouse, every)
+    return _keep_sums(TICK_METRICS, lambda days: attempt_ticks(time_attempts(days, days)), events, warehouse, every)
 
 
 def keep_calendar(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -81,10 +87,7 @@ def _keep_sums(
     every: str | None,
 ) -> StreamingQuery:
     """Keep a table as the sum of each item's ``contribution``, which is computed from the item's digest."""
-    history = warehouse[TableSpec(f"{spec.name}_history", _TRY, TRY_KEY, by_month("ts"), arrival=("arrival_seq",))]
-    digests = warehouse[
-        TableSpec(f"{spec.name}_digests", f"{ddl(_DIGEST)}, sign int", tuple(_DIGEST), by_month("ts"), add_up)
-    ]
+    history, digests = (warehouse[replace(each, name=f"{spec.name}_{each.name}")] for each in (_HISTORY, _DIGESTS))
     if not history.exists() and not warehouse[spec].is_empty():
         raise ValueError(f"{warehouse[spec].path} was filled by another job, whose rows this stream can't correct")
     history.create()

@@ -85,6 +85,17 @@ def test_cascade_forgets_a_replaced_event_and_leaves_other_months_unwritten(spar
     assert january_files() == before
 
 
+def test_cascade_keeps_a_media_kind_without_files_only_while_a_try_lists_it(spark, tmp_path, warehouse):
+    day = ns("2025-01-10")
+    data_dir = write_tables(
+        tmp_path, upload_events=[event(1, day, media={"spin": 0}), event(2, day, media={"video": 0})]
+    )
+    streams.stream_rollup_cascade(spark, data_dir, warehouse.root)
+    add_file(data_dir, "upload_events", [event(2, day, category_id=8), event(1, ns("2025-01-11"))])
+    [row] = records(streams.stream_rollup_cascade(spark, data_dir, warehouse.root))
+    assert (row["media"], row["categories"], row["observations"]) == ({"spin": 0}, {7: 1, 8: 1}, 3)
+
+
 def test_late_sample_withdraws_an_alert_with_a_hold_of_hours(spark, tmp_path, warehouse):
     breaches = [sample(second, 60) for second in range(0, 5 * 3600, 15)]
     data_dir = write_tables(

@@ -9,6 +9,9 @@ from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.keyed import lookup
 from shelfwatch.runtime import stage
 
+# Repeats of one URL compress so well that Spark can overlook their skew, so they are split this many ways.
+_SALTS = 64
+
 
 def host_failures(events: DataFrame) -> DataFrame:
     """Per media host: its URLs and links, and the tries, failure rate and sellers that use it.
@@ -47,14 +50,30 @@ def shared_groups(uploads: DataFrame) -> DataFrame:
     A URL links each of its items to the least of them. That connects the same items as all
     pairs would, with one edge per item even for a placeholder image that millions use.
     """
-    listings = stage(uploads.select("item_id", "company_id", F.map_keys("url_by_media").alias("urls")))
-    links = listings.select("item_id", F.explode("urls").alias("url"))
-    hubs = links.groupBy("url").agg(F.expr("min(item_id) AS hub"), F.expr("max(item_id) AS other")).where("hub < other")
-    edges = lookup(links, hubs, ["url"], "inner").select("item_id", "hub")
+    salt = F.expr(f"int(pmod(xxhash64(item_id, ts), {_SALTS})) AS salt")
+    listings = stage(uploads.select("item_id", "company_id", F.map_keys("url_by_media").alias("urls"), salt))
+    links = listings.select("item_id", "salt", F.explode("urls").alias("url"))
+    edges = lookup(links, _hubs(links), ["url", "salt"], "inner").select("item_id", "hub")
     members = connected_components(edges).toDF("item_id", "group_id")
-    sizes = (
+    # With their true size known, few groups are broadcast and a giant one is never shuffled.
+    sizes = stage(
         lookup(listings.select("item_id", "company_id"), members, ["item_id"], "inner")
         .groupBy("group_id")
         .agg(F.countDistinct("item_id").alias("group_items"), F.countDistinct("company_id").alias("group_sellers"))
     )
     return lookup(members, sizes, ["group_id"], "inner").select("item_id", "group_id", "group_items", "group_sellers")
+
+
+def _hubs(links: DataFrame) -> DataFrame:
+    """The least item of each shared URL, once for every salt that the URL occurs with."""
+    return (
+        links.groupBy("url")
+        .agg(
+            F.expr("min(item_id) AS hub"),
+            F.expr("max(item_id) AS other"),
+            F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
+        )
+        .where("hub < other")
+        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+        .where("getbit(salts, salt) = 1")
+    )

@@ -6,6 +6,7 @@ contracts the edges that it happens to hold, which usually ends the search much
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.keyed import lookup
-from shelfwatch.runtime import ship_package, stage
+from shelfwatch.runtime import Stager, ship_package, stage, staged, stages
 
 # A task contracts about this many edges at a time, which takes some 100 MB.
 EDGES_PER_BUFFER = 1_000_000
@@ -21,26 +22,32 @@ EDGES_PER_BUFFER = 1_000_000
 _EDGES = "node bigint, parent bigint"
 
 
-def connected_components(edges: DataFrame, edges_per_buffer: int = EDGES_PER_BUFFER) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_buffer: int = EDGES_PER_BUFFER, keep_result: Stager = stage
+) -> DataFrame:
     """Each ``node`` of a two-column edge list with its ``component``, the least id connected to it.
 
     Edges from a node to itself are ignored. An ``edges_per_buffer`` of 0 turns contraction off.
+    Each pass deletes the files of the one before; only the result stays, written by ``keep_result``.
     """
     ship_package()
 
-    def contracted(rows: DataFrame) -> DataFrame:
-        distinct = rows.distinct()
+    def contracted(rows: DataFrame, keep: Stager) -> DataFrame:
         if not edges_per_buffer:
-            return distinct
-        return distinct.mapInArrow(lambda batches: _contract(batches, edges_per_buffer), _EDGES)
-
-    links = stage(
-        contracted(edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
-    )
-    while not _is_flat(links):
-        links = stage(contracted(_small_star(stage(_large_star(links)))))
-    roots = links.selectExpr("parent AS node", "parent").distinct()
-    return links.union(roots).withColumnRenamed("parent", "component")
+            return rows.distinct()
+        distinct = keep(rows.distinct())
+        full_buffers = distinct.coalesce(distinct.count() // edges_per_buffer + 1)
+        return full_buffers.mapInArrow(lambda batches: _contract(batches, edges_per_buffer), _EDGES)
+
+    links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    with ExitStack() as current:
+        with stages() as keep:
+            links = current.enter_context(staged(contracted(links, keep)))
+        while not _is_flat(links):
+            with current.pop_all(), stages() as keep:
+                links = current.enter_context(staged(contracted(_small_star(keep(_large_star(links))), keep)))
+        roots = links.selectExpr("parent AS node", "parent").distinct()
+        return keep_result(links.union(roots).withColumnRenamed("parent", "component"))
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 # Two million keys of one or two numbers make a hash table of about 200 MB.
 BROADCAST_KEYS = 2_000_000
+# A salted join splits this many of the most frequent keys, so any other holds under 0.01% of the rows.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 128
+MAX_SALTS = 4096
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -80,6 +84,29 @@ def lookup(rows: DataFrame, values: DataFrame, key: Sequence[str], how: str = "l
     return joined.drop("_hash")
 
 
+def salted_join(
+    rows: DataFrame, values: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of a frequent key are dealt over many tasks.
+
+    That key's ``values`` are copied to each of them. ``counts`` holds the ``count`` of rows of at
+    least the frequent keys; without it ``rows`` is read a second time to count them.
+    """
+    counts = rows.groupBy(key).count() if counts is None else counts
+    hot = F.broadcast(
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), key)
+        .limit(HOT_KEYS)
+        .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt"))
+    copied = values.join(hot, key, "left").select(
+        *values.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def sharing(rows: DataFrame, *key: str, broadcast_limit: int = BROADCAST_KEYS) -> Narrowing:
     """A filter that keeps the rows of a large table whose key of numbers also occurs in ``rows``.
 

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 from typing import TypeVar
 
@@ -15,6 +15,7 @@ import shelfwatch
 from shelfwatch.sources.files import Files
 
 T = TypeVar("T")
+Stager = Callable[[DataFrame], DataFrame]
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -86,6 +87,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         Files(rows.sparkSession, folder).remove(folder)
 
 
+@contextmanager
+def stages() -> Iterator[Stager]:
+    """A ``stage`` function for one block; all that it staged is deleted afterwards."""
+    with ExitStack() as folders:
+        yield lambda rows: folders.enter_context(staged(rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for one block. Lineage stays, so lost partitions are computed again.

@@ -6,11 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwatch.operators.keyed import BROADCAST_KEYS
 from shelfwatch.runtime import ship_package
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
@@ -29,6 +30,44 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
 
 
+def with_spans_replaced(rows: DataFrame, spans: Column) -> DataFrame:
+    """Unpack ``packed`` rows, with each span (``start``, ``end``, ``replacement``) of the text replaced.
+
+    Spans may overlap, and a row whose ``spans`` are null stays as it is.
+    """
+    text = F.col("row.text")
+
+    def replaced(done: Column, span: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, span["start"].cast("int") - done["at"])
+        return F.struct(
+            F.concat(done["text"], between, span["replacement"]).alias("text"),
+            F.greatest(done["at"], span["end"].cast("int")).alias("at"),
+        )
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    rewritten = F.aggregate(
+        F.sort_array(spans), nothing, replaced, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1))
+    )
+    return rows.select(F.col("row").withField("text", F.coalesce(rewritten, text)).alias("row")).select("row.*")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count narrow rows, and mark them for broadcast if they are few, which spares the texts a shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def one_row_per(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """For each non-null ``key``, the row with the least ``content``, nulls last. Only repeats are shuffled."""
+    named = rows.where(F.col(key).isNotNull())
+    repeated = named.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
+        return named
+    repeated = broadcast_if_few(repeated)
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last(content)))
+    chosen = packed(named.join(repeated, key, "left_semi"), rank=rank).where("rank = 1").select("row.*")
+    return named.join(repeated, key, "left_anti").union(chosen).to(rows.schema)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import label_model
-from shelfwatch.llm.frames import identity, packed
+from shelfwatch.llm.frames import identity, packed, with_spans_replaced
 from shelfwatch.llm.span_kinds import KINDS, Kind
 from shelfwatch.runtime import stage, staged
 
@@ -56,24 +56,14 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFra
 
 def redact(docs: DataFrame, min_probability: float = 0.6) -> DataFrame:
     """The documents with every span of ``find_personal_data`` replaced by its kind, as in ``[email]``."""
-    text = F.col("row.text")
-    in_order = F.array_sort("spans", lambda left, right: F.signum(left["start"] - right["start"]).cast("int"))
 
-    def replaced(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"].cast("int") - done["at"])
+    def masked(span: Column) -> Column:
         return F.struct(
-            F.concat(done["text"], between, F.lit("["), span["kind"], F.lit("]")).alias("text"),
-            F.greatest(done["at"], span["end"].cast("int")).alias("at"),
+            span.start.alias("start"), span.end.alias("end"), F.format_string("[%s]", span.kind).alias("replacement")
         )
 
-    redacted = F.aggregate(
-        in_order,
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
-        replaced,
-        lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)),
-    )
     joined = packed(docs, doc=identity()).join(_spans(docs, min_probability), "doc", "left")
-    return joined.select(F.col("row").withField("text", F.coalesce(redacted, text)).alias("row")).select("row.*")
+    return with_spans_replaced(joined, F.transform("spans", masked))
 
 
 def label_candidates(docs: DataFrame) -> DataFrame:

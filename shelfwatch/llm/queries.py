@@ -5,7 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import language, mixing, personal_data, sharding, token_store, toxicity
+from shelfwatch.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    passages,
+    personal_data,
+    sharding,
+    token_store,
+    toxicity,
+)
+from shelfwatch.llm.similarity import Similarity
 from shelfwatch.llm.span_kinds import KINDS
 from shelfwatch.runtime import new_folder
 
@@ -25,6 +37,12 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds half of a benchmark item, in runs of four words or more in any order."""
+    docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark)
+
+
 def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's expected severity, on the scale of grades that the labels' ``toxic`` column uses."""
     docs = read_table(spark, sf_dir, "documents")
@@ -32,6 +50,20 @@ def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score_severity(docs, toxicity.fit_severity(docs, grades))
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked by sharing 85 percent of their three-word shingles."""
+    return near_duplicates.find_near_duplicates(read_table(spark, sf_dir, "documents"), Similarity(words=3, percent=85))
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to every hundredth, with the recall measured in calibration."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    index, queries = neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0")
+    calibration = neighbours.calibrate(index, queries)
+    found = neighbours.search(index, queries, calibration.leaf_visits)
+    return found.withColumn("calibrated_recall", F.lit(calibration.recall))
+
+
 def token_digests(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as a token store and read it back; see ``store_and_verify``."""
     return store_and_verify(read_table(spark, sf_dir, "documents"), output)
@@ -88,3 +120,8 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     guesses = language.identify_languages(docs, language.learn_dictionaries(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of fifty words or more that repeats an earlier document with at most one edit in five words."""
+    return passages.find_repeated_passages(read_table(spark, sf_dir, "documents"))

@@ -102,6 +102,10 @@ class Words(NamedTuple):
     starts: Runs
     ends: Runs
 
+    def characters(self, text: int, first: int, end: int) -> tuple[int, int]:
+        """The range of characters that a range of one text's words takes up."""
+        return int(self.starts.of(text)[first]), int(self.ends.of(text)[end - 1])
+
 
 def split_words(texts: Sequence[str | None], alphabet: Alphabet) -> Words:
     """Cut whole texts into words."""
@@ -139,3 +143,13 @@ def ngrams(words: Runs, length: int, short_whole: bool = False) -> Runs:
     for text in short.tolist():
         windows[words.bounds[text]], counts[text] = karp_rabin(words.of(text), sizes[text])[0], 1
     return Runs(mix(windows[ranges(words.bounds[:-1], counts)]), bounds_of(counts))
+
+
+def common_prefix(left: np.ndarray, right: np.ndarray) -> int:
+    """How many leading values two arrays share, in time proportional to that number."""
+    limit, done = min(len(left), len(right)), 0
+    while done < limit and left[done] == right[done]:
+        end = min(2 * done + 64, limit)
+        differs = left[done:end] != right[done:end]
+        done = done + int(differs.argmax()) if differs.any() else end
+    return done

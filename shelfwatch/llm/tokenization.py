@@ -1,13 +1,17 @@
 """Token ids from a ``tokenizers`` file, without encoding a frequent word more than once.
 
-A tokenizer that drops white space encodes a text as the ids of its words, one after the other.
-Spark therefore counts the corpus's distinct words and encodes each once. That yields the exact
-count of every id, and a lexicon in which tasks look up the common words. With any other tokenizer
-a whole text takes the place of a word.
+A tokenizer that drops white space and case, and splits off punctuation, encodes a text as the ids
+of its words, one after the other. Spark therefore counts the corpus's distinct words and encodes
+each once. That yields the exact count of every id, and a lexicon in which tasks look up the common
+words. With any other tokenizer a whole text takes the place of a word.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwatch.llm.frames import Columns, cuts, map_slices, slices
-from shelfwatch.llm.words import Runs
+from shelfwatch.llm.words import Runs, bounds_of
 
 # Words are counted and looked up in slices this large, so that each slice repeats many of them.
 SLICE_BYTES = 24 * 2**20
@@ -28,8 +32,10 @@ LEXICON_WORDS, LEXICON_WORD_BYTES = 2**20, 32
 
 _IDS = pa.list_(pa.int32())
 _SEPARATOR = "\x01"
-# Words that show whether a tokenizer looks across white space.
-_PROBE = ("It's", "12", "naïve,", "--", "of", "the", _SEPARATOR, "end.")
+# Punctuation that starts a word of its own after a letter.
+_PUNCTUATION = ".,;:!?#$%&*"
+# A text that shows whether a tokenizer can be applied word by word.
+_PROBE = f" It's 12\tNaïve,\v--\fOf\r\n\n  the {_SEPARATOR} " + "".join(f"end{mark}Yet " for mark in _PUNCTUATION)
 
 
 @dataclass(frozen=True)
@@ -45,16 +51,14 @@ class TokenizerFile:
         """Read a ``tokenizers`` JSON file."""
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
-        apart = [each for word in _PROBE for each in _ids(tokenizer, word)]
-        by_word = all(_ids(tokenizer, gap + gap.join(_PROBE) + gap) == apart for gap in (*" \t\n\v\f\r", " \n\n "))
-        return cls(definition, max(tokenizer.get_vocab().values()) + 1, by_word)
+        apart = _encode_words(tokenizer, _split(pa.array([_PROBE])).values, by_word=True)
+        by_word = apart.flatten().to_pylist() == _ids(tokenizer, _PROBE)
+        return cls(definition, max(tokenizer.get_vocab().values()) + 1, by_word and _added_tokens_survive(tokenizer))
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """The pieces of each text that can be encoded on their own. A null text is empty."""
         texts = texts.fill_null("").cast(pa.string())
-        if self.by_word:
-            return pc.ascii_split_whitespace(texts)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
+        return _split(texts) if self.by_word else pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
 
 
 class TextEncoder:
@@ -123,17 +127,48 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array, joinable: bool) -> pa.ListArray:
-    """The ids of each word. A call costs more than a word, so many are sent at once between separators."""
-    separator = _ids(tokenizer, _SEPARATOR)
-
-    def encode(some: list[str]) -> pa.ListArray:
-        if joinable and len(separator) == 1:
-            ids = np.array(_ids(tokenizer, f" {_SEPARATOR} ".join([*some, ""])), np.int32)
-            ends = np.flatnonzero(ids == separator[0])
-            if len(ends) == len(some):
-                return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-        return pa.array([_ids(tokenizer, word) for word in some], _IDS)
-
-    calls = cuts(pc.binary_length(words).to_numpy(), BYTES_PER_CALL)
-    return pa.concat_arrays([pa.array([], _IDS), *(encode(words[first:end].to_pylist()) for first, end in calls)])
+def _added_tokens_survive(tokenizer: Tokenizer) -> bool:
+    """Whether all tokens that are matched before any splitting are bracketed names, which ``_split`` leaves alone."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    return all(re.fullmatch(r"[<\[][\w|/]+[>\]]", each.content) for each in added)
+
+
+def _split(texts: pa.StringArray) -> pa.ListArray:
+    """Cut at ASCII white space and between an ASCII letter and punctuation, and lower leading ASCII capitals."""
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2], np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+    blank, small = (raw == ord(" ")) | (raw - ord("\t") < 5), raw - ord("a") < 26
+    begins = np.ones(len(raw) + 1, bool)
+    begins[1:-1] = blank[:-1] | small[:-1] & reduce(or_, (raw[1:] == ord(mark) for mark in _PUNCTUATION))
+    begins[edges] = True
+    begins[:-1] &= ~blank
+
+    data = raw.copy()
+    data[np.flatnonzero(begins[:-2] & (raw[:-1] - ord("A") < 26) & small[1:])] += ord("a") - ord("A")
+    data, starts = data[~blank], np.flatnonzero(begins[:-1][~blank])
+    offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    counts = [np.count_nonzero(begins[start:end]) for start, end in pairwise(edges.tolist())]
+    words = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data))
+    return pa.ListArray.from_arrays(bounds_of(counts), words)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array, by_word: bool) -> pa.ListArray:
+    """The ids of each word. One of only a to z needs no normalising or splitting, and goes straight to the model."""
+    if not by_word:
+        return pa.array([_ids(tokenizer, text) for text in words.to_pylist()], _IDS)
+    plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+    tokenize, others = tokenizer.model.tokenize, words.filter(~plain)
+    parts = [pa.array([[token.id for token in tokenize(word)] for word in words.filter(plain).to_pylist()], _IDS)]
+    for first, end in cuts(pc.binary_length(others).to_numpy(), BYTES_PER_CALL):
+        parts.append(_encode_together(tokenizer, others[first:end].to_pylist()))
+    return pa.concat_arrays(parts).take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """A call costs more than a word, so words are sent at once between separators, unless they hold one."""
+    ids = np.array(_ids(tokenizer, f" {_SEPARATOR} ".join([*words, ""])), np.int32)
+    ends = np.flatnonzero(np.isin(ids, _ids(tokenizer, _SEPARATOR)))
+    if len(ends) != len(words):
+        return pa.array([_ids(tokenizer, word) for word in words], _IDS)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))

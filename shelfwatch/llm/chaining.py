@@ -70,7 +70,8 @@ def chains(fragments: Sequence[Fragment], overlap: int = 0) -> list[list[Fragmen
     """
     ends = [(each.start + each.length - overlap, each.source_start + each.length - overlap) for each in fragments]
     source_ends = sorted(source_end for _, source_end in ends)
-    events = [(end, False, n) for n, (end, _) in enumerate(ends)] + [(f.start, True, n) for n, f in enumerate(fragments)]
+    events = [(end, False, n) for n, (end, _) in enumerate(ends)]
+    events += [(each.start, True, n) for n, each in enumerate(fragments)]
     tree, scores, previous = FenwickTree(len(fragments), (-np.inf, -1)), {}, {}
     for at, begins, n in sorted(events):
         if begins:

@@ -87,8 +87,8 @@ def rake(
     if not 0 < share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
     with stages() as keep:
-        counted = rows.groupBy(_cell(margins).alias("cell")).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens"))
-        cells = keep(counted.where("tokens > 0"))
+        tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
+        cells = keep(rows.groupBy(_cell(margins).alias("cell")).agg(tokens).where("tokens > 0"))
         count, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
         def gathered(table: DataFrame) -> DataFrame:

@@ -137,9 +137,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     in_order = Window.partitionBy("doc", "kind").orderBy("place")
-    return cut.withColumns(
-        {"end": F.sum(F.col("gap_length") + F.length("span")).over(in_order), "after": F.lead("gap_start").over(in_order)}
-    ).where("span IS NOT NULL")
+    end = F.sum(F.col("gap_length") + F.length("span")).over(in_order)
+    return cut.withColumns({"end": end, "after": F.lead("gap_start").over(in_order)}).where("span IS NOT NULL")
 
 
 def _votes(kind: Kind) -> Column:
@@ -150,7 +149,8 @@ def _votes(kind: Kind) -> Column:
         return text.rlike(pattern).cast("int") if pattern else F.lit(0)
 
     def announced(words: str | None) -> Column:
-        return found(before, words and rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+$")
+        two_more_words = r"(?:\P{L}++\p{L}++){0,2}\P{L}*+$"
+        return found(before, words and rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}}){two_more_words}")
 
     passed = kind.check(span) if kind.check else F.lit(None)
     votes = {

@@ -28,7 +28,8 @@ class Block(NamedTuple):
     stream: bytes
 
 
-BLOCK_FIELDS = "n_tokens bigint, lanes int, states binary, offsets array<bigint>, checksums array<bigint>, stream binary"
+BLOCK_FIELDS = """n_tokens bigint, lanes int, states binary, offsets array<bigint>, checksums array<bigint>,
+    stream binary"""
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:

@@ -40,14 +40,18 @@ def test_result_equals_tiling_every_pair(spark):
     for number, item in enumerate(items):
         pieces = np.array_split(edited(item, number % 5, number).split(), rng.randint(1, 7))
         rng.shuffle(pieces)
-        texts.append(" ".join(f"{prose(number + 100, 3)}. {' '.join(piece).upper()}," for piece in pieces[number % 3 :]))
+        filler = f", {prose(number + 100, 3)}. "
+        texts.append(filler.join(" ".join(piece).upper() for piece in pieces[number % 3 :]))
+
+    def coverage(item, text):
+        return sum(length for *_, length in brute_force_tiles(item.split(), plain_words(text), 4)) / len(item.split())
 
     expected = []
     for doc_id, text in enumerate(texts):
-        tiles = [brute_force_tiles(item.split(), plain_words(text), 4) for item in items]
-        shares = [sum(length for *_, length in each) / len(item.split()) for each, item in zip(tiles, items, strict=True)]
+        shares = [coverage(item, text) for item in items]
         leaked = sum(share >= 0.5 for share in shares)
-        expected.append((doc_id, leaked > 0, leaked, *((max(shares), int(np.argmax(shares))) if leaked else (0.0, None))))
+        best = (max(shares), int(np.argmax(shares))) if leaked else (0.0, None)
+        expected.append((doc_id, leaked > 0, leaked, *best))
     found = find_contamination(documents(spark, texts), table(spark, list(enumerate(items)), ITEMS))
     assert unordered(found.drop("tiles")) == unordered(expected)
     assert 5 < sum(row[1] for row in expected) < len(texts)

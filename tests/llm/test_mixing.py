@@ -49,7 +49,8 @@ def test_the_draw_meets_all_margins_although_a_cell_is_taken_whole(spark):
         shares = Counter()
         for row in drawn:
             shares[row[column]] += row.n_tokens / (0.45 * 60_000 * 45.5)
-        assert shares == pytest.approx({name: each / sum(weights.values()) for name, each in weights.items()}, abs=0.012)
+        wanted = {name: each / sum(weights.values()) for name, each in weights.items()}
+        assert shares == pytest.approx(wanted, abs=0.012)
 
 
 def test_a_level_with_too_few_tokens_is_taken_whole(spark):

@@ -58,7 +58,8 @@ def test_groups_equal_comparing_all_pairs(spark, length, percent, block_weight):
 def test_odd_rows(spark):
     long, other = prose(1, 120_000), prose(2, 30)
     rows = [(-5, long), (2**62, f"{long} end"), (1, other), (1, other), (2, other), (3, None), (3, "x"), (None, other)]
-    docs = with_clashing_columns(documents(spark, [*rows, (4, None), (5, None), (6, f"{long[:9000]} {prose(3, 9000)}")]))
+    rows += [(4, None), (5, None), (6, f"{long[:9000]} {prose(3, 9000)}")]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs.select("text", *(f"`{name}`" for name in docs.columns if name != "text")))
     assert sorted(kept.columns) == sorted(docs.columns)
     assert unordered(kept.selectExpr("doc_id", "length(text) = 1")) == unordered(

@@ -30,7 +30,8 @@ BASE = {
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     rng = random.Random(0)
-    parts = [*"@..--++  (😀é\n", "a@b.c", "x", "10", "007", "256", "1.2.3.4", "4111 1111 1111 1111", "+49 30 1234", "9" * 12]
+    parts = [*"@..--++  (😀é\n", "a@b.c", "x", "10", "007", "256", "1.2.3.4", "9" * 12]
+    parts += ["4111 1111 1111 1111", "+49 30 1234"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(1500)]
     found = {row.doc_id: row.spans for row in find_personal_data(documents(spark, texts)).collect()}
     for doc_id, text in enumerate(texts):

@@ -16,8 +16,10 @@ from shelfwatch.llm.frames import Columns, map_slices, per_text
 from shelfwatch.llm.label_model import sigmoid
 from shelfwatch.llm.words import alphanumeric, owners_of, split_words
 
-# A word becomes a feature if grades rise with it by this many standard errors.
+# A word becomes a feature if it makes a grade above the lowest more likely by this many standard errors.
 MIN_EVIDENCE = 3.0
+# A word's beginnings of these lengths count as words too, so that an insult is known in unseen inflections.
+STEMS = (3, 4, 5, 6)
 L1_PENALTY, L2_PENALTY = 0.5, 0.02
 STEPS, STEP_SIZE = 600, 0.2
 
@@ -52,7 +54,7 @@ class SeverityModel:
 def fit_severity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, max_words: int = 2048) -> SeverityModel:
     """Fit on at most ``max_labels`` of the ``labels`` (``doc_id``, integer ``grade``), drawn by hash.
 
-    Spark tests every word of those documents for a trend in the grade, and the ``max_words``
+    Spark tests whether each word of those documents raises the grade, and the ``max_words``
     strongest become features. Weights are never negative, so harmless text can't mask abuse.
     Labels with a null or without a document are ignored, and repeated ones count once. With
     fewer than two grades the model predicts the only one, or 0.
@@ -60,14 +62,14 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, m
     drawn = labels.select("doc_id", F.col("grade").cast("int")).dropna().distinct()
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "grade").limit(max_labels)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("grade", "text")
-    grades, mean, spread = sample.agg(F.collect_set("grade"), F.avg("grade"), F.stddev_pop("grade")).first()
-    grades = np.array(sorted(grades) or [0])
+    grades, counts = np.array(sorted(sample.groupBy("grade").count().collect()) or [(0, 0)]).T
     if len(grades) == 1:
         return SeverityModel(grades, np.empty(0), np.empty(0, np.uint64), np.empty(0))
 
-    vocabulary = _telling_words(sample, mean, spread, max_words)
+    vocabulary = _telling_words(sample, grades[0], 1 - counts[0] / counts.sum(), max_words)
     features, observed = _training_matrix(sample, vocabulary, max_labels)
-    weights, thresholds = _maximise_likelihood(features, np.searchsorted(grades, observed), len(vocabulary), len(grades))
+    levels = np.searchsorted(grades, observed)
+    weights, thresholds = _maximise_likelihood(features, levels, len(vocabulary), len(grades))
     return SeverityModel(grades, thresholds, vocabulary[weights > 0], weights[weights > 0])
 
 
@@ -93,19 +95,19 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return docs.select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")
 
 
-def _telling_words(sample: DataFrame, mean: float, spread: float, limit: int) -> np.ndarray:
-    """The sorted hashes of the words whose documents have the most clearly raised grades."""
+def _telling_words(sample: DataFrame, lowest: int, share: float, limit: int) -> np.ndarray:
+    """The sorted hashes of the words whose documents most clearly exceed the usual ``share`` above ``lowest``."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        present = split_words(batch["text"].to_pylist(), alphanumeric).hashes.distinct()
-        excess = (batch["grade"].to_numpy() - mean)[owners_of(present.bounds)]
+        present = split_words(batch["text"].to_pylist(), alphanumeric, STEMS).hashes.distinct()
+        excess = ((batch["grade"].to_numpy() > lowest) - share)[owners_of(present.bounds)]
         words, which, docs = np.unique(present.values, return_inverse=True, return_counts=True)
         return {"word": words.view(np.int64), "docs": docs, "excess": np.bincount(which, excess, len(words))}
 
     strongest = (
         map_slices(sample, tally, "word bigint, docs bigint, excess double")
         .groupBy("word")
-        .agg(F.round(F.sum("excess") / F.sqrt(F.sum("docs")) / spread, 6).alias("evidence"))
+        .agg(F.round(F.sum("excess") / F.sqrt(F.sum("docs") * float(share * (1 - share))), 6).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "word")
         .limit(limit)
@@ -114,7 +116,7 @@ def _telling_words(sample: DataFrame, mean: float, spread: float, limit: int) ->
 
 
 def _features(texts: list[str | None], vocabulary: np.ndarray) -> Features:
-    words = split_words(texts, alphanumeric).hashes
+    words = split_words(texts, alphanumeric, STEMS).hashes
     places = np.searchsorted(vocabulary, words.values)
     known = np.flatnonzero((places < len(vocabulary)) & (np.append(vocabulary, np.uint64(0))[places] == words.values))
     cells = np.stack([np.searchsorted(words.bounds, known, "right") - 1, places[known]])

@@ -107,17 +107,29 @@ class Words(NamedTuple):
         return int(self.starts.of(text)[first]), int(self.ends.of(text)[end - 1])
 
 
-def split_words(texts: Sequence[str | None], alphabet: Alphabet) -> Words:
-    """Cut whole texts into words."""
+def split_words(texts: Sequence[str | None], alphabet: Alphabet, stems: Sequence[int] = ()) -> Words:
+    """Cut whole texts into words.
+
+    With ``stems``, the hash of a word is followed by those of its beginnings of these lengths, as
+    far as they are shorter than the word. ``starts`` and ``ends`` still list each word once.
+    """
     codes, text_bounds = fold(texts, alphabet)
     inside = codes != 0
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
-    places = ranges(np.zeros_like(starts), ends - starts).view(np.uint64)
-    hashes = np.add.reduceat(mix(places << 32 | codes[inside]), bounds_of(ends - starts)[:-1])
-    bounds = np.searchsorted(starts, text_bounds)
+    lengths, bounds = ends - starts, np.searchsorted(starts, text_bounds)
+    places, first = ranges(np.zeros_like(starts), lengths).view(np.uint64), bounds_of(lengths)[:-1]
+    running = np.zeros(len(places) + 1, np.uint64)
+    np.cumsum(mix(places << 32 | codes[inside]), out=running[1:])
+
+    hashes = Runs(mix(running[first + lengths] - running[first]), bounds)
+    if stems:
+        cut = np.minimum(np.array(stems), lengths[:, None])
+        beginnings = mix(running[first[:, None] + cut] - running[first, None] + GOLDEN)
+        wanted = np.column_stack([lengths > 0, cut < lengths[:, None]]).ravel()
+        hashes = Runs(np.column_stack([hashes.values, beginnings]).ravel(), bounds * (len(stems) + 1)).where(wanted)
     origins = np.repeat(text_bounds[:-1], np.diff(bounds))
-    return Words(Runs(mix(hashes), bounds), Runs(starts - origins, bounds), Runs(ends - origins, bounds))
+    return Words(hashes, Runs(starts - origins, bounds), Runs(ends - origins, bounds))
 
 
 def karp_rabin(hashes: np.ndarray, length: int) -> np.ndarray:

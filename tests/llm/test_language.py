@@ -34,9 +34,12 @@ def test_odd_rows(spark, dictionaries):
     assert kept.columns == docs.columns and unordered(kept.select("doc_id", "text")) == unordered(rows[4:])
 
 
-def test_an_even_mixture_has_a_narrow_margin(spark, dictionaries):
-    docs = documents(spark, [f"{prose(1, 100)} {prose(2, 62, 'bb')}", prose(1, 100)])
-    assert [row.rejected for row in identify_languages(docs, dictionaries, min_margin=0.1).collect()] == [True, False]
+def test_mixtures_are_rejected_only_around_the_point_where_the_guess_turns(spark, dictionaries):
+    docs = documents(spark, [f"{prose(1, 100 - share)} {prose(2, share, 'bb')}" for share in range(101)])
+    found = identify_languages(docs, dictionaries, min_margin=0.05).orderBy("doc_id").collect()
+    verdicts = [None if row.rejected else row.lang_pred for row in found]
+    assert (verdicts[0], verdicts[-1]) == ("aa", "bb") and 0 < verdicts.count(None) < 30
+    assert verdicts.index(None) < verdicts.index("bb") and "aa" not in verdicts[verdicts.index("bb") :]
 
 
 def test_one_language_none_and_no_rows(spark, dictionaries):

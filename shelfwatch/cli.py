@@ -4,10 +4,12 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from shelfwatch.jobs import console, retention
+from shelfwatch.jobs import console, replay, retention
+from shelfwatch.operators.messages import encode
 from shelfwatch.plans import (
     alerts,
     attempts,
@@ -25,8 +27,9 @@ from shelfwatch.runtime import session
 from shelfwatch.sources import topic
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.rules import standard_rules
-from shelfwatch.sources.warehouse import MONITOR_TABLES, Warehouse
+from shelfwatch.sources.warehouse import MONITOR_TABLES, REPORT_TABLES, Warehouse
 from shelfwatch.streaming import live
+from shelfwatch.streaming.tables import STREAM_TABLES
 
 _PLAN_MODULES = (attempts, rollups, gauges, alerts, charts, messages, storage, quality, listings, streams, estimates)
 _OPTION_TYPES = {int: int, datetime: datetime.fromisoformat}
@@ -56,39 +59,63 @@ def _run(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Answer SQL over a warehouse's tables."""
-    _deliver(console.run_sql(_warehouse(options), options.text), options)
+    _deliver(console.run_sql(_warehouse(options, read_only=True), options.text), options)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Publish the queued tries of a folder's upload_requests table to the topic."""
+    encoded = encode(Inputs(session("shelfwatch"), options.data).read("upload_requests"))
+    if options.kafka:
+        topic.write_kafka(encoded, *options.kafka)
+    else:
+        topic.write_folder(encoded, options.topic_folder)
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Keep all tables, gauges and alerts current from the topic, until stopped."""
-    warehouse = _warehouse(options)
-    spark = warehouse.spark
+    spark = session("shelfwatch")
     if options.kafka:
         feed = topic.read_kafka(spark, *options.kafka)
+    elif options.topic_folder:
+        feed = topic.read_folder(spark, options.topic_folder)
     else:
         feed = Inputs(spark, options.data).stream("topic_messages")
     rules = Inputs(spark, options.rules).read("alert_rules") if options.rules else standard_rules(spark)
-    clock = live.wall_clock(spark)
-    live.watch(feed, clock, rules, warehouse, with_rollups=True, keep_days=options.keep_days).awaitTermination()
+    upkeep = {"keep_days": options.keep_days, "compact_every": options.compact_every}
+    live.watch(feed, live.wall_clock(spark), rules, _warehouse(options), **upkeep)
+    live.keep_tables(feed, _warehouse(options), options.rollups_every, **upkeep)
+    spark.streams.awaitAnyTermination()
+
+
+def _replay(options: argparse.Namespace) -> None:
+    """Recover the quarantined messages whose only fault is an integer in quotes."""
+    _deliver(replay.replay_quarantine(_warehouse(options)), options)
 
 
 def _expire(options: argparse.Namespace) -> None:
-    """Expire old facts or rollups, and report what went."""
+    """Expire old facts or rollups, and report what went and what stays on disk."""
+    warehouse = _warehouse(options)
     expire = {"facts": retention.expire_facts, "rollups": retention.expire_rollups}[options.tables]
-    _deliver(expire(_warehouse(options), options.as_of), options)
+    _deliver(expire(warehouse, options.as_of), options)
+    _print_leftovers(warehouse)
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite the monitor's tables as one stored row per key, and list the folders no longer in use."""
+    """Work the batches of stopped streams into their tables, and report what stays on disk."""
     warehouse = _warehouse(options)
-    for spec in MONITOR_TABLES:
-        warehouse[spec].compact()
-        for folder in warehouse[spec].versions.leftovers():
-            print(folder)
+    warehouse.compact(*MONITOR_TABLES, *REPORT_TABLES, *STREAM_TABLES)
+    _print_leftovers(warehouse)
+
 
+def _warehouse(options: argparse.Namespace, read_only: bool = False) -> Warehouse:
+    return Warehouse(session("shelfwatch"), options.warehouse, read_only)
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(session("shelfwatch"), options.warehouse)
+
+def _print_leftovers(warehouse: Warehouse) -> None:
+    leftovers = warehouse.leftovers()
+    print(f"{sum(leftovers.values())} bytes are no longer in any table. Removing these folders frees them:")
+    for folder, size in leftovers.items():
+        print(f"{size}\t{folder}")
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -130,18 +157,24 @@ def _parser() -> argparse.ArgumentParser:
         run.set_defaults(query=query)
         run.add_argument("--data", metavar="FOLDER", required=True, help="the folder of input tables")
         for each in _own_parameters(query):
-            run.add_argument(
-                f"--{each.name.replace('_', '-')}", type=_OPTION_TYPES.get(each.annotation, str), default=each.default
-            )
+            kind = _OPTION_TYPES.get((*get_args(each.annotation), each.annotation)[0], str)
+            run.add_argument(f"--{each.name.replace('_', '-')}", type=kind, default=each.default)
 
     command(_sql, stored, shown).add_argument("text")
 
-    watch = command(_watch, stored)
-    feed = watch.add_mutually_exclusive_group(required=True)
-    feed.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
+    publish, watch = command(_publish), command(_watch, stored)
+    target, feed = (each.add_mutually_exclusive_group(required=True) for each in (publish, watch))
+    for choice in (target, feed):
+        choice.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
+        choice.add_argument("--topic-folder", metavar="FOLDER", help="a folder that stands in for the topic")
+    publish.add_argument("--data", metavar="FOLDER", required=True, help="the folder of input tables")
     feed.add_argument("--data", metavar="FOLDER", help="follow the topic_messages table of this folder")
     watch.add_argument("--rules", metavar="FOLDER", help="use this folder's alert_rules table, not the standard rules")
     watch.add_argument("--keep-days", type=int, help="remove the raw facts of a day this long after its end")
+    watch.add_argument("--rollups-every", default="1 minute", metavar="INTERVAL", help="trigger of facts and rollups")
+    watch.add_argument("--compact-every", type=int, default=60, metavar="BATCHES", help="0 never compacts")
+
+    command(_replay, stored, shown)
 
     expire = command(_expire, stored, shown)
     expire.add_argument("tables", choices=["facts", "rollups"])

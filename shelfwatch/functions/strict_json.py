@@ -32,6 +32,18 @@ def parse_object(text: ColumnOrName, fields: str = "") -> Column:
     return let(parsed, unwrap)
 
 
+def number_as_written(text: ColumnOrName, field: str, parsed: Column) -> Column:
+    """A string ``field`` as ``parsed`` from ``text``, but with a fractional number in its own spelling.
+
+    ``from_json`` passes such a number through a double, which turns 12345678.5 into 1.23456785E7
+    and drops digits. Only a value that looks like that is sought in the text again.
+    """
+    literals = F.regexp_extract_all(text, F.lit(rf'"{field}"\s*:\s*(-?[0-9]+[.eE][0-9.eE+-]*)'))
+    rounded = F.btrim(parsed, F.lit('"')).try_cast("double")
+    written = F.try_element_at(F.filter(literals, lambda each: each.try_cast("double") == rounded), F.lit(-1))
+    return F.coalesce(F.when(parsed.rlike(r'\A(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z'), written), parsed)
+
+
 def last_per_key(mapping: Column) -> Column:
     """A map parsed from JSON, keeping only the last entry of a key that the text repeats."""
     keys = F.map_keys(mapping)

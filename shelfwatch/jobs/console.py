@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from shelfwatch.operators import change_log, seller_stats
-from shelfwatch.sources.warehouse import CHANGE_LOG, LONG_TERM, MONITOR_TABLES, MONTHLY, Warehouse
+from shelfwatch.sources.warehouse import CHANGE_LOG, LONG_TERM, MONITOR_TABLES, MONTHLY, REPORT_TABLES, Warehouse
 
 
 def register_tables(warehouse: Warehouse) -> None:
     """Make each stored table a temporary view of its name. One never written reads as empty."""
-    for spec in MONITOR_TABLES:
+    for spec in (*MONITOR_TABLES, *REPORT_TABLES):
         warehouse[spec].read().createOrReplaceTempView(spec.name)
 
 

@@ -9,28 +9,34 @@ from shelfwatch.functions.clock import DAY, HOUR, bucket_of, nanos, timestamp_of
 from shelfwatch.functions.columns import sums
 from shelfwatch.functions.market import segment_of
 from shelfwatch.operators import change_log, charts, control, gauges, seller_stats
-from shelfwatch.operators.keyed import stack
-from shelfwatch.runtime import together
-from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, LONG_TERM, STATUSES, UPLOADS, Warehouse
-
-# A point of a series lies at a time (bucket), at a category (label), or at both.
-PANELS = TableSpec(
-    "dashboard",
-    "panel string, series string, bucket timestamp, label string, value double",
-    ("panel", "series", "bucket", "label"),
-)
+from shelfwatch.operators.attempts import time_attempts
+from shelfwatch.operators.keyed import lookup, sharing, stack
+from shelfwatch.runtime import staged, together
+from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, LONG_TERM, PANELS, STATUSES, UPLOADS, Warehouse
 
 
 def refresh(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Recompute every panel from the stored tables and publish them together.
 
-    ``gauges`` and ``last_hour``, which is drawn per second, end at ``as_of``; the rest cover all history.
+    ``gauges`` and ``last_hour``, which is drawn per second, show what was known at ``as_of``. The
+    rest cover all history.
     """
-    uploads, attempts = warehouse[UPLOADS].read(), warehouse[ATTEMPTS].read()
-    last_hour = attempts.where(F.col("start_ns").between(nanos(as_of) - HOUR, nanos(as_of)))
+    attempts, known = warehouse[ATTEMPTS].read(), F.col("ts") <= nanos(as_of)
+    # Only the items with a later status need timing again, from their facts up to then.
+    with staged(warehouse[STATUSES].read().where(~known).select("item_id").distinct()) as moved_on:
+        their = sharing(moved_on, "item_id")
+        facts = (warehouse[spec].read(narrow=lambda rows: their(rows.where(known))) for spec in (UPLOADS, STATUSES))
+        with staged(time_attempts(*facts)) as timed_again:
+            then = stack(lookup(attempts, moved_on, ["item_id"], "left_anti"), timed_again)
+            warehouse[PANELS].overwrite(_panels(warehouse, attempts, then, as_of))
+    return warehouse[PANELS].read()
+
+
+def _panels(warehouse: Warehouse, attempts: DataFrame, attempts_then: DataFrame, as_of: datetime) -> DataFrame:
+    uploads = warehouse[UPLOADS].read()
+    last_hour = attempts_then.where(F.col("start_ns").between(nanos(as_of) - HOUR, nanos(as_of)))
     panels = {
-        "gauges": lambda: gauges.gauges_at(uploads, attempts, as_of).withColumnRenamed("eval_ts", "bucket"),
+        "gauges": lambda: gauges.gauges_at(uploads, attempts_then, as_of).withColumnRenamed("eval_ts", "bucket"),
         "last_hour": lambda: charts.throughput(last_hour, [1]).drop("width_seconds"),
         "segments": lambda: gauges.segment_summary(attempts).withColumnRenamed("segment", "label"),
         "throughput": lambda: charts.throughput(attempts, [3600]).drop("width_seconds"),
@@ -44,8 +50,7 @@ def refresh(warehouse: Warehouse, as_of: datetime) -> DataFrame:
         "months": lambda: _months(warehouse[LONG_TERM].read()),
     }
     drawn = together(warehouse.spark, *panels.values())
-    warehouse[PANELS].overwrite(stack(*map(_points, panels, drawn)))
-    return warehouse[PANELS].read()
+    return stack(*map(_points, panels, drawn))
 
 
 def _points(panel: str, rows: DataFrame) -> DataFrame:

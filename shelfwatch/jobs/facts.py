@@ -9,8 +9,8 @@ from shelfwatch.operators import messages
 from shelfwatch.operators.facts import ARRIVAL, TRY_KEY, UNSTORED_FIELDS, as_facts, current_facts
 from shelfwatch.operators.keyed import Narrowing
 from shelfwatch.runtime import cached, together
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import Table
-from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import REJECTED_MESSAGES, STATUSES, UPLOADS, Warehouse
 
 
@@ -51,10 +51,10 @@ def ingest(
 
 
 def overrule(table: Table, facts: DataFrame, narrow: Narrowing) -> None:
-    """Upsert one row per try into a fact table, in place of any stored row whenever that arrived.
+    """Add one row per try to a fact table, in place of any stored row whenever that arrived.
 
     A replacement takes over the stored row's place in the arrival order, and wins as the later write.
     """
     stored = table.read(table.partitions_of(facts), narrow).select(*TRY_KEY, F.struct(*ARRIVAL).alias("stored"))
     arrival = F.coalesce("stored", F.struct(*ARRIVAL))
-    table.upsert(facts.join(stored, list(TRY_KEY), "left").withColumns({name: arrival[name] for name in ARRIVAL}))
+    table.append(facts.join(stored, list(TRY_KEY), "left").withColumns({name: arrival[name] for name in ARRIVAL}))

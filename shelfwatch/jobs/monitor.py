@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import nanos, timestamp_of
-from shelfwatch.jobs import facts, rollups
+from shelfwatch.jobs import facts, retention, rollups
 from shelfwatch.operators import alerts, gauges
 from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.runtime import together
-from shelfwatch.sources.warehouse import (
-    METRICS,
-    MONITOR_TABLES,
-    REJECTED_MESSAGES,
-    STATUSES,
-    UPLOADS,
-    Warehouse,
-    partition_at,
-)
+from shelfwatch.sources.warehouse import METRICS, MONITOR_TABLES, STATUSES, UPLOADS, Warehouse, partition_at
 
 
 def record_gauges(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame, as_of: datetime) -> DataFrame:
@@ -30,7 +22,7 @@ def record_gauges(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame,
     known = F.col("ts") <= now
     attempts = time_attempts(uploads.where(known), statuses.where(known))
     metrics = warehouse[METRICS]
-    metrics.upsert(gauges.as_samples(gauges.gauges_at(uploads, attempts, as_of)))
+    metrics.merge(gauges.as_samples(gauges.gauges_at(uploads, attempts, as_of)))
     return metrics.conform(
         metrics.read([partition_at(METRICS, now)]).where(F.col("eval_ts") == timestamp_of(F.lit(now)))
     )
@@ -40,11 +32,12 @@ def run_monitor(messages: DataFrame, rules: DataFrame, warehouse: Warehouse, as_
     """Take topic messages through facts and rollups to the gauges and the rules they breach.
 
     Every step replaces by key or by period, so a repeated or restarted run ends in the same tables.
+    A warehouse whose facts have expired is refused before anything is written.
     """
+    retention.require_whole_history(warehouse)
     for spec in MONITOR_TABLES:
         warehouse[spec].create()
     facts.ingest(warehouse, messages)
-    together(warehouse.spark, *(warehouse[spec].compact for spec in (UPLOADS, STATUSES, REJECTED_MESSAGES)))
     _, samples = together(
         warehouse.spark,
         lambda: rollups.rebuild(warehouse),

@@ -1,14 +1,13 @@
 """Folding a new load into stored tables, and reporting what it changed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwatch.jobs.facts import overrule
 from shelfwatch.jobs.rollups import attempt_rows
 from shelfwatch.operators.attempts import describe_changes
 from shelfwatch.operators.facts import current_facts
-from shelfwatch.operators.keyed import corrections, sharing
-from shelfwatch.runtime import cached, checkpoint, together
+from shelfwatch.operators.keyed import corrections, latest, sharing
+from shelfwatch.runtime import cached, checkpoint, stage, together
 from shelfwatch.sources.warehouse import ATTEMPTS, ITEM_STATS, STATUSES, UPLOADS, Warehouse
 
 
@@ -16,7 +15,7 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Let ``events`` replace the stored facts of their tries, and return the attempts that changed.
 
     Only the touched items are timed again, and only their differences from the stored attempts
-    are written. Running it again, after success or a stop, therefore ends in the same tables.
+    are written, as pending batches. Running it again, after success or a stop, ends in the same tables.
     """
     uploads, statuses, attempts = warehouse[UPLOADS], warehouse[STATUSES], warehouse[ATTEMPTS]
     with cached(current_facts(events)) as facts:
@@ -25,7 +24,7 @@ def merge_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
         stored = attempts.conform(attempts.read(narrow=touched))
         restated = attempts.conform(attempt_rows(uploads.read(narrow=touched), statuses.read(narrow=touched)))
         changes = checkpoint(corrections(stored, restated, ATTEMPTS.key))
-    attempts.upsert(changes)
+    attempts.append(changes)
     return describe_changes(changes)
 
 
@@ -35,9 +34,10 @@ def upsert_item_stats(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     Only the buckets that are written to are rewritten, and the old ones stand until then.
     """
     table = warehouse[ITEM_STATS]
-    before = table.read().selectExpr("item_id", "arrival_seq AS stored_seq")
-    table.merge(writes)
-    change = F.expr(
-        "CASE WHEN stored_seq IS NULL THEN 'inserted' WHEN stored_seq < arrival_seq THEN 'updated' ELSE 'kept' END"
-    )
-    return table.read().join(before, "item_id", "left").select("item_id", "stat", "bucket", change.alias("change"))
+    with cached(latest(writes, ITEM_STATS.key)) as newest:
+        stored = table.read(table.partitions_of(newest)).selectExpr("item_id", "arrival_seq AS stored_seq")
+        winners = newest.join(stored, "item_id", "left").where("stored_seq IS NULL OR stored_seq < arrival_seq")
+        changes = stage(winners.selectExpr("item_id", "if(stored_seq IS NULL, 'inserted', 'updated') AS change"))
+        table.merge(newest.join(changes, "item_id", "left_semi"))
+    marked = table.read().join(changes, "item_id", "left")
+    return marked.selectExpr("item_id", "stat", "bucket", "coalesce(change, 'kept') AS change")

@@ -21,6 +21,23 @@ FACT_LIFETIME = DAY
 # How many calendar months a rollup row lives, counted from the start of its month.
 ROLLUP_MONTHS = {MONTHLY: 1, LONG_TERM: 12}
 
+_HORIZON = "facts_expired_through"
+
+
+def require_whole_history(warehouse: Warehouse) -> None:
+    """Raise if facts have expired, since rollups built from the rest would silently lose their history."""
+    if (horizon := warehouse.mark(_HORIZON).read()) is not None:
+        raise ValueError(
+            f"the facts in {warehouse.root} have expired through {date_at(horizon)}, so its rollups can't be rebuilt;"
+            " use a new warehouse, or a stream with keep_days, which maintains rollups while facts expire"
+        )
+
+
+def remove_facts_through(warehouse: Warehouse, last_ns: int) -> None:
+    """Note the horizon, then remove the uploads and statuses up to it."""
+    warehouse.mark(_HORIZON).advance(last_ns)
+    together(warehouse.spark, *(partial(expire_through, warehouse[spec], last_ns) for spec in (UPLOADS, STATUSES)))
+
 
 def expire_through(table: Table, last_ns: int) -> None:
     """Remove the rows whose ``ts`` is at or before ``last_ns``.
@@ -34,9 +51,9 @@ def expire_through(table: Table, last_ns: int) -> None:
         table.replace_partitions(straddling.where(F.col("ts") > last_ns), [boundary])
 
 
-def expire_months(table: Table, as_of: datetime, months: int) -> None:
-    """Remove the months that started ``months`` calendar months or longer before ``as_of``."""
-    today = date_at(nanos(as_of))
+def expire_months(table: Table, now_ns: int, months: int) -> None:
+    """Remove the months that started ``months`` calendar months or longer before ``now_ns``."""
+    today = date_at(now_ns)
     age = {each: (today.year - each // 100) * 12 + today.month - each % 100 for each in table.partitions()}
     table.drop_partitions(each for each in age if age[each] >= months)
 
@@ -44,32 +61,29 @@ def expire_months(table: Table, as_of: datetime, months: int) -> None:
 def expire_facts(warehouse: Warehouse, as_of: datetime, lifetime: int = FACT_LIFETIME) -> DataFrame:
     """Remove the uploads and statuses that are ``lifetime`` old, and count each day's losses."""
     tables = {"item_uploads": warehouse[UPLOADS], "item_statuses": warehouse[STATUSES]}
-    report = _expire(
-        warehouse, tables, day_of("ts").alias("day"), lambda table: expire_through(table, nanos(as_of) - lifetime)
-    )
+    remove = partial(remove_facts_through, warehouse, nanos(as_of) - lifetime)
+    report = _counting(tables, day_of("ts").alias("day"), remove)
     return report.withColumn("rows_removed", F.expr("rows_before - rows_kept"))
 
 
 def expire_rollups(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Remove the monthly and long-term rows that have had their time, and count each month's."""
+
+    def remove() -> None:
+        for spec, months in ROLLUP_MONTHS.items():
+            expire_months(warehouse[spec], nanos(as_of), months)
+
     tables = {spec.name: warehouse[spec] for spec in ROLLUP_MONTHS}
-    return _expire(
-        warehouse,
-        tables,
-        month_of("ts").alias("month"),
-        lambda table: expire_months(table, as_of, ROLLUP_MONTHS[table.spec]),
-        lambda rows: rows.select(*LONG_TERM.key).distinct(),
-    )
+    return _counting(tables, month_of("ts").alias("month"), remove, lambda rows: rows.select(*LONG_TERM.key).distinct())
 
 
-def _expire(
-    warehouse: Warehouse,
+def _counting(
     tables: Mapping[str, Table],
     period: Column,
-    expire: Callable[[Table], None],
+    remove: Callable[[], None],
     counted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Expire the tables side by side, counting their stored rows per period before and after."""
+    """Call ``remove``, and count the tables' stored rows per period before and after."""
 
     def census(name: str) -> DataFrame:
         rows = stack(
@@ -78,7 +92,5 @@ def _expire(
         return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
     before = checkpoint(census("rows_before"))
-    together(warehouse.spark, *(partial(expire, table) for table in tables.values()))
-    for table in tables.values():
-        table.versions.sweep(grace_seconds=0)
+    remove()
     return before.join(census("rows_kept"), before.columns[:2], "left").fillna(0, "rows_kept")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.jobs.retention import require_whole_history
 from shelfwatch.operators import seller_stats
+from shelfwatch.operators.activity import daily_activity, stand_in_statuses, stand_in_uploads
 from shelfwatch.operators.attempts import time_attempts
 from shelfwatch.operators.change_log import change_log_state
-from shelfwatch.runtime import together
+from shelfwatch.runtime import staged, together
 from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, LONG_TERM, MONTHLY, STATUSES, UPLOADS, Warehouse
 
 
@@ -15,6 +17,21 @@ def attempt_rows(uploads: DataFrame, statuses: DataFrame) -> DataFrame:
     return time_attempts(uploads, statuses).withColumn("sign", F.lit(1))
 
 
+def attempts_of(activity: DataFrame, horizon_days: int | None = None) -> DataFrame:
+    """The attempts of the items whose whole activity this is, knowing outcomes only so many days ahead."""
+    return attempt_rows(stand_in_uploads(activity), stand_in_statuses(activity, horizon_days))
+
+
+def change_log_of(activity: DataFrame, horizon_days: int | None = None) -> DataFrame:
+    """Like ``attempts_of``, for the change-log state."""
+    return change_log_state(stand_in_uploads(activity), stand_in_statuses(activity, horizon_days))
+
+
+def monthly_of(activity: DataFrame, horizon_days: int | None = None) -> DataFrame:
+    """Like ``attempts_of``, for the monthly state."""
+    return seller_stats.monthly_state(activity, attempts_of(activity, horizon_days))
+
+
 def build_attempts(warehouse: Warehouse, uploads: DataFrame, statuses: DataFrame) -> DataFrame:
     """Write the attempt table and return it."""
     warehouse[ATTEMPTS].overwrite(attempt_rows(uploads, statuses))
@@ -39,17 +56,18 @@ def build_change_log(warehouse: Warehouse, uploads: DataFrame, statuses: DataFra
     return warehouse[CHANGE_LOG].read()
 
 
-def rebuild(warehouse: Warehouse) -> None:
-    """Build all four derived tables from the stored facts, which must not have been expired."""
-    uploads, statuses = warehouse[UPLOADS].read(), warehouse[STATUSES].read()
+def rebuild(warehouse: Warehouse, horizon_days: int | None = None) -> None:
+    """Build all four derived tables in one pass over the stored facts. Refuses if any have expired."""
+    require_whole_history(warehouse)
+    with staged(daily_activity(warehouse[UPLOADS].read(), warehouse[STATUSES].read())) as activity:
 
-    def seller_tables() -> None:
-        build_monthly(warehouse, uploads, statuses)
-        build_long_term(warehouse)
+        def seller_tables() -> None:
+            warehouse[MONTHLY].replace_partitions(monthly_of(activity, horizon_days))
+            build_long_term(warehouse)
 
-    together(
-        warehouse.spark,
-        seller_tables,
-        lambda: build_attempts(warehouse, uploads, statuses),
-        lambda: build_change_log(warehouse, uploads, statuses),
-    )
+        together(
+            warehouse.spark,
+            seller_tables,
+            lambda: warehouse[ATTEMPTS].overwrite(attempts_of(activity)),
+            lambda: warehouse[CHANGE_LOG].replace_partitions(change_log_of(activity, horizon_days)),
+        )

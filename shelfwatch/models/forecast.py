@@ -1,4 +1,4 @@
-"""A week of hourly upload volume, from the daily and weekly rhythm of the weeks before.
+"""A week of hourly upload volume, from the daily and weekly rhythm of all days before.
 
 The forecast is the typical shape of a day, scaled to the typical level of each weekday. Both
 come from medians, so an outage or a burst in the past leaves no echo in the baseline.
@@ -20,12 +20,15 @@ def hourly_counts(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy(div("ts", HOUR).alias("hour")).agg(F.count("*").alias("uploads"))
 
 
-def fit(counts: DataFrame, cutoff: datetime, weeks: int = 4) -> DataFrame:
-    """The expected uploads for each ``weekday`` and ``hour_of_day``, from the hours before ``cutoff``."""
-    end = _hour_of(cutoff)
-    history = counts.where(F.col("hour") < end)
-    # Hours from before the very first upload are unknown, not empty.
-    hours = _on_grid(history, end - weeks * WEEK_HOURS, end).where(F.col("hour") >= history.agg(F.min("hour")).scalar())
+def fit(counts: DataFrame, cutoff: datetime) -> DataFrame:
+    """The expected uploads for each ``weekday`` and ``hour_of_day``, from all hours before ``cutoff``.
+
+    An empty hour counts as 0 on a day with uploads. A day without any is a gap in the records.
+    """
+    earlier = F.col("hour") < _hour_of(cutoff)
+    history = counts.where(earlier)
+    days = history.selectExpr("hour - hour % 24 AS midnight").distinct()
+    hours = _on_grid(history, days.selectExpr("explode(sequence(midnight, midnight + 23)) AS hour").where(earlier))
     one_day = Window.partitionBy("weekday")
     level = F.try_divide(F.sum("typical").over(one_day), F.sum("shape").over(one_day))
     shape = hours.groupBy("hour_of_day").agg(F.median("uploads").alias("shape"))
@@ -42,7 +45,7 @@ def predict(model: DataFrame, counts: DataFrame, cutoff: datetime) -> DataFrame:
     """The week from ``cutoff``, hour by hour, with the actual uploads beside the forecast."""
     first = _hour_of(cutoff)
     return (
-        _on_grid(counts, first, first + WEEK_HOURS)
+        _on_grid(counts, counts.sparkSession.range(first, first + WEEK_HOURS, numPartitions=1).toDF("hour"))
         .join(model, ["weekday", "hour_of_day"], "left")
         .select(
             period_start("hour", HOUR).alias("bucket"),
@@ -59,9 +62,8 @@ def _hour_of(cutoff: datetime) -> int:
     return hour
 
 
-def _on_grid(counts: DataFrame, first: int, end: int) -> DataFrame:
-    """Every hour of a period with its uploads, 0 for an empty one."""
-    grid = counts.sparkSession.range(first, end, numPartitions=1).toDF("hour")
+def _on_grid(counts: DataFrame, grid: DataFrame) -> DataFrame:
+    """Every ``hour`` of the grid with its uploads, 0 for an empty one."""
     return grid.join(counts, "hour", "left").selectExpr(
         "hour", "hour div 24 % 7 AS weekday", "hour % 24 AS hour_of_day", "coalesce(uploads, 0) AS uploads"
     )

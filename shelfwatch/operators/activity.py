@@ -55,7 +55,36 @@ def stand_in_uploads(activity: DataFrame) -> DataFrame:
     return activity.where("company_id IS NOT NULL").withColumnRenamed("first_ts", "ts")
 
 
-def stand_in_statuses(activity: DataFrame) -> DataFrame:
-    """As few statuses as tell whether each item was ever created or failed, and when it was last published."""
+def stand_in_statuses(activity: DataFrame, horizon_days: int | None = None) -> DataFrame:
+    """As few statuses as tell whether each item was ever created or failed, and when it was last published.
+
+    With a horizon there are such statuses for each day of the item, ``seen_from``, and they cover
+    its tries up to ``horizon_days`` after that day.
+    """
     outcomes = "stack(2, true, created_up_ts, false, failed_up_ts) AS (is_created, up_ts)"
-    return activity.selectExpr("item_id", "first_ts AS ts", outcomes).where("up_ts IS NOT NULL")
+    if horizon_days is None:
+        return activity.selectExpr("item_id", "first_ts AS ts", outcomes).where("up_ts IS NOT NULL")
+    times = ("created_up_ts", "failed_up_ts")
+    reach = f"PARTITION BY item_id ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND {horizon_days} FOLLOWING"
+    return (
+        activity.groupBy("item_id", "day")
+        .agg(F.min("first_ts").alias("ts"), *(F.max(name).alias(name) for name in times))
+        .withColumns({name: F.expr(f"max({name}) OVER ({reach})") for name in times})
+        .selectExpr("item_id", "day AS seen_from", "ts", outcomes)
+        .where("up_ts IS NOT NULL")
+    )
+
+
+def folded(activity: DataFrame) -> DataFrame:
+    """One row per attempt and month that still times the attempts, but counts no tries."""
+    unused = {"category_id": None, "media_kind": None, "attempt_day": None}
+    counts = dict.fromkeys(("tries", "created_tries", "files", "observers"), 0)
+    return (
+        activity.groupBy("item_id", "company_id", "country", "origin", F.trunc("day", "month"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("day", "first_ts")),
+            *(F.max(name).alias(name) for name in ("created_up_ts", "failed_up_ts")),
+        )
+        .withColumns({name: F.lit(value) for name, value in (unused | counts).items()})
+        .select(*ACTIVITY_KEY, *ACTIVITY_MEASURES)
+    )

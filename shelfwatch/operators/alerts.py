@@ -110,6 +110,14 @@ def fired(runs: DataFrame, by: Sequence[str] = PER_DEPLOYMENT) -> DataFrame:
     return runs.groupBy("alert", *by, "active_since").agg(*_run_times()).where("fired_at IS NOT NULL")
 
 
+def last_evaluations(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule in every deployment with a sample, and when its metric was last sampled there, if ever."""
+    newest = samples.groupBy(*PER_DEPLOYMENT, "metric").agg(F.max("eval_ts").alias("last_eval_ts"))
+    all_rules = rules.agg(F.collect_list(F.struct(*rules.columns))).scalar()
+    watched = newest.select(*PER_DEPLOYMENT).distinct().withColumn("rules", all_rules)
+    return watched.select(*PER_DEPLOYMENT, F.inline("rules")).join(newest, [*PER_DEPLOYMENT, "metric"], "left")
+
+
 def episodes(runs: DataFrame, by: Sequence[str] = PER_DEPLOYMENT) -> DataFrame:
     """One row per run: when it began and fired, its extremes, and how it ended."""
     next_ts = F.max_by("next_ts", "eval_ts")

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import MICROSECOND, SECOND, bucket_of
+from shelfwatch.functions.clock import MICROSECOND, SECOND, bucket_of, day_of
 from shelfwatch.operators.keyed import add_up, lookup
 
 ATTEMPT_KEY = ("item_id", "company_id", "country", "origin")
@@ -24,9 +24,9 @@ def attempt_starts(uploads: DataFrame, *also_by: str) -> DataFrame:
     return uploads.groupBy(*also_by, *ATTEMPT_KEY).agg(F.expr("min(ts) AS start_ns"), F.expr("count(*) AS tries"))
 
 
-def item_outcomes(statuses: DataFrame) -> DataFrame:
+def item_outcomes(statuses: DataFrame, *also_by: str) -> DataFrame:
     """All that its statuses say about an item, in one row. Unused columns are never computed."""
-    return statuses.groupBy("item_id").agg(
+    return statuses.groupBy("item_id", *also_by).agg(
         F.expr("bool_or(is_created) AS ever_created"),
         F.expr("bool_or(NOT is_created) AS ever_failed"),
         F.expr("min_by(is_created, ts) AS first_created"),
@@ -36,6 +36,14 @@ def item_outcomes(statuses: DataFrame) -> DataFrame:
     )
 
 
+def with_outcomes(rows: DataFrame, ns: str, statuses: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``item_outcomes``. Statuses that name a day ``seen_from`` count only for rows whose ``ns`` is on it."""
+    if "seen_from" not in statuses.columns:
+        return lookup(rows, item_outcomes(statuses), ["item_id"], how)
+    dated = rows.withColumn("seen_from", day_of(ns))
+    return lookup(dated, item_outcomes(statuses, "seen_from"), ["item_id", "seen_from"], how)
+
+
 def time_attempts(
     uploads: DataFrame,
     statuses: DataFrame,
@@ -57,7 +65,7 @@ def time_attempts(
         starts = attempt_starts(uploads)
     is_created = f"coalesce({_OUTCOMES[outcome]}, false)"
     full_ns = f"if({is_created}, greatest(published_ns - start_ns, 0), 0)"
-    return lookup(starts, item_outcomes(statuses), ["item_id"]).selectExpr(
+    return with_outcomes(starts, "start_ns", statuses).selectExpr(
         *starts.columns,
         "created_ns",
         f"timestamp_micros(start_ns div {MICROSECOND}) AS date_create",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, day_of, month_of
 from shelfwatch.functions.columns import div, map_of, sums
-from shelfwatch.operators.attempts import item_outcomes
-from shelfwatch.operators.keyed import gathered, lookup
+from shelfwatch.operators.attempts import with_outcomes
+from shelfwatch.operators.keyed import gathered
 
 SELLER_DAY = ("ts", "company_id", "country")
 STATE_KEY = ("company_id", "ts", "country", "origin", "item_id")
@@ -26,7 +26,7 @@ _ITEM_COUNTS = (
 def change_log_state(uploads: DataFrame, statuses: DataFrame) -> DataFrame:
     """State rows for the current uploads whose item has a status, on whichever day."""
     listings = uploads.withColumn("ts", div("ts", DAY) * DAY).select(*STATE_KEY).distinct()
-    return lookup(listings, item_outcomes(statuses), ["item_id"], "inner").selectExpr(
+    return with_outcomes(listings, "ts", statuses, "inner").selectExpr(
         *STATE_KEY, "1L AS listed", "bigint(ever_created) AS created", "bigint(ever_failed) AS tried"
     )
 

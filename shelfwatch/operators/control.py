@@ -1,6 +1,8 @@
 """Statistical process control: three-sigma limits for latency and failure rate."""
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import accumulate
 
 import pandas as pd
@@ -11,7 +13,7 @@ from shelfwatch.functions import health, moments
 from shelfwatch.functions.clock import HOUR, bucket_of
 from shelfwatch.functions.columns import percent
 from shelfwatch.operators.attempts import ATTEMPT_KEY
-from shelfwatch.runtime import checkpoint, ship_package, stage
+from shelfwatch.runtime import checkpoint, ship_package, stage, staged
 
 # An origin with at most this many distinct times, a few megabytes, is trimmed within one task.
 TIMES_PER_TASK = 500_000
@@ -64,12 +66,16 @@ def trimmed_limits(attempts: DataFrame, times_per_task: int = TIMES_PER_TASK) ->
     job until it is stable or has shrunk to ``times_per_task`` entries, and a task finishes it.
     """
     ship_package()
-    histogram = stage(attempts.where("is_created").groupBy("origin", "attempt").agg(F.count("*").alias("weight")))
-    kept, large = _trim_large(histogram.withColumn("trims", F.lit(0)), times_per_task)
-    small = kept.join(large, "origin", "left_anti").groupBy("origin").applyInPandas(_trim, _KEPT)
-    left = _sums(small.unionByName(kept.join(large, "origin", "left_semi")))
     mean, deviation = moments.mean("kept", "total"), moments.deviation("kept", "total", "squares")
-    return left.join(histogram.groupBy("origin").agg(F.sum("weight").alias("n")), "origin").selectExpr(
+    weights = attempts.where("is_created").groupBy("origin", "attempt").agg(F.count("*").alias("weight"))
+    with (
+        staged(weights) as histogram,
+        _trimmed_large(histogram.withColumn("trims", F.lit(0)), times_per_task) as (kept, large),
+    ):
+        small = kept.join(large, "origin", "left_anti").groupBy("origin").applyInPandas(_trim, _KEPT)
+        left = _sums(small.unionByName(kept.join(large, "origin", "left_semi")))
+        origins = stage(left.join(histogram.groupBy("origin").agg(F.sum("weight").alias("n")), "origin"))
+    return origins.selectExpr(
         "origin",
         "n",
         "kept",
@@ -80,18 +86,26 @@ def trimmed_limits(attempts: DataFrame, times_per_task: int = TIMES_PER_TASK) ->
     )
 
 
-def _trim_large(kept: DataFrame, times_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Trim in Spark jobs until every origin is small or stable. Return the histogram and the large origins."""
-    while True:
-        large = checkpoint(_limits(kept, times_per_task))
-        unstable = large.where("least < low OR greatest > high").select("origin", "low", "high")
-        if unstable.isEmpty():
-            return kept, large
-        kept = stage(
-            kept.join(unstable, "origin", "left")
-            .where("low IS NULL OR attempt BETWEEN low AND high")
-            .selectExpr("origin", "attempt", "weight", "trims + int(low IS NOT NULL) AS trims")
-        )
+@contextmanager
+def _trimmed_large(kept: DataFrame, times_per_task: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Trim in Spark jobs until every origin is small or stable. Give the histogram and the large origins.
+
+    Each step deletes the files of the one before.
+    """
+    with ExitStack() as step:
+        while True:
+            large = step.enter_context(staged(_limits(kept, times_per_task)))
+            unstable = large.where("least < low OR greatest > high").select("origin", "low", "high")
+            if unstable.isEmpty():
+                break
+            trimmed = (
+                kept.join(unstable, "origin", "left")
+                .where("low IS NULL OR attempt BETWEEN low AND high")
+                .selectExpr("origin", "attempt", "weight", "trims + int(low IS NOT NULL) AS trims")
+            )
+            with step.pop_all():
+                kept = step.enter_context(staged(trimmed))
+        yield kept, large
 
 
 def _sums(kept: DataFrame) -> DataFrame:

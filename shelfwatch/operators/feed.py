@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import HOUR, MINUTE, period_number, seconds_between, utc_date
+from shelfwatch.functions.clock import HOUR, period_number, seconds_between, utc_date
 from shelfwatch.operators.keyed import stack
 from shelfwatch.operators.running import last, peak, with_earlier
 
 FEED = "listing_feed"
 PARTITION = ("topic", "partition_id")
 
-# No task sorts more of one partition than about a million offsets or ten minutes of messages.
+# No task sorts more of one partition than about a million offsets.
 _OFFSET_CHUNK_BITS = 20
-_MESSAGE_CHUNK = 10 * MINUTE
 
 
 def progress(messages: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def lag(snapshots: DataFrame, messages: DataFrame, source_table: str = FEED) ->
         .agg(F.expr("max(current_offset) AS current_offset"), F.expr("max(msg_offset) AS msg_offset"))
     )
     return (
-        with_earlier(timeline, PARTITION, "at", period_number("at", _MESSAGE_CHUNK), appended=peak("msg_offset"))
+        with_earlier(timeline, PARTITION, "at", appended=peak("msg_offset"))
         .where("current_offset IS NOT NULL")
         .selectExpr(
             *PARTITION, "at AS last_poll_time", "current_offset", "greatest(appended, msg_offset) + 1 AS end_offset"

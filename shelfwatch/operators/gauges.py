@@ -21,6 +21,7 @@ from shelfwatch.operators.keyed import stack
 
 GAUGE_STEP = 10 * SECOND
 RECENT = MINUTE
+UNLABELLED = ("unique_sellers", *health.LATENCY_GAUGES, "failure_rate")
 
 
 def gauges_at(
@@ -58,9 +59,8 @@ def gauges_at(
 
 def as_samples(gauges: DataFrame) -> DataFrame:
     """Rows of gauges as a labelled time series: ``eval_ts``, ``metric``, ``segment``, ``value``."""
-    unlabelled = ("unique_sellers", *health.LATENCY_GAUGES, "failure_rate")
     samples = [
-        *(f"('{name}', string(NULL), double({name}))" for name in unlabelled),
+        *(f"('{name}', string(NULL), double({name}))" for name in UNLABELLED),
         *(f"('created_items', '{segment}', double({name}))" for segment, name in health.SEGMENT_COLUMNS.items()),
     ]
     return gauges.selectExpr("eval_ts", f"inline(array({', '.join(samples)})) AS (metric, segment, value)")

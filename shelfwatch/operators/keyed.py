@@ -12,6 +12,8 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 # Two million keys of one or two numbers make a hash table of about 200 MB.
 BROADCAST_KEYS = 2_000_000
+# Up to this many ids are named in a filter, which Parquet tests against each row group.
+LISTED_KEYS = 5_000
 # A salted join splits this many of the most frequent keys, so any other holds under 0.01% of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 128
@@ -107,18 +109,23 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def sharing(rows: DataFrame, *key: str, broadcast_limit: int = BROADCAST_KEYS) -> Narrowing:
-    """A filter that keeps the rows of a large table whose key of numbers also occurs in ``rows``.
+def sharing(
+    rows: DataFrame, key: str, list_limit: int = LISTED_KEYS, broadcast_limit: int = BROADCAST_KEYS
+) -> Narrowing:
+    """A filter that keeps the rows of a large table whose integer ``key`` also occurs in ``rows``.
 
-    The range of the key's first column reaches the Parquet scan. The keys themselves are counted,
-    and broadcast if they are few, so that the large table is not shuffled; otherwise it is.
+    A few keys go into the scan itself, which then skips the row groups without any. More are
+    counted, and broadcast while that is safe, so that the table is not shuffled; beyond that it is.
     """
-    keys = rows.select(*key).distinct()
-    measure = cache(lambda: keys.selectExpr("count(*)", f"min({key[0]})", f"max({key[0]})").first())
+    keys = rows.select(key).dropna().distinct()
+    listed = cache(lambda: [str(row[0]) for row in keys.coalesce(1).take(list_limit + 1)])
+    measure = cache(lambda: keys.selectExpr("count(*)", f"min({key})", f"max({key})").first())
 
     def narrow(table: DataFrame) -> DataFrame:
+        if len(listed()) <= list_limit:
+            return table.where(f"{key} IN ({', '.join(listed())})" if listed() else "false")
         count, low, high = measure()
         wanted = F.broadcast(keys) if count <= broadcast_limit else keys
-        return lookup(table.where(F.col(key[0]).between(low, high)), wanted, key, "left_semi")
+        return lookup(table.where(F.col(key).between(low, high)), wanted, [key], "left_semi")
 
     return narrow

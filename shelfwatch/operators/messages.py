@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import urls
-from shelfwatch.functions.columns import once
-from shelfwatch.functions.strict_json import is_text, last_per_key, parse_object
+from shelfwatch.functions.columns import let, once
+from shelfwatch.functions.strict_json import is_text, last_per_key, number_as_written, parse_object
 from shelfwatch.sources.schemas import EVENT_FIELDS, ddl
 
 POSITION = ("topic", "partition_id", "msg_offset")
@@ -17,25 +17,31 @@ PAYLOAD = "info string, company_id bigint, production_country string, media_file
 _INTEGERS = [name for name, kind in EVENT_FIELDS.items() if kind == "bigint"]
 _MAPS = [name for name, kind in EVENT_FIELDS.items() if kind.startswith("map")]
 # Senders spell the flag as a boolean, a number or either in quotes, so it is read as text.
-_WIRE_FIELDS = ddl({**EVENT_FIELDS, "is_created": "string"})
+_WIRE_FIELDS = {**EVENT_FIELDS, "is_created": "string"}
+# As variants, numbers and quoted numbers can both be read, and still be told from other values.
+_LENIENT_FIELDS = _WIRE_FIELDS | dict.fromkeys(_INTEGERS, "variant") | dict.fromkeys(_MAPS, "map<string,variant>")
 _TRUE = r"\A(true|[+-]?0*[1-9][0-9]*)\z"
 _BLANK = r"\A[ \t\r\n]*\z"
 
 
-def parse(messages: DataFrame) -> DataFrame:
+def parse(messages: DataFrame, quoted_integers: bool = False) -> DataFrame:
     """Each message with the fields of its event, defaults filled in, and whether it is ``valid``.
 
     A valid message is one JSON object whose ids, times and map counts are unquoted integers
     from 0 up to the greatest bigint. Missing, null and unknown fields are all allowed. Only an
-    invalid message keeps its ``value``.
+    invalid message keeps its ``value``. With ``quoted_integers`` a string of digits is an integer too.
     """
     checks = [
         "fields IS NOT NULL",
         *(f"coalesce(fields.{name}, 0) >= 0" for name in _INTEGERS),
         *(f"coalesce(forall(map_values(fields.{name}), n -> coalesce(n, -1) >= 0), true)" for name in _MAPS),
     ]
+    if quoted_integers:
+        fields = let(parse_object("value", ddl(_LENIENT_FIELDS)), _with_integers_unquoted)
+    else:
+        fields = parse_object("value", ddl(_WIRE_FIELDS))
     return (
-        messages.select("*", once(parse_object("value", _WIRE_FIELDS)).alias("fields"))
+        messages.select("*", once(fields).alias("fields"))
         .withColumn("valid", F.expr(" AND ".join(checks)))
         .select(
             *POSITION,
@@ -139,7 +145,24 @@ def _with_default(name: str) -> Column:
         return F.coalesce(last_per_key(value), F.create_map())
     if name == "is_created":
         return F.coalesce(value.rlike(_TRUE), F.lit(False))
-    return value if name == "country" else F.coalesce(value, F.lit(""))
+    text = number_as_written("value", name, value)
+    return text if name == "country" else F.coalesce(text, F.lit(""))
+
+
+def _with_integers_unquoted(fields: Column) -> Column:
+    """Variants that hold an integer or a string of digits become that integer, and all others an invalid -1."""
+
+    def integer(value: Column) -> Column:
+        kind, text = F.schema_of_variant(value), value.cast("string")
+        readable = kind.isin("BIGINT", "STRING") & text.rlike(r"\A[0-9]+\z")
+        return F.when(kind != "VOID", F.coalesce(F.when(readable, text.try_cast("bigint")), F.lit(-1)))
+
+    def field(name: str) -> Column:
+        if name in _MAPS:
+            return F.transform_values(last_per_key(fields[name]), lambda _, count: integer(count))
+        return integer(fields[name]) if name in _INTEGERS else fields[name]
+
+    return F.when(fields.isNotNull(), F.struct(*(field(name).alias(name) for name in EVENT_FIELDS)))
 
 
 def _on_one_line(text: Column) -> Column:

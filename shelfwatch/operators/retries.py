@@ -7,25 +7,25 @@ that comes back after publication starts a new cycle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, period_start, timestamp_of
+from shelfwatch.functions.clock import DAY, HOUR, SECOND, period_start, timestamp_of
 from shelfwatch.functions.columns import div, map_of, percent
 from shelfwatch.functions.market import ERROR
+from shelfwatch.operators.keyed import salted_join
 from shelfwatch.operators.running import Running, last, streak, total, with_earlier
 from shelfwatch.operators.ticks import ticks_of_day
 from shelfwatch.runtime import stage
 
-# No task sorts more than this much of one item's history.
-HISTORY_CHUNK = 10 * MINUTE
-
 
 def with_item_history(rows: DataFrame, ns: str, **wanted: Running) -> DataFrame:
-    """Add aggregates over the earlier rows of each item, ordered by the nanosecond column ``ns``."""
-    return with_earlier(rows, ["item_id"], ns, div(ns, HISTORY_CHUNK), **wanted)
+    """Add aggregates over each item's earlier narrow ``rows``, ordered by the nanosecond column ``ns``."""
+    return with_earlier(rows, ["item_id"], ns, **wanted)
 
 
 def cycles(events: DataFrame) -> DataFrame:
     """One row per cycle of the current events, with its time to publication."""
-    return _with_cycle_no(events).groupBy("item_id", "cycle_no").agg(
+    tries = events.select("item_id", "ts_ns", "company_id", "event", "is_created", "up_ts")
+    counted = with_item_history(tries, "ts_ns", finished=total(F.col("is_created").cast("int")))
+    return counted.groupBy("item_id", F.expr("finished + 1 AS cycle_no")).agg(
         F.expr("min_by(company_id, ts_ns) AS company_id"),
         F.expr("min(ts_ns) AS first_ts"),
         F.expr("max(ts_ns) AS last_ts"),
@@ -42,7 +42,7 @@ def funnel(events: DataFrame) -> DataFrame:
     A retry reports its pause back to the try before it, so history is scanned in one direction only.
     """
     placed = with_item_history(
-        events,
+        events.select("item_id", "ts_ns", "origin", "is_created"),
         "ts_ns",
         failures=streak(~F.col("is_created")),
         previous_ts=last("ts_ns"),
@@ -72,15 +72,17 @@ def waiting(events: DataFrame, now: DataFrame) -> DataFrame:
 
     ``now`` is one row of one column, in epoch nanoseconds.
     """
+    tries = stage(events.select("item_id", "ts_ns", "company_id", "event", "is_created"))
+    successes = tries.where("is_created").groupBy("item_id").agg(F.max("ts_ns").alias("last_created"))
     return (
-        _with_cycle_no(events)
-        .groupBy("item_id", "cycle_no")
+        salted_join(tries.where("NOT is_created"), successes, "item_id", "left")
+        .where("last_created IS NULL OR ts_ns > last_created")
+        .groupBy("item_id", "last_created")
         .agg(
-            F.expr("max_by((company_id, event, is_created), ts_ns) AS latest"),
+            F.expr("max_by((company_id, event), ts_ns) AS latest"),
             F.expr("count(*) AS failed_tries"),
             F.expr("min(ts_ns) AS since"),
         )
-        .where("NOT latest.is_created")
         .select(
             "item_id",
             "latest.company_id",
@@ -88,7 +90,7 @@ def waiting(events: DataFrame, now: DataFrame) -> DataFrame:
             "failed_tries",
             timestamp_of("since").alias("waiting_since"),
             div(now.scalar() - F.col("since"), SECOND).alias("waiting_seconds"),
-            F.expr("cycle_no > 1 AS created_before"),
+            F.expr("last_created IS NOT NULL AS created_before"),
         )
     )
 
@@ -96,7 +98,7 @@ def waiting(events: DataFrame, now: DataFrame) -> DataFrame:
 def backlog(events: DataFrame) -> DataFrame:
     """Cycles opened, closed and still open, for every hour of each day with an event."""
     days = (
-        with_item_history(events, "ts_ns", previous_created=last("is_created"))
+        with_item_history(events.select("item_id", "ts_ns", "is_created"), "ts_ns", previous_created=last("is_created"))
         .groupBy(div("ts_ns", DAY).alias("day_no"), div("ts_ns", HOUR).alias("tick"))
         .agg(F.expr("count_if(coalesce(previous_created, true)) AS opened"), F.expr("count_if(is_created) AS closed"))
         .groupBy("day_no")
@@ -120,9 +122,10 @@ def backlog(events: DataFrame) -> DataFrame:
 
 def attribute_versions(uploads: DataFrame) -> DataFrame:
     """Each item's successive combinations of seller, category and country, with validity periods."""
-    attributes = F.struct("company_id", "category_id", "country")
+    attributes = F.col("attributes")
+    described = uploads.select("item_id", "ts", F.struct("company_id", "category_id", "country").alias("attributes"))
     marked = stage(
-        with_item_history(uploads, "ts", previous=last(attributes)).select(
+        with_item_history(described, "ts", previous=last(attributes)).select(
             "item_id", "ts", F.when(~attributes.eqNullSafe(F.col("previous")), attributes).alias("changed_to")
         )
     )
@@ -141,8 +144,3 @@ def attribute_versions(uploads: DataFrame) -> DataFrame:
         )
         .select("item_id", "version_no", "attributes.*", "valid_from", "valid_to", "tries")
     )
-
-
-def _with_cycle_no(events: DataFrame) -> DataFrame:
-    counted = with_item_history(events, "ts_ns", finished=total(F.col("is_created").cast("int")))
-    return counted.withColumn("cycle_no", F.col("finished") + 1)

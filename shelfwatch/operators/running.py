@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import ColumnOrName, column
 from shelfwatch.operators.keyed import stack
+from shelfwatch.runtime import stage
 
 
 @dataclass(frozen=True)
@@ -68,12 +69,17 @@ def streak(condition: Column) -> Running:
 
 
 def with_earlier(
-    rows: DataFrame, key: Sequence[str], order: ColumnOrName, chunk: Column, **wanted: Running
+    rows: DataFrame, key: Sequence[str], order: ColumnOrName, chunk: Column | None = None, **wanted: Running
 ) -> DataFrame:
     """Add one column per keyword: its aggregate over the key's rows before this one.
 
-    ``order`` must be unique within a key, and ``chunk`` must never fall as it rises.
+    ``order`` must be unique within a key, and ``chunk`` must never fall as it rises. Where no
+    expression bounds a chunk's rows, leave it out: the rows, which should be narrow, are then
+    staged in ranges of equal size, and each range is a chunk.
     """
+    if chunk is None:
+        rows = stage(rows.repartitionByRange(*key, order).withColumn("_chunk", F.spark_partition_id()))
+        chunk = F.col("_chunk")
     chunked = rows.withColumns(
         {"_order": column(order), "_chunk": chunk, **{name: each.value for name, each in wanted.items()}}
     )

@@ -79,6 +79,7 @@ def refreeze(frozen: DataFrame, state: DataFrame, changes: DataFrame) -> DataFra
     """Frozen rows after signed ``changes`` to their state, of which only the changed items' rows are needed.
 
     ``state`` already includes the changes. However large a seller is, its other items aren't counted again.
+    A row whose every try was withdrawn is returned with no observations.
     """
     key = SELLER_MONTH
     earlier = stack(state, negated(changes, STATE_KEY))
@@ -88,7 +89,7 @@ def refreeze(frozen: DataFrame, state: DataFrame, changes: DataFrame) -> DataFra
         negated(_item_counts(earlier, key), [*key, *_ENTRY]),
         _totals(changes, key),
     )
-    return _assemble(add_up(entries, [*key, *_ENTRY]), key)
+    return _assemble(stack(add_up(entries, [*key, *_ENTRY]), frozen.select(*key)), key)
 
 
 def merge_frozen(frozen: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -162,4 +163,4 @@ def _assemble(entries: DataFrame, key: Sequence[str], *extra: Column) -> DataFra
         map_of(entry, value, f"{entry} IS NOT NULL AND (n > 0 OR tries > 0)").alias(name)
         for name, (entry, value) in _MAPS.items()
     )
-    return gathered(entries, key, *extra, *sums("first_time"), *maps, *sums(*MOMENTS)).where("observations > 0")
+    return gathered(entries, key, *extra, *sums("first_time"), *maps, *sums(*MOMENTS))

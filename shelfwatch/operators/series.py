@@ -94,6 +94,18 @@ def accumulate(contributions: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
     )
 
 
+def carried_past(contributions: DataFrame, tick: int, step: int = GAUGE_STEP) -> DataFrame:
+    """As few contributions as give the same gauges after ``tick``: all earlier ones become one row of totals."""
+    midnight = tick - tick % ticks_per_day(step)
+    still_needed = contributions.selectExpr(
+        f"greatest(tick, {tick}) AS tick",
+        *TIME_SUMS,
+        f"if(tick >= {midnight}, new_sellers, 0) AS new_sellers",
+        *(f"if(tick > {tick}, {name}, 0) AS {name}" for name in _WINDOWED),
+    )
+    return add_up(still_needed, ["tick"])
+
+
 def recent_gauges(ticks: DataFrame, step: int = GAUGE_STEP) -> DataFrame:
     """The last-minute gauges of the ticks in ``attempt_ticks``."""
     return ticks.select(

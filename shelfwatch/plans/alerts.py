@@ -1,21 +1,16 @@
 """Queries over collected gauge samples: alert states, their history, and the samples' own health."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.jobs import alerting
 from shelfwatch.operators import alerts, gauges, samples, series
-from shelfwatch.plans.common import attempts_in
+from shelfwatch.plans.common import AS_OF, attempts_in
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.schemas import SAMPLE
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.warehouse import Warehouse, by_month_of_time
-
-ALERT_STATES = TableSpec(
-    "alert_states",
-    """alert string, deployment_id bigint, eval_ts timestamp, state string, active_since timestamp,
-    value double, severity string, component string, summary string""",
-    ("deployment_id", "alert", "eval_ts"),
-    by_month_of_time("eval_ts"),
-)
+from shelfwatch.sources.warehouse import ALERT_STATES, Warehouse, by_month_of_time
 
 METRIC_SUMMARIES = TableSpec(
     "metric_summaries",
@@ -40,6 +35,13 @@ def alert_states(spark: SparkSession, data_dir: str, output: str | None = None)
     return Warehouse(spark, output).publish(ALERT_STATES, alerts.states(alerts.rule_runs(collected, rules), rules))
 
 
+def alert_board(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+    """Store the alerts as of one time, and show which rules are firing, pending or inactive in each deployment."""
+    warehouse = Warehouse(spark, output)
+    alerting.store_alerts(warehouse, *_samples_and_rules(spark, data_dir), as_of)
+    return alerting.read_board(warehouse, as_of)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of breaches in one row: its start, whether it fired, its extremes and its end."""
     return alerts.episodes(alerts.rule_runs(*_samples_and_rules(spark, data_dir)))

@@ -33,6 +33,28 @@ SELECT alert, deployment_id, eval_ts, if({_HELD_SECONDS} >= for_seconds, 'firing
     value, severity, component, replace(summary, '{{{{ $value }}}}', value::TEXT) AS summary
 FROM runs"""
 
+_BOARD_TIME = "TIMESTAMPTZ '2025-02-03 12:00:00+00'"
+
+ALERT_BOARD = f"""WITH known AS (FROM metric_samples WHERE eval_ts <= {_BOARD_TIME}), {_runs("known")},
+newest AS (
+    SELECT alert, deployment_id, max(eval_ts) FILTER (known.metric = alert_rules.metric) AS eval_ts
+    FROM alert_rules, known GROUP BY ALL
+),
+active AS (
+    SELECT alert, deployment_id, eval_ts, if({_HELD_SECONDS} >= for_seconds, 'firing', 'pending') AS state,
+        active_since, value
+    FROM runs WHERE eval_ts >= {_BOARD_TIME} - INTERVAL 15 SECOND
+),
+fired AS (
+    SELECT alert, deployment_id, count(fired_at) AS fired_runs, max(fired_at) AS last_fired_at
+    FROM (SELECT alert, deployment_id, active_since, {_FIRED_AT} FROM runs GROUP BY ALL) GROUP BY ALL
+)
+SELECT alert, deployment_id, coalesce(state, 'inactive') AS state, eval_ts AS last_eval_ts, active_since, value,
+    coalesce(fired_runs, 0) AS fired_runs, last_fired_at, severity, component,
+    replace(summary, '{{{{ $value }}}}', value::TEXT) AS summary, description
+FROM newest JOIN alert_rules USING (alert) LEFT JOIN active USING (alert, deployment_id, eval_ts)
+    LEFT JOIN fired USING (alert, deployment_id)"""
+
 ALERT_EPISODES = f"""WITH {_runs()}
 SELECT alert, deployment_id, active_since, {_FIRED_AT}, max(eval_ts) AS last_ts,
     min(value) AS min_value, max(max_value) AS max_value,

@@ -35,7 +35,7 @@ def health_gauges(spark: SparkSession, data_dir: str, output: str | None = None,
 def metric_series_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restate all gauges for every 10 seconds of history, with the outcomes known today, and record them."""
     ticks = series.gauge_series(Inputs(spark, data_dir).uploads(), attempts_in(spark, data_dir))
-    Warehouse(spark, output)[METRICS].upsert(gauges.as_samples(ticks))
+    Warehouse(spark, output)[METRICS].merge(gauges.as_samples(ticks))
     return ticks
 
 

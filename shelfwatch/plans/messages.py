@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.jobs import facts, replay
 from shelfwatch.operators import feed, messages
 from shelfwatch.runtime import new_folder
 from shelfwatch.sources import topic
@@ -30,10 +31,17 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the messages that can't be decoded, with all that is needed to replay them."""
     quarantine = Warehouse(spark, output)[REJECTED_MESSAGES]
-    quarantine.upsert(messages.rejected(messages.parse(Inputs(spark, data_dir).read("topic_messages"))))
+    quarantine.merge(messages.rejected(messages.parse(Inputs(spark, data_dir).read("topic_messages"))))
     return quarantine.read()
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the landed messages, replay the quarantined ones with a repair, and tell what became of each."""
+    warehouse = Warehouse(spark, output)
+    facts.ingest(warehouse, Inputs(spark, data_dir).read("topic_messages"))
+    return replay.replay_quarantine(warehouse)
+
+
 def unpack_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's nested payload as columns, flagged where it contradicts the event."""
     return messages.unpacked(Inputs(spark, data_dir).read("upload_events"))

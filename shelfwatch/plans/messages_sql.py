@@ -1,5 +1,7 @@
 """What the queries at the topic return, as DuckDB SQL."""
 
+from collections.abc import Callable
+
 _INTEGERS = ("ts_ns", "item_id", "company_id", "category_id", "up_ts")
 _MAPS = ("media", "url_by_media")
 
@@ -28,18 +30,28 @@ def _object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END"
 
 
-_FIELD_CHECKS = " AND ".join(
-    [f"({_kind(name)} = 'NULL' OR {_is_count(f'json_extract(j, {name!r})')})" for name in _INTEGERS]
-    + [
-        f"""({_kind(name)} = 'NULL' OR {_kind(name)} = 'OBJECT'
-        AND len(list_filter(json_extract(j, '$.{name}.*'), lambda n: NOT {_is_count("n")})) = 0)"""
-        for name in _MAPS
-    ]
-)
+def _is_count_or_digits(node: str) -> str:
+    digits = f"regexp_full_match({node} ->> '$', '[0-9]+') AND try_cast({node} ->> '$' AS BIGINT) >= 0"
+    return f"({_is_count(node)} OR coalesce(json_type({node}) = 'VARCHAR' AND {digits}, false))"
+
+
+def _field_checks(is_count: Callable[[str], str]) -> str:
+    return " AND ".join(
+        [f"({_kind(name)} = 'NULL' OR {is_count(f'json_extract(j, {name!r})')})" for name in _INTEGERS]
+        + [
+            f"""({_kind(name)} = 'NULL' OR {_kind(name)} = 'OBJECT'
+            AND len(list_filter(json_extract(j, '$.{name}.*'), lambda n: NOT {is_count("n")})) = 0)"""
+            for name in _MAPS
+        ]
+    )
+
+
+_IS_CREATED = "coalesce(regexp_full_match(j ->> 'is_created', 'true|[+-]?[0-9]*[1-9][0-9]*'), false) AS is_created"
+_LAST_FIRST = "broker_ts DESC, topic DESC, partition_id DESC, msg_offset DESC"
 
 _CHECKED = f"""
 checked AS (
-    SELECT *, j IS NOT NULL AND {_FIELD_CHECKS} AS valid
+    SELECT *, j IS NOT NULL AND {_field_checks(_is_count)} AS valid
     FROM (SELECT *, {_object("value")} AS j FROM (SELECT DISTINCT * FROM topic_messages))
 )"""
 
@@ -49,7 +61,7 @@ decoded AS (
         {_integer("ts_ns")}, {_integer("item_id")}, {_integer("company_id")}, {_integer("category_id")},
         {_text("origin")}, {_map("media")}, j ->> 'country' AS country, {_map("url_by_media")},
         {_text("event")}, {_text("attempt_id")}, {_text("request_id")}, {_integer("up_ts")},
-        coalesce(regexp_full_match(j ->> 'is_created', 'true|[+-]?[0-9]*[1-9][0-9]*'), false) AS is_created,
+        {_IS_CREATED},
         {_text("origin_id")}, {_text("data")}
     FROM checked WHERE valid
 )"""
@@ -57,8 +69,7 @@ decoded AS (
 MESSAGE_FACTS = f"""{_DECODED},
 winners AS (
     SELECT ts_ns AS ts, * FROM decoded
-    QUALIFY row_number() OVER (
-        PARTITION BY item_id, ts_ns ORDER BY broker_ts DESC, topic DESC, partition_id DESC, msg_offset DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY item_id, ts_ns ORDER BY {_LAST_FIRST}) = 1
 ),
 uploads AS (SELECT ts, item_id, company_id, category_id, origin, media, country, url_by_media FROM winners),
 statuses AS (SELECT ts, item_id, is_created, up_ts FROM winners)"""
@@ -71,6 +82,22 @@ SELECT topic, partition_id, msg_offset, broker_ts, value,
         WHEN j IS NULL THEN 'not_object' ELSE 'bad_field' END AS reason
 FROM checked WHERE NOT valid"""
 
+QUARANTINE_REPLAY = f"""WITH {_CHECKED},
+readable AS (
+    SELECT topic, partition_id, msg_offset, broker_ts,
+        {_integer("ts_ns")}, {_integer("item_id")}, {_integer("company_id")}, {_integer("up_ts")}, {_IS_CREATED}
+    FROM checked WHERE j IS NOT NULL AND {_field_checks(_is_count_or_digits)}
+),
+judged AS (
+    SELECT topic, partition_id, msg_offset, if(row_number() OVER w = 1, 'stored', 'superseded') AS outcome, item_id,
+        ts_ns AS ts, first(company_id) OVER w AS company_id, first(is_created) OVER w AS is_created,
+        first(up_ts) OVER w AS up_ts
+    FROM readable WINDOW w AS (PARTITION BY item_id, ts_ns ORDER BY {_LAST_FIRST})
+)
+SELECT topic, partition_id, msg_offset, coalesce(outcome, 'rejected') AS outcome, item_id, ts, company_id, is_created,
+    up_ts
+FROM checked LEFT JOIN judged USING (topic, partition_id, msg_offset) WHERE NOT valid"""
+
 MEDIA_URL_COUNTS = """
 SELECT request_seq, ext || ':' || url AS url_key, ext, count(*) AS n
 FROM (SELECT *, string_split(url, '.')[-1] AS ext

@@ -7,11 +7,16 @@ SELLER_MONTH = f"{{ts: epoch_ns({month('ts')}), company_id: company_id, country:
 
 
 def seller_statistics(
-    facts: str, key: str, item: str = "item_id", matches: str = "true", media_from: str = "keyed"
+    facts: str,
+    key: str,
+    item: str = "item_id",
+    matches: str = "true",
+    media_from: str = "keyed",
+    attempts: str = ATTEMPTS,
 ) -> str:
     """The statistics per struct ``key``, counting distinct ``item`` values."""
     return f"""
-WITH {facts}, {ATTEMPTS}, {TRIES},
+WITH {facts}, {attempts}, {TRIES},
 keyed AS (SELECT *, {key} AS k, {item} AS item FROM tries),
 observed AS (
     SELECT t.k, t.media, coalesce(a.attempt, 0) AS attempt, coalesce(a.full_time, 0) AS full_time

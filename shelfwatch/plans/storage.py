@@ -1,4 +1,7 @@
-"""Queries that load, compact, scan and expire the stored tables."""
+"""Queries that load, compact, scan and expire the stored tables.
+
+Each leaves its tables as plain partitioned Parquet in ``<output>/<table>``.
+"""
 
 from datetime import UTC, datetime
 from functools import partial
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import nanos, timestamp_of
 from shelfwatch.jobs import facts, refresh, retention, rollups
 from shelfwatch.operators import balance
-from shelfwatch.operators.facts import ARRIVAL, TRY_KEY, as_facts, current_facts
+from shelfwatch.operators.facts import ARRIVAL, TRY_KEY, current_facts
 from shelfwatch.operators.keyed import latest, latest_counted, stack
 from shelfwatch.plans.common import AS_OF, CUTOFF, with_monthly
 from shelfwatch.sources.inputs import Inputs
@@ -33,7 +36,7 @@ def store_item_attributes(spark: SparkSession, data_dir: str, output: str | None
     """Backfill the upload table from typed events. Months that they don't cover stay as they are."""
     uploads = Warehouse(spark, output)[UPLOADS]
     uploads.replace_partitions(current_facts(Inputs(spark, data_dir).read("upload_events")))
-    return uploads.read().drop(*ARRIVAL)
+    return uploads.read_plain().drop(*ARRIVAL)
 
 
 def store_item_statuses(
@@ -42,9 +45,9 @@ def store_item_statuses(
     """Backfill the status table from the events received before ``cutoff``, then merge in the rest."""
     events, statuses = Inputs(spark, data_dir).read("upload_events"), Warehouse(spark, output)[STATUSES]
     earlier, later = _split(events, "received_at", cutoff)
-    statuses.upsert(current_facts(earlier))
-    statuses.merge(as_facts(later))
-    return statuses.read().drop(*ARRIVAL)
+    statuses.merge(current_facts(earlier))
+    statuses.merge(current_facts(later))
+    return statuses.read_plain().drop(*ARRIVAL)
 
 
 def status_range_scan(
@@ -73,7 +76,7 @@ def item_stat_upsert(
     """Store the statistics written before ``cutoff``, upsert the rest, and tell what became of each item."""
     warehouse = Warehouse(spark, output)
     earlier, later = _split(Inputs(spark, data_dir).read("item_stat_writes"), "written_at", cutoff)
-    warehouse[ITEM_STATS].upsert(latest(earlier, ITEM_STATS.key))
+    warehouse[ITEM_STATS].merge(latest(earlier, ITEM_STATS.key))
     return refresh.upsert_item_stats(warehouse, later)
 
 
@@ -108,7 +111,7 @@ def attempt_file_balance(spark: SparkSession, data_dir: str, output: str | None
     """Store the attempts, and show how evenly they fill their files and which items each file covers."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     rollups.build_attempts(warehouse, inputs.uploads(), inputs.statuses())
-    return balance.with_skew(balance.file_counts(warehouse[ATTEMPTS].stored_rows(), ATTEMPTS.name))
+    return balance.with_skew(balance.file_counts(warehouse[ATTEMPTS].read_plain(), ATTEMPTS.name))
 
 
 def _split(rows: DataFrame, timestamp: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

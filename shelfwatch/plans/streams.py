@@ -3,17 +3,29 @@
 Called again with the same ``output``, each resumes with the input files that are new by then.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.functions.clock import day_of
-from shelfwatch.operators import change_log, seller_stats, series
+from shelfwatch.functions.clock import EPOCH, SECOND, day_of, nanos
+from shelfwatch.operators import change_log, messages, seller_stats, series
 from shelfwatch.operators.activity import paired_tries
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS
+from shelfwatch.operators.gauges import GAUGE_STEP
 from shelfwatch.plans.common import AS_OF
+from shelfwatch.sources import topic
 from shelfwatch.sources.inputs import Inputs
-from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, ITEM_STATS, LONG_TERM, STATUSES, UPLOADS, Warehouse
+from shelfwatch.sources.warehouse import (
+    ATTEMPTS,
+    CHANGE_LOG,
+    FIRED_ALERTS,
+    ITEM_STATS,
+    LONG_TERM,
+    STATUSES,
+    UPLOADS,
+    Warehouse,
+)
 from shelfwatch.streaming import alerts, cascade, expiry, lateness, live, sellers, upserts, views, windows
 
 
@@ -21,18 +33,18 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     """Consume the topic into the upload and status tables, and return them side by side."""
     warehouse = Warehouse(spark, output)
     upserts.ingest(Inputs(spark, data_dir).stream("topic_messages"), warehouse).awaitTermination()
-    return paired_tries(warehouse[UPLOADS].read(), warehouse[STATUSES].read()).select(
-        "ts",
-        "item_id",
-        "company_id",
-        "category_id",
-        "origin",
-        "media",
-        "country",
-        "url_by_media",
-        "is_created",
-        "up_ts",
-    )
+    return _stored_tries(warehouse)
+
+
+def publish_and_ingest(
+    spark: SparkSession, data_dir: str, topic_folder: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Publish the queued tries to a topic folder, consume it into the fact tables, and return them side by side."""
+    warehouse = Warehouse(spark, output)
+    topic_folder = topic_folder or f"{warehouse.root}/listing_events"
+    topic.write_folder(messages.encode(Inputs(spark, data_dir).read("upload_requests")), topic_folder)
+    upserts.ingest(topic.read_folder(spark, topic_folder), warehouse).awaitTermination()
+    return _stored_tries(warehouse)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -99,7 +111,7 @@ def stream_late_events(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_daily_tries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count each day's distinct tries behind a one-day watermark, without storing any history."""
+    """Count each day's distinct tries, however late or often they are delivered."""
     warehouse = Warehouse(spark, output)
     windows.keep_try_windows(_events(spark, data_dir), warehouse).awaitTermination()
     return warehouse.rows(windows.TRY_WINDOWS)
@@ -123,23 +135,27 @@ def stream_alerts(spark: SparkSession, data_dir: str, output: str | None = None)
     """Watch the stream of gauge samples, and record each breach that lasts as long as its rule demands."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     alerts.keep_fired_alerts(inputs.stream("metric_samples"), inputs.read("alert_rules"), warehouse).awaitTermination()
-    return warehouse.rows(alerts.FIRED_ALERTS).drop("sign")
+    return warehouse.rows(FIRED_ALERTS).drop("sign")
 
 
 def live_monitor(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    start: datetime = AS_OF,
-    stride_seconds: int = 600,
-    strides: int = 1,
+    start: datetime | None = None,
+    stride_seconds: int | None = None,
+    strides: int = 2,
 ) -> DataFrame:
     """Run the live monitor on a replayed clock, and return its gauges and alerts as one timeline.
 
-    The landed messages all arrive at ``start``. The clock then takes its strides while the topic
-    is silent. The ``watch`` command runs the same monitor on the real clock, without an end.
+    The clock reads ``start``, takes its ``strides``, and releases each message as it passes the
+    time at which the broker appended it. By default it runs from just before the topic's first
+    message to just after its last. The ``watch`` command runs the same monitor on the real clock.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    first, last = _appended_between(inputs.read("topic_messages"))
+    start = start or first
+    stride_seconds = stride_seconds or max(math.ceil((nanos(last) - nanos(start)) / SECOND / max(strides, 1)), 1)
     clock = live.replay_clock(spark, start, timedelta(seconds=stride_seconds))
     for _ in range(1 + strides):
         live.watch(
@@ -150,3 +166,26 @@ def live_monitor(
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).stream("upload_events")
+
+
+def _appended_between(landed: DataFrame) -> tuple[datetime, datetime]:
+    """A period with a tick before the first message and one after the last."""
+    seconds = landed.selectExpr("unix_seconds(min(broker_ts))", "unix_seconds(max(broker_ts)) + 1").first()
+    first, last = (AS_OF if each is None else EPOCH + timedelta(seconds=each) for each in seconds)
+    step = timedelta(seconds=GAUGE_STEP // SECOND)
+    return first - step, last + step
+
+
+def _stored_tries(warehouse: Warehouse) -> DataFrame:
+    return paired_tries(warehouse[UPLOADS].read(), warehouse[STATUSES].read()).select(
+        "ts",
+        "item_id",
+        "company_id",
+        "category_id",
+        "origin",
+        "media",
+        "country",
+        "url_by_media",
+        "is_created",
+        "up_ts",
+    )

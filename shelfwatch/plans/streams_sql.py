@@ -3,6 +3,7 @@
 from shelfwatch.plans.alerts_sql import FIRED_ALERTS
 from shelfwatch.plans.common_sql import (
     ATTEMPT_COLUMNS,
+    ATTEMPT_VALUES,
     ATTEMPTS,
     DAY,
     EVENT_FACTS,
@@ -18,12 +19,21 @@ from shelfwatch.plans.common_sql import (
 )
 from shelfwatch.plans.gauges_sql import COVERED, CREATED_ITEMS
 from shelfwatch.plans.listings_sql import MEDIA_TOTAL
-from shelfwatch.plans.messages_sql import MESSAGE_FACTS
+from shelfwatch.plans.messages_sql import MEDIA_URL_COUNTS, MESSAGE_FACTS
 from shelfwatch.plans.quality_sql import DELAY_SECONDS
 from shelfwatch.plans.rollups_sql import DAILY_ITEM_COUNTS, SELLER_MONTH, seller_statistics
 
 STREAM_INGEST = f"WITH {MESSAGE_FACTS} SELECT * FROM uploads JOIN statuses USING (ts, item_id)"
 
+PUBLISH_AND_INGEST = f"""
+SELECT ts_ns AS ts, item_id, company_id, category_id, origin, media, country,
+    coalesce(url_by_media, MAP {{}}) AS url_by_media, is_created, coalesce(up_ts, 0) AS up_ts
+FROM upload_requests LEFT JOIN (
+    SELECT request_seq, map_from_entries(list((url_key, n))) AS url_by_media FROM ({MEDIA_URL_COUNTS}) GROUP BY ALL
+) USING (request_seq)
+WHERE least(ts_ns, item_id, company_id, category_id, up_ts) >= 0
+QUALIFY row_number() OVER (PARTITION BY item_id, ts_ns ORDER BY request_seq DESC) = 1"""
+
 STREAM_DEDUP_EVENTS = f"""WITH {EVENTS}
 SELECT item_id, ts_ns, arrival_seq, company_id, origin, country, event, is_created, up_ts, deliveries
 FROM events JOIN (SELECT item_id, ts_ns, count(*) AS deliveries FROM upload_events GROUP BY ALL)
@@ -71,4 +81,25 @@ FROM (
 
 STREAM_ROLLUP_CASCADE = f"SELECT * EXCLUDE (active_months) FROM ({seller_statistics(EVENT_FACTS, SELLER_MONTH)})"
 
+STREAM_DAILY_TRIES = f"""WITH {EVENTS}
+SELECT {bucket("ts_ns", DAY)} AS window_start, count(*) AS tries, {time("min(ts_ns)")} AS first_try,
+    {time("max(ts_ns)")} AS last_try
+FROM events GROUP BY ALL"""
+
+_TIMELY_FACTS = EVENT_FACTS.replace("upload_events", f"upload_events WHERE received_at::DATE <= {day('ts_ns')} + 1")
+
+_ATTEMPTS_BY_THE_NEXT_DAY = f"""
+attempts AS (
+    SELECT u.item_id, company_id, country, origin, {ATTEMPT_VALUES}
+    FROM (SELECT item_id, company_id, country, origin, min(ts) AS ts FROM uploads GROUP BY ALL) u
+        JOIN statuses s ON s.item_id = u.item_id AND s.ts // {DAY} <= u.ts // {DAY} + 1
+    GROUP BY u.item_id, company_id, country, origin
+)"""
+
+STREAM_ROLLUPS_WITH_EXPIRY = f"""
+SELECT * EXCLUDE (active_months, today), {day("ts")} < date_trunc('month', today - 2) AS sealed
+FROM ({seller_statistics(_TIMELY_FACTS, SELLER_MONTH, attempts=_ATTEMPTS_BY_THE_NEXT_DAY)}),
+    (SELECT max(received_at)::DATE AS today FROM upload_events)
+WHERE {day("ts")} + INTERVAL 1 YEAR > today"""
+
 STREAM_ALERTS = FIRED_ALERTS

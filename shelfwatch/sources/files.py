@@ -1,10 +1,16 @@
 """The few file operations that tables need, on whichever file system Spark is set up for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Files:
     """Hadoop's view of the file system that holds ``root``: local, HDFS or an object store."""
 
@@ -23,6 +29,12 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths in a folder that match a glob pattern, in order."""
+        entries = self._system.globStatus(self._path(f"{escaped(folder)}/{pattern}")) or []
+        names = (entry.getPath().toString().split("/")[-pattern.count("/") - 1 :] for entry in entries)
+        return sorted("/".join([folder, *each]) for each in names)
+
     def size(self, folder: str) -> int:
         """The bytes in a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
@@ -38,14 +50,23 @@ class Files:
     def create(self, file: str, text: str) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         folder, _, name = file.rpartition("/")
-        draft, target = self._path(f"{folder}/_{name}.{uuid.uuid4().hex}"), self._path(file)
-        stream = self._system.create(draft, False)
+        draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{file} was written by someone else")
+        self.move(draft, file)
+
+    def make_folder(self, folder: str) -> None:
+        """Make a folder and those above it, unless they exist."""
+        self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. An existing one is never replaced."""
+        self.make_folder(target.rpartition("/")[0])
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} was written by someone else")
 
     def remove(self, path: str) -> None:
         """Delete a file or folder that the caller itself made."""

@@ -1,12 +1,11 @@
 """A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators.keyed import latest
-from shelfwatch.sources.files import Files
+from shelfwatch.sources.files import Files, escaped
 from shelfwatch.sources.schemas import INPUT_SCHEMAS
 
 # A backlog is worked off in micro-batches of at most this many bytes of input files.
@@ -29,7 +28,7 @@ class Inputs:
         # A file stream takes a single file only by a pattern, and is content if that matches nothing.
         if not Files(self.spark, self.folder).exists(f"{self.folder}/{name}.parquet"):
             raise FileNotFoundError(f"{self.folder} has no table {name}")
-        pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.folder) + f"/{{{name}.parquet}}"
+        pattern = f"{escaped(self.folder)}/{{{name}.parquet}}"
         return (
             self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
         )

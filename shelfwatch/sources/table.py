@@ -1,4 +1,8 @@
-"""A declared, partitioned Parquet table whose every write becomes visible whole or not at all."""
+"""A declared, partitioned Parquet table.
+
+What a batch job writes, any Parquet reader can read at ``Table.path``. A stream adds a folder per
+micro-batch instead of rewriting partitions; ``read`` includes these, and ``compact`` works them in.
+"""
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -9,11 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.keyed import Narrowing, latest, stack
+from shelfwatch.runtime import cached
 from shelfwatch.sources.files import Files
-from shelfwatch.sources.versions import Batch, Loads, Version, Versions
+from shelfwatch.sources.folder import Batch, TableFolder
 
-# When upserts have left a partition with more loads than this, its small ones are rewritten as one.
-MAX_LOADS = 24
+# Bloom filters sized to each row group, with so few false hits that thousands of ids still skip it.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.fpp#{}": "0.000001",
+    "parquet.bloom.filter.candidates.number#{}": "12",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+}
 
 
 class Partitioning(NamedTuple):
@@ -33,7 +44,9 @@ class TableSpec:
     """A table's declaration. Its files are ordered by ``key``.
 
     ``combine`` makes one row of the rows that share a key. Without it the row with the greatest
-    ``arrival`` columns wins, and among equals the one written last.
+    ``arrival`` columns wins, and among equals the one written last. A winner that fails the
+    condition ``present`` takes its key out of the table.
+    ``sought_by`` names the id column by which streams look rows up; it gets a Bloom filter.
     A table without a key can only be replaced, and is written as its rows come, with no shuffle.
     """
 
@@ -43,40 +56,47 @@ class TableSpec:
     partitioning: Partitioning | None = None
     combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
     arrival: tuple[str, ...] = ()
+    present: str = "true"
+    sought_by: str | None = None
 
 
 class Table:
-    """Reads and writes one table. Except for ``merge``, a write expects each key at most once."""
+    """Reads and writes one table. A write expects each key at most once."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, read_only: bool = False) -> None:
         self.spark, self.spec, self.path = spark, spec, f"{root}/{spec.name}"
-        self._files = Files(spark, root)
-        self.versions = Versions(self._files, self.path, spec.partitioning and spec.partitioning.column)
-        self._fields = StructType.fromDDL(spec.schema)
         self._partition = [spec.partitioning.column] if spec.partitioning else []
+        self.folder = TableFolder(Files(spark, root), self.path, next(iter(self._partition), None), read_only)
+        self._fields = StructType.fromDDL(spec.schema)
         self._order = [*self._partition, *spec.key]
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
-        return self.versions.current().number > 0
+        return self.folder.exists()
+
+    def create(self) -> None:
+        """Publish the table as empty unless it exists."""
+        self.folder.create()
 
     def is_empty(self) -> bool:
         """Whether the table holds no files."""
-        return not self.versions.current().loads
+        return not (self.folder.settled() or self.folder.pending())
 
     def has(self, batch: Batch | None) -> bool:
         """Whether this micro-batch is already in the table."""
-        return self.versions.current().has(batch)
+        return batch is not None and self.folder.has(batch)
 
     def partitions(self) -> list[int]:
         """The partitions that hold files."""
-        return sorted(self.versions.current().loads)
+        return sorted({*self.folder.settled(), *self.folder.pending()})
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to."""
-        if not self.spec.partitioning:
-            return [0]
-        return sorted(row[0] for row in rows.select(self.spec.partitioning.value()).distinct().collect())
+        """Those of the stored partitions that ``rows`` belong to."""
+        stored = self.partitions()
+        if not (stored and self._partition):
+            return stored
+        wanted = rows.select(self.spec.partitioning.value().alias("number"))
+        return sorted(row.number for row in wanted.where(f"number IN ({str(stored)[1:-1]})").distinct().collect())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in their declared types."""
@@ -85,103 +105,93 @@ class Table:
     def read(self, partitions: Iterable[int] | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The current rows with their partition column, one per key.
 
-        Only partitions with several loads pay for combining. ``narrow`` filters by key before that.
+        Only partitions with pending batches pay for combining. ``narrow`` filters by key before that.
         """
-        version = self.versions.current()
-        chosen = version.loads if partitions is None else version.only(partitions)
-        single = {each: loads for each, loads in chosen.items() if len(loads) == 1}
-        layered = {each: loads for each, loads in chosen.items() if len(loads) > 1}
+        settled, pending = self.folder.settled(), self.folder.pending()
+        single, layered = [], []
+        for each in {*settled, *pending} if partitions is None else partitions:
+            paths = settled.get(each, []) + pending.get(each, [])
+            (layered if len({path.rpartition("/")[0] for path in paths}) > 1 else single).extend(paths)
         parts = [narrow(self._scan(single))] if single else []
         if layered:
             parts.append(self._combine(narrow(self._scan(layered))))
-        return stack(*(parts or [self._scan({})])).selectExpr(*self._fields.names, *self._partition)
-
-    def stored_rows(self) -> DataFrame:
-        """The rows as they lie in the files, not combined, with Spark's ``_metadata`` column."""
-        return self._scan(self.versions.current().loads)
+        return stack(*(parts or [self._scan([])])).selectExpr(*self._fields.names, *self._partition)
 
-    def create(self) -> None:
-        """Publish the table as empty unless it exists."""
-        if not self.exists():
-            self.versions.publish(Version(), {}, {})
+    def read_plain(self) -> DataFrame:
+        """The folder as any Parquet reader sees it, with the declared schema and without pending batches."""
+        return self.spark.read.schema(self._schema()).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
-        version = self.versions.current()
-        self.versions.publish(version, self._write(version, self._in_ranges(rows)), version.loads)
+        self.replace_partitions(rows, self.partitions(), batch)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[int] = (), batch: Batch | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, empty those in ``also``, and keep the rest."""
-        version = self.versions.current()
-        if not version.has(batch):
-            added = self._write(version, self._in_ranges(rows))
-            self.versions.publish(version, added, version.only([*added, *also]), batch)
+        if not self.has(batch):
+            # Key ranges spread a large partition evenly over files, and let readers skip most of these.
+            placed = self._placed(rows).repartitionByRange(*self._order) if self._order else self._placed(rows)
+            self.folder.replace(self._staged(placed), also, batch)
 
     def drop_partitions(self, partitions: Iterable[int]) -> None:
         """Take whole partitions out of the table without reading them."""
-        version = self.versions.current()
-        if dropped := version.only(partitions):
-            self.versions.publish(version, {}, dropped)
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, max_loads: int = MAX_LOADS) -> None:
-        """Write just ``rows``; readers combine them with the stored rows of the same keys."""
-        version = self.versions.current()
-        if not version.has(batch):
+        if dropped := list(partitions):
+            self.folder.replace(self.folder.new_stage(), dropped)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Combine ``rows`` with the stored rows, by rewriting the partitions that they touch."""
+        if self.is_empty():
+            self.replace_partitions(rows)
+            return
+        with cached(self._placed(rows)) as incoming:
+            stored = self.read(touched := self.partitions_of(incoming))
+            both = stored.withColumn("batch", F.lit(0)).union(incoming.withColumn("batch", F.lit(1)))
+            self.replace_partitions(self._combine(both), touched)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Write just ``rows``, as a pending batch."""
+        if not self.has(batch):
             placed = self._placed(rows)
             if self._partition and self.spec.partitioning.fine:
                 placed = placed.hint("rebalance", *self._partition)
-            self.versions.publish(version, self._write(version, placed), {}, batch)
-            self._fold_small_loads(max_loads)
+            self.folder.add_batch(self._staged(placed), batch or Batch("job", 0))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Combine ``rows`` with the stored rows now, by rewriting the partitions that they touch."""
-        incoming = self._placed(rows).withColumn("load", F.lit(1))
-        stored = self.read(self.partitions_of(incoming)).withColumn("load", F.lit(0))
-        self.replace_partitions(self._combine(stored.union(incoming)))
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """``append`` the rows of a stream's batch, and ``merge`` any others."""
+        if batch:
+            self.append(rows, batch)
+        else:
+            self.merge(rows)
 
     def compact(self) -> None:
-        """Rewrite the partitions that have several loads as one stored row per key."""
-        layered = [each for each, loads in self.versions.current().loads.items() if len(loads) > 1]
-        if layered:
-            self.replace_partitions(self.read(layered), layered)
-
-    def _fold_small_loads(self, max_loads: int) -> None:
-        version = self.versions.current()
-        small = {
-            each: self._small_loads(each, loads) for each, loads in version.loads.items() if len(loads) > max_loads
-        }
-        if small:
-            self.versions.publish(
-                version, self._write(version, self._in_ranges(self._combine(self._scan(small)))), small
-            )
-
-    def _small_loads(self, partition: int, loads: list[str]) -> list[str]:
-        """All but the leading loads that outweigh everything after them, so a large one is seldom rewritten."""
-        sizes = [self._files.size(self.versions.folder(load, partition)) for load in loads]
-        first = next((at for at in range(len(loads) - 2) if sizes[at] <= sum(sizes[at + 1 :])), -2)
-        return loads[first:]
+        """Rewrite the partitions that have pending batches, after which plain readers see all rows."""
+        if pending := list(self.folder.pending()):
+            self.replace_partitions(self.read(pending), pending)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         if self.spec.combine:
-            return self.spec.combine(rows.drop("load"), self._order)
-        return latest(rows, self._order, [*self.spec.arrival, "load"])
+            return self.spec.combine(rows.drop("batch"), self._order)
+        return latest(rows, self._order, [*self.spec.arrival, "batch"]).where(self.spec.present)
 
-    def _scan(self, loads: Loads) -> DataFrame:
+    def _schema(self, *more: str) -> str:
         partition = [f"{column} {self.spec.partitioning.kind}" for column in self._partition]
-        reader = self.spark.read.schema(", ".join([self.spec.schema, "load string", *partition]))
-        if not loads:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*self.versions.folders(loads))
+        return ", ".join([self.spec.schema, *more, *partition])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """The rows in these paths with the ``batch`` that they came in, which is null for settled rows."""
+        batches = f"{self.path}/_batches/"
+        scans = [
+            self.spark.read.schema(self._schema("batch string")).option("basePath", base).parquet(*inside)
+            for base in (self.path, batches)
+            if (inside := [path for path in paths if path.startswith(batches) == (base == batches)])
+        ]
+        return stack(*scans) if scans else self.spark.read.schema(self._schema()).parquet().limit(0)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self.conform(rows).withColumns({column: self.spec.partitioning.value() for column in self._partition})
 
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Key ranges spread a large partition evenly over files, and let readers skip most of these."""
-        return self._placed(rows).repartitionByRange(*self._order) if self._order else self._placed(rows)
-
-    def _write(self, version: Version, placed: DataFrame) -> Loads:
-        load = self.versions.new_load(version)
+    def _staged(self, placed: DataFrame) -> str:
+        stage, sought_by = self.folder.new_stage(), self.spec.sought_by
+        options = {name.format(sought_by): value for name, value in _BLOOM_FILTER.items() if sought_by}
         ordered = placed.sortWithinPartitions(*self._order) if self._order else placed
-        ordered.write.parquet(self.versions.folder(load), partitionBy=self._partition)
-        return self.versions.written(load)
+        ordered.write.options(**options).parquet(stage, partitionBy=self._partition)
+        return stage

@@ -3,7 +3,19 @@
 The Kafka functions need the ``spark-sql-kafka`` package on the class path.
 """
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwatch.sources.files import Files, escaped
+from shelfwatch.sources.inputs import BATCH_BYTES
+
+# A file of a topic folder is read whole, to number its lines, and so holds no more than this.
+MESSAGES_PER_FILE = 20_000
+# Each publication to a folder starts this much further on in the offsets.
+OFFSETS_PER_PUBLICATION = 2**36
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -35,6 +47,40 @@ def write_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
     messages.select("value").write.format("kafka").options(**options).save()
 
 
-def write_folder(messages: DataFrame, folder: str) -> None:
-    """Add each ``value`` to a folder as one line. Like a topic, the folder only grows."""
-    messages.select("value").write.mode("append").text(folder)
+def write_folder(messages: DataFrame, folder: str, order: str = "request_seq") -> None:
+    """Add each ``value`` to a folder as one line, all at once or not at all. Like a topic, the folder only grows.
+
+    Every call makes a subfolder, in which the files and their lines follow the column ``order``.
+    """
+    files, stage = Files(messages.sparkSession, folder), f"{folder}/_staged/{uuid.uuid4().hex}"
+    ordered = messages.repartitionByRange(order).sortWithinPartitions(order)
+    ordered.select("value").write.option("maxRecordsPerFile", MESSAGES_PER_FILE).text(stage)
+    earlier = (path.rpartition("=")[2].split("-") for path in files.matching(folder, "publication=*"))
+    number, micros = max(((int(number), int(micros)) for number, micros in earlier), default=(-1, 0))
+    files.move(stage, f"{folder}/publication={number + 1}-{max(time.time_ns() // 1000, micros + 1)}")
+
+
+def read_folder(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A folder that ``write_folder`` fills, as a stream of messages whose positions follow the published order.
+
+    The topic is the folder's name, each writing task is a partition, and ``broker_ts`` is the time of publication.
+    """
+    options = {"wholetext": True, "recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    layout = r"publication=(\d+)-(\d+)/part-(\d+)-.*c(\d+)\.txt$"
+    publication, micros, task, file = (
+        F.regexp_extract("_metadata.file_path", layout, group).cast("bigint") for group in (1, 2, 3, 4)
+    )
+    return (
+        spark.readStream.format("text")
+        .load(escaped(folder), **options)
+        .select(
+            (publication * OFFSETS_PER_PUBLICATION + file * MESSAGES_PER_FILE).alias("first_offset"),
+            F.lit(folder.rstrip("/").rpartition("/")[2]).alias("topic"),
+            task.cast("int").alias("partition_id"),
+            F.timestamp_micros(micros).alias("broker_ts"),
+            F.split("value", "\n").alias("lines"),
+        )
+        .select("*", F.posexplode("lines").alias("line", "value"))
+        .where("value != ''")
+        .selectExpr("first_offset + line AS msg_offset", "topic", "partition_id", "broker_ts", "value")
+    )

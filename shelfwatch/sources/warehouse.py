@@ -10,7 +10,9 @@ from shelfwatch.operators import change_log, seller_stats
 from shelfwatch.operators.attempts import ATTEMPT_KEY
 from shelfwatch.operators.facts import ARRIVAL, ARRIVAL_FIELDS, TRY_KEY
 from shelfwatch.operators.keyed import add_up
-from shelfwatch.runtime import new_folder
+from shelfwatch.runtime import new_folder, together
+from shelfwatch.sources.files import Files
+from shelfwatch.sources.folder import Mark
 from shelfwatch.sources.schemas import INPUT_SCHEMAS, SAMPLE, STATUS, UPLOAD, ddl
 from shelfwatch.sources.table import Partitioning, Table, TableSpec
 
@@ -32,6 +34,11 @@ def by_month_of_date(day: str) -> Partitioning:
     return Partitioning("yyyymm", "int", lambda: yyyymm(day))
 
 
+def by_day_of_date(day: str) -> Partitioning:
+    """Partitions by a date column."""
+    return Partitioning("yyyymmdd", "int", lambda: yyyymmdd(day), fine=True)
+
+
 def by_month_of_time(timestamp: str) -> Partitioning:
     """Partitions by the UTC month of a timestamp column."""
     return Partitioning("yyyymm", "int", lambda: yyyymm(utc_date(timestamp)))
@@ -63,11 +70,11 @@ def read_between(table: Table, first_ns: int, last_ns: int) -> DataFrame:
 _ARRIVAL = ddl(ARRIVAL_FIELDS)
 _MOMENTS = ", ".join(["observations bigint", *(f"{name} {EXACT}" for name in seller_stats.TIME_SUMS)])
 
-UPLOADS = TableSpec("uploads", f"{UPLOAD}, {_ARRIVAL}", TRY_KEY, by_month("ts"), arrival=ARRIVAL)
+UPLOADS = TableSpec("uploads", f"{UPLOAD}, {_ARRIVAL}", TRY_KEY, by_month("ts"), arrival=ARRIVAL, sought_by="item_id")
 
-STATUSES = TableSpec("statuses", f"{STATUS}, {_ARRIVAL}", TRY_KEY, by_day("ts"), arrival=ARRIVAL)
+STATUSES = TableSpec("statuses", f"{STATUS}, {_ARRIVAL}", TRY_KEY, by_day("ts"), arrival=ARRIVAL, sought_by="item_id")
 
-# A row with a sign of -1 withdraws the equal row of an earlier load, so all values are in the key.
+# In a pending batch, a row with a sign of -1 withdraws an equal row, so all values are in the key.
 ATTEMPTS = TableSpec(
     "attempts",
     """date_create timestamp, item_id bigint, company_id bigint, country string, origin string,
@@ -84,6 +91,7 @@ MONTHLY = TableSpec(
     seller_stats.STATE_KEY,
     by_month("ts"),
     add_up,
+    sought_by="item_id",
 )
 
 LONG_TERM = TableSpec(
@@ -92,6 +100,8 @@ LONG_TERM = TableSpec(
     media_tries map<string,bigint>, categories map<bigint,bigint>, origins map<string,bigint>, {_MOMENTS}""",
     seller_stats.SELLER_MONTH,
     by_month("ts"),
+    present="observations > 0",
+    sought_by="company_id",
 )
 
 CHANGE_LOG = TableSpec(
@@ -124,19 +134,74 @@ BACKFILL_EVENTS = TableSpec(
 
 METRICS = TableSpec("metrics", SAMPLE, ("eval_ts", "metric", "segment"), by_month_of_time("eval_ts"))
 
+ALERT_STATES = TableSpec(
+    "alert_states",
+    """alert string, deployment_id bigint, eval_ts timestamp, state string, active_since timestamp,
+    value double, severity string, component string, summary string""",
+    ("deployment_id", "alert", "eval_ts"),
+    by_month_of_time("eval_ts"),
+)
+
+# A late sample can show that an alert began earlier, or never held; a sign of -1 withdraws it.
+FIRED_ALERTS = TableSpec(
+    "fired_alerts",
+    """alert string, deployment_id bigint, active_since timestamp, fired_at timestamp,
+    severity string, component string, sign int""",
+    ("deployment_id", "alert", "active_since", "fired_at", "severity", "component"),
+    combine=add_up,
+)
+
+LAST_EVALUATIONS = TableSpec(
+    "last_evaluations",
+    "alert string, deployment_id bigint, last_eval_ts timestamp, severity string, component string, description string",
+    ("deployment_id", "alert"),
+)
+
+LIVE_ALERTS = TableSpec(
+    "live_alerts",
+    """alert string, eval_ts timestamp, state string, active_since timestamp, value double,
+    severity string, component string, summary string""",
+    ("eval_ts", "alert"),
+    by_month_of_time("eval_ts"),
+)
+
+# A point of a series lies at a time (bucket), at a category (label), or at both.
+PANELS = TableSpec(
+    "dashboard",
+    "panel string, series string, bucket timestamp, label string, value double",
+    ("panel", "series", "bucket", "label"),
+)
+
 MONITOR_TABLES = (UPLOADS, STATUSES, ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG, ITEM_STATS, REJECTED_MESSAGES, METRICS)
+REPORT_TABLES = (ALERT_STATES, FIRED_ALERTS, LAST_EVALUATIONS, LIVE_ALERTS, PANELS)
 
 
 class Warehouse:
-    """A folder of tables; ``warehouse[SPEC]`` opens one. Without a folder it takes a new scratch one."""
+    """A folder of tables; ``warehouse[SPEC]`` opens one. Without a folder it takes a new scratch one.
+
+    Beside a running writer, open it ``read_only``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, read_only: bool = False) -> None:
+        self.spark, self._read_only = spark, read_only
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
         self._tables: dict[TableSpec, Table] = {}
+        self._marks: dict[str, Mark] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return self._tables.get(spec) or self._tables.setdefault(spec, Table(self.spark, self.root, spec))
+        if spec not in self._tables:
+            self._tables.setdefault(spec, Table(self.spark, self.root, spec, self._read_only))
+        return self._tables[spec]
+
+    def opened(self) -> list[Table]:
+        """The tables that have been opened through this object."""
+        return list(self._tables.values())
+
+    def mark(self, name: str) -> Mark:
+        """A growing number that the warehouse keeps under this name."""
+        if name not in self._marks:
+            self._marks[name] = Mark(Files(self.spark, self.root), f"{self.root}/_marks/{name}")
+        return self._marks[name]
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """A table's current rows, without the partition column."""
@@ -147,7 +212,14 @@ class Warehouse:
         self[spec].overwrite(rows)
         return self.rows(spec)
 
-    def sweep(self) -> None:
-        """Delete the files that this object's tables wrote and replaced a while ago."""
-        for table in self._tables.values():
-            table.versions.sweep()
+    def compact(self, *specs: TableSpec) -> None:
+        """Work the pending batches of these tables into their partitions, side by side."""
+        together(self.spark, *(self[spec].compact for spec in specs))
+
+    def leftovers(self) -> dict[str, int]:
+        """The folders that no table uses any more, with their bytes, for whoever runs the storage to reclaim.
+
+        The library deletes only what the same run wrote. While a job runs, its staged writes are listed too.
+        """
+        files = Files(self.spark, self.root)
+        return {folder: files.size(folder) for folder in files.matching(self.root, "*/_{replaced,staged}/*")}

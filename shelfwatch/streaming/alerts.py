@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.clock import DAY, HOUR, SECOND, period_number, period_start
 from shelfwatch.functions.columns import floor_div
 from shelfwatch.operators import alerts
-from shelfwatch.operators.keyed import add_up, corrections
+from shelfwatch.operators.keyed import corrections
 from shelfwatch.runtime import cached
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import Warehouse, by_day_of_time
+from shelfwatch.sources.warehouse import FIRED_ALERTS, Warehouse, by_day_of_time
 from shelfwatch.streaming.runner import start
 
 EVALUATIONS = TableSpec(
@@ -30,15 +30,6 @@ EVALUATIONS = TableSpec(
     lambda rows, key: rows.groupBy(*key).agg(F.bool_or("holds").alias("holds")),
 )
 
-# A late sample can show that an alert began earlier, or never held; a sign of -1 withdraws it.
-FIRED_ALERTS = TableSpec(
-    "fired_alerts",
-    """alert string, deployment_id bigint, active_since timestamp, fired_at timestamp,
-    severity string, component string, sign int""",
-    ("deployment_id", "alert", "active_since", "fired_at", "severity", "component"),
-    combine=add_up,
-)
-
 _BLOCK = ["deployment_id", "block", "alert"]
 _STEP_SECONDS = alerts.EVALUATION_STEP // SECOND
 # In seconds: how long after a start a sample still matters, and a block's length. Blocks are never
@@ -62,12 +53,12 @@ def _handle(warehouse: Warehouse, rules: DataFrame, samples: DataFrame, batch: B
         cached(alerts.evaluate(samples, rules).selectExpr("*", "value IS NOT NULL AS holds")) as arrived,
         cached(_in_reached_blocks(arrived).select(*_BLOCK, "for_seconds").distinct()) as blocks,
     ):
-        evaluations.upsert(arrived, batch)
+        evaluations.append(arrived, batch)
         stored = evaluations.read(evaluations.partitions_of(_days_around(blocks))).join(hold_times, "alert")
         due = _due(_in_reached_blocks(stored).join(blocks, _BLOCK, "left_semi"))
         labelled = due.join(rules.selectExpr("alert", "severity", "component", "1 AS sign"), "alert")
         recorded = fired.read(narrow=lambda rows: _starting_in(blocks, rows.join(hold_times, "alert")))
-        fired.upsert(corrections(recorded, fired.conform(labelled), FIRED_ALERTS.key), batch)
+        fired.append(corrections(recorded, fired.conform(labelled), FIRED_ALERTS.key), batch)
 
 
 def _due(evaluations: DataFrame) -> DataFrame:

@@ -3,30 +3,21 @@
 It revises the daily activity of each batch's items, and every derived table follows from that.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.jobs.facts import land
-from shelfwatch.jobs.rollups import attempt_rows, rebuild
+from shelfwatch.jobs.retention import require_whole_history
+from shelfwatch.jobs.rollups import attempts_of, change_log_of, monthly_of, rebuild
 from shelfwatch.operators import seller_stats
-from shelfwatch.operators.activity import (
-    ACTIVITY_KEY,
-    ACTIVITY_MEASURES,
-    daily_activity,
-    stand_in_statuses,
-    stand_in_uploads,
-)
-from shelfwatch.operators.change_log import change_log_state
+from shelfwatch.operators.activity import ACTIVITY_KEY, ACTIVITY_MEASURES, daily_activity
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
-from shelfwatch.operators.keyed import add_up, sharing, stack
-from shelfwatch.runtime import cached, staged, together
+from shelfwatch.operators.keyed import add_up, sharing
+from shelfwatch.runtime import staged, together
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import (
     ATTEMPTS,
     CHANGE_LOG,
@@ -47,94 +38,58 @@ ACTIVITY = TableSpec(
     (*ACTIVITY_KEY, *ACTIVITY_MEASURES),
     by_month_of_date("day"),
     add_up,
+    sought_by="item_id",
 )
 
 
-@dataclass(frozen=True)
-class Restatement:
-    """One batch's revision of the activity. The days before ``open_from``, in nanoseconds, are sealed."""
-
-    warehouse: Warehouse
-    activity: Revision
-    batch: Batch | None
-    open_from: int
-
-    def open_days(self, activity: DataFrame) -> DataFrame:
-        """The activity of the days that may still change."""
-        return activity.where(F.col("first_ts") >= self.open_from)
-
-
-Step = Callable[[Restatement], None]
-
-
-def attempts_of(activity: DataFrame) -> DataFrame:
-    """The attempts of the items whose whole activity this is."""
-    return attempt_rows(stand_in_uploads(activity), stand_in_statuses(activity))
-
-
-def _restate_attempts(change: Restatement) -> None:
-    change.activity.apply(change.warehouse[ATTEMPTS], attempts_of, change.batch)
-
-
-def _restate_change_log(change: Restatement) -> None:
-    def state(activity: DataFrame) -> DataFrame:
-        return change_log_state(stand_in_uploads(change.open_days(activity)), stand_in_statuses(activity))
-
-    change.activity.apply(change.warehouse[CHANGE_LOG], state, change.batch)
-
-
-def _restate_months(change: Restatement) -> None:
-    """Correct the monthly state, then carry what changed for these items over to their sellers' frozen rows."""
-    monthly, long_term = change.warehouse[MONTHLY], change.warehouse[LONG_TERM]
-
-    def state(activity: DataFrame) -> DataFrame:
-        return seller_stats.monthly_state(change.open_days(activity), attempts_of(activity))
-
-    if change.activity.before is None:
-        change.activity.apply(monthly, state, change.batch)
-        long_term.replace_partitions(seller_stats.freeze(monthly.read()), batch=change.batch)
-        return
-    with staged(change.activity.changes(monthly, state)) as changes:
-        monthly.upsert(changes, change.batch)
-        months = monthly.partitions_of(changes)
-        frozen, sellers = long_term.read(months), changes.select("company_id").distinct()
-        with cached(monthly.read(months, sharing(changes, "item_id"))) as items:
-            moved = seller_stats.refreeze(frozen.join(sellers, "company_id", "left_semi"), items, changes)
-            others = frozen.join(sellers, "company_id", "left_anti")
-            long_term.replace_partitions(stack(moved, others), months, change.batch)
-
-
-ROLLUPS = (_restate_attempts, _restate_change_log, _restate_months)
-
-
 def keep_rollups(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep facts, attempts, monthly and long-term statistics and the change log current."""
     catch_up(warehouse)
     return start(events.drop(*UNSTORED_FIELDS), warehouse, "rollups", partial(absorb, warehouse), every)
 
 
-def absorb(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
-    batch: Batch | None,
-    steps: Sequence[Step] = ROLLUPS,
-    open_from: int = 0,
-) -> None:
-    """Let each step restate what the deliveries change in its tables, then land them as facts."""
-    tables = warehouse[UPLOADS], warehouse[STATUSES]
+def absorb(warehouse: Warehouse, deliveries: DataFrame, batch: Batch, horizon_days: int | None = None) -> None:
+    """Restate what the deliveries change in the derived tables, then land them as facts.
+
+    With ``horizon_days``, a try restates the seller statistics and change log only that far back.
+    """
+    tables, log_of = (warehouse[UPLOADS], warehouse[STATUSES]), partial(change_log_of, horizon_days=horizon_days)
     with staged(current_facts(deliveries)) as facts:
         with revising(facts, tables, warehouse[ACTIVITY], daily_activity, batch) as activity:
-            change = Restatement(warehouse, activity, batch, open_from)
-            together(warehouse.spark, *(partial(step, change) for step in steps))
+            together(
+                warehouse.spark,
+                lambda: activity.apply(warehouse[ATTEMPTS], attempts_of, batch),
+                lambda: activity.apply(warehouse[CHANGE_LOG], log_of, batch),
+                lambda: _restate_months(warehouse, activity, batch, horizon_days),
+            )
         land(warehouse, facts, batch)
 
 
-def catch_up(warehouse: Warehouse, with_rollups: bool = True) -> None:
+def catch_up(warehouse: Warehouse, horizon_days: int | None = None) -> None:
     """Build what is missing for facts that a batch job stored, since a stream only ever corrects."""
     facts = warehouse[UPLOADS], warehouse[STATUSES]
+    if warehouse[ACTIVITY].exists():
+        return
+    require_whole_history(warehouse)
     if all(table.is_empty() for table in facts):
         return
-    if not warehouse[ACTIVITY].exists():
-        warehouse[ACTIVITY].overwrite(signed(daily_activity(*(table.read() for table in facts))))
-    if with_rollups and not all(warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG)):
-        rebuild(warehouse)
+    built = all(warehouse[spec].exists() for spec in (ATTEMPTS, MONTHLY, LONG_TERM, CHANGE_LOG))
+    if horizon_days is not None or not built:
+        rebuild(warehouse, horizon_days)
+    warehouse[ACTIVITY].overwrite(signed(daily_activity(*(table.read() for table in facts))))
+
+
+def _restate_months(warehouse: Warehouse, activity: Revision, batch: Batch, horizon_days: int | None) -> None:
+    """Correct the monthly state, then write new frozen rows for just the sellers whose items changed."""
+    monthly, long_term = warehouse[MONTHLY], warehouse[LONG_TERM]
+    state_of = partial(monthly_of, horizon_days=horizon_days)
+    if activity.before is None:
+        activity.apply(monthly, state_of, batch)
+        long_term.append(seller_stats.freeze(monthly.read()), batch)
+        return
+    with staged(activity.changes(monthly, state_of)) as changes:
+        monthly.append(changes, batch)
+        months = monthly.partitions_of(changes)
+        frozen = long_term.read(months, sharing(changes, "company_id")).join(changes, ["ts", "company_id"], "left_semi")
+        items = monthly.read(months, sharing(changes, "item_id"))
+        long_term.append(seller_stats.refreeze(frozen, items, changes), batch)

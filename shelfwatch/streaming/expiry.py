@@ -1,18 +1,19 @@
-"""The rollup stream for a warehouse that keeps only about a day of raw facts.
+"""The rollup stream for a warehouse that keeps only ``keep_days`` of raw facts.
 
-A day is *sealed* once the stream has received an event a full lifetime after the day's end. Then:
+Each event's own times decide what it may change, so it doesn't matter how the feed is cut into batches:
 
-- Its uploads and statuses are removed. Their daily activity stays, so a listing that is retried
-  for a week is still timed exactly.
-- Its share of the monthly statistics and of the change log stays as it is, for good.
-- Events that still arrive for it are not counted, but kept in ``late_facts``.
-- When a whole month is sealed, its item-level state goes and its long-term rows remain.
+- An event received more than ``keep_days`` after its day is not counted, but kept in ``late_facts``.
+- Any other restates its own day and the ``keep_days`` before it. In the monthly statistics and
+  the change log, a day thus knows the outcomes of the next ``keep_days`` and no later ones.
+- The attempt table has no such limit, so a listing that is retried for a week is timed exactly.
 
-The clock is the latest time of receipt so far, so a replay needs no wall clock. Days are sealed
-between batches: one batch that spans several days still restates all of them.
+The stream's clock is the latest day of receipt so far. As it moves, the facts that no event can
+replace any more are removed. ``keep_days`` later such a day is *sealed*: nothing can restate it,
+and its activity is folded to one row per attempt. A sealed month loses its item-level state, and
+its long-term rows go after a year. If a feed delivers a receipt out of order, after that day's
+facts were removed, the event is kept in ``late_facts`` too.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -22,66 +23,68 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.clock import DAY, midnight_ns, month_of, period_number
 from shelfwatch.functions.columns import div
-from shelfwatch.jobs.retention import expire_through
+from shelfwatch.jobs.retention import ROLLUP_MONTHS, expire_months, remove_facts_through
 from shelfwatch.operators import seller_stats
+from shelfwatch.operators.activity import folded
 from shelfwatch.operators.facts import UNSTORED_FIELDS, current_facts
 from shelfwatch.runtime import together
-from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import LONG_TERM, MONTHLY, STATUSES, UPLOADS, Warehouse, partition_at
+from shelfwatch.sources.folder import Batch
+from shelfwatch.sources.warehouse import LONG_TERM, MONTHLY, UPLOADS, Warehouse, partition_at, partitions_between
 from shelfwatch.streaming import cascade
-from shelfwatch.streaming.runner import StreamClock, start
+from shelfwatch.streaming.revision import signed
+from shelfwatch.streaming.runner import start
 
 _NAME = "expiring_rollups"
 
-# Tries of sealed days, with all that a backfill of the two fact tables needs.
+# Tries that came too late, with all that a backfill of the two fact tables needs.
 LATE_FACTS = replace(UPLOADS, name="late_facts", schema=f"{UPLOADS.schema}, is_created boolean, up_ts bigint")
 
 
 def keep_rollups_expiring(
     events: DataFrame, warehouse: Warehouse, every: str | None = None, keep_days: int = 1
 ) -> StreamingQuery:
-    """Keep the rollups current, and seal each day ``keep_days`` after its end."""
-    cascade.catch_up(warehouse)
+    """Keep the rollups current, and remove each day's facts ``keep_days`` after its end."""
+    cascade.catch_up(warehouse, keep_days)
     handle = partial(absorb, warehouse, keep_days=keep_days)
     return start(events.drop(*UNSTORED_FIELDS), warehouse, _NAME, handle, every)
 
 
 def absorb(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
-    batch: Batch,
-    steps: Sequence[cascade.Step] = cascade.ROLLUPS,
-    keep_days: int = 1,
-    received: str = "received_at",
+    warehouse: Warehouse, deliveries: DataFrame, batch: Batch, keep_days: int = 1, received: str = "received_at"
 ) -> None:
-    """Absorb the deliveries for open days, divert the others, and seal as far as ``received`` allows."""
-    horizon = StreamClock(warehouse, _NAME)
-    sealed_before = horizon.read() or 0
-    if not horizon.has(batch):
-        first_open_day = F.greatest(period_number(received, DAY) - keep_days, F.lit(sealed_before // DAY))
-        is_open = div("ts_ns", DAY) >= first_open_day
-        open_day, _, _ = together(
-            warehouse.spark,
-            lambda: deliveries.agg(F.max(first_open_day)).first()[0],
-            lambda: warehouse[LATE_FACTS].upsert(current_facts(deliveries.where(~is_open)), batch),
-            lambda: cascade.absorb(warehouse, deliveries.where(is_open), batch, steps, sealed_before),
-        )
-        sealed_before = sealed_before if open_day is None else open_day * DAY
-        horizon.advance(sealed_before, batch)
-    seal(warehouse, sealed_before)
-
-
-def seal(warehouse: Warehouse, before_ns: int) -> None:
-    """Remove the facts and the whole months from before a midnight. Doing it again changes nothing."""
-    together(
-        warehouse.spark, *(partial(expire_through, warehouse[spec], before_ns - 1) for spec in (UPLOADS, STATUSES))
+    """Absorb the deliveries that came in time, divert the others, and expire as far as ``received`` allows."""
+    clock = warehouse.mark(f"{_NAME}_clock")
+    kept_from = clock.read() or 0
+    first_open_day = F.greatest(period_number(received, DAY) - keep_days, F.lit(kept_from))
+    in_time = div("ts_ns", DAY) >= first_open_day
+
+    def divert() -> int:
+        open_day, late = deliveries.agg(F.max(first_open_day), F.count_if(~in_time)).first()
+        if late:
+            warehouse[LATE_FACTS].append(current_facts(deliveries.where(~in_time)), batch)
+        return open_day or 0
+
+    keep_from, _ = together(
+        warehouse.spark, divert, lambda: cascade.absorb(warehouse, deliveries.where(in_time), batch, keep_days)
     )
-    monthly = warehouse[MONTHLY]
-    monthly.drop_partitions(each for each in monthly.partitions() if each < partition_at(MONTHLY, before_ns))
+    if keep_from > kept_from:
+        remove_facts_through(warehouse, keep_from * DAY - 1)
+        _seal(warehouse, (kept_from - keep_days) * DAY, (keep_from - keep_days) * DAY)
+        expire_months(warehouse[LONG_TERM], (keep_from + keep_days) * DAY, ROLLUP_MONTHS[LONG_TERM])
+        clock.advance(keep_from)
 
 
-def long_term_statistics(warehouse: Warehouse) -> DataFrame:
+def long_term_statistics(warehouse: Warehouse, keep_days: int = 1) -> DataFrame:
     """The long-term statistics, with ``sealed`` true for the months that can no longer change."""
-    first_open_month = month_of(F.lit(StreamClock(warehouse, _NAME).read() or 0))
-    sealed = F.col("ts") < midnight_ns(first_open_month)
+    first_open_day = (warehouse.mark(f"{_NAME}_clock").read() or 0) - keep_days
+    sealed = F.col("ts") < midnight_ns(month_of(F.lit(first_open_day * DAY)))
     return seller_stats.statistics(warehouse.rows(LONG_TERM)).withColumn("sealed", sealed)
+
+
+def _seal(warehouse: Warehouse, since_ns: int, before_ns: int) -> None:
+    """Fold the activity of the days between two midnights, and drop the monthly state of ended months."""
+    activity, monthly = warehouse[cascade.ACTIVITY], warehouse[MONTHLY]
+    months = partitions_between(activity, since_ns, before_ns - 1)
+    rows, sealed = activity.conform(activity.read(months)), F.col("first_ts") < before_ns
+    activity.replace_partitions(rows.where(~sealed).union(activity.conform(signed(folded(rows.where(sealed))))), months)
+    monthly.drop_partitions(each for each in monthly.partitions() if each < partition_at(MONTHLY, before_ns))

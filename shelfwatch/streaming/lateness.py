@@ -9,9 +9,9 @@ from shelfwatch.jobs.retention import FACT_LIFETIME
 from shelfwatch.operators.keyed import add_up, sharing
 from shelfwatch.operators.quality import delay_seconds
 from shelfwatch.runtime import cached, together
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import BACKFILL_EVENTS, Warehouse, by_month_of_date
+from shelfwatch.sources.warehouse import BACKFILL_EVENTS, Warehouse, by_day_of_date
 from shelfwatch.streaming.runner import start
 
 PUNCTUALITY = TableSpec(
@@ -22,7 +22,11 @@ PUNCTUALITY = TableSpec(
 )
 
 COUNTED_ITEMS = TableSpec(
-    "counted_items", "item_id bigint, day date, origin string", ("item_id", "day", "origin"), by_month_of_date("day")
+    "counted_items",
+    "item_id bigint, day date, origin string",
+    ("item_id", "day", "origin"),
+    by_day_of_date("day"),
+    sought_by="item_id",
 )
 
 
@@ -53,13 +57,13 @@ def keep_punctuality(
                 "items", F.expr("known IS NULL AND on_time + late > 0")
             )
             days = warehouse[PUNCTUALITY]
-            days.upsert(add_up(days.conform(marked), PUNCTUALITY.key), batch)
-            counted.upsert(marked.where("items"), batch)
+            days.append(add_up(days.conform(marked), PUNCTUALITY.key), batch)
+            counted.append(marked.where("items"), batch)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         together(
             warehouse.spark,
-            lambda: warehouse[BACKFILL_EVENTS].upsert(rows.where(expired), batch),
+            lambda: warehouse[BACKFILL_EVENTS].append(rows.where(expired), batch),
             lambda: count(rows, batch),
         )
 

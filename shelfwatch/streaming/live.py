@@ -3,36 +3,67 @@
 Two of the rules exist to catch silence, and a silent topic starts no micro-batch. The messages
 are therefore mixed with a clock stream, whose readings keep batches coming. Each batch handles
 all ticks since the last reading, so a slow batch or a restart delays ticks but loses none.
+
+A tick knows a try once both its own time and its message's ``broker_ts`` have come. Until then
+the try waits in an inbox, so neither a replay nor a catch-up after an outage sees the future.
+Corrections have two limits. A seller once seen counts for the rest of the day. And within one
+batch of several ticks, what a correction withdraws counts until the item's last try in the batch.
+
+The monitor keeps narrow tables of its own. Facts and rollups are left to a second stream, which
+can then take its time without delaying an alert.
 """
 
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.clock import DAY, MICROSECOND, nanos, period_number, period_start, timestamp_of
+from shelfwatch.functions.columns import ceil_div, div
+from shelfwatch.functions.health import SEGMENT_COLUMNS
 from shelfwatch.jobs.facts import ingest
-from shelfwatch.operators import alerts, gauges, series
+from shelfwatch.operators import alerts, gauges, messages, series
+from shelfwatch.operators.activity import paired_tries
 from shelfwatch.operators.alerts import EVALUATION_STEP
+from shelfwatch.operators.attempts import time_attempts
+from shelfwatch.operators.facts import ARRIVAL, TRY_KEY, as_facts
 from shelfwatch.operators.gauges import GAUGE_STEP
-from shelfwatch.operators.keyed import stack
-from shelfwatch.runtime import cached
+from shelfwatch.operators.keyed import add_up, latest, lookup, sharing, stack
+from shelfwatch.operators.versions import VERSION, attempt_versions, version_ticks
+from shelfwatch.runtime import cached, staged, together
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import Table, TableSpec
-from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import METRICS, UPLOADS, Warehouse, by_month_of_time, partitions_between, read_between
-from shelfwatch.streaming import cascade, expiry
-from shelfwatch.streaming.runner import StreamClock, start
-from shelfwatch.streaming.views import TICK_METRICS
-
-LIVE_ALERTS = TableSpec(
-    "live_alerts",
-    """alert string, eval_ts timestamp, state string, active_since timestamp, value double,
-    severity string, component string, summary string""",
-    ("eval_ts", "alert"),
-    by_month_of_time("eval_ts"),
+from shelfwatch.sources.warehouse import (
+    LIVE_ALERTS,
+    METRICS,
+    STATUSES,
+    UPLOADS,
+    Warehouse,
+    by_day,
+    by_day_of_time,
+    partitions_between,
+)
+from shelfwatch.streaming import cascade, expiry, views
+from shelfwatch.streaming.revision import Revision, revising
+from shelfwatch.streaming.runner import start
+
+HISTORY, DIGESTS = views.memory_of("live")
+# Each delivery under the first tick that knows it, ``eval_ts``.
+INBOX = TableSpec(
+    "live_inbox",
+    f"eval_ts timestamp, {HISTORY.schema}",
+    ("eval_ts", *TRY_KEY),
+    by_day_of_time("eval_ts"),
+    arrival=ARRIVAL,
+)
+# The tick, in nanoseconds, at which each seller was first seen on each day.
+SELLERS = TableSpec(
+    "live_sellers", "company_id bigint, ts bigint", ("company_id", "ts"), by_day("ts"), sought_by="company_id"
 )
+# A handful of rows: the running totals, and what the last minute's attempts add to the next ticks.
+CARRIED = TableSpec("live_totals", f"{views.TICK_METRICS.schema}, new_sellers bigint")
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
@@ -43,79 +74,160 @@ def wall_clock(spark: SparkSession) -> DataFrame:
 
 def replay_clock(spark: SparkSession, first: datetime, stride: timedelta) -> DataFrame:
     """A clock that reads ``first`` and moves on by ``stride`` with each micro-batch."""
-    options = {
-        "rowsPerBatch": 1,
-        "numPartitions": 1,
-        "startTimestamp": nanos(first) // 1_000_000,
-        "advanceMillisPerBatch": stride // timedelta(milliseconds=1),
-    }
-    return spark.readStream.format("rate-micro-batch").options(**options).load().selectExpr("timestamp AS now")
+    batches = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    elapsed = F.col("value") * (stride // timedelta(microseconds=1))
+    return batches.select(F.timestamp_micros(elapsed + nanos(first) // MICROSECOND).alias("now"))
 
 
 def watch(
-    messages: DataFrame,
+    feed: DataFrame,
     clock: DataFrame,
     rules: DataFrame,
     warehouse: Warehouse,
     every: str | None = "5 seconds",
-    with_rollups: bool = False,
     keep_days: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Ingest ``messages``, and fill the metric and live alert tables as ``clock`` advances.
+    """Fill the metric and live alert tables from a ``feed`` of topic messages as ``clock`` advances.
 
-    ``with_rollups`` keeps the attempts, the seller statistics and the change log current too.
-    ``keep_days`` seals each day and removes its raw facts that long after its end.
+    Facts that the warehouse holds at the first start count too. With ``keep_days`` the monitor
+    forgets a day's tries that long after its end, and ignores those that reach the broker later.
     """
-    steps = (_restate_ticks, *(cascade.ROLLUPS if with_rollups else ()))
-    if keep_days is None:
-        absorb = partial(cascade.absorb, steps=steps)
-    else:
-        absorb = partial(expiry.absorb, steps=steps, keep_days=keep_days, received="broker_ts")
+    inbox, handled = warehouse[INBOX], warehouse.mark("live_clock")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        previous = handled.read()
         with cached(rows):
             arrivals, reading = rows.agg(F.count("topic"), F.max(F.unix_micros("now"))).first()
             if arrivals:
-                ingest(warehouse, rows.where("now IS NULL"), batch, absorb)
+                tries = as_facts(messages.decoded(messages.parse(rows.where("now IS NULL"))))
+                inbox.append(_dated(inbox, tries, previous, keep_days), batch)
         if reading is not None:
-            _advance(warehouse, rules, reading * MICROSECOND, batch)
+            _advance(warehouse, rules, previous, reading * MICROSECOND, batch)
+            handled.advance(reading * MICROSECOND)
+            _forget(warehouse, reading * MICROSECOND, keep_days)
 
-    cascade.catch_up(warehouse, with_rollups)
-    if not warehouse[TICK_METRICS].exists() and not warehouse[cascade.ACTIVITY].is_empty():
-        warehouse[TICK_METRICS].overwrite(_attempt_ticks(warehouse[cascade.ACTIVITY].read()))
-    return start(stack(messages, clock), warehouse, "live", handle, every)
+    if not inbox.exists():
+        stored = Warehouse(warehouse.spark, warehouse.root, read_only=True)
+        if not stored[UPLOADS].is_empty():
+            tries = paired_tries(stored[UPLOADS].read(), stored[STATUSES].read(), "full")
+            inbox.overwrite(_dated(inbox, tries.fillna({"is_created": False, "up_ts": 0}), None, None))
+        inbox.create()
+    return start(stack(feed, clock), warehouse, "live", handle, every, compact_every)
+
+
+def keep_tables(
+    feed: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = "1 minute",
+    keep_days: int | None = None,
+    compact_every: int | None = None,
+) -> StreamingQuery:
+    """The monitor's second stream: quarantine, facts and all rollups from the same topic messages."""
+    cascade.catch_up(warehouse, keep_days)
+    absorb = cascade.absorb if keep_days is None else partial(expiry.absorb, keep_days=keep_days, received="broker_ts")
+    return start(feed, warehouse, "live_tables", partial(ingest, warehouse, absorb=absorb), every, compact_every)
 
 
 def timeline(warehouse: Warehouse) -> DataFrame:
-    """All that the monitor has recorded: its gauge samples and its pending and firing alerts."""
-    samples, states = warehouse[METRICS].read(), warehouse[LIVE_ALERTS].read()
-    return stack(
-        samples.selectExpr("eval_ts", "'gauge' AS kind", "metric AS name", "segment", "value"),
-        states.selectExpr("eval_ts", "'alert' AS kind", "alert AS name", "value", "state", "active_since"),
-    )
+    """One row per tick of either kind: the gauges recorded then, and the rules found pending and firing."""
 
+    def gauge(metric: str, segment: str | None = None) -> Column:
+        return F.max(F.when((F.col("metric") == metric) & F.col("segment").eqNullSafe(segment), F.col("value")))
 
-def _attempt_ticks(activity: DataFrame) -> DataFrame:
-    return series.attempt_ticks(cascade.attempts_of(activity))
+    def rules_in(state: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(F.col("state") == state, F.col("alert")))), ",")
 
+    samples = warehouse[METRICS].read().groupBy("eval_ts")
+    states = warehouse[LIVE_ALERTS].read().groupBy("eval_ts")
+    return samples.agg(
+        *(gauge(name).alias(name) for name in gauges.UNLABELLED),
+        *(gauge("created_items", segment).alias(name) for segment, name in SEGMENT_COLUMNS.items()),
+    ).join(states.agg(*(rules_in(state).alias(state) for state in ("pending", "firing"))), "eval_ts", "full")
 
-def _restate_ticks(change: cascade.Restatement) -> None:
-    """Keep what the attempts contribute to each tick, so that no tick has to scan all attempts."""
-    change.activity.apply(change.warehouse[TICK_METRICS], _attempt_ticks, change.batch)
+
+def _dated(inbox: Table, tries: DataFrame, handled: int | None, keep_days: int | None) -> DataFrame:
+    """Deliveries as rows of the inbox. None is put under a tick that has been ``handled`` already."""
+    known = F.greatest(
+        ceil_div("ts", GAUGE_STEP),
+        ceil_div(F.unix_micros("broker_ts"), GAUGE_STEP // MICROSECOND),
+        F.lit(0 if handled is None else handled // GAUGE_STEP + 1),
+    )
+    dated = tries.withColumns({"eval_ts": period_start(known, GAUGE_STEP), "files": F.lit(0)})
+    if keep_days is not None:
+        dated = dated.where(div("ts", DAY) + keep_days >= period_number("eval_ts", DAY))
+    return latest(inbox.conform(dated), INBOX.key, ARRIVAL)
 
 
-def _advance(warehouse: Warehouse, rules: DataFrame, now: int, batch: Batch) -> None:
-    """Record the gauges and evaluate the rules at every tick from the last reading through ``now``."""
-    handled = StreamClock(warehouse, "live")
-    previous = handled.read()
+def _advance(warehouse: Warehouse, rules: DataFrame, previous: int | None, now: int, batch: Batch) -> None:
+    """Record the gauges and evaluate the rules at every tick after the ``previous`` reading through ``now``."""
     since = now - now % GAUGE_STEP if previous is None else previous + 1
     gauge_ticks, alert_ticks = _ticks(since, now, GAUGE_STEP), _ticks(since, now, EVALUATION_STEP)
     if gauge_ticks:
-        warehouse[METRICS].upsert(_samples(warehouse, gauge_ticks), batch)
+        waiting = _stored_during(warehouse[INBOX], 0 if previous is None else gauge_ticks[0], gauge_ticks[-1])
+        tick = F.greatest(period_number("eval_ts", GAUGE_STEP), F.lit(gauge_ticks[0] // GAUGE_STEP))
+        with cached(waiting.withColumn("tick", tick)) as due:
+            if due.isEmpty():
+                _record(warehouse, gauge_ticks, batch)
+            else:
+                _take_in(warehouse, due, gauge_ticks, batch)
     if alert_ticks:
-        warehouse[LIVE_ALERTS].upsert(_alert_states(warehouse, rules, alert_ticks), batch)
-    if gauge_ticks or alert_ticks:
-        handled.advance(now, batch)
+        warehouse[LIVE_ALERTS].append(_alert_states(warehouse, rules, alert_ticks), batch)
+
+
+def _take_in(warehouse: Warehouse, due: DataFrame, ticks: range, batch: Batch) -> None:
+    """Record the ticks with what the ``due`` tries change, and then remember these tries."""
+    history, sellers = warehouse[HISTORY], warehouse[SELLERS]
+    arrived, joining = latest(due, TRY_KEY, ARRIVAL), _joining_sellers(sellers, due, ticks)
+    with revising(arrived, [history], warehouse[DIGESTS], views.digest, batch) as digests:
+        with cached(_versions(digests, due, len(ticks) > 1)) as versions:
+            _record(warehouse, ticks, batch, version_ticks(versions), series.seller_ticks(joining))
+    together(warehouse.spark, lambda: history.append(arrived, batch), lambda: sellers.append(joining, batch))
+
+
+def _versions(digests: Revision, due: DataFrame, several_ticks: bool) -> DataFrame:
+    """An item's old attempts end at its first due try, and its new ones hold from its last."""
+
+    def timed(days: DataFrame, sign: int) -> DataFrame:
+        return time_attempts(days.where("company_id IS NOT NULL"), days).withColumn("sign", F.lit(sign))
+
+    spans = due.groupBy("item_id").agg(F.min("tick").alias("first_due"), F.max("tick").alias("last_due"))
+    past = [] if digests.before is None else [digests.before]
+    ends = lookup(stack(timed(digests.after, 1), *(timed(days, -1) for days in past)), spans, ["item_id"])
+    parts = [ends.selectExpr("*", "if(sign > 0, last_due, first_due) AS since", "bigint(NULL) AS until")]
+    if several_ticks:
+        between = attempt_versions(stack(due, *(days.withColumn("tick", F.lit(0)) for days in past)))
+        clipped = {"since": F.greatest("since", "first_due"), "until": F.least("until", "last_due")}
+        parts.append(lookup(between, spans, ["item_id"]).withColumns(clipped))
+    return stack(*(part.select(*VERSION) for part in parts))
+
+
+def _joining_sellers(sellers: Table, due: DataFrame, ticks: range) -> DataFrame:
+    """The sellers that join a day at one of these ticks, with the tick's time as ``ts``."""
+    day = div("ts", DAY).alias("day_no")
+    on_their_day = due.where(div("ts", DAY) == div("tick", DAY // GAUGE_STEP))
+    seen = on_their_day.groupBy("company_id", day).agg((F.min("tick") * GAUGE_STEP).alias("ts"))
+    known = sellers.read(partitions_between(sellers, ticks[0], ticks[-1]), sharing(due, "company_id"))
+    return seen.dropna().join(known.select("company_id", day), ["company_id", "day_no"], "left_anti").drop("day_no")
+
+
+def _record(warehouse: Warehouse, ticks: range, batch: Batch, *changes: DataFrame) -> None:
+    """Store the gauges at these ticks, and carry forward what later ticks need."""
+    carried, first, last = warehouse[CARRIED], ticks[0], ticks[-1]
+    # A row of no sellers for each day has silent days computed too.
+    days = warehouse.spark.range(first // DAY, last // DAY + 1, numPartitions=1)
+    days = days.selectExpr(f"id * {DAY // GAUGE_STEP} AS tick", "0L AS new_sellers")
+    with staged(add_up(stack(carried.read(), *changes), ["tick"])) as contributions:
+        samples = gauges.as_samples(_during(series.accumulate(stack(contributions, days)), first, last))
+        warehouse[METRICS].append(samples, batch)
+        carried.overwrite(series.carried_past(contributions, last // GAUGE_STEP), batch)
+
+
+def _forget(warehouse: Warehouse, now: int, keep_days: int | None) -> None:
+    """Drop the days that no later tick needs."""
+    for spec, days in {INBOX: 0, SELLERS: 0, HISTORY: keep_days}.items():
+        if days is not None:
+            warehouse[spec].drop_partitions(partitions_between(warehouse[spec], 0, now - (days + 1) * DAY))
 
 
 def _ticks(first_ns: int, last_ns: int, step: int) -> range:
@@ -130,18 +242,6 @@ def _stored_during(table: Table, first_ns: int, last_ns: int) -> DataFrame:
     return table.read(partitions_between(table, first_ns, last_ns), lambda rows: _during(rows, first_ns, last_ns))
 
 
-def _samples(warehouse: Warehouse, ticks: range) -> DataFrame:
-    """The gauges at these ticks. A row of no sellers for each day has silent days computed too."""
-    first, last = ticks[0], ticks[-1]
-    days = warehouse.spark.range(first // DAY, last // DAY + 1, numPartitions=1)
-    contributions = stack(
-        warehouse[TICK_METRICS].read(),
-        series.seller_ticks(read_between(warehouse[UPLOADS], first - first % DAY, last)),
-        days.selectExpr(f"id * {DAY // GAUGE_STEP} AS tick", "0L AS new_sellers"),
-    )
-    return gauges.as_samples(_during(series.accumulate(contributions), first, last))
-
-
 def _alert_states(warehouse: Warehouse, rules: DataFrame, ticks: range) -> DataFrame:
     """Evaluate the rules at these ticks. A run that starts at the first goes on with the timer of the tick before."""
     first, before = ticks[0], ticks[0] - ticks.step

@@ -5,7 +5,8 @@ So a batch computes the contribution of its own items without and with the new e
 the difference to the table. A replaced event thereby leaves no trace, and none is ever too late.
 
 An item's past is kept twice: as its tries, and as a *digest* of a few rows per day. Only the days
-on which the batch has events of the item are digested again, so a long history is never reread.
+on which the batch has events of the item are digested again, so a long history is never reread,
+and Bloom filters let the scans skip the files that hold none of the batch's items.
 
 The digests, and then the tries, are written last. A batch that is repeated after a stop thus finds
 the same past again, and hands the same differences to the tables that don't have them yet.
@@ -18,11 +19,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import day_of
-from shelfwatch.operators.keyed import corrections, latest, sharing
-from shelfwatch.runtime import cached, staged, together
+from shelfwatch.functions.clock import DAY, day_of
+from shelfwatch.operators.keyed import Narrowing, corrections, latest, sharing
+from shelfwatch.runtime import cached, staged
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import Table
-from shelfwatch.sources.versions import Batch
+from shelfwatch.sources.warehouse import partition_at
 
 _ITEM_DAY = ["item_id", "day"]
 
@@ -40,9 +42,9 @@ class Revision(NamedTuple):
             return after
         return corrections(table.conform(contribution(self.before)), after, table.spec.key)
 
-    def apply(self, table: Table, contribution: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
+    def apply(self, table: Table, contribution: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
         """Add ``changes`` to the table, unless it already has this batch."""
-        table.upsert(self.changes(table, contribution), batch)
+        table.append(self.changes(table, contribution), batch)
 
 
 def signed(rows: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def signed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def revising(
-    arrived: DataFrame, tries: Sequence[Table], digests: Table, digest: Callable[..., DataFrame], batch: Batch | None
+    arrived: DataFrame, tries: Sequence[Table], digests: Table, digest: Callable[..., DataFrame], batch: Batch
 ) -> Iterator[Revision]:
     """The digests of the arrived items before and after the batch. They are stored when the block ends.
 
@@ -61,25 +63,25 @@ def revising(
     """
     with ExitStack() as scratch:
         if digests.is_empty():
-            revision = Revision(
-                None, scratch.enter_context(cached(digest(*(table.conform(arrived) for table in tries))))
-            )
+            after = scratch.enter_context(cached(digest(*(table.conform(arrived) for table in tries))))
+            revision = Revision(None, after)
         else:
-            touched = arrived.select("item_id", day_of("ts").alias("day"))
-            before, fresh = together(
-                digests.spark,
-                lambda: scratch.enter_context(staged(digests.read(narrow=sharing(touched, "item_id")))),
-                lambda: scratch.enter_context(staged(digest(*_touched_days(arrived, touched, tries)))),
-            )
-            unchanged = before.join(touched.distinct(), _ITEM_DAY, "left_anti").select(*fresh.columns)
-            revision = Revision(before, unchanged.union(fresh))
+            touched, same_item = arrived.select("item_id", day_of("ts").alias("day")), sharing(arrived, "item_id")
+            fresh = digest(*_on_touched_days(arrived, tries, same_item)).join(touched, _ITEM_DAY, "left_semi")
+            redone = touched.distinct().withColumn("redone", F.lit(True))
+            old = digests.read(narrow=same_item).join(redone, _ITEM_DAY, "left")
+            old = old.selectExpr(*fresh.columns, "true AS was", "redone IS NULL AS stays")
+            both = scratch.enter_context(staged(old.union(fresh.selectExpr("*", "false AS was", "true AS stays"))))
+            revision = Revision(both.where("was"), both.where("stays"))
         yield revision
         revision.apply(digests, signed, batch)
 
 
-def _touched_days(arrived: DataFrame, touched: DataFrame, tries: Sequence[Table]) -> Iterator[DataFrame]:
-    """Each table's tries of the touched items and days, as they will be with the arrived ones."""
-    same_day = sharing(touched, *_ITEM_DAY)
+def _on_touched_days(arrived: DataFrame, tries: Sequence[Table], same_item: Narrowing) -> Iterator[DataFrame]:
+    """Each table's tries of the arrived items on the batch's days, as they will be with the arrived ones."""
+    days = [row.day for row in arrived.selectExpr(f"ts div {DAY} AS day").distinct().collect()]
+    on_these_days = (F.col("ts") >= min(days, default=0) * DAY) & F.expr(f"ts div {DAY}").isin(days)
     for table in tries:
-        stored = table.read(table.partitions_of(arrived), lambda rows: same_day(rows.withColumn("day", day_of("ts"))))
+        partitions = {partition_at(table.spec, day * DAY) for day in days}
+        stored = table.read(partitions, lambda rows: same_item(rows.where(on_these_days)))
         yield latest(table.conform(stored).union(table.conform(arrived)), table.spec.key, table.spec.arrival)

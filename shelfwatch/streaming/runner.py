@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.versions import Batch
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.warehouse import Warehouse
 
 
@@ -16,38 +15,23 @@ def start(
     name: str,
     handle: Callable[[DataFrame, Batch], None],
     every: str | None = None,
-    output_mode: str = "append",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch: at the interval ``every``, or until the input is used up.
 
     Progress is kept in the warehouse under ``name``, so starting again resumes. Spark then
     repeats the unfinished batch, and the tables that already have that ``Batch`` ignore it.
+
+    A table has one writer, so a stream that never stops has to run the compaction job on its own
+    tables: ``compact_every`` asks for that after so many batches.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
-        warehouse.sweep()
+        query = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, Batch(query, number))
+        if compact_every and (number + 1) % compact_every == 0:
+            warehouse.compact(*(table.spec for table in warehouse.opened() if table.has(Batch(query, 0))))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    writer = stream.writeStream.foreachBatch(on_batch)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
-
-
-class StreamClock:
-    """A point in time, in epoch nanoseconds, that a stream remembers across restarts."""
-
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._table = warehouse[TableSpec(f"{name}_clock", "ns bigint")]
-
-    def read(self) -> int | None:
-        """The time last stored, if any."""
-        row = self._table.read().first()
-        return row.ns if row else None
-
-    def has(self, batch: Batch) -> bool:
-        """Whether this micro-batch has already moved the clock."""
-        return self._table.has(batch)
-
-    def advance(self, ns: int, batch: Batch) -> None:
-        """Store the time that ``batch`` has reached."""
-        self._table.replace_partitions(self._table.spark.range(ns, ns + 1, numPartitions=1).toDF("ns"), batch=batch)

@@ -16,9 +16,9 @@ from shelfwatch.operators.facts import TRY_KEY
 from shelfwatch.operators.gauges import GAUGE_STEP
 from shelfwatch.operators.keyed import add_up, corrections, latest, sharing
 from shelfwatch.runtime import cached, staged
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import Warehouse, by_month, by_month_of_time
+from shelfwatch.sources.warehouse import Warehouse, by_day, by_day_of_time
 from shelfwatch.streaming.revision import Revision
 from shelfwatch.streaming.runner import start
 
@@ -26,23 +26,25 @@ SELLER_TRIES = TableSpec(
     "seller_tries",
     "item_id bigint, ts bigint, arrival_seq bigint, company_id bigint",
     TRY_KEY,
-    by_month("ts"),
+    by_day("ts"),
     arrival=("arrival_seq",),
+    sought_by="item_id",
 )
 
 SELLER_ACTIVITY = TableSpec(
     "seller_activity",
     "company_id bigint, bucket timestamp, events bigint",
     ("company_id", "bucket"),
-    by_month_of_time("bucket"),
+    by_day_of_time("bucket"),
     add_up,
+    sought_by="company_id",
 )
 
 SELLER_METRICS = TableSpec(
     "seller_metrics",
     "bucket timestamp, new_sellers bigint, unique_sellers bigint",
     ("bucket",),
-    by_month_of_time("bucket"),
+    by_day_of_time("bucket"),
 )
 
 
@@ -59,24 +61,24 @@ def _handle(warehouse: Warehouse, rows: DataFrame, batch: Batch) -> None:
         if history.is_empty():
             _revise(warehouse, Revision(None, arrived), batch)
         else:
-            redelivered = history.read(history.partitions_of(arrived), sharing(arrived, *TRY_KEY))
-            with staged(history.conform(redelivered)) as before:
+            stored = history.read(history.partitions_of(arrived), sharing(arrived, "item_id"))
+            with staged(history.conform(stored.join(arrived, list(TRY_KEY), "left_semi"))) as before:
                 _revise(warehouse, Revision(before, latest(before.union(arrived), TRY_KEY)), batch)
-        history.upsert(arrived, batch)
+        history.append(arrived, batch)
 
 
 def _revise(warehouse: Warehouse, tries: Revision, batch: Batch) -> None:
     """Move the touched sellers to the buckets in which they now join, and count up from midnight again."""
     activity, metrics = warehouse[SELLER_ACTIVITY], warehouse[SELLER_METRICS]
     with cached(tries.changes(activity, _activity)) as changes:
-        months = activity.partitions_of(changes)
-        before = activity.conform(activity.read(months, sharing(changes, "company_id")))
+        days = activity.partitions_of(changes)
+        before = activity.conform(activity.read(days, sharing(changes, "company_id")))
         after = add_up(before.union(changes), SELLER_ACTIVITY.key)
         moves = corrections(_joining(before), _joining(after), ["bucket"])
-        buckets = add_up(metrics.read(months).select(*moves.columns).union(moves), ["bucket"])
+        buckets = add_up(metrics.read(days).select(*moves.columns).union(moves), ["bucket"])
         since_midnight = F.sum("new_sellers").over(Window.partitionBy(utc_date("bucket")).orderBy("bucket"))
-        metrics.replace_partitions(buckets.withColumn("unique_sellers", since_midnight), months, batch)
-        activity.upsert(changes, batch)
+        metrics.replace_partitions(buckets.withColumn("unique_sellers", since_midnight), days, batch)
+        activity.append(changes, batch)
 
 
 def _activity(tries: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.jobs import facts
 from shelfwatch.operators.facts import TRY_KEY
 from shelfwatch.operators.keyed import latest, latest_counted, stack
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import ITEM_STATS, Warehouse, by_month
 from shelfwatch.streaming.runner import start
 
@@ -95,6 +95,6 @@ def _upsert_into(spec: TableSpec, stream: DataFrame, warehouse: Warehouse, every
     table, combine = warehouse[spec], spec.combine or partial(latest, arrival=spec.arrival)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(combine(rows, spec.key), batch)
+        table.append(combine(rows, spec.key), batch)
 
     return start(table.conform(stream), warehouse, spec.name, upsert, every)

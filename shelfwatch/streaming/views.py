@@ -1,7 +1,6 @@
 """Streams that each keep one table of sums exact. They differ only in what an item contributes."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,36 +10,18 @@ from shelfwatch.functions.clock import day_of
 from shelfwatch.jobs.rollups import attempt_rows
 from shelfwatch.operators.attempts import ATTEMPT_KEY, time_attempts
 from shelfwatch.operators.change_log import change_log_state
-from shelfwatch.operators.facts import TRY_KEY
+from shelfwatch.operators.facts import ARRIVAL, ARRIVAL_FIELDS, TRY_KEY, as_facts
 from shelfwatch.operators.keyed import add_up, latest
 from shelfwatch.operators.sellers import CALENDAR_KEY, calendar_totals, media_total
 from shelfwatch.operators.series import attempt_ticks
 from shelfwatch.runtime import cached
+from shelfwatch.sources.folder import Batch
+from shelfwatch.sources.schemas import ddl
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.versions import Batch
-from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_month, by_month_of_date
+from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, Warehouse, by_day, by_month_of_date
 from shelfwatch.streaming.revision import revising
 from shelfwatch.streaming.runner import start
 
-# Each stream has its own copy of these two tables, so that several can share a warehouse.
-_HISTORY = TableSpec(
-    "history",
-    """item_id bigint, ts bigint, arrival_seq bigint, company_id bigint, country string, origin string,
-    is_created boolean, up_ts bigint, files bigint""",
-    TRY_KEY,
-    by_month("ts"),
-    arrival=("arrival_seq",),
-)
-
-_DIGESTS = TableSpec(
-    "digests",
-    """item_id bigint, company_id bigint, country string, origin string, day date, is_created boolean,
-    ts bigint, up_ts bigint, tries bigint, files bigint, sign int""",
-    (*ATTEMPT_KEY, "day", "is_created", "ts", "up_ts", "tries", "files"),
-    by_month_of_date("day"),
-    add_up,
-)
-
 CALENDAR = TableSpec(
     "calendar_buckets",
     """grain string, bucket_start date, company_id bigint,
@@ -59,6 +40,39 @@ TICK_METRICS = TableSpec(
 )
 
 
+def memory_of(stream: str) -> tuple[TableSpec, TableSpec]:
+    """The tries and the digests that a stream remembers. Each has its own, so that several can share a warehouse."""
+    listing = "item_id bigint, company_id bigint, country string, origin string"
+    outcome = "is_created boolean, ts bigint, up_ts bigint, files bigint"
+    history = TableSpec(
+        f"{stream}_history",
+        f"{listing}, {outcome}, {ddl(ARRIVAL_FIELDS)}",
+        TRY_KEY,
+        by_day("ts"),
+        arrival=ARRIVAL,
+        sought_by="item_id",
+    )
+    digests = TableSpec(
+        f"{stream}_digests",
+        f"{listing}, day date, {outcome}, tries bigint, sign int",
+        (*ATTEMPT_KEY, "day", "is_created", "ts", "up_ts", "tries", "files"),
+        by_month_of_date("day"),
+        add_up,
+        sought_by="item_id",
+    )
+    return history, digests
+
+
+def digest(tries: DataFrame) -> DataFrame:
+    """One row for all of a day's tries with the same attributes and outcome. It can stand in for them."""
+    return tries.groupBy(*ATTEMPT_KEY, day_of("ts").alias("day"), "is_created").agg(
+        F.expr("min(ts) AS ts"),
+        F.expr("max(up_ts) AS up_ts"),
+        F.expr("count(*) AS tries"),
+        F.expr("sum(files) AS files"),
+    )
+
+
 def keep_attempts(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the attempt table current."""
     return _keep_sums(ATTEMPTS, lambda days: attempt_rows(days, days), events, warehouse, every)
@@ -87,26 +101,16 @@ def _keep_sums(
     every: str | None,
 ) -> StreamingQuery:
     """Keep a table as the sum of each item's ``contribution``, which is computed from the item's digest."""
-    history, digests = (warehouse[replace(each, name=f"{spec.name}_{each.name}")] for each in (_HISTORY, _DIGESTS))
+    history, digests = (warehouse[each] for each in memory_of(spec.name))
     if not history.exists() and not warehouse[spec].is_empty():
         raise ValueError(f"{warehouse[spec].path} was filled by another job, whose rows this stream can't correct")
     history.create()
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(latest(rows, TRY_KEY)) as arrived:
-            with revising(arrived, [history], digests, _digest, batch) as revision:
+            with revising(arrived, [history], digests, digest, batch) as revision:
                 revision.apply(warehouse[spec], contribution, batch)
-            history.upsert(arrived, batch)
+            history.append(arrived, batch)
 
-    tries = events.withColumns({"ts": F.col("ts_ns"), "files": media_total()})
+    tries = as_facts(events).withColumn("files", media_total())
     return start(history.conform(tries), warehouse, spec.name, handle, every)
-
-
-def _digest(tries: DataFrame) -> DataFrame:
-    """One row for all of a day's tries with the same attributes and outcome. It can stand in for them."""
-    return tries.groupBy(*ATTEMPT_KEY, day_of("ts").alias("day"), "is_created").agg(
-        F.expr("min(ts) AS ts"),
-        F.expr("max(up_ts) AS up_ts"),
-        F.expr("count(*) AS tries"),
-        F.expr("sum(files) AS files"),
-    )

@@ -1,42 +1,58 @@
-"""A light stream for the rate of tries, with a day of state and no stored history.
+"""The stream that counts distinct tries per tumbling window of event time.
 
-Unlike the other streams it forgets: an event more than ``patience`` behind the newest one is left
-out. Spark counts these, ``dropped_rows`` reports them, and the exact streams can make up for them.
+A watermark would drop late tries, and one event dated years ahead would make all others late. So
+the tries seen are kept in a table, by day, and a batch looks up its own in just their days.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.functions.clock import timestamp_of
+from shelfwatch.functions.clock import DAY, bucket_of, timestamp_of
+from shelfwatch.operators.facts import TRY_KEY
+from shelfwatch.operators.keyed import sharing
+from shelfwatch.runtime import cached
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import TableSpec
-from shelfwatch.sources.warehouse import Warehouse
+from shelfwatch.sources.warehouse import Warehouse, by_day
 from shelfwatch.streaming.runner import start
 
+
+def _merged(parts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return parts.groupBy(*key).agg(
+        F.expr("sum(tries) AS tries"), F.expr("min(first_try) AS first_try"), F.expr("max(last_try) AS last_try")
+    )
+
+
 TRY_WINDOWS = TableSpec(
-    "try_windows", "window_start timestamp, tries bigint, first_try timestamp, last_try timestamp", ("window_start",)
+    "try_windows",
+    "window_start timestamp, tries bigint, first_try timestamp, last_try timestamp",
+    ("window_start",),
+    combine=_merged,
 )
 
+COUNTED_TRIES = TableSpec("counted_tries", "item_id bigint, ts bigint", TRY_KEY, by_day("ts"), sought_by="item_id")
+
 
 def keep_try_windows(
-    events: DataFrame, warehouse: Warehouse, every: str | None = None, width: str = "1 day", patience: str = "1 day"
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, width: int = DAY
 ) -> StreamingQuery:
-    """Count distinct tries per tumbling window of event time."""
-    windows = (
-        events.select("item_id", "ts_ns", timestamp_of("ts_ns").alias("tried_at"))
-        .withWatermark("tried_at", patience)
-        .dropDuplicatesWithinWatermark(["item_id", "ts_ns"])
-        .groupBy(F.window("tried_at", width))
-        .agg(F.expr("count(*) AS tries"), F.expr("min(tried_at) AS first_try"), F.expr("max(tried_at) AS last_try"))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return start(
-        windows, warehouse, TRY_WINDOWS.name, lambda rows, _: warehouse[TRY_WINDOWS].upsert(rows), every, "update"
-    )
-
-
-def dropped_rows(query: StreamingQuery) -> int:
-    """How many rows the query's recent batches left out as too late."""
-    return sum(
-        state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators
-    )
+    """Count each try once, however late or often it comes, in windows of ``width`` nanoseconds."""
+    counted = warehouse[COUNTED_TRIES]
+    window = {
+        "window_start": bucket_of("ts", width),
+        "tries": F.lit(1),
+        "first_try": timestamp_of("ts"),
+        "last_try": timestamp_of("ts"),
+    }
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.distinct()) as arrived:
+            known = counted.read(counted.partitions_of(arrived), sharing(arrived, "item_id"))
+            with cached(arrived.join(known, list(TRY_KEY), "left_anti")) as new:
+                warehouse[TRY_WINDOWS].append(_merged(new.withColumns(window), TRY_WINDOWS.key), batch)
+                counted.append(new, batch)
+
+    return start(events.selectExpr("item_id", "ts_ns AS ts"), warehouse, TRY_WINDOWS.name, handle, every)

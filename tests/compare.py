@@ -1,12 +1,14 @@
 """Comparing results, whatever their row order, map order and last floating-point digits."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources.schemas import INPUT_SCHEMAS
 
@@ -54,6 +56,23 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, expected)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds how many rows its Spark jobs read from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        nothing = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, nothing, spark._jvm.java.util.ArrayList())
+        listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+        return {stage.stageId(): stage.inputRecords() for stage in listed}
+
+    before, read = by_stage(), []
+    yield read
+    read.append(sum(rows for stage, rows in by_stage().items() if stage not in before))
+
+
 def _kind(kind: pa.DataType) -> str:
     if pa.types.is_timestamp(kind):
         return "timestamp"

@@ -46,3 +46,19 @@ def mixed_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[int]:
+    """Plans as for large tables: no automatic broadcasts, and shuffle partitions that are never merged."""
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield 32
+    for name, value in before.items():
+        spark.conf.set(name, value)

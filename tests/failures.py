@@ -1,7 +1,7 @@
 """Stopping a job at the worst moment: after a table's files are written, before they are published."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -10,14 +10,19 @@ from shelfwatch.sources.files import Files
 
 
 @contextmanager
-def stopped_before_publishing(table_name: str) -> Iterator[None]:
-    """The block must fail because this table could not be published."""
-    create = Files.create
+def stopped_at_rename(part_of_target: str) -> Iterator[None]:
+    """The block must fail at the first rename to a path that contains this."""
+    move = Files.move
 
-    def failing(files: Files, file: str, text: str) -> None:
-        if f"/{table_name}/_versions/" in file and '"loads": {}, "batches": {}' not in text:
+    def failing(files: Files, source: str, target: str) -> None:
+        if part_of_target in target:
             raise OSError("simulated stop")
-        create(files, file, text)
+        move(files, source, target)
 
-    with patch.object(Files, "create", failing), pytest.raises(Exception, match="simulated stop"):
+    with patch.object(Files, "move", failing), pytest.raises(Exception, match="simulated stop"):
         yield
+
+
+def stopped_before_publishing(table_name: str) -> AbstractContextManager[None]:
+    """The block must fail because this table could not be published."""
+    return stopped_at_rename(f"/{table_name}/")

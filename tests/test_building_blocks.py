@@ -18,8 +18,8 @@ from tests.builders import at
 from tests.compare import assert_rows, rows_of
 
 
-@pytest.mark.parametrize("chunk_width", [1, 7, 1000])
-def test_running_aggregates_do_not_depend_on_the_chunks(spark, chunk_width):
+@pytest.mark.parametrize("chunk_width", [1, 7, 1000, None])
+def test_running_aggregates_do_not_depend_on_the_chunks(spark, many_partitions, chunk_width):
     random = Random(3)
     rows = [
         (key, order, random.choice([None, -4, 0, 1, 2, 3, 5, 9]))
@@ -36,7 +36,7 @@ def test_running_aggregates_do_not_depend_on_the_chunks(spark, chunk_width):
         spark.createDataFrame(rows, "key string, place bigint, value bigint"),
         ["key"],
         "place",
-        floor_div("place", chunk_width),
+        chunk_width and floor_div("place", chunk_width),
         total=running.total("value"),
         peak=running.peak("value"),
         last=running.last("value"),

@@ -1,18 +1,20 @@
-"""Streams in which time itself matters: expiry, watermarks and the live monitor."""
+"""Streams in which time itself matters: expiry, windows and the live monitor."""
 
+import random
 import time
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, SECOND
 from shelfwatch.jobs import facts
 from shelfwatch.operators import change_log
-from shelfwatch.plans import streams, streams_sql
+from shelfwatch.plans import gauges, streams, streams_sql
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.rules import standard_rules
-from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, METRICS, MONTHLY, STATUSES, UPLOADS
-from shelfwatch.streaming import expiry, live, windows
+from shelfwatch.sources.warehouse import ATTEMPTS, CHANGE_LOG, LIVE_ALERTS, METRICS, MONTHLY, STATUSES, UPLOADS
+from shelfwatch.streaming import cascade, expiry, live
 from tests import awkward
 from tests.builders import add_file, at, event, message, moment, ns, rule, write_tables, write_tries
 from tests.compare import assert_matches_sql, assert_rows, records
@@ -21,28 +23,45 @@ from tests.failures import stopped_before_publishing
 
 def test_expiry_seals_old_days_but_still_times_long_retries(spark, tmp_path, warehouse):
     start = ns("2025-01-30 10:00")
-    data_dir = write_tables(tmp_path, upload_events=[event(1, start, media={"image": 2}), event(2, start + 3 * DAY)])
+    data_dir = write_tables(tmp_path, upload_events=[event(1, start, media={"image": 2}), event(2, start + 4 * DAY)])
     with stopped_before_publishing("expiring_rollups_clock"):
         streams.stream_rollups_with_expiry(spark, data_dir, warehouse.root)
     straggler = event(3, start)
-    add_file(data_dir, "upload_events", [event(1, start + 3 * DAY, is_created=True), straggler])
+    add_file(data_dir, "upload_events", [event(1, start + 4 * DAY, is_created=True), straggler])
     result = streams.stream_rollups_with_expiry(spark, data_dir, warehouse.root)
 
     expected = [(ns("2025-01-01"), 0, {"image": 2}, {7: 1}, True), (ns("2025-02-01"), 1, {}, {7: 2}, False)]
     assert_rows(result.select("ts", "first_time", "media", "categories", "sealed"), expected)
-    assert_rows(warehouse.rows(ATTEMPTS).select("item_id", "attempt"), [(1, 3 * 86_400 + 5), (2, 0)])
+    assert_rows(warehouse.rows(ATTEMPTS).select("item_id", "attempt"), [(1, 4 * 86_400 + 5), (2, 0)])
     assert_rows(warehouse.rows(expiry.LATE_FACTS).select("arrival_seq"), [(straggler["arrival_seq"],)])
     days = change_log.daily_counts(warehouse.rows(CHANGE_LOG)).select("ts", "items", "created_items", "tried_items")
-    assert_rows(days, [(ns("2025-01-30"), 1, 0, 1), (ns("2025-02-02"), 2, 1, 2)])
-    assert [warehouse[spec].partitions() for spec in (UPLOADS, STATUSES, MONTHLY)] == [[202502], [20250202], [202502]]
-
-
-def test_expiry_loses_nothing_of_the_events_that_came_in_time(spark, tmp_path):
-    events = awkward.tables(seed=4)["upload_events"]
-    in_time = [row for row in events if (row["received_at"] - at("1970-01-01")).days <= row["ts"] // DAY + 1]
-    result = streams.stream_rollups_with_expiry(spark, write_tries(tmp_path / "all", events))
-    assert_matches_sql(
-        result.drop("sealed"), write_tries(tmp_path / "in_time", in_time), streams_sql.STREAM_ROLLUP_CASCADE
+    assert_rows(days, [(ns("2025-01-30"), 1, 0, 1), (ns("2025-02-03"), 2, 1, 2)])
+    assert [warehouse[spec].partitions() for spec in (UPLOADS, STATUSES, MONTHLY)] == [[202502], [20250203], [202502]]
+
+
+@pytest.mark.parametrize("batches", [1, 6])
+@pytest.mark.parametrize("query", [streams.stream_rollups_with_expiry, streams.stream_daily_tries])
+def test_the_result_does_not_depend_on_how_the_feed_is_cut(spark, tmp_path, warehouse, query, batches):
+    rng, start = random.Random(4), ns("2025-01-27")
+    tries = [(rng.randrange(25), start + rng.randrange(9 * DAY)) for _ in range(120)]
+    received = sorted((ts + int(rng.expovariate(2 / DAY)), item, ts) for item, ts in tries + tries[:30])
+    events = [
+        event(item, ts, received_at=moment(when), company_id=rng.randrange(2), is_created=rng.random() < 0.2)
+        for when, item, ts in [(ns("2023-12-01"), 1, ns("2023-12-01")), (start, 99, ns("2030-01-01")), *received]
+    ]
+    data_dir = write_tables(tmp_path)
+    for first in range(0, len(events), size := -(-len(events) // batches)):
+        add_file(data_dir, "upload_events", events[first : first + size])
+        result = query(spark, data_dir, warehouse.root)
+    assert_matches_sql(result, data_dir, getattr(streams_sql, query.__name__.upper()))
+
+
+def test_sealed_activity_is_folded_to_one_row_per_attempt(spark, tmp_path, warehouse):
+    retries = [event(1, ns("2025-01-01") + day * DAY, category_id=day, media={"a": 1, "b": 2}) for day in range(20)]
+    data_dir = write_tables(tmp_path, upload_events=[*retries, event(2, ns("2025-01-30"))])
+    streams.stream_rollups_with_expiry(spark, data_dir, warehouse.root)
+    assert_rows(
+        warehouse.rows(cascade.ACTIVITY).select("item_id", "first_ts"), [(1, ns("2025-01-01")), (2, ns("2025-01-30"))]
     )
 
 
@@ -54,26 +73,58 @@ def test_the_cascade_takes_over_backfilled_facts(spark, tmp_path, warehouse):
     assert_matches_sql(result, write_tries(tmp_path / "all", events), streams_sql.STREAM_ROLLUP_CASCADE)
 
 
-def test_watermarked_windows_absorb_redeliveries_and_report_what_they_drop(spark, tmp_path, warehouse):
-    noon = ns("2025-01-10 12:00")
-    data_dir = write_tables(
-        tmp_path, upload_events=[event(1, noon - 5 * DAY), event(1, noon), event(1, noon), event(1, noon + 1)]
-    )
-    streams.stream_daily_tries(spark, data_dir, warehouse.root)
-    add_file(data_dir, "upload_events", [event(1, noon), event(2, noon - SECOND), event(2, noon - 5 * DAY)])
-    query = windows.keep_try_windows(Inputs(spark, data_dir).stream("upload_events"), warehouse)
-    query.awaitTermination()
-    assert {
-        row["window_start"].day: row["tries"] for row in records(warehouse.rows(windows.TRY_WINDOWS))
-    } == {5: 1, 10: 3}
-    assert windows.dropped_rows(query) == 1
+def sent(tries):
+    return [message(each, broker_ts=each["received_at"]) for each in tries]
+
+
+@pytest.mark.parametrize("strides", [1, 3])
+def test_every_live_tick_agrees_with_the_gauges_of_what_had_arrived(spark, tmp_path, warehouse, strides):
+    noon = ns("2025-02-03 12:00")
+    tries = [
+        event(1, noon - 20 * SECOND),
+        event(1, noon + 15 * SECOND, is_created=True),
+        event(1, noon + 32 * SECOND, is_created=True, country="CN", company_id=20),
+        event(2, noon - 5 * SECOND, is_created=True),
+        event(2, noon - 5 * SECOND, received_at=moment(noon + 25 * SECOND)),
+        event(3, noon - 2 * SECOND, is_created=True),
+        event(3, noon - 30 * SECOND, received_at=moment(noon + 12 * SECOND)),
+        event(4, noon + 28 * SECOND, company_id=30, received_at=moment(noon - 8 * SECOND)),
+    ]
+    data_dir = write_tables(tmp_path / "topic", topic_messages=sent(tries))
+    streams.live_monitor(spark, data_dir, warehouse.root, strides=strides)
+    for second in range(0, 41, 10):
+        now = moment(noon + second * SECOND)
+        arrived = write_tries(tmp_path / f"{second}", [each for each in tries if each["received_at"] <= now])
+        assert_rows(
+            warehouse.rows(METRICS).where(F.col("eval_ts") == now), gauges.health_gauges(spark, arrived, as_of=now)
+        )
+
+
+def test_ticks_missed_in_an_outage_of_days_count_the_true_sellers(spark, tmp_path, warehouse):
+    start, data_dir = ns("2025-01-10 10:00"), write_tables(tmp_path)
+    clock = live.replay_clock(spark, moment(start), timedelta(days=3))
+    for tries in ([event(1, start)], [event(2, start + DAY), event(3, start + 3 * DAY)]):
+        add_file(data_dir, "topic_messages", sent(tries))
+        feed = Inputs(spark, data_dir).stream("topic_messages")
+        live.watch(feed, clock, standard_rules(spark), warehouse, None, keep_days=1).awaitTermination()
+    sellers = records(warehouse.rows(METRICS).where("metric = 'unique_sellers'"))
+    assert len(sellers) == 3 * 8640 + 1
+    assert all(row["value"] == (row["eval_ts"].day != 12 and row["eval_ts"].hour >= 10) for row in sellers)
+    assert warehouse[live.HISTORY].partitions() == [20250113]
+
+
+def test_the_live_monitor_counts_the_facts_that_it_finds_stored(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path, **awkward.tables(seed=5) | {"topic_messages": []})
+    facts.store(warehouse, Inputs(spark, data_dir).uploads(), Inputs(spark, data_dir).statuses())
+    streams.live_monitor(spark, data_dir, warehouse.root, at("2025-02-03 12:00"), strides=0)
+    assert_rows(warehouse.rows(METRICS), gauges.health_gauges(spark, data_dir))
 
 
 def test_live_timers_run_on_through_silence_and_a_restart(spark, tmp_path, warehouse):
     start = at("2025-01-31 23:59:00")
-    sent = [event(1, ns("2025-01-31 23:58:55"), is_created=True), event(2, ns("2025-01-31 23:58:58"), company_id=20)]
+    tries = [event(1, ns("2025-01-31 23:58:55"), is_created=True), event(2, ns("2025-01-31 23:58:58"), company_id=20)]
     rules = [rule("failing", "failure_rate", ">", 40, 30), rule("few", "unique_sellers", "<", 3, 90)]
-    data_dir = write_tables(tmp_path, topic_messages=[*map(message, sent)], alert_rules=rules)
+    data_dir = write_tables(tmp_path, topic_messages=sent(tries), alert_rules=rules)
     streams.live_monitor(spark, data_dir, warehouse.root, start, stride_seconds=65, strides=1)
     with stopped_before_publishing("live_clock"):
         streams.live_monitor(spark, data_dir, warehouse.root, start, stride_seconds=65, strides=0)
@@ -81,19 +132,15 @@ def test_live_timers_run_on_through_silence_and_a_restart(spark, tmp_path, wareh
         streams.live_monitor(spark, data_dir, warehouse.root, start, stride_seconds=65, strides=0).orderBy("eval_ts")
     )
 
-    def series(name, column):
-        return [
-            ((row["eval_ts"] - start.replace(tzinfo=None)).seconds, row[column]) for row in rows if row["name"] == name
-        ]
-
-    assert series("unique_sellers", "value")[:14] == [(second, 2 if second < 60 else 0) for second in range(0, 131, 10)]
-    assert series("failure_rate", "value")[:14] == [
-        (second, 50 if second < 60 else None) for second in range(0, 131, 10)
-    ]
-    assert {value for _, value in series("avg_attempt", "value")} == {2.5}
-    assert series("failing", "state") == [(0, "pending"), (15, "pending"), (30, "firing"), (45, "firing")]
-    assert series("few", "state")[:9] == [
-        (second, "pending" if second < 90 else "firing") for second in range(0, 121, 15)
+    ticks = {(row["eval_ts"] - start.replace(tzinfo=None)).seconds: row for row in rows}
+    for second in range(0, 131, 10):
+        expected = (2, 50, 2.5) if second < 60 else (0, None, 2.5)
+        assert tuple(ticks[second][name] for name in ("unique_sellers", "failure_rate", "avg_attempt")) == expected
+    assert [(ticks[second]["pending"], ticks[second]["firing"]) for second in range(0, 121, 15)] == [
+        *[("failing,few", "")] * 2,
+        *[("few", "failing")] * 2,
+        *[("few", "")] * 2,
+        *[("", "few")] * 3,
     ]
 
 
@@ -101,15 +148,14 @@ def test_the_live_monitor_keeps_rollups_and_gauges_while_its_facts_expire(spark,
     first, now = ns("2025-01-10 10:00"), ns("2025-01-13 10:00")
     data_dir = write_tables(tmp_path)
     clock = live.replay_clock(spark, moment(now), timedelta(seconds=10))
-    for sent in ([event(1, first), event(2, now)], [event(1, now, is_created=True)]):
-        add_file(data_dir, "topic_messages", [message(each, broker_ts=each["received_at"]) for each in sent])
-        feed = Inputs(spark, data_dir).stream("topic_messages")
-        live.watch(
-            feed, clock, standard_rules(spark), warehouse, None, with_rollups=True, keep_days=1
-        ).awaitTermination()
+    for tries in ([event(1, first), event(2, now)], [event(1, now, is_created=True)]):
+        add_file(data_dir, "topic_messages", sent(tries))
+        feed, upkeep = Inputs(spark, data_dir).stream("topic_messages"), {"keep_days": 1, "compact_every": 2}
+        live.watch(feed, clock, standard_rules(spark), warehouse, None, **upkeep).awaitTermination()
+        live.keep_tables(feed, warehouse, None, **upkeep).awaitTermination()
     waited = 3 * 86_400 + 5
     assert warehouse[STATUSES].partitions() == [20250113]
-    assert_rows(warehouse.rows(ATTEMPTS).select("item_id", "attempt"), [(1, waited), (2, 0)])
+    assert_rows(warehouse[ATTEMPTS].read_plain().select("item_id", "attempt"), [(1, waited), (2, 0)])
     assert_rows(warehouse.rows(METRICS).where("metric = 'avg_attempt'").select("value"), [(0.0,), (waited / 2,)])
 
 
@@ -118,9 +164,9 @@ def test_the_wall_clock_raises_alerts_on_a_silent_topic(spark, tmp_path, warehou
     query = live.watch(silent, live.wall_clock(spark), standard_rules(spark), warehouse, every="1 second")
     try:
         deadline = time.monotonic() + 120
-        while warehouse[live.LIVE_ALERTS].is_empty() and time.monotonic() < deadline:
+        while warehouse[LIVE_ALERTS].is_empty() and time.monotonic() < deadline:
             query.awaitTermination(1)
     finally:
         query.stop()
-    recent = warehouse.rows(live.LIVE_ALERTS).where(F.col("eval_ts") > F.current_timestamp() - timedelta(minutes=5))
+    recent = warehouse.rows(LIVE_ALERTS).where(F.col("eval_ts") > F.current_timestamp() - timedelta(minutes=5))
     assert_rows(recent.select("alert", "state").distinct(), [("sellers_few", "pending"), ("segment_idle", "pending")])

@@ -1,24 +1,16 @@
 """Batch jobs that write tables: reruns, stops, untouched partitions and retention."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from shelfwatch.jobs import console, dashboard, refresh, retention
+from shelfwatch.jobs import console, refresh, retention
 from shelfwatch.jobs.rollups import build_long_term
 from shelfwatch.operators import seller_stats
 from shelfwatch.operators.activity import daily_activity
 from shelfwatch.operators.attempts import ATTEMPT_COLUMNS, time_attempts
-from shelfwatch.plans import (
-    attempts,
-    charts,
-    charts_sql,
-    gauges,
-    gauges_sql,
-    messages_sql,
-    rollups,
-    rollups_sql,
-    storage,
-)
+from shelfwatch.plans import attempts, gauges, gauges_sql, messages_sql, quality, rollups, rollups_sql, storage
 from shelfwatch.plans.common import with_monthly
 from shelfwatch.sources.inputs import Inputs
 from shelfwatch.sources.warehouse import (
@@ -29,13 +21,14 @@ from shelfwatch.sources.warehouse import (
     MONITOR_TABLES,
     MONTHLY,
     REJECTED_MESSAGES,
+    REPORT_TABLES,
     STATUSES,
     UPLOADS,
 )
 from tests import awkward
 from tests.builders import at, event, ns, write_tables, write_tries
-from tests.compare import assert_matches_sql, assert_rows, records, rows_of, run_sql
-from tests.failures import stopped_before_publishing
+from tests.compare import assert_matches_sql, assert_rows, records, rows_of
+from tests.failures import stopped_at_rename, stopped_before_publishing
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +115,64 @@ def test_an_upsert_leaves_untouched_buckets_unwritten(spark, tmp_path, warehouse
     assert warehouse[ITEM_STATS].read([1]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize(
+    ("query", "specs"),
+    [
+        (storage.store_item_attributes, [UPLOADS]),
+        (storage.store_item_statuses, [STATUSES]),
+        (storage.compact_uploads, [storage.COMPACTED_UPLOADS]),
+        (storage.item_stat_upsert, [ITEM_STATS]),
+        (storage.fact_retention, [STATUSES, UPLOADS]),
+        (storage.rollup_retention, [LONG_TERM, MONTHLY]),
+        (attempts.attempt_times, [ATTEMPTS]),
+    ],
+)
+def test_plain_parquet_shows_the_current_rows_after_a_stop_and_a_rerun(spark, odd_dir, warehouse, query, specs):
+    def tables():
+        for spec in specs:
+            assert_rows(spark.read.parquet(warehouse[spec].path), warehouse[spec].read())
+        return [rows_of(spark.read.parquet(warehouse[spec].path)) for spec in specs]
+
+    query(spark, odd_dir, warehouse.root)
+    first = tables()
+    with stopped_before_publishing(specs[0].name):
+        query(spark, odd_dir, warehouse.root)
+    tables()
+    query(spark, odd_dir, warehouse.root)
+    for before, after in zip(first, tables(), strict=True):
+        assert_rows(after, before)
+
+
+def test_the_second_load_of_statuses_leaves_untouched_days_unwritten(spark, tmp_path, warehouse):
+    early = [event(1, ns("2025-01-05")), event(2, ns("2025-01-06")), event(3, ns("2025-01-06"))]
+    late = event(2, ns("2025-01-06"), is_created=True, received_at=at("2025-02-01"))
+    with stopped_at_rename("-yyyymmdd=20250106"):
+        storage.store_item_statuses(spark, write_tries(tmp_path / "inputs", [*early, late]), warehouse.root)
+    untouched = list(Path(warehouse.root).glob("statuses/yyyymmdd=20250105/*.parquet"))
+    assert_rows(warehouse.rows(STATUSES).select("item_id", "is_created"), [(1, False), (2, True), (3, False)])
+    assert list(Path(warehouse.root).rglob("*yyyymmdd=20250105/*.parquet")) == untouched != []
+
+
+def test_rollups_are_not_rebuilt_from_expired_facts(spark, odd_dir, warehouse):
+    gauges.monitor_end_to_end(spark, odd_dir, warehouse.root)
+    before = [rows_of(warehouse.rows(spec)) for spec in (ATTEMPTS, LONG_TERM)]
+    retention.expire_facts(warehouse, at("2025-02-03 12:00"))
+    with pytest.raises(ValueError, match="expired through 2025-02-02"):
+        gauges.monitor_end_to_end(spark, odd_dir, warehouse.root)
+    for spec, rows in zip((ATTEMPTS, LONG_TERM), before, strict=True):
+        assert_rows(warehouse.rows(spec), rows)
+
+
+def test_validation_puts_every_event_in_exactly_one_table(spark, tmp_path, warehouse):
+    day = ns("2025-01-05")
+    events = [event(1, day), event(2, day, country=None, is_created=True), event(0, day, origin="?"), event(1, day)]
+    quality.event_validation(spark, write_tries(tmp_path, events), warehouse.root)
+    delivered = Inputs(spark, str(tmp_path)).read("upload_events")
+    assert_rows(warehouse.rows(quality.CLEAN_EVENTS), delivered.where("item_id > 0"))
+    [offender] = records(warehouse.rows(quality.QUARANTINED_EVENTS))
+    assert sorted(offender["rules"]) == ["missing_id", "unknown_origin"]
+
+
 def test_a_range_scan_opens_only_its_days(spark, odd_dir):
     files = storage.status_range_scan(spark, odd_dir).inputFiles()
     assert {file.split("yyyymmdd=")[1][:8] for file in files} == {"20250131", "20250201", "20250202"}
@@ -132,7 +183,7 @@ def test_facts_exactly_a_day_old_go_and_expiring_again_writes_nothing(spark, tmp
     data_dir = write_tries(tmp_path, [event(1, ts) for ts in (ns("2025-01-05"), edge, edge + 1, ns("2025-03-01"))])
     storage.fact_retention(spark, data_dir, warehouse.root, as_of)
     files = [warehouse.rows(spec).inputFiles() for spec in (UPLOADS, STATUSES)]
-    assert not list((tmp_path / "warehouse").glob("*/*/*=202501*"))
+    assert not list((tmp_path / "warehouse").rglob("*=202501*"))
     assert_rows(retention.expire_facts(warehouse, as_of).select("rows_before", "rows_removed"), [(1, 0)] * 4)
     assert [warehouse.rows(spec).inputFiles() for spec in (UPLOADS, STATUSES)] == files
     assert_rows(warehouse.rows(UPLOADS).select("ts"), [(edge + 1,), (ns("2025-03-01"),)])
@@ -161,19 +212,7 @@ def test_files_are_ordered_and_their_balance_is_reported(spark, odd_dir):
 
 
 def test_sql_sees_unwritten_tables_and_reports_as_empty(warehouse):
-    names = [*(spec.name for spec in MONITOR_TABLES), "monthly_stats", "long_term_stats", "daily_changes"]
+    names = [spec.name for spec in (*MONITOR_TABLES, *REPORT_TABLES)]
+    names += ["monthly_stats", "long_term_stats", "daily_changes"]
     counts = console.run_sql(warehouse, " UNION ALL ".join(f"SELECT count(*) FROM {name}" for name in names))
     assert_rows(counts, [(0,)] * len(names))
-
-
-def test_the_dashboard_has_every_panel_and_agrees_with_the_charts(spark, odd_dir):
-    points = charts.dashboard_refresh(spark, odd_dir)
-    assert points.select(*dashboard.PANELS.key).distinct().count() == points.count()
-    assert points.select("panel").distinct().count() == 12
-    for panel, series, sql in (
-        ("latency_control", "upper_limit", charts_sql.LATENCY_CONTROL_CHART),
-        ("failure_control", "failure_pct", charts_sql.FAILURE_CONTROL_CHART),
-        ("throughput", "n", charts_sql.FAILURE_CONTROL_CHART),
-    ):
-        drawn = points.where(f"panel = '{panel}' AND series = '{series}'").select("bucket", "value")
-        assert_rows(drawn, run_sql(odd_dir, f"SELECT bucket, {series}::DOUBLE FROM ({sql})"))

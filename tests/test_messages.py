@@ -4,11 +4,14 @@ import json
 from collections import Counter
 from pathlib import Path
 
-from shelfwatch.plans import messages
+from shelfwatch.jobs.replay import replay_quarantine
+from shelfwatch.plans import messages, streams, streams_sql
 from shelfwatch.sources import topic
 from shelfwatch.sources.schemas import EVENT_FIELDS
-from tests.builders import at, message, read_tables, write_tables
-from tests.compare import records
+from shelfwatch.sources.warehouse import REJECTED_MESSAGES, STATUSES, UPLOADS
+from tests.builders import at, event, message, read_tables, write_tables
+from tests.compare import assert_matches_sql, assert_rows, records
+from tests.failures import stopped_at_rename, stopped_before_publishing
 
 REJECTED = {
     None: "empty",
@@ -46,6 +49,13 @@ DECODED = {
         "origin": "123456789012345678901234567890",
         "country": " ru",
     },
+    '{"origin": 12345678.5, "country": 0.12345678901234567890123, "event": 1.50, "data": -1e999, "origin_id": "2.0"}': {
+        "origin": "12345678.5",
+        "country": "0.12345678901234567890123",
+        "event": "1.50",
+        "data": "-1e999",
+        "origin_id": "2.0",
+    },
     '{"media": {"a": 1, "b": 0, "a": 2}}': {"media": {"b": 0, "a": 2}},
     **{
         f'{{"is_created": {flag}}}': {"is_created": True}
@@ -76,7 +86,7 @@ def test_every_message_is_either_decoded_or_rejected_with_its_reason(spark, tmp_
 def test_published_lines_hold_exactly_the_requests(spark, mixed_dir, tmp_path):
     requests = {row["request_seq"]: row for row in read_tables(Path(mixed_dir))["upload_requests"]}
     published = records(messages.publish_events(spark, mixed_dir, str(tmp_path / "topic")))
-    lines = [line for file in (tmp_path / "topic").glob("part-*") for line in file.read_text().splitlines()]
+    lines = [line for file in (tmp_path / "topic").glob("*/part-*") for line in file.read_text().splitlines()]
     assert Counter(lines) == Counter(row["value"] for row in published)
     assert sorted(row["request_seq"] for row in published) == sorted(requests)
     for row in published:
@@ -99,6 +109,47 @@ def test_published_lines_hold_exactly_the_requests(spark, mixed_dir, tmp_path):
         assert row == {name: expected[name] for name in row}
 
 
+def test_published_tries_reach_the_tables_through_stops_and_repeats(spark, mixed_dir, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(topic, "MESSAGES_PER_FILE", 7)
+    requests = read_tables(Path(mixed_dir))["upload_requests"]
+    requests += [*(event(1, 5, company_id=number) for number in range(30)), event(1, 5, company_id=-1)]
+    data_dir, folder = write_tables(tmp_path / "inputs", upload_requests=requests[::-1]), str(tmp_path / "a topic")
+    for stop in (stopped_at_rename("/publication="), stopped_before_publishing(STATUSES.name)):
+        with stop:
+            streams.publish_and_ingest(spark, data_dir, folder, warehouse.root)
+    result = streams.publish_and_ingest(spark, data_dir, folder, warehouse.root)
+    assert_matches_sql(result, data_dir, streams_sql.PUBLISH_AND_INGEST)
+    assert_rows(result.where("item_id = 1 AND ts = 5").select("company_id"), [(29,)])
+    assert warehouse.rows(REJECTED_MESSAGES).where("""contains(value, '"company_id":-1,')""").count() == 2
+
+
+def test_a_replay_recovers_quoted_integers_and_survives_a_stop(spark, tmp_path, warehouse):
+    still_bad = ['{"item_id": ""}', '{"item_id": "-1"}', '{"item_id": "1 "}', f'{{"up_ts": "{2**63}"}}', "{", None]
+    values = [
+        {"item_id": "1", "company_id": 11},
+        {"item_id": 1, "company_id": 12},
+        {"item_id": 2, "company_id": 21},
+        {"item_id": "002", "company_id": "22", "media": {"image": "3"}, "is_created": 1, "up_ts": None},
+        {"item_id": "3", "up_ts": 1.0},
+        *still_bad,
+    ]
+    landed = [message(value, msg_offset=offset) for offset, value in enumerate(values)]
+    streams.stream_ingest(spark, write_tables(tmp_path / "inputs", topic_messages=landed * 2), warehouse.root)
+    with stopped_before_publishing(REJECTED_MESSAGES.name):
+        replay_quarantine(warehouse)
+    assert_rows(
+        replay_quarantine(warehouse).select("msg_offset", "outcome", "item_id", "company_id", "is_created"),
+        [(0, "superseded", 1, 12, False), (3, "stored", 2, 22, True)]
+        + [(offset, "rejected", None, None, None) for offset in range(4, 11)],
+    )
+    assert_rows(warehouse.rows(UPLOADS).select("company_id", "media"), [(12, {}), (22, {"image": 3})])
+    assert_rows(warehouse.rows(REJECTED_MESSAGES).select("value"), [(row["value"],) for row in landed[4:]])
+
+    files = [warehouse.rows(spec).inputFiles() for spec in (UPLOADS, STATUSES, REJECTED_MESSAGES)]
+    assert replay_quarantine(warehouse).count() == 7
+    assert [warehouse.rows(spec).inputFiles() for spec in (UPLOADS, STATUSES, REJECTED_MESSAGES)] == files
+
+
 def test_kafka_records_become_topic_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     fetched = spark.createDataFrame([(None, "{ü}".encode(), "made_up", 3, 41, at("2025-01-01"))], schema)

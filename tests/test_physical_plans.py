@@ -4,10 +4,13 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import gauges
 from shelfwatch.operators.alerts import rule_runs
-from shelfwatch.operators.keyed import lookup
+from shelfwatch.operators.keyed import lookup, salted_join
+from shelfwatch.operators.retries import with_item_history
+from shelfwatch.operators.running import total
 from shelfwatch.plans import alerts, charts, listings, messages, quality
 from shelfwatch.plans.common import AS_OF, attempts_in
 from shelfwatch.sources.inputs import Inputs
@@ -55,6 +58,25 @@ def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def largest_task(rows, column):
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col(column) >= 0).alias("rows"))
+    return tasks.agg(F.max("rows")).first()[0]
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, many_partitions):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, rows.groupBy("key").agg(F.count("*").alias("n")).where("key != 1"), "key", "left")
+    assert tuple(joined.agg(F.count("*"), F.sum("n")).first()) == (30_000, 10_000**2 + 19_999)
+    assert largest_task(joined, "n") < 3 * 30_000 / many_partitions
+
+
+def test_a_burst_on_one_item_within_a_second_is_spread_over_tasks(spark, many_partitions):
+    tries = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS item_id", "id AS ts")
+    numbered = with_item_history(tries, "ts", earlier=total(F.lit(1)))
+    assert numbered.where("earlier != if(item_id = 0, ts div 3, 0)").isEmpty()
+    assert largest_task(numbered, "earlier") < 30_000 / 8
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,5 +1,7 @@
 """Each stream ends with the batch answer, though its input comes shuffled, in parts and with a crash."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfwatch.operators import change_log, seller_stats
@@ -9,7 +11,7 @@ from shelfwatch.plans.quality_sql import DELAY_SECONDS
 from shelfwatch.sources.warehouse import ATTEMPTS, BACKFILL_EVENTS, CHANGE_LOG, LONG_TERM, MONTHLY, REJECTED_MESSAGES
 from tests import awkward
 from tests.builders import add_file, event, ns, rule, sample, write_tables, write_tries
-from tests.compare import assert_matches_sql, records
+from tests.compare import assert_matches_sql, records, rows_read
 from tests.failures import stopped_before_publishing
 
 EVENTS = ["upload_events"]
@@ -43,6 +45,7 @@ def run_in_parts(spark, folder, warehouse, query, inputs, crash_at):
         (streams.stream_calendar_buckets, EVENTS, "calendar_buckets"),
         (streams.stream_minute_gauges, EVENTS, "tick_metrics_history"),
         (streams.stream_unique_sellers, EVENTS, "seller_activity"),
+        (streams.stream_daily_tries, EVENTS, "counted_tries"),
         (streams.stream_alerts, ["metric_samples"], "fired_alerts"),
     ],
 )
@@ -85,6 +88,25 @@ def test_cascade_forgets_a_replaced_event_and_leaves_other_months_unwritten(spar
     assert january_files() == before
 
 
+def test_a_small_batch_reads_and_writes_no_more_with_ten_times_the_history(spark, tmp_path):
+    def cost(items):
+        """The rows read by a batch that retries 20 of so many stored items, and the long-term rows it writes."""
+        days = [ns("2024-11-05"), ns("2024-12-05"), ns("2025-01-05")]
+        history = [event(item * 7, days[item % 3] + item, company_id=item % 500) for item in range(items)]
+        recent = [event(item * 700 + 1, ns("2025-02-05"), company_id=item) for item in range(20)]
+        data_dir = write_tables(tmp_path / f"{items}", upload_events=history + recent)
+        output = f"{data_dir}/warehouse"
+        streams.stream_rollup_cascade(spark, data_dir, output)
+        retries = [event(n * 700 + 1, ns("2025-02-05 01:00"), company_id=n, is_created=True) for n in range(20)]
+        add_file(data_dir, "upload_events", [*retries, event(3, days[-1], company_id=4)])
+        with rows_read(spark) as read:
+            streams.stream_rollup_cascade(spark, data_dir, output)
+        return read[0], spark.read.parquet(str(max(Path(output, "long_term", "_batches").iterdir()))).count()
+
+    (small, written), (large, written_with_more) = cost(3_000), cost(30_000)
+    assert large <= 1.2 * small and written == written_with_more == 21
+
+
 def test_cascade_keeps_a_media_kind_without_files_only_while_a_try_lists_it(spark, tmp_path, warehouse):
     day = ns("2025-01-10")
     data_dir = write_tables(

@@ -8,11 +8,11 @@ import pytest
 from shelfwatch.functions.columns import div
 from shelfwatch.operators.keyed import add_up
 from shelfwatch.sources.files import Files
+from shelfwatch.sources.folder import Batch
 from shelfwatch.sources.table import Partitioning, TableSpec
-from shelfwatch.sources.versions import Batch
 from shelfwatch.sources.warehouse import Warehouse
 from tests.compare import assert_rows
-from tests.failures import stopped_before_publishing
+from tests.failures import stopped_at_rename, stopped_before_publishing
 
 NEWEST = TableSpec("numbers", "id bigint, n bigint", ("id",), Partitioning("tens", "bigint", lambda: div("id", 10)))
 SUMS = replace(NEWEST, combine=add_up)
@@ -35,7 +35,7 @@ def test_replacing_partitions_keeps_the_others(warehouse, numbers):
     assert_rows(warehouse[NEWEST].read(), [(3, 2, 0), (-21, 1, -2)])
 
 
-@pytest.mark.parametrize("write", ["upsert", "merge"])
+@pytest.mark.parametrize("write", ["append", "merge"])
 def test_the_row_written_last_wins_by_default(warehouse, numbers, write):
     warehouse[NEWEST].overwrite(numbers((1, 9), (2, 9), (11, 9)))
     getattr(warehouse[NEWEST], write)(numbers((1, 5), (3, 5)))
@@ -48,22 +48,32 @@ def test_a_batch_is_added_once_per_stream(warehouse, numbers):
     assert_rows(warehouse.rows(SUMS), [(1, 3)])
 
 
-def test_crowded_partitions_are_compacted_and_cancelled_ones_vanish(warehouse, numbers):
-    table = warehouse[SUMS]
-    for step in (2, -1, -1):
-        table.upsert(numbers((1, 1), (11, step)), max_loads=2)
-    assert table.partitions() == [0]
-    assert_rows(table.stored_rows().select("id", "n"), [(1, 3)])
+def plain(table):
+    return table.spark.read.parquet(table.path).select("id", "n")
 
 
-def test_many_small_upserts_leave_a_large_load_unwritten(spark, warehouse, numbers):
-    table = warehouse[replace(NEWEST, partitioning=None)]
-    large = warehouse.publish(table.spec, spark.range(20_000).selectExpr("id", "id AS n"))
-    for step in range(10):
-        table.upsert(numbers((1, -step)), max_loads=3)
-    assert set(large.inputFiles()) < set(table.read().inputFiles())
-    assert len(table.versions.current().loads[0]) <= 3
-    assert_rows(table.read().where("id < 3"), [(0, 0), (1, -9), (2, 2)])
+@pytest.mark.parametrize("spec", [SUMS, replace(SUMS, partitioning=None)])
+def test_batches_rewrite_nothing_until_compaction_shows_them_to_plain_readers(warehouse, numbers, spec):
+    table = warehouse[spec]
+    settled = set(warehouse.publish(spec, numbers((1, 1), (11, 2))).inputFiles())
+    for number in range(2):
+        table.append(numbers((1, 1), (11, -1)), Batch("a", number))
+    assert settled < set(table.read().inputFiles())
+    assert_rows(warehouse.rows(spec), [(1, 3)])
+    assert_rows(plain(table), [(1, 1), (11, 2)])
+
+    table.compact()
+    table.append(numbers((1, 1)), Batch("a", 1))
+    assert_rows(plain(table), [(1, 3)])
+    assert_rows(warehouse.rows(spec), [(1, 3)])
+    assert table.partitions() == [0] and not warehouse.leftovers()
+
+
+def test_a_row_that_is_not_present_takes_its_key_out(warehouse, numbers):
+    table = warehouse[replace(NEWEST, present="n > 0")]
+    table.overwrite(numbers((1, 1), (2, 1)))
+    table.append(numbers((1, 0)))
+    assert_rows(table.read(), [(2, 1, 0)])
 
 
 def test_a_write_that_stops_midway_changes_nothing(warehouse, numbers):
@@ -71,30 +81,44 @@ def test_a_write_that_stops_midway_changes_nothing(warehouse, numbers):
     with stopped_before_publishing(NEWEST.name):
         warehouse[NEWEST].overwrite(numbers((2, 2)))
     assert_rows(warehouse.rows(NEWEST), [(1, 1)])
+    assert_rows(plain(warehouse[NEWEST]), [(1, 1)])
 
 
-def test_a_reader_keeps_the_version_that_it_opened(warehouse, numbers):
-    opened = warehouse.publish(NEWEST, numbers((1, 1)))
-    warehouse[NEWEST].overwrite(numbers((2, 2)))
-    warehouse.sweep()
-    assert_rows(opened, [(1, 1)])
+@pytest.mark.parametrize("stop_at", ["-tens=1", "/numbers/tens=1", "/batch=", "/_published"])
+def test_the_next_run_finishes_a_publication_that_stopped_between_two_renames(spark, warehouse, numbers, stop_at):
+    warehouse[NEWEST].overwrite(numbers((1, 1), (11, 1), (21, 1)))
+    with stopped_at_rename(stop_at):
+        warehouse[NEWEST].replace_partitions(numbers((2, 2), (12, 2)), batch=Batch("a", 0))
+    table = Warehouse(spark, warehouse.root)[NEWEST]
+    assert table.has(Batch("a", 0))
+    assert_rows(plain(table), [(2, 2), (12, 2), (21, 1)])
 
 
-def test_a_sweep_deletes_only_what_the_same_run_wrote(spark, warehouse, numbers):
-    earlier_files = warehouse.publish(NEWEST, numbers((1, 1))).inputFiles()
+def test_only_what_the_same_run_wrote_is_deleted(spark, warehouse, numbers):
+    [earlier_file] = warehouse.publish(NEWEST, numbers((1, 1))).inputFiles()
     later_run = Warehouse(spark, warehouse.root)
-    own_files = later_run.publish(NEWEST, numbers((1, 2))).inputFiles()
+    [own_file] = later_run.publish(NEWEST, numbers((1, 2))).inputFiles()
     later_run[NEWEST].overwrite(numbers((1, 3)))
-    later_run[NEWEST].versions.sweep(grace_seconds=0)
-    assert [Path(file.removeprefix("file://")).exists() for file in earlier_files + own_files] == [True, False]
-    [leftover] = later_run[NEWEST].versions.leftovers()
-    assert leftover in earlier_files[0]
-    assert_rows(later_run.rows(NEWEST), [(1, 3)])
+    [(leftover, size)] = later_run.leftovers().items()
+    assert [file.name for file in Path(leftover).rglob("*.parquet")] == [Path(earlier_file).name] and size > 0
+    assert not list(Path(warehouse.root).rglob(Path(own_file).name))
+    assert_rows(plain(later_run[NEWEST]), [(1, 3)])
+
+
+def test_a_reader_cannot_write(spark, warehouse, numbers):
+    with pytest.raises(PermissionError):
+        Warehouse(spark, warehouse.root, read_only=True)[NEWEST].overwrite(numbers((1, 1)))
+
+
+def test_a_mark_only_grows_and_survives_a_restart(spark, warehouse):
+    for number in (9, 10, 3):
+        warehouse.mark("clock").advance(number)
+    assert Warehouse(spark, warehouse.root).mark("clock").read() == 10
 
 
-def test_a_version_is_never_published_twice(spark, tmp_path):
+def test_a_file_is_never_created_twice(spark, tmp_path):
     files = Files(spark, str(tmp_path))
-    files.create(f"{tmp_path}/version", "first")
+    files.create(f"{tmp_path}/file", "first")
     with pytest.raises(FileExistsError):
-        files.create(f"{tmp_path}/version", "second")
-    assert files.read(f"{tmp_path}/version") == "first"
+        files.create(f"{tmp_path}/file", "second")
+    assert files.read(f"{tmp_path}/file") == "first"

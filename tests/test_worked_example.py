@@ -1,16 +1,18 @@
 """Ten events across a month's end, with results worked out by hand."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from shelfwatch.functions.clock import SECOND
 from shelfwatch.operators.gauges import gauges_at
-from shelfwatch.plans import attempts, gauges, rollups
+from shelfwatch.plans import alerts, attempts, gauges, listings, messages, rollups
 from shelfwatch.plans.common import attempts_in
 from shelfwatch.sources.inputs import Inputs
-from tests.builders import at, event, ns, write_tables, write_tries
-from tests.compare import assert_rows, records
+from shelfwatch.sources.warehouse import METRICS
+from tests.builders import at, event, message, ns, read_tables, rule, write_tables, write_tries
+from tests.compare import assert_rows, records, rows_of
 
 UI, API, MANUAL = "upload/ui", "upload/api", "update/manual"
 JANUARY, JANUARY_31, FEBRUARY = ns("2024-01-01"), ns("2024-01-31"), ns("2024-02-01")
@@ -127,3 +129,73 @@ def test_gauges_over_nothing_are_zero_or_null(spark, tmp_path):
         "Global": 0,
         "RU": 0,
     }
+
+
+def test_a_year_counts_an_item_once_per_month_and_country(spark, example):
+    totals = rollups.yearly_seller_totals(spark, example).where("company_id = 10")
+    # Item 1 observes 37 s twice, item 2 nothing, item 6 20 s, and item 3 30 s in January but nothing in February.
+    assert_rows(
+        totals.drop("attempt_time_stddev", "full_time_mean", "full_time_stddev"),
+        [(2024, 10, 2, 3, {"jpg": 7, "mp4": 1}, {7: 2, 8: 3}, {UI: 2, API: 3}, (2 * 37 + 20 + 30) / 6, 6)],
+    )
+
+
+def test_the_backfill_knows_final_outcomes_and_a_rerun_replaces_its_ticks(spark, example, warehouse):
+    for _ in range(2):
+        ticks = gauges.metric_series_backfill(spark, example, warehouse.root)
+    by_time = {str(row[0]): row[1:] for row in rows_of(ticks.drop("stddev_attempt", "upper_bound_attempt"))}
+    assert by_time["2024-01-31 09:59:50"] == (0, None, None, 0, 0)
+    assert by_time["2024-01-31 10:00:00"] == (1, 37, 0, 1, 0)
+    assert by_time["2024-01-31 10:01:00"] == (1, 18.5, 50, 1, 0)
+    assert by_time["2024-01-31 10:01:10"] == (1, 18.5, 100, 0, 0)
+    assert by_time["2024-02-01 00:00:30"] == (3, 11, 25, 1, 1)
+
+    stored = warehouse[METRICS].read_plain()
+    assert stored.count() == 2 * 8640 * 7
+    assert_rows(stored.where("metric = 'failure_rate' AND value = 25").selectExpr("count(*)"), [(3,)])
+
+
+def test_replayed_alerts_fire_after_their_hold_also_across_midnight(spark, example, tmp_path):
+    rules = [rule("failing", "failure_rate", ">", 75, 15), rule("few", "unique_sellers", "<", 3, 3600)]
+    data_dir = write_tables(tmp_path, **read_tables(Path(example)) | {"alert_rules": rules})
+    fired = {row[0]: [*map(str, row[1:4])] for row in rows_of(alerts.alerts_from_uploads(spark, data_dir))}
+    assert fired == {
+        "failing": ["2024-01-31 10:01:15", "2024-01-31 10:01:30", "2024-01-31 10:01:30"],
+        "few": ["2024-01-31 00:00:00", "2024-01-31 01:00:00", "2024-02-01 00:00:15"],
+    }
+
+
+def test_retry_cycles_the_funnel_and_stuck_items(spark, example):
+    assert_rows(
+        listings.retry_cycles(spark, example).select("item_id", "cycle_no", "tries", "publish_seconds"),
+        [(1, 1, 2, 37.9), (2, 1, 1, None), (3, 1, 2, 30.0), (4, 1, 1, 5.0), (4, 2, 1, None), (5, 1, 1, None)]
+        + [(6, 1, 1, 20.0)],
+    )
+    assert_rows(
+        listings.success_by_try(spark, example).drop("success_pct"),
+        [
+            (UI, 1, 4, 1, 1, 2, 30.0),
+            (UI, 2, 1, 1, 0, 0, None),
+            (API, 1, 2, 0, 1, 1, 20.0),
+            (API, 2, 1, 1, 0, 0, None),
+            (MANUAL, 1, 1, 1, 0, 0, None),
+        ],
+    )
+    assert_rows(
+        listings.stuck_items(spark, example).select("item_id", "failed_tries", "waiting_seconds", "created_before"),
+        [(2, 1, 14 * 3600 - 15, False), (4, 1, 4, True), (5, 1, 0, False)],
+    )
+
+
+def test_lag_is_measured_against_the_messages_appended_by_each_poll(spark, tmp_path):
+    def poll(minute, offset):
+        assignments = [{"topic": "made_up", "partition_id": 0, "current_offset": offset}]
+        report = {"host": "h", "consumer_id": "c", "source_table": "listing_feed", "num_messages_read": 0}
+        return report | {"assignments": assignments, "last_poll_time": at(f"2025-01-01 10:{minute}")}
+
+    landed = [message(None, msg_offset=n, broker_ts=at(f"2025-01-01 10:{minute}")) for n, minute in ((4, 20), (9, 40))]
+    polls = [poll(10, 0), poll(20, 1), poll(20, 2), poll(30, 7), poll(50, 7), poll(55, -1)]
+    lag = messages.consumer_lag(spark, write_tables(tmp_path, topic_messages=landed, consumer_snapshots=polls))
+    assert_rows(
+        lag.select("current_offset", "end_offset", "offset_lag"), [(0, None, None), (2, 5, 3), (7, 5, 0), (7, 10, 3)]
+    )

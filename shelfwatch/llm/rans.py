@@ -101,7 +101,7 @@ class Coder:
         for at in range(0, len(symbols), block.lanes):
             state = states[: len(symbols) - at]
             slot = state & (2**self.precision - 1)
-            symbol = symbols[at : at + block.lanes] = self.symbol_of_slot.take(slot.view(np.int64))
+            symbol = symbols[at : at + block.lanes] = self.symbol_of_slot.take(slot.view(np.int64)).astype(np.intp)
             state[:] = self.frequencies.take(symbol) * (state >> self.precision) + slot - self.starts.take(symbol)
             low = np.flatnonzero(state < LOWEST_STATE)[: len(stream) - position]
             state[low] = state[low] << 32 | stream[position : position + len(low)]

@@ -7,7 +7,7 @@ A store is a folder of three Parquet tables, so Spark's commit protocol covers l
     parts/        where each task's blocks start in the stream; written last, it completes the store
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import Columns, arrow_schema, cuts, slices
+from shelfwatch.llm.frames import Columns, arrow_schema, slices
 from shelfwatch.llm.rans import BLOCK_FIELDS, Block, Coder, quantise
 from shelfwatch.llm.tokenization import SLICE_BYTES, TextEncoder, TokenizerFile, encoded_words, id_counts, lexicon_of
 from shelfwatch.llm.words import bounds_of
@@ -48,28 +48,28 @@ def write_token_store(
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     with staged(encoded_words(docs, file)) as words:
         counts = id_counts(words, max(file.size, end_id + 1))
-        lexicon = spark.sparkContext.broadcast(lexicon_of(words))
+        encoder = spark.sparkContext.broadcast(TextEncoder(file, lexicon_of(words)))
     counts[end_id] += docs.count()
     frequencies, schema = quantise(counts), arrow_schema(_BLOCKS)
     table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, coder = TextEncoder(file, lexicon.value), Coder.of(frequencies)
-        part, offset = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, SLICE_BYTES):
-            ids = encoder.encode(batch["text"])
-            lengths = ids.sizes() + 1
-            stream, bounds = np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(lengths)
-            for first, end in cuts(lengths, block_tokens):
-                block = coder.encode(stream[bounds[first] : bounds[end]])
-                index = {"doc_ids": batch["doc_id"][first:end].to_pylist(), "lengths": lengths[first:end].tolist()}
-                yield pa.RecordBatch.from_pylist([{"part": part, "offset": offset, **index, **block._asdict()}], schema)
-                offset += block.n_tokens
+        coder, part, offset = Coder.of(frequencies), TaskContext.get().partitionId(), 0
+        encoded = (
+            (doc_id, np.append(ids, np.int32(end_id)))
+            for batch in slices(batches, SLICE_BYTES)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"]), strict=True)
+        )
+        for doc_ids, documents in _in_blocks(encoded, block_tokens):
+            block = coder.encode(np.concatenate(documents))
+            place = {"part": part, "offset": offset, "doc_ids": doc_ids, "lengths": [len(ids) for ids in documents]}
+            yield pa.RecordBatch.from_pylist([place | block._asdict()], schema)
+            offset += block.n_tokens
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, _BLOCKS).write.options(**_BLOCK_FILES).parquet(f"{path}/blocks")
-    lexicon.destroy()
+    encoder.destroy()
 
     sizes = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
@@ -108,6 +108,22 @@ def read_range(spark: SparkSession, path: str, first: int, end: int) -> DataFram
     return _decoded(touched.where(in_parts), path, piece, "start bigint, ids binary")
 
 
+def _in_blocks(
+    encoded: Iterable[tuple[int | None, np.ndarray]], block_tokens: int
+) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    """Gather documents, in order, until they have at least ``block_tokens`` ids."""
+    doc_ids, documents, tokens = [], [], 0
+    for doc_id, ids in encoded:
+        doc_ids.append(doc_id)
+        documents.append(ids)
+        tokens += len(ids)
+        if tokens >= block_tokens:
+            yield doc_ids, documents
+            doc_ids, documents, tokens = [], [], 0
+    if documents:
+        yield doc_ids, documents
+
+
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks with their ``start`` in the stream. The parts are as few as the tasks that wrote them."""
     parts = F.broadcast(spark.read.schema(_PARTS).parquet(f"{path}/parts"))

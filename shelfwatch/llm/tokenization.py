@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwatch.llm.frames import Columns, cuts, map_slices, slices
-from shelfwatch.llm.words import Runs, bounds_of
+from shelfwatch.llm.words import bounds_of, ranges
 
 # Words are counted and looked up in slices this large, so that each slice repeats many of them.
 SLICE_BYTES = 24 * 2**20
@@ -55,10 +55,12 @@ class TokenizerFile:
         by_word = apart.flatten().to_pylist() == _ids(tokenizer, _PROBE)
         return cls(definition, max(tokenizer.get_vocab().values()) + 1, by_word and _added_tokens_survive(tokenizer))
 
-    def words(self, texts: pa.Array) -> pa.ListArray:
-        """The pieces of each text that can be encoded on their own. A null text is empty."""
+    def words(self, texts: pa.Array) -> pa.ChunkedArray:
+        """For each text, the list of its pieces that can be encoded on their own. A null text is empty."""
         texts = texts.fill_null("").cast(pa.string())
-        return _split(texts) if self.by_word else pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
+        if not self.by_word:
+            return pa.chunked_array([pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)])
+        return pa.chunked_array(_split(each["text"]) for each in slices([pa.record_batch({"text": texts})]))
 
 
 class TextEncoder:
@@ -69,28 +71,32 @@ class TextEncoder:
         self._words = lexicon["word"].combine_chunks().cast(pa.string())
         self._ids = lexicon["ids"].combine_chunks().cast(_IDS)
 
-    def encode(self, texts: pa.Array) -> Runs:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text."""
         words = self._file.words(texts)
-        places = pc.index_in(words.values, self._words).fill_null(-1).to_numpy().copy()
-        rare = words.values.filter(places < 0).dictionary_encode()
-        places[places < 0] = rare.indices.to_numpy() + len(self._words)
-        ids = pa.concat_arrays([self._ids, _encode_words(self._tokenizer, rare.dictionary, self._file.by_word)])
-        ids = ids.take(places)
-        return Runs(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()])
+        places = pc.index_in(pc.list_flatten(words), self._words).combine_chunks()
+        rare = pc.list_flatten(words).filter(places.is_null()).combine_chunks().dictionary_encode()
+        places = pc.replace_with_mask(places, places.is_null(), pc.add(rare.indices, np.int32(len(self._words))))
+        known = pa.concat_arrays([self._ids, _encode_words(self._tokenizer, rare.dictionary, self._file.by_word)])
+        ids, offsets = known.values.to_numpy(), known.offsets.to_numpy()
+        chunk_ends = np.cumsum([len(chunk.values) for chunk in words.chunks])
+        for chunk, some in zip(words.chunks, np.split(places.to_numpy(), chunk_ends[:-1]), strict=True):
+            starts = offsets.take(some)
+            lengths = offsets[1:].take(some) - starts
+            yield from np.split(ids.take(ranges(starts, lengths)), bounds_of(lengths)[chunk.offsets.to_numpy()[1:-1]])
 
 
 def encoded_words(docs: DataFrame, file: TokenizerFile) -> DataFrame:
     """Every distinct ``word`` of the corpus with its ``count`` and its ``ids``."""
+    tokenizer = docs.sparkSession.sparkContext.broadcast(_load(file.definition))
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        counted = file.words(batch["text"]).values.value_counts()
+        counted = pc.list_flatten(file.words(batch["text"])).value_counts()
         return {"word": counted.field("values"), "count": counted.field("counts")}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(file.definition)
         for batch in slices(batches):
-            yield batch.append_column("ids", _encode_words(tokenizer, batch["word"], file.by_word))
+            yield batch.append_column("ids", _encode_words(tokenizer.value, batch["word"], file.by_word))
 
     return (
         map_slices(docs.select("text"), tally, "word string, count bigint", SLICE_BYTES)

@@ -85,7 +85,7 @@ def test_the_lexicon_s_size_changes_no_id(spark):
     for limit in (0, 50):
         lexicon = tokenization.lexicon_of(words, limit)
         assert limit / 2 <= lexicon.num_rows <= limit
-        assert tokenization.TextEncoder(file, lexicon).encode(texts).values.tolist() == expected
+        assert np.concatenate([*tokenization.TextEncoder(file, lexicon).encode(texts)]).tolist() == expected
 
 
 def test_empty_table(spark, tmp_path):

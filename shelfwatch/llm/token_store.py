@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import Columns, arrow_schema, slices
 from shelfwatch.llm.rans import BLOCK_FIELDS, Block, Coder, quantise
-from shelfwatch.llm.tokenization import SLICE_BYTES, TextEncoder, TokenizerFile, encoded_words, id_counts, lexicon_of
+from shelfwatch.llm.tokenization import SLICE_BYTES, Lexicon, SharedTokenizer, encoded_words, id_counts, lexicon_of
 from shelfwatch.llm.words import bounds_of
 from shelfwatch.runtime import ship_package, staged
 
@@ -44,11 +44,12 @@ def write_token_store(
     that share an id follow the order of their texts. A document longer than ``block_tokens`` makes
     its block longer. An empty table gives an empty store, and other columns are ignored.
     """
-    spark, file = docs.sparkSession, TokenizerFile.read(tokenizer_path)
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    with staged(encoded_words(docs, file)) as words:
-        counts = id_counts(words, max(file.size, end_id + 1))
-        encoder = spark.sparkContext.broadcast(TextEncoder(file, lexicon_of(words)))
+    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), "text")
+    tokenizer = SharedTokenizer.read(spark, tokenizer_path)
+    with staged(encoded_words(docs, tokenizer)) as words:
+        counts = id_counts(words, max(tokenizer.size, end_id + 1))
+        # As a plain tuple, because a broadcast can't carry a class that executors haven't installed.
+        lexicon = spark.sparkContext.broadcast(tuple(lexicon_of(words)))
     counts[end_id] += docs.count()
     frequencies, schema = quantise(counts), arrow_schema(_BLOCKS)
     table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
@@ -56,10 +57,11 @@ def write_token_store(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, offset = Coder.of(frequencies), TaskContext.get().partitionId(), 0
+        known = Lexicon(*lexicon.value)
         encoded = (
             (doc_id, np.append(ids, np.int32(end_id)))
-            for batch in slices(batches, SLICE_BYTES)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"]), strict=True)
+            for doc_ids, texts in (each.columns for each in slices(batches, SLICE_BYTES))
+            for doc_id, ids in zip(doc_ids.to_pylist(), tokenizer.ids_of_texts(texts, known), strict=True)
         )
         for doc_ids, documents in _in_blocks(encoded, block_tokens):
             block = coder.encode(np.concatenate(documents))
@@ -69,7 +71,7 @@ def write_token_store(
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, _BLOCKS).write.options(**_BLOCK_FILES).parquet(f"{path}/blocks")
-    encoder.destroy()
+    lexicon.destroy()
 
     sizes = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")

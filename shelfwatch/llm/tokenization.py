@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from operator import or_
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -38,22 +39,30 @@ _PUNCTUATION = ".,;:!?#$%&*"
 _PROBE = f" It's 12\tNaïve,\v--\fOf\r\n\n  the {_SEPARATOR} " + "".join(f"end{mark}Yet " for mark in _PUNCTUATION)
 
 
+class Lexicon(NamedTuple):
+    """Some words, and the list of ids of each."""
+
+    words: pa.Array
+    ids: pa.Array
+
+
 @dataclass(frozen=True)
-class TokenizerFile:
-    """A tokenizer's definition, which travels to the tasks, so that only the driver needs the file."""
+class SharedTokenizer:
+    """A tokenizer that is broadcast to the tasks, so that executors don't need its file."""
 
-    definition: str
+    tokenizer: Broadcast
     size: int
     by_word: bool
 
     @classmethod
-    def read(cls, path: str) -> "TokenizerFile":
-        """Read a ``tokenizers`` JSON file."""
-        definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = _load(definition)
+    def read(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
+        """Read a local ``tokenizers`` JSON file. Any truncation or padding that it asks for is turned off."""
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         apart = _encode_words(tokenizer, _split(pa.array([_PROBE])).values, by_word=True)
-        by_word = apart.flatten().to_pylist() == _ids(tokenizer, _PROBE)
-        return cls(definition, max(tokenizer.get_vocab().values()) + 1, by_word and _added_tokens_survive(tokenizer))
+        by_word = apart.flatten().to_pylist() == _ids(tokenizer, _PROBE) and _added_tokens_survive(tokenizer)
+        return cls(spark.sparkContext.broadcast(tokenizer), max(tokenizer.get_vocab().values()) + 1, by_word)
 
     def words(self, texts: pa.Array) -> pa.ChunkedArray:
         """For each text, the list of its pieces that can be encoded on their own. A null text is empty."""
@@ -62,22 +71,17 @@ class TokenizerFile:
             return pa.chunked_array([pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)])
         return pa.chunked_array(_split(each["text"]) for each in slices([pa.record_batch({"text": texts})]))
 
+    def ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of these ``words``."""
+        return _encode_words(self.tokenizer.value, words, self.by_word)
 
-class TextEncoder:
-    """Encodes texts inside a task: words of the lexicon are looked up, and the rest go to the tokenizer."""
-
-    def __init__(self, file: TokenizerFile, lexicon: pa.Table) -> None:
-        self._file, self._tokenizer = file, _load(file.definition)
-        self._words = lexicon["word"].combine_chunks().cast(pa.string())
-        self._ids = lexicon["ids"].combine_chunks().cast(_IDS)
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each whole text."""
-        words = self._file.words(texts)
-        places = pc.index_in(pc.list_flatten(words), self._words).combine_chunks()
+    def ids_of_texts(self, texts: pa.Array, lexicon: Lexicon) -> Iterator[np.ndarray]:
+        """The ids of each whole text. Words of the lexicon are looked up, and the rest go to the tokenizer."""
+        words = self.words(texts)
+        places = pc.index_in(pc.list_flatten(words), lexicon.words).combine_chunks()
         rare = pc.list_flatten(words).filter(places.is_null()).combine_chunks().dictionary_encode()
-        places = pc.replace_with_mask(places, places.is_null(), pc.add(rare.indices, np.int32(len(self._words))))
-        known = pa.concat_arrays([self._ids, _encode_words(self._tokenizer, rare.dictionary, self._file.by_word)])
+        places = pc.replace_with_mask(places, places.is_null(), pc.add(rare.indices, np.int32(len(lexicon.words))))
+        known = pa.concat_arrays([lexicon.ids, self.ids_of_words(rare.dictionary)])
         ids, offsets = known.values.to_numpy(), known.offsets.to_numpy()
         chunk_ends = np.cumsum([len(chunk.values) for chunk in words.chunks])
         for chunk, some in zip(words.chunks, np.split(places.to_numpy(), chunk_ends[:-1]), strict=True):
@@ -86,17 +90,15 @@ class TextEncoder:
             yield from np.split(ids.take(ranges(starts, lengths)), bounds_of(lengths)[chunk.offsets.to_numpy()[1:-1]])
 
 
-def encoded_words(docs: DataFrame, file: TokenizerFile) -> DataFrame:
+def encoded_words(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Every distinct ``word`` of the corpus with its ``count`` and its ``ids``."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(_load(file.definition))
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        counted = pc.list_flatten(file.words(batch["text"])).value_counts()
+        counted = pc.list_flatten(tokenizer.words(batch["text"])).value_counts()
         return {"word": counted.field("values"), "count": counted.field("counts")}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.append_column("ids", _encode_words(tokenizer.value, batch["word"], file.by_word))
+        return (each.append_column("ids", tokenizer.ids_of_words(each["word"])) for each in slices(batches))
 
     return (
         map_slices(docs.select("text"), tally, "word string, count bigint", SLICE_BYTES)
@@ -114,19 +116,13 @@ def id_counts(words: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def lexicon_of(words: DataFrame, limit: int = LEXICON_WORDS) -> pa.Table:
+def lexicon_of(words: DataFrame, limit: int = LEXICON_WORDS) -> Lexicon:
     """At most ``limit`` of the most frequent short ``encoded_words``. It saves time and changes no id."""
     short = words.where(F.octet_length("word") <= LEXICON_WORD_BYTES).withColumn("tier", F.floor(8 * F.log2("count")))
     tiers = sorted(short.groupBy("tier").agg(F.count("*")).collect(), reverse=True)
     fitting = [tier for (tier, _), total in zip(tiers, np.cumsum([n for _, n in tiers]), strict=True) if total <= limit]
-    return short.where(F.col("tier").isin(fitting)).select("word", "ids").toArrow()
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    table = short.where(F.col("tier").isin(fitting)).select("word", "ids").toArrow()
+    return Lexicon(table["word"].combine_chunks().cast(pa.string()), table["ids"].combine_chunks().cast(_IDS))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:

@@ -1,6 +1,9 @@
 import os
+import random
+import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,14 +81,25 @@ def test_store_holds_the_tokenizer_s_ids_in_id_order(spark, tmp_path, name):
 
 
 def test_the_lexicon_s_size_changes_no_id(spark):
-    file, docs = tokenization.TokenizerFile.read(tokenizer_path()), documents(spark, [*AWKWARD, prose(1, 3000)])
-    words, texts = tokenization.encoded_words(docs, file), docs.toArrow()["text"].combine_chunks()
+    shared = tokenization.SharedTokenizer.read(spark, tokenizer_path())
+    docs = documents(spark, [*AWKWARD, prose(1, 3000)])
+    words, texts = tokenization.encoded_words(docs, shared), docs.toArrow()["text"].combine_chunks()
     expected = Tokenizer.from_file(tokenizer_path()).encode(" ".join(texts.drop_null().to_pylist())).ids
-    assert np.array_equal(tokenization.id_counts(words, file.size), np.bincount(expected, minlength=file.size))
+    assert np.array_equal(tokenization.id_counts(words, shared.size), np.bincount(expected, minlength=shared.size))
     for limit in (0, 50):
         lexicon = tokenization.lexicon_of(words, limit)
-        assert limit / 2 <= lexicon.num_rows <= limit
-        assert np.concatenate([*tokenization.TextEncoder(file, lexicon).encode(texts)]).tolist() == expected
+        assert limit / 2 <= len(lexicon.words) <= limit
+        assert np.concatenate([*shared.ids_of_texts(texts, lexicon)]).tolist() == expected
+
+
+def test_encoding_word_by_word_equals_encoding_whole_texts(spark):
+    rng, whole = random.Random(0), Tokenizer.from_file(tokenizer_path())
+    parts = [*string.printable, *"éÉİıßΣ\u0301\u030c\u0338\xa0\x85\x01\u2028中😀", *"   aJst'", "'re", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(20_000)]
+    shared = tokenization.SharedTokenizer.read(spark, tokenizer_path())
+    nothing = tokenization.Lexicon(pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
+    expected = [each.ids for each in whole.encode_batch(texts, add_special_tokens=False)]
+    assert shared.by_word and [ids.tolist() for ids in shared.ids_of_texts(pa.array(texts), nothing)] == expected
 
 
 def test_empty_table(spark, tmp_path):

@@ -47,12 +47,13 @@ def find_near_duplicates(
             )
         )
         members = keep(_neighbourhoods(originals, block_weight, keep))
-        texts = keep(texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi"))
+        texts = keep(_texts_of(texts, members))
 
         blocks = F.col("blocks")
         tiles = F.array_distinct(F.array(*(_block(F.when(blocks > 1, 2 * blocks).otherwise(1), n) for n in (1, 2))))
         groups = connected_components(_links(members, tiles, texts, similarity), keep_result=keep)
         if not (split := members.where(blocks > 1)).isEmpty():
+            texts = _texts_of(texts, split)
             undecided = keep(_could_link_further(_with_component(split, groups), texts, similarity))
             more = _links(_with_core(undecided, block_weight), _remaining_tiles(), texts, similarity)
             groups = connected_components(groups.union(more), keep_result=keep)
@@ -165,6 +166,10 @@ def _remaining_tiles() -> Column:
     return F.transform(partners, lambda other: F.greatest(own, other) * strays + F.least(own, other))
 
 
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_few(members.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     joined = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))

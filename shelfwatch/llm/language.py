@@ -29,24 +29,24 @@ def learn_dictionaries(docs: DataFrame, snippets: int = 1000, dictionary_bytes:
 
     Rows without a language or without letters teach nothing, and a repeated snippet counts once.
     """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"the documents are labelled with more than {MAX_LANGUAGES} languages")
+    size = F.coalesce(*(F.when(F.col("lang") == lang, count) for lang, count in sizes), F.lit(1))
+    draw = F.xxhash64("doc_id", "text")
     middle = F.greatest(F.floor((F.length("text") - SNIPPET_CHARS) / 2), F.lit(0)).cast("int")
+    # Thinning each language to twice the snippets wanted keeps the ranking small, however large the corpus.
     drawn = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(
-            "lang",
-            F.substring("text", middle + 1, SNIPPET_CHARS).alias("snippet"),
-            F.xxhash64("doc_id", "text").alias("draw"),
-        )
+        labelled.where(F.pmod(draw, size) < 2 * snippets)
+        .select("lang", F.substring("text", middle + 1, SNIPPET_CHARS).alias("snippet"), draw.alias("draw"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= snippets)
         .groupBy("lang")
         .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("rank", "snippet")))["snippet"]).alias("snippets"))
     )
-    sample = F.substring(F.array_join("snippets", " "), 1, 2 * dictionary_bytes)
-    samples = drawn.select("lang", sample).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(samples) > MAX_LANGUAGES:
-        raise ValueError(f"the documents are labelled with more than {MAX_LANGUAGES} languages")
-    return {lang: _letters_only([text])[0][:dictionary_bytes] for lang, text in samples}
+    samples = drawn.select("lang", F.substring(F.array_join("snippets", " "), 1, 2 * dictionary_bytes))
+    return {lang: _letters_only([text])[0][:dictionary_bytes] for lang, text in sorted(samples.collect())}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:

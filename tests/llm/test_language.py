@@ -37,9 +37,9 @@ def test_odd_rows(spark, dictionaries):
 def test_mixtures_are_rejected_only_around_the_point_where_the_guess_turns(spark, dictionaries):
     docs = documents(spark, [f"{prose(1, 100 - share)} {prose(2, share, 'bb')}" for share in range(101)])
     found = identify_languages(docs, dictionaries, min_margin=0.05).orderBy("doc_id").collect()
-    verdicts = [None if row.rejected else row.lang_pred for row in found]
-    assert (verdicts[0], verdicts[-1]) == ("aa", "bb") and 0 < verdicts.count(None) < 30
-    assert verdicts.index(None) < verdicts.index("bb") and "aa" not in verdicts[verdicts.index("bb") :]
+    guesses = [None if row.rejected else row.lang_pred for row in found]
+    assert (guesses[0], guesses[-1]) == ("aa", "bb") and 0 < guesses.count(None) < 30
+    assert guesses.index(None) < guesses.index("bb") and "aa" not in guesses[guesses.index("bb") :]
 
 
 def test_one_language_none_and_no_rows(spark, dictionaries):

@@ -1,5 +1,5 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-They take documents as a DataFrame with a ``doc_id`` and a ``text``. Nothing else in the library
-imports this package, so it can be left out of an installation together with its dependencies.
+They take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the
+library imports this package, so it can be left out of an installation together with its dependencies.
 """

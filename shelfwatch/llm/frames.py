@@ -56,6 +56,12 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, drawn by the hash of ``key``. They are thinned first, so few need sorting."""
+    draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * limit + 20).orderBy(draw, *rows.columns).limit(limit)
+
+
 def one_row_per(rows: DataFrame, key: str, content: str) -> DataFrame:
     """For each non-null ``key``, the row with the least ``content``, nulls last. Only repeats are shuffled."""
     named = rows.where(F.col(key).isNotNull())

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import arrow_schema, one_row_per
+from shelfwatch.llm.frames import arrow_schema, bounded_sample, broadcast_if_few, one_row_per
 from shelfwatch.llm.kmeans_tree import Node, grow, squared_distances
 from shelfwatch.runtime import ship_package, stage
 
@@ -59,8 +59,8 @@ def build_index(vectors: DataFrame, branching: int = 8, leaf_size: int = 48, sam
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = _of_length(vectors, dimension)
-    sample = _matrix(_sample(rows, count, max(sample_values // dimension, 1))) if count else np.ones((1, 1))
-    tree = grow(sample, branching, leaf_size)
+    sample = bounded_sample(rows, "vec_id", max(sample_values // dimension, 1)).toArrow()
+    tree = grow(_matrix(sample) if count else np.ones((1, 1)), branching, leaf_size)
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("leaf", pa.array(tree.leaves_of(_matrix(batch)))) for batch in batches)
@@ -77,11 +77,10 @@ def calibrate(
     The sample's true neighbours come from a brute-force pass over all rows. Without queries or
     candidates there is nothing to miss: one visit, and a recall of 1.
     """
-    queries = _of_length(queries, index.dimension)
-    sample, schema = _sample(queries, queries.count(), sample_queries), arrow_schema(_FOUND)
+    sample = bounded_sample(_of_length(queries, index.dimension), "vec_id", sample_queries).toArrow()
     if not sample.num_rows:
         return Calibration(1, 1.0)
-    ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample)
+    ids, vectors, schema = sample["vec_id"].to_numpy(), _matrix(sample), arrow_schema(_FOUND)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_nearest(ids, vectors, rows, squared_distances(vectors, _matrix(rows)), k, schema) for rows in batches)
@@ -122,16 +121,19 @@ def search(
         found = _search_cell(visitors, rows, k, found_schema) if visitors.num_rows and rows.num_rows else []
         return pa.Table.from_batches(found, found_schema)
 
-    queries = _of_length(queries, index.dimension)
-    blocks = queries.count() // QUERIES_PER_BLOCK + 1
-    visitors = queries.mapInArrow(visits, _VISITS).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    itineraries = stage(_of_length(queries, index.dimension).mapInArrow(visits, _VISITS))
+    # A cell's rows are copied once for each block of its own visitors, and not at all if it has none.
+    demand = broadcast_if_few(itineraries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks")))
+    visitors = itineraries.join(demand, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     layout = index.rows.sparkSession.createDataFrame(
         [(leaf, span.start, len(span)) for leaf, span in cells.items()], "leaf int, first_cell bigint, n_cells bigint"
     )
-    residents = index.rows.join(F.broadcast(layout), "leaf").select(
-        (F.col("first_cell") + F.pmod(F.xxhash64("vec_id"), "n_cells")).alias("cell"),
-        *index.rows.columns,
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    residents = (
+        index.rows.join(F.broadcast(layout), "leaf")
+        .select((F.col("first_cell") + F.pmod(F.xxhash64("vec_id"), "n_cells")).alias("cell"), *index.rows.columns)
+        .join(demand, "cell")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .drop("blocks")
     )
     met = visitors.groupBy("cell", "block").cogroup(residents.groupBy("cell", "block"))
     return _ranked(met.applyInArrow(search_cell, _FOUND), k).select("query_id", "rank", "vec_id", "score")
@@ -147,12 +149,6 @@ def _of_length(vectors: DataFrame, dimension: int) -> DataFrame:
     return one_row_per(_usable(vectors).where(F.size("embedding") == dimension), "vec_id", "embedding")
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
-    """At most ``limit`` of about ``count`` rows, the same however they are partitioned."""
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1)))
-    return rows.where(draw < 2 * limit + 20).orderBy(draw, "vec_id").limit(limit).toArrow()
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().reshape(rows.num_rows, -1)
 

@@ -90,7 +90,7 @@ def label_candidates(docs: DataFrame) -> DataFrame:
 
 
 def fit_span_model(labelled: DataFrame) -> SpanModel:
-    """Estimate the labelers' accuracies from all candidates, and train the classifier on their verdicts."""
+    """Estimate the labelers' accuracies from all candidates, and train the classifier on their weighted votes."""
     cells = np.array(sorted(labelled.groupBy(*FEATURES).count().collect()), np.int64).reshape(-1, len(FEATURES) + 1)
     values, counts = cells[:, :-1], cells[:, -1]
     votes = values[:, : len(LABELERS)] - 1

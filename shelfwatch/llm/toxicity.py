@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import Columns, map_slices, per_text
+from shelfwatch.llm.frames import Columns, bounded_sample, map_slices, per_text
 from shelfwatch.llm.label_model import sigmoid
 from shelfwatch.llm.words import alphanumeric, owners_of, split_words
 
@@ -59,8 +59,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, m
     Labels with a null or without a document are ignored, and repeated ones count once. With
     fewer than two grades the model predicts the only one, or 0.
     """
-    drawn = labels.select("doc_id", F.col("grade").cast("int")).dropna().distinct()
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "grade").limit(max_labels)
+    graded = labels.select("doc_id", F.col("grade").cast("int")).dropna().distinct()
+    drawn = bounded_sample(graded, "doc_id", max_labels)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("grade", "text")
     grades, counts = np.array(sorted(sample.groupBy("grade").count().collect()) or [(0, 0)]).T
     if len(grades) == 1:

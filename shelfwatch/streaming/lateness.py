@@ -35,7 +35,7 @@ def keep_punctuality(
 ) -> StreamingQuery:
     """Count each day's on-time, late and expired deliveries, and keep the expired ones for backfill.
 
-    A delivery is judged by its own ``received_at`` and not by a watermark, so the verdict doesn't
+    A delivery is judged by its own ``received_at`` and not by a watermark, so the outcome doesn't
     depend on how the stream is cut into batches.
     """
     counted = warehouse[COUNTED_ITEMS]

@@ -118,7 +118,7 @@ def sharing(
     counted, and broadcast while that is safe, so that the table is not shuffled; beyond that it is.
     """
     keys = rows.select(key).dropna().distinct()
-    listed = cache(lambda: [str(row[0]) for row in keys.coalesce(1).take(list_limit + 1)])
+    listed = cache(lambda: [str(row[0]) for row in keys.take(list_limit + 1)])
     measure = cache(lambda: keys.selectExpr("count(*)", f"min({key})", f"max({key})").first())
 
     def narrow(table: DataFrame) -> DataFrame:

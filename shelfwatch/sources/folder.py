@@ -13,6 +13,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 from shelfwatch.sources.files import Files
@@ -30,7 +31,8 @@ class TableFolder:
 
     def __init__(self, files: Files, path: str, partition_column: str | None, read_only: bool = False) -> None:
         self._files, self._path, self._column, self._read_only = files, path, partition_column, read_only
-        self._own: set[str] = set()
+        # What this object has published. Every write reuses a partition's path, so its files are noted too.
+        self._own: dict[str, list[str] | None] = {}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
@@ -65,7 +67,7 @@ class TableFolder:
         """Publish a staged write as one more batch."""
         folder = self._next_batch(batch)
         self._files.move(stage, folder)
-        self._own.update([folder], *self._contents(folder).values())
+        self._own |= dict.fromkeys(chain([folder], *self._contents(folder).values()))
 
     def replace(self, stage: str, also: Iterable[int], batch: Batch | None = None) -> None:
         """Publish a staged write in place of the partitions that it has rows of, and of those in ``also``.
@@ -91,16 +93,18 @@ class TableFolder:
         self._files.create(f"{self._path}/_publishing", json.dumps({"aside": aside[len(self._path) :], "moves": moves}))
         self._resume()
 
-        own = [moved for path, moved in leaving.items() if path in self._own]
+        own = [moved for path, moved in leaving.items() if self._own.pop(path, ()) in (None, self._files.names(moved))]
         for path in (stage, *([aside] if len(own) == len(leaving) else own)):
             self._files.remove(path)
-        self._own = self._own - leaving.keys() | set(coming.values())
+        self._own |= {path: self._files.names(path) if self._column else None for path in coming.values()}
 
     def _resume(self) -> None:
         """Carry out the listed renames that are not done yet."""
         listing = f"{self._path}/_publishing"
-        if self._read_only or not self._files.exists(listing):
+        if not self._files.exists(listing):
             return
+        if self._read_only:
+            raise RuntimeError(f"{self._path} is half published; try again, or compact it if its writer has stopped")
         plan = json.loads(self._files.read(listing))
         for source, target in plan["moves"]:
             if not self._files.exists(self._path + target):

@@ -89,6 +89,8 @@ def test_the_next_run_finishes_a_publication_that_stopped_between_two_renames(sp
     warehouse[NEWEST].overwrite(numbers((1, 1), (11, 1), (21, 1)))
     with stopped_at_rename(stop_at):
         warehouse[NEWEST].replace_partitions(numbers((2, 2), (12, 2)), batch=Batch("a", 0))
+    with pytest.raises(RuntimeError, match="half published"):
+        Warehouse(spark, warehouse.root, read_only=True).rows(NEWEST)
     table = Warehouse(spark, warehouse.root)[NEWEST]
     assert table.has(Batch("a", 0))
     assert_rows(plain(table), [(2, 2), (12, 2), (21, 1)])
@@ -104,6 +106,9 @@ def test_only_what_the_same_run_wrote_is_deleted(spark, warehouse, numbers):
     assert not list(Path(warehouse.root).rglob(Path(own_file).name))
     assert_rows(plain(later_run[NEWEST]), [(1, 3)])
 
+    warehouse[NEWEST].overwrite(numbers((1, 4)))
+    assert len(warehouse.leftovers()) == 2
+
 
 def test_a_reader_cannot_write(spark, warehouse, numbers):
     with pytest.raises(PermissionError):

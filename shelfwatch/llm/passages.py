@@ -124,30 +124,34 @@ def _matches(seeds: DataFrame, holders: DataFrame, keep: Stager) -> DataFrame:
 
 
 def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFrame:
-    """Merge consecutive matches on one diagonal, and keep the *stretches* of them that may hold a passage."""
-    in_order = Window.partitionBy("doc_id").orderBy("position")
+    """Merge consecutive matches on one diagonal, and keep the *stretches* of them that may hold a passage.
+
+    In a run such as "la la la" every seed points at the same words of the source. Aligning one such
+    echo runs through the next ones, so a fragment for every ``min_words`` of them is enough.
+    """
+    in_order, stretch = Window.partitionBy("doc_id").orderBy("position"), Window.partitionBy("doc_id", "stretch")
     step = F.col("position") - F.lag("position").over(in_order)
-    diagonal = F.struct("source_doc_id", (F.col("position") - F.col("source_position")).alias("shift"))
+    source_step = F.col("source_position") - F.lag("source_position").over(in_order)
+    adjacent = (step <= repeats.window) & (F.col("source_doc_id") == F.lag("source_doc_id").over(in_order))
+    echo = adjacent & (source_step == 0) & (step <= F.col("position") % repeats.min_words)
+    on_diagonal = adjacent & (source_step == step) & ~F.lag("echo").over(in_order)
 
     def numbered(continues: Column) -> Column:
         return F.count_if(~F.coalesce(continues, F.lit(False))).over(in_order)
 
-    stretch = Window.partitionBy("doc_id", "stretch")
     shortest = min(2 * repeats.seed_words, repeats.min_words - 2 * (repeats.window - 1))
     return (
-        matches.withColumns(
-            {
-                "stretch": numbered(step <= repeats.min_words),
-                "fragment": numbered((step <= repeats.window) & (diagonal == F.lag(diagonal).over(in_order))),
-            }
-        )
+        matches.withColumn("echo", F.coalesce(echo, F.lit(False)))
+        .withColumn("stretch", numbered(step <= repeats.min_words))
+        .withColumn("fragment", numbered(F.col("echo") | on_diagonal))
         .groupBy("doc_id", "stretch", "fragment", "source_doc_id")
         .agg(
-            F.min("position").alias("start"),
-            F.min("source_position").alias("source_start"),
-            (F.max("position") + seed_words).alias("end"),
+            F.expr("min(position) AS start"),
+            F.expr("min(source_position) AS source_start"),
+            F.expr(f"max(position) FILTER (WHERE NOT echo) + {seed_words} AS end"),
+            F.expr(f"max(position) + {seed_words} AS stretch_end"),
         )
-        .withColumns({"stretch_start": F.min("start").over(stretch), "stretch_end": F.max("end").over(stretch)})
+        .withColumns({"stretch_start": F.min("start").over(stretch), "stretch_end": F.max("stretch_end").over(stretch)})
         .where(F.col("stretch_end") - F.col("stretch_start") >= shortest)
     )
 
@@ -222,4 +226,4 @@ def _unexplained_windows(fragments: DataFrame, passages: DataFrame, texts: DataF
 
 
 def _texts_of(texts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    return texts.join(broadcast_if_few(rows.select(key)), key, "left_semi")
+    return texts.join(broadcast_if_few(rows.select(key).distinct()), key, "left_semi")

@@ -9,6 +9,8 @@ from shelfwatch.llm.passages import cut_passages, find_repeated_passages, minimi
 from shelfwatch.llm.words import Runs, bounds_of
 from tests.llm.corpus import documents, edited, plain_words, prose, unordered, with_clashing_columns, words
 
+FRAGMENTS = st.builds(Fragment, st.integers(0, 80), st.integers(0, 80), st.integers(1, 20))
+
 
 def levenshtein(left, right):
     row = list(range(len(right) + 1))
@@ -24,7 +26,7 @@ def gaps(before, after):
 
 
 @settings(deadline=None)
-@given(st.lists(st.builds(Fragment, st.integers(0, 80), st.integers(0, 80), st.integers(1, 20)), min_size=1, max_size=15))
+@given(st.lists(FRAGMENTS, min_size=1, max_size=15))
 def test_best_chain_equals_the_quadratic_recurrence(fragments):
     scores = {}
     for each in sorted(fragments):
@@ -61,6 +63,7 @@ def test_passages_are_true_and_miss_no_verbatim_repeat(spark):
         *[" ".join([line] * times) for times in (3, 40, 40)],
         *[prose(6, 49), prose(6, 49), f"{prose(7, 80)} {prose(7, 80)}"],
         *[prose(8, 70)] * 200,
+        *["la di " * 28, "la di " * 500],
     ]
     texts = [f"{prose(1000 + n, 30 + n % 40)} {text} {prose(2000 + n, 60)}" for n, text in enumerate(planted)]
     found = find_repeated_passages(documents(spark, texts)).collect()
@@ -76,7 +79,8 @@ def test_passages_are_true_and_miss_no_verbatim_repeat(spark):
         for at in range(len(split) - 49):
             repeats = first_seen.setdefault(tuple(split[at : at + 50]), doc_id) < doc_id
             assert not repeats or any(at in span for span in spans)
-    assert sorted(row.doc_id for row in found) == [1, 2, 2, 4, 5, 6, 7, 8, 12, 15, *range(20, 219)]
+    ordinary = sorted(row.doc_id for row in found if row.doc_id < 220)
+    assert ordinary == [1, 2, 2, 4, 5, 6, 7, 8, 12, 15, *range(20, 219)]
     assert all(row.n_words > 185 and row.identity < 1 for row in found if 4 <= row.doc_id <= 8)
 
 
@@ -89,7 +93,7 @@ def test_odd_rows_and_cutting(spark):
     cut = cut_passages(docs, found)
     assert cut.columns == docs.columns
     assert unordered(cut.select("doc_id", "text")) == unordered(
-        [*rows[:2], (2, f"{long} 😀 !"), *rows[3:], (5, "la " * 3000), (6, " ")]
+        [*rows[:2], (2, f"{long} 😀 !"), *rows[3:], (5, "la " * 3000), (6, "  ")]
     )
 
 

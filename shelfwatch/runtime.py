@@ -78,11 +78,11 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``stage`` for one block, whose folder is deleted afterwards so that a stream leaves none behind."""
+def staged(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """``stage`` for one block, with these Parquet writer ``options``. Its folder is deleted afterwards."""
     folder = new_folder(rows.sparkSession, "stage")
     try:
-        yield _through(folder, rows)
+        yield _through(folder, rows, **options)
     finally:
         Files(rows.sparkSession, folder).remove(folder)
 
@@ -116,8 +116,8 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in started]
 
 
-def _through(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(folder)
+def _through(folder: str, rows: DataFrame, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

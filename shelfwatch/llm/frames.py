@@ -19,6 +19,8 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 # Array code needs some 50 bytes of memory per byte of text, so tasks work on this much at a time.
 SLICE_BYTES = 2**19
 
+_STRINGS = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
+
 
 def identity() -> Column:
     """A join key that tells documents apart even where ids are null or repeated."""
@@ -86,9 +88,9 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same whole rows in batches that hold about ``limit`` bytes of strings."""
+    """The same whole rows in batches that hold about ``limit`` bytes of text or binary strings."""
     for batch in batches:
-        strings = [column for column in batch.columns if column.type in (pa.string(), pa.large_string())]
+        strings = [column for column in batch.columns if column.type in _STRINGS]
         sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in strings)
         for first, end in cuts(sizes, limit):
             yield batch.slice(first, end - first)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import Columns, arrow_schema, slices
 from shelfwatch.llm.rans import BLOCK_FIELDS, Block, Coder, quantise
-from shelfwatch.llm.tokenization import SLICE_BYTES, Lexicon, SharedTokenizer, encoded_words, id_counts, lexicon_of
+from shelfwatch.llm.tokenization import SharedTokenizer, id_counts, tokenize
 from shelfwatch.llm.words import bounds_of
 from shelfwatch.runtime import ship_package, staged
 
@@ -26,6 +26,7 @@ BLOCK_TOKENS = 1_000_000
 _FREQUENCIES = "id bigint, frequency bigint"
 _BLOCKS = f"part int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, {BLOCK_FIELDS}"
 _PARTS = "part int, part_start bigint"
+_PACKED_ID_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 # Rows of a megabyte that are compressed already: size them one by one, in small row groups.
 _BLOCK_FILES = {
     "compression": "none",
@@ -41,37 +42,19 @@ def write_token_store(
     """Encode every whole text, append ``end_id`` to it, and write all in the order of ``doc_id`` to a new folder.
 
     A null or empty text is just the end id. Every row is written: null ids come first, and rows
-    that share an id follow the order of their texts. A document longer than ``block_tokens`` makes
+    that share an id follow the order of their token ids. A document longer than ``block_tokens`` makes
     its block longer. An empty table gives an empty store, and other columns are ignored.
-    """
-    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), "text")
-    tokenizer = SharedTokenizer.read(spark, tokenizer_path)
-    with staged(encoded_words(docs, tokenizer)) as words:
-        counts = id_counts(words, max(tokenizer.size, end_id + 1))
-        # As a plain tuple, because a broadcast can't carry a class that executors haven't installed.
-        lexicon = spark.sparkContext.broadcast(tuple(lexicon_of(words)))
-    counts[end_id] += docs.count()
-    frequencies, schema = quantise(counts), arrow_schema(_BLOCKS)
-    table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
-    spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, offset = Coder.of(frequencies), TaskContext.get().partitionId(), 0
-        known = Lexicon(*lexicon.value)
-        encoded = (
-            (doc_id, np.append(ids, np.int32(end_id)))
-            for doc_ids, texts in (each.columns for each in slices(batches, SLICE_BYTES))
-            for doc_id, ids in zip(doc_ids.to_pylist(), tokenizer.ids_of_texts(texts, known), strict=True)
-        )
-        for doc_ids, documents in _in_blocks(encoded, block_tokens):
-            block = coder.encode(np.concatenate(documents))
-            place = {"part": part, "offset": offset, "doc_ids": doc_ids, "lengths": [len(ids) for ids in documents]}
-            yield pa.RecordBatch.from_pylist([place | block._asdict()], schema)
-            offset += block.n_tokens
 
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, _BLOCKS).write.options(**_BLOCK_FILES).parquet(f"{path}/blocks")
-    lexicon.destroy()
+    Texts are read once. Their ids are staged, counted for the frequency table, and then sorted.
+    """
+    spark = docs.sparkSession
+    tokenizer = SharedTokenizer.read(spark, tokenizer_path, end_id)
+    with staged(tokenize(docs, tokenizer), **_PACKED_ID_FILES) as tokenized:
+        frequencies = quantise(id_counts(tokenized, tokenizer))
+        table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
+        spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
+        blocks = _coded_blocks(tokenized, tokenizer, frequencies, block_tokens)
+        blocks.write.options(**_BLOCK_FILES).parquet(f"{path}/blocks")
 
     sizes = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
@@ -110,6 +93,30 @@ def read_range(spark: SparkSession, path: str, first: int, end: int) -> DataFram
     return _decoded(touched.where(in_parts), path, piece, "start bigint, ids binary")
 
 
+def _coded_blocks(
+    tokenized: DataFrame, tokenizer: SharedTokenizer, frequencies: np.ndarray, block_tokens: int
+) -> DataFrame:
+    """Sort the documents into consecutive parts, and code each part's blocks."""
+    schema = arrow_schema(_BLOCKS)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, part, offset = Coder.of(frequencies), TaskContext.get().partitionId(), 0
+        encoded = (
+            document
+            for each in slices(batches)
+            for document in zip(each["doc_id"].to_pylist(), tokenizer.unpack(each["ids"]), strict=True)
+        )
+        for doc_ids, documents in _in_blocks(encoded, block_tokens):
+            block = coder.encode(np.concatenate(documents, dtype=np.intp))
+            place = {"part": part, "offset": offset, "doc_ids": doc_ids, "lengths": [len(ids) for ids in documents]}
+            yield pa.RecordBatch.from_pylist([place | block._asdict()], schema)
+            offset += block.n_tokens
+
+    # With their first ids in the range key, the rows of a frequent or null doc_id go to several tasks.
+    dealt = tokenized.repartitionByRange("doc_id", F.substring("ids", 1, 32))
+    return dealt.sortWithinPartitions("doc_id", "ids").mapInArrow(encode, _BLOCKS)
+
+
 def _in_blocks(
     encoded: Iterable[tuple[int | None, np.ndarray]], block_tokens: int
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:

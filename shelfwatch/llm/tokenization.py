@@ -1,9 +1,8 @@
-"""Token ids from a ``tokenizers`` file, without encoding a frequent word more than once.
+"""Token ids from a ``tokenizers`` file, without encoding a frequent word again and again.
 
 A tokenizer that drops white space and case, and splits off punctuation, encodes a text as the ids
-of its words, one after the other. Spark therefore counts the corpus's distinct words and encodes
-each once. That yields the exact count of every id, and a lexicon in which tasks look up the common
-words. With any other tokenizer a whole text takes the place of a word.
+of its words, one after the other. Each worker therefore remembers the ids of the words that it has
+met. With any other tokenizer a whole text takes the place of a word.
 """
 
 import re
@@ -12,7 +11,6 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from operator import or_
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +21,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwatch.llm.frames import Columns, cuts, map_slices, slices
-from shelfwatch.llm.words import bounds_of, ranges
+from shelfwatch.llm.words import bounds_of
 
-# Words are counted and looked up in slices this large, so that each slice repeats many of them.
-SLICE_BYTES = 24 * 2**20
+# A slice this large repeats most of its words, and each is looked up once.
+SLICE_BYTES = 4 * 2**20
 BYTES_PER_CALL = 8192
-# The lexicon holds at most this many words of at most this many bytes: about 40 MB, 170 MB at worst.
-LEXICON_WORDS, LEXICON_WORD_BYTES = 2**20, 32
+# A worker remembers about this many words of at most this many bytes, in some 150 MB, and then starts afresh.
+MEMO_WORDS, MEMO_WORD_BYTES = 2**20, 32
 
 _IDS = pa.list_(pa.int32())
 _SEPARATOR = "\x01"
@@ -39,90 +37,92 @@ _PUNCTUATION = ".,;:!?#$%&*"
 _PROBE = f" It's 12\tNaïve,\v--\fOf\r\n\n  the {_SEPARATOR} " + "".join(f"end{mark}Yet " for mark in _PUNCTUATION)
 
 
-class Lexicon(NamedTuple):
-    """Some words, and the list of ids of each."""
-
-    words: pa.Array
-    ids: pa.Array
-
-
 @dataclass(frozen=True)
 class SharedTokenizer:
-    """A tokenizer that is broadcast to the tasks, so that executors don't need its file."""
+    """A tokenizer that is broadcast to the tasks, so that executors don't need its file.
+
+    ``memo`` is broadcast empty, and each worker fills its own copy. It saves time and changes no id.
+    """
 
     tokenizer: Broadcast
+    memo: Broadcast
+    end_id: int
     size: int
     by_word: bool
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
+    def read(cls, spark: SparkSession, path: str, end_id: int) -> "SharedTokenizer":
         """Read a local ``tokenizers`` JSON file. Any truncation or padding that it asks for is turned off."""
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         apart = _encode_words(tokenizer, _split(pa.array([_PROBE])).values, by_word=True)
         by_word = apart.flatten().to_pylist() == _ids(tokenizer, _PROBE) and _added_tokens_survive(tokenizer)
-        return cls(spark.sparkContext.broadcast(tokenizer), max(tokenizer.get_vocab().values()) + 1, by_word)
-
-    def words(self, texts: pa.Array) -> pa.ChunkedArray:
-        """For each text, the list of its pieces that can be encoded on their own. A null text is empty."""
+        size, broadcast = max(end_id, *tokenizer.get_vocab().values()) + 1, spark.sparkContext.broadcast
+        return cls(broadcast(tokenizer), broadcast({}), end_id, size, by_word)
+
+    @property
+    def id_type(self) -> np.dtype:
+        """How ids are packed: narrow, and big-endian so that the bytes sort like the ids."""
+        return np.dtype(">u2" if self.size <= 2**16 else ">u4")
+
+    def pack(self, texts: pa.Array, memo_words: int = MEMO_WORDS) -> pa.BinaryArray:
+        """The packed ids of each whole text, followed by the end id. A null text is empty."""
+        words = self._words(texts)
+        distinct = words.values.dictionary_encode()
+        of_words = self._recall(distinct.dictionary, memo_words).take(distinct.indices)
+        of_texts = pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words), b"")
+        return pc.binary_join_element_wise(of_texts, np.array([self.end_id], self.id_type).tobytes(), b"")
+
+    def unpack(self, packed: pa.BinaryArray) -> list[np.ndarray]:
+        """The ids of each text in a result of ``pack``."""
+        id_type = self.id_type
+        return [np.frombuffer(each, id_type) for each in packed.to_pylist()]
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the list of its pieces that can be encoded on their own."""
         texts = texts.fill_null("").cast(pa.string())
         if not self.by_word:
-            return pa.chunked_array([pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)])
-        return pa.chunked_array(_split(each["text"]) for each in slices([pa.record_batch({"text": texts})]))
-
-    def ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of these ``words``."""
-        return _encode_words(self.tokenizer.value, words, self.by_word)
-
-    def ids_of_texts(self, texts: pa.Array, lexicon: Lexicon) -> Iterator[np.ndarray]:
-        """The ids of each whole text. Words of the lexicon are looked up, and the rest go to the tokenizer."""
-        words = self.words(texts)
-        places = pc.index_in(pc.list_flatten(words), lexicon.words).combine_chunks()
-        rare = pc.list_flatten(words).filter(places.is_null()).combine_chunks().dictionary_encode()
-        places = pc.replace_with_mask(places, places.is_null(), pc.add(rare.indices, np.int32(len(lexicon.words))))
-        known = pa.concat_arrays([lexicon.ids, self.ids_of_words(rare.dictionary)])
-        ids, offsets = known.values.to_numpy(), known.offsets.to_numpy()
-        chunk_ends = np.cumsum([len(chunk.values) for chunk in words.chunks])
-        for chunk, some in zip(words.chunks, np.split(places.to_numpy(), chunk_ends[:-1]), strict=True):
-            starts = offsets.take(some)
-            lengths = offsets[1:].take(some) - starts
-            yield from np.split(ids.take(ranges(starts, lengths)), bounds_of(lengths)[chunk.offsets.to_numpy()[1:-1]])
-
-
-def encoded_words(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """Every distinct ``word`` of the corpus with its ``count`` and its ``ids``."""
-
-    def tally(batch: pa.RecordBatch) -> Columns:
-        counted = pc.list_flatten(tokenizer.words(batch["text"])).value_counts()
-        return {"word": counted.field("values"), "count": counted.field("counts")}
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (each.append_column("ids", tokenizer.ids_of_words(each["word"])) for each in slices(batches))
-
-    return (
-        map_slices(docs.select("text"), tally, "word string, count bigint", SLICE_BYTES)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .mapInArrow(encode, "word string, count bigint, ids array<int>")
-    )
-
-
-def id_counts(words: DataFrame, size: int) -> np.ndarray:
-    """How often each id below ``size`` occurs in the corpus of these ``encoded_words``."""
-    counted = words.select(F.explode("ids").alias("id"), "count").groupBy("id").agg(F.sum("count").alias("count"))
-    table, counts = counted.toArrow(), np.zeros(size, np.int64)
-    counts[table["id"].to_numpy()] = table["count"].to_numpy()
-    return counts
-
-
-def lexicon_of(words: DataFrame, limit: int = LEXICON_WORDS) -> Lexicon:
-    """At most ``limit`` of the most frequent short ``encoded_words``. It saves time and changes no id."""
-    short = words.where(F.octet_length("word") <= LEXICON_WORD_BYTES).withColumn("tier", F.floor(8 * F.log2("count")))
-    tiers = sorted(short.groupBy("tier").agg(F.count("*")).collect(), reverse=True)
-    fitting = [tier for (tier, _), total in zip(tiers, np.cumsum([n for _, n in tiers]), strict=True) if total <= limit]
-    table = short.where(F.col("tier").isin(fitting)).select("word", "ids").toArrow()
-    return Lexicon(table["word"].combine_chunks().cast(pa.string()), table["ids"].combine_chunks().cast(_IDS))
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
+        return pa.concat_arrays([_split(each["text"]) for each in slices([pa.record_batch({"text": texts})])])
+
+    def _recall(self, words: pa.Array, memo_words: int) -> pa.BinaryArray:
+        """The packed ids of distinct words. Only those that the memo lacks go to the tokenizer."""
+        memo, keys = self.memo.value, words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        if len(memo) > memo_words:
+            memo.clear()
+        known = pa.array(list(map(memo.get, keys)), pa.binary())
+        new = known.is_null().to_numpy(zero_copy_only=False)
+        ids = _encode_words(self.tokenizer.value, words.filter(new), self.by_word)
+        data, offsets = ids.values.to_numpy().astype(self.id_type).tobytes(), ids.offsets.to_numpy()
+        packed = [data[start:end] for start, end in pairwise((offsets * self.id_type.itemsize).tolist())]
+        memo.update(entry for entry in zip(keys[new], packed, strict=True) if len(entry[0]) <= MEMO_WORD_BYTES)
+        return pc.replace_with_mask(known, new, pa.array(packed, pa.binary()))
+
+
+def tokenize(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    """Each row's ``doc_id`` and packed ``ids``."""
+
+    def pack(batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], "ids": tokenizer.pack(batch["text"])}
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return map_slices(texts, pack, "doc_id bigint, ids binary", SLICE_BYTES)
+
+
+def id_counts(tokenized: DataFrame, tokenizer: SharedTokenizer) -> np.ndarray:
+    """How often each id of the vocabulary occurs in a result of ``tokenize``."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(tokenizer.size, np.int64)
+        for each in slices(batches):
+            counts += np.bincount(np.concatenate(tokenizer.unpack(each["ids"])), minlength=tokenizer.size)
+        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    tallies = tokenized.select("ids").mapInArrow(tally, "id bigint, count bigint")
+    table, totals = tallies.groupBy("id").sum("count").toArrow(), np.zeros(tokenizer.size, np.int64)
+    totals[table["id"].to_numpy()] = table["sum(count)"].to_numpy()
+    return totals
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -160,8 +160,8 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array, by_word: bool) -> pa.Li
     if not by_word:
         return pa.array([_ids(tokenizer, text) for text in words.to_pylist()], _IDS)
     plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
-    tokenize, others = tokenizer.model.tokenize, words.filter(~plain)
-    parts = [pa.array([[token.id for token in tokenize(word)] for word in words.filter(plain).to_pylist()], _IDS)]
+    model, others = tokenizer.model.tokenize, words.filter(~plain)
+    parts = [pa.array([[token.id for token in model(word)] for word in words.filter(plain).to_pylist()], _IDS)]
     for first, end in cuts(pc.binary_length(others).to_numpy(), BYTES_PER_CALL):
         parts.append(_encode_together(tokenizer, others[first:end].to_pylist()))
     return pa.concat_arrays(parts).take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)

@@ -80,26 +80,35 @@ def test_store_holds_the_tokenizer_s_ids_in_id_order(spark, tmp_path, name):
     assert np.frombuffer(b"".join(row.ids for row in pieces), "<u4").tolist() == stream[17:-900]
 
 
-def test_the_lexicon_s_size_changes_no_id(spark):
-    shared = tokenization.SharedTokenizer.read(spark, tokenizer_path())
-    docs = documents(spark, [*AWKWARD, prose(1, 3000)])
-    words, texts = tokenization.encoded_words(docs, shared), docs.toArrow()["text"].combine_chunks()
-    expected = Tokenizer.from_file(tokenizer_path()).encode(" ".join(texts.drop_null().to_pylist())).ids
-    assert np.array_equal(tokenization.id_counts(words, shared.size), np.bincount(expected, minlength=shared.size))
-    for limit in (0, 50):
-        lexicon = tokenization.lexicon_of(words, limit)
-        assert limit / 2 <= len(lexicon.words) <= limit
-        assert np.concatenate([*shared.ids_of_texts(texts, lexicon)]).tolist() == expected
+def test_counts_are_exact_and_the_memo_s_size_changes_no_id(spark):
+    shared, whole = tokenization.SharedTokenizer.read(spark, tokenizer_path(), 2), Tokenizer.from_file(tokenizer_path())
+    texts = [*AWKWARD, prose(1, 3000), *AWKWARD]
+    expected = [each for text in texts for each in (*whole.encode(text or "", add_special_tokens=False).ids, 2)]
+    counts = tokenization.id_counts(tokenization.tokenize(documents(spark, texts), shared), shared)
+    assert np.array_equal(counts, np.bincount(expected, minlength=shared.size))
+    for limit in (0, 50, 10_000):
+        packed = pa.concat_arrays([shared.pack(pa.array([text], pa.string()), limit) for text in texts])
+        assert np.concatenate(shared.unpack(packed)).tolist() == expected
+        assert 0 < len(shared.memo.value) <= limit + 10
+
+
+def test_wide_ids_and_a_frequent_doc_id_that_spans_several_parts(spark, tmp_path, many_partitions):
+    rows = [(None if number % 3 == 0 else number, prose(number, 9)) for number in range(600)]
+    path, whole = str(tmp_path / "store"), Tokenizer.from_file(tokenizer_path())
+    write_token_store(documents(spark, rows), path, tokenizer_path(), 70_000)
+    expected = sorted((n or 0, [*whole.encode(text, add_special_tokens=False).ids, 70_000]) for n, text in rows)
+    stored = sorted(read_documents(spark, path).collect(), key=lambda row: row.start)
+    assert [(row.doc_id or 0, np.frombuffer(row.ids, "<u4").tolist()) for row in stored] == expected
+    assert max(len(block.doc_ids) for block in spark.read.parquet(f"{path}/blocks").collect()) < 50
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark):
     rng, whole = random.Random(0), Tokenizer.from_file(tokenizer_path())
     parts = [*string.printable, *"éÉİıßΣ\u0301\u030c\u0338\xa0\x85\x01\u2028中😀", *"   aJst'", "'re", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(20_000)]
-    shared = tokenization.SharedTokenizer.read(spark, tokenizer_path())
-    nothing = tokenization.Lexicon(pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
-    expected = [each.ids for each in whole.encode_batch(texts, add_special_tokens=False)]
-    assert shared.by_word and [ids.tolist() for ids in shared.ids_of_texts(pa.array(texts), nothing)] == expected
+    shared = tokenization.SharedTokenizer.read(spark, tokenizer_path(), 2)
+    expected = [[*each.ids, 2] for each in whole.encode_batch(texts, add_special_tokens=False)]
+    assert shared.by_word and [ids.tolist() for ids in shared.unpack(shared.pack(pa.array(texts)))] == expected
 
 
 def test_empty_table(spark, tmp_path):

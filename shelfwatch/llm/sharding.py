@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import packed
+from shelfwatch.operators.keyed import HOT_KEYS, ROWS_PER_SALT
 from shelfwatch.runtime import ship_package
 
 # The multiplier of the linear congruential generator that the method is defined with.
@@ -48,11 +49,13 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow the key's hash, so a shard is read in shuffled order, and rows keep their order
     when shards are added. Repeated rows all stay; rows with the same key, null included, take
-    adjacent slots in the order of their content. Columns named ``shard`` or ``slot`` are
-    replaced, and all others pass through. An empty table stays empty.
+    adjacent slots in the order of their content. A frequent key's rows are instead spread over
+    their shard by their content, so that many tasks number them; only wholly equal rows always
+    meet in one. Columns named ``shard`` or ``slot`` are replaced, and all others pass through.
+    An empty table stays empty.
     """
     rows = rows.drop("shard", "slot")
-    position = F.shiftrightunsigned(F.xxhash64(key, F.lit("slot")), 32)
+    position = _position(rows, key)
     placed = packed(
         rows,
         shard=shard_of(key, shards),
@@ -81,3 +84,11 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     """Write assigned rows as one Parquet folder per shard, each filled by as many tasks as it needs."""
     dealt = assigned.repartition("shard", F.floor(F.col("slot") / rows_per_file)).sortWithinPartitions("shard", "slot")
     dealt.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="shard")
+
+
+def _position(rows: DataFrame, key: str) -> Column:
+    """A 32-bit hash of the key, or of the whole row for the at most ``HOT_KEYS`` most frequent keys."""
+    of_key, of_row = F.xxhash64(key, F.lit("slot")), F.xxhash64(F.to_json(F.struct("*")))
+    counts = rows.groupBy(of_key.alias("hash")).count().where(F.col("count") > ROWS_PER_SALT)
+    frequent = [row.hash for row in counts.orderBy(F.desc("count"), "hash").take(HOT_KEYS)]
+    return F.shiftrightunsigned(F.when(of_key.isin(frequent), of_row).otherwise(of_key) if frequent else of_key, 32)

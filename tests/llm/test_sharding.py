@@ -48,6 +48,16 @@ def test_shards_are_written_in_slot_order_whatever_the_partitioning(spark, tmp_p
     assert {row.grown_shard for row in moved} == {5} and len(moved) == pytest.approx(500, rel=0.15)
 
 
+@pytest.mark.parametrize("hot", ["one host", None])
+def test_a_key_with_a_third_of_the_rows_keeps_one_shard_but_is_numbered_by_many_tasks(spark, many_partitions, hot):
+    host = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id").cast("string"))
+    rows = with_clashing_columns(spark.range(6000).withColumn("host", host))
+    found = assign_shards(rows, 4, "host").withColumn("task", F.spark_partition_id()).collect()
+    assert_slots_are_gapless(found)
+    assert len(found) == 6000 and len({row.shard for row in found if row.host == hot}) == 1
+    assert np.bincount([row.task for row in found]).max() < 2 * len(found) / many_partitions
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "x" * 3_000_000), (None, "a"), (None, "b"), (4, "same"), (4, "same")]
     docs = with_clashing_columns(documents(spark, rows))

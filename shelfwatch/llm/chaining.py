@@ -109,6 +109,24 @@ def align(text: np.ndarray, source: np.ndarray, chain: Sequence[Fragment], min_i
     yield _extended(text, source, piece, min_identity)
 
 
+def longest_around(
+    text: np.ndarray, source: np.ndarray, fragment: Fragment, min_identity: float, limit: int
+) -> Alignment | None:
+    """The longest alignment of ``min_identity`` through a fragment, with up to ``limit`` edits on each side.
+
+    Unlike in ``align``, the words that match on one side pay for the edits on the other.
+    """
+    start, end, source_start, source_end, edits = _on_diagonal(text, source, *fragment)
+    onwards = _ends(text[end:], source[source_end:], limit)
+    options = (
+        Alignment(start - back, end + on, source_start - source_back, source_end + source_on, before + edits + after)
+        for back, source_back, before in _ends(text[:start][::-1], source[:source_start][::-1], limit)
+        for on, source_on, after in onwards
+    )
+    close = (each for each in options if each.identity >= min_identity)
+    return max(close, key=lambda each: (each.end - each.start, -each.edits), default=None)
+
+
 def edit_distance(left: np.ndarray, right: np.ndarray, limit: int = MAX_GAP_EDITS) -> int:
     """The Levenshtein distance in words, or ``limit + 1`` if it is greater (Ukkonen, 1985)."""
     front = {0: common_prefix(left, right)}
@@ -149,6 +167,19 @@ def _extension(left: np.ndarray, right: np.ndarray, min_identity: float) -> tupl
     return best
 
 
+def _ends(left: np.ndarray, right: np.ndarray, limit: int) -> list[tuple[int, int, int]]:
+    """The prefix lengths, and their edits, at which an alignment may end: no tail of it is mostly edits."""
+    front, found, most = {0: common_prefix(left, right)}, [], 0
+    for edits in range(limit + 1):
+        shift = max(front, key=lambda each: (front[each], -abs(each)))
+        if front[shift] - 2 * edits >= most:
+            most = front[shift] - 2 * edits
+            found.append((front[shift], front[shift] + shift, edits))
+        if edits == limit or not (front := _one_more_edit(left, right, front)):
+            break
+    return found
+
+
 def _one_more_edit(left: np.ndarray, right: np.ndarray, front: dict[int, int]) -> dict[int, int]:
     """From how far each diagonal reaches into ``left``, how far each does with one more edit."""
     edited = {}

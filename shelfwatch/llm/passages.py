@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.chaining import Alignment, Fragment, align, chains
+from shelfwatch.llm.chaining import Alignment, Fragment, align, chains, longest_around
 from shelfwatch.llm.frames import Columns, broadcast_if_few, map_slices, one_row_per, packed, with_spans_replaced
 from shelfwatch.llm.seeds import likely_occurrences, seed_rows, seed_schema, seeds_of
 from shelfwatch.llm.words import Runs, alphanumeric, ranges, split_words
@@ -38,26 +38,32 @@ _PASSAGE = {
 class Repeats:
     """A passage has ``min_words`` words or more, and at most ``1 - min_identity`` edits per word.
 
-    Seeds are ``seed_words`` long, and one is taken from every ``window`` consecutive ones. Longer
-    seeds suit larger corpora, in which short phrases repeat by chance.
+    Seeds are ``seed_words`` long, and one is taken from every ``window`` consecutive ones. They
+    have to fit between the edits: longer or fewer seeds are cheaper, but only suit a higher identity.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = 5
+    window: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.seed_words <= self.seed_words + self.window - 1 <= self.min_words:
             raise ValueError("a passage must be long enough to hold a whole window of seeds")
 
+    @property
+    def max_edits(self) -> int:
+        """The edits to allow in ``min_words`` around a seed, where a longer passage may have more than its share."""
+        share = 1 - self.min_identity
+        return int(self.min_words * share * (1 + share) + 1e-9)
+
 
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row per passage of ``doc_id`` that repeats ``source_doc_id``, a document with a lower id.
 
     ``start``, ``end``, ``source_start`` and ``source_end`` are characters, and ``first_word``,
     ``n_words`` and ``identity`` describe the words, whose case and punctuation are ignored. Every
-    verbatim repeat of ``min_words`` overlaps a row; an edited one is found if two seeds survive.
+    verbatim repeat of ``min_words`` overlaps a row; an edited one is sought from each seed that survives.
     A passage inside another is left out, and of equal ones the closest, then the earliest, stays.
 
     Null and short texts have no passages, and repeats inside one document don't count. Rows that
@@ -124,7 +130,7 @@ def _matches(seeds: DataFrame, holders: DataFrame, keep: Stager) -> DataFrame:
 
 
 def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFrame:
-    """Merge consecutive matches on one diagonal, and keep the *stretches* of them that may hold a passage.
+    """Merge consecutive matches on one diagonal, and give each the bounds of its unbroken *stretch* of matches.
 
     In a run such as "la la la" every seed points at the same words of the source. Aligning one such
     echo runs through the next ones, so a fragment for every ``min_words`` of them is enough.
@@ -139,10 +145,9 @@ def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFra
     def numbered(continues: Column) -> Column:
         return F.count_if(~F.coalesce(continues, F.lit(False))).over(in_order)
 
-    shortest = min(2 * repeats.seed_words, repeats.min_words - 2 * (repeats.window - 1))
     return (
         matches.withColumn("echo", F.coalesce(echo, F.lit(False)))
-        .withColumn("stretch", numbered(step <= repeats.min_words))
+        .withColumn("stretch", numbered(step <= repeats.window))
         .withColumn("fragment", numbered(F.col("echo") | on_diagonal))
         .groupBy("doc_id", "stretch", "fragment", "source_doc_id")
         .agg(
@@ -152,7 +157,6 @@ def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFra
             F.expr(f"max(position) + {seed_words} AS stretch_end"),
         )
         .withColumns({"stretch_start": F.min("start").over(stretch), "stretch_end": F.max("stretch_end").over(stretch)})
-        .where(F.col("stretch_end") - F.col("stretch_start") >= shortest)
     )
 
 
@@ -185,7 +189,10 @@ def _aligned(fragments: DataFrame, texts: DataFrame, seed_words: int, repeats: R
 def _alignments(
     text: np.ndarray, source: np.ndarray, fragments: list[Fragment], seed_words: int, repeats: Repeats
 ) -> list[Alignment]:
-    """The long and close alignments along all chains, except those that better chains have covered."""
+    """The long and close alignments along all chains, except those that better chains have covered.
+
+    A fragment that is then in no passage is extended on its own, as far as the identity allows.
+    """
     covered, found = np.zeros(len(text), bool), []
     for chain in chains(fragments, overlap=seed_words - 1):
         if not covered[chain[0].start : chain[-1].start + chain[-1].length].all():
@@ -193,6 +200,11 @@ def _alignments(
                 covered[each.start : each.end] = True
                 if each.end - each.start >= repeats.min_words and each.identity >= repeats.min_identity:
                     found.append(each)
+    for fragment in fragments:
+        if not any(each.start <= fragment.start <= each.end - fragment.length for each in found):
+            longest = longest_around(text, source, fragment, repeats.min_identity, repeats.max_edits)
+            if longest and longest.end - longest.start >= repeats.min_words:
+                found.append(longest)
     return found
 
 

@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 import numpy as np
@@ -84,6 +85,23 @@ def test_passages_are_true_and_miss_no_verbatim_repeat(spark):
     assert all(row.n_words > 185 and row.identity < 1 for row in found if 4 <= row.doc_id <= 8)
 
 
+def substituted(passage, places):
+    # The corrupted words are made up for the test.
+    return " ".join(f"changed{at}" if at in places else word for at, word in enumerate(passage))
+
+
+def test_short_passages_with_many_edits_are_found(spark):
+    rng, kinds, texts = random.Random(1), [(50, 5), (60, 6), (60, 9), (60, 12), (100, 15), (100, 20)], []
+    for n, (length, edits) in enumerate(kinds * 100):
+        passage = words(n, length)
+        copy = substituted(passage, rng.sample(range(1, length - 1), edits))
+        texts += [" ".join(passage), f"{prose(1000 + n, 30)} {copy} {prose(2000 + n, 30)}"]
+    found = {(row.doc_id, row.source_doc_id) for row in find_repeated_passages(documents(spark, texts)).collect()}
+    hits = [(copy, copy - 1) in found for copy in range(1, len(texts), 2)]
+    percent = {kind: sum(hits[n :: len(kinds)]) for n, kind in enumerate(kinds)}
+    assert min(percent.values()) >= 95, percent
+
+
 def test_odd_rows_and_cutting(spark):
     passage, long = prose(1, 60), prose(2, 120_000)
     rows = [(1, passage), (1, passage), (2, f"{long} 😀 {passage}!"), (3, None), (4, ""), (None, passage)]

@@ -3,7 +3,8 @@
 Each seed, a window's least k-mer of words, is joined with the first document that holds it, so a
 passage in n documents makes n matches and not n squared. Matches that run together are chained
 and aligned. Seeds can lead to documents that hold only scraps of a passage; the stretches that
-stay unexplained are therefore searched again, with whole passages as seeds.
+stay unexplained are therefore searched again, with whole passages as seeds. Each seed that is still
+in no passage then meets all its earlier holders, until one explains it or none is left.
 """
 
 from collections.abc import Callable
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.chaining import Alignment, Fragment, align, chains, longest_around
 from shelfwatch.llm.frames import Columns, broadcast_if_few, map_slices, one_row_per, packed, with_spans_replaced
 from shelfwatch.llm.seeds import likely_occurrences, seed_rows, seed_schema, seeds_of
+from shelfwatch.llm.surroundings import Surroundings, fitting_matches
 from shelfwatch.llm.words import Runs, alphanumeric, ranges, split_words
 from shelfwatch.operators.keyed import salted_join
-from shelfwatch.runtime import Stager, stage, stages
+from shelfwatch.runtime import Stager, releasing_shuffles, stage, stages
 
 _PASSAGE = {
     "doc_id": "bigint",
@@ -71,16 +73,20 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     out. Other columns are ignored, and an empty table gives an empty one.
     """
     texts = one_row_per(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
-    with stages() as keep:
+    with releasing_shuffles(docs.sparkSession), stages() as keep:
         seeds = _minimizer_seeds(texts, repeats)
-        fragments = keep(_fragments(_matches(seeds, seeds, keep), repeats.seed_words, repeats))
-        passages = keep(_aligned(fragments, texts, repeats.seed_words, repeats))
+        shared = keep(_with_first_holders(seeds, seeds, keep))
+        fragments = keep(_fragments(shared, repeats.seed_words, repeats))
+        passages = keep(_aligned(fragments.where("promising"), texts, repeats.seed_words, repeats))
 
         unexplained = keep(_unexplained_windows(fragments, passages, texts, repeats))
         if not unexplained.isEmpty():
             holders = likely_occurrences(texts, "doc_id", unexplained, repeats.min_words)
-            verbatim = keep(_fragments(_matches(unexplained, holders, keep), repeats.min_words, repeats))
-            passages = passages.union(_aligned(verbatim, texts, repeats.min_words, repeats))
+            verbatim = keep(_fragments(_with_first_holders(unexplained, holders, keep), repeats.min_words, repeats))
+            passages = passages.union(keep(_aligned(verbatim, texts, repeats.min_words, repeats)))
+
+        further = keep(_further_fragments(shared, passages, texts, repeats, keep))
+        passages = passages.union(_aligned(further, texts, repeats.seed_words, repeats))
 
         order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("identity"), "source_doc_id")
         reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -118,15 +124,15 @@ def _minimizer_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
     return map_slices(texts, winnow, seed_schema(texts, "doc_id"))
 
 
-def _matches(seeds: DataFrame, holders: DataFrame, keep: Stager) -> DataFrame:
-    """Each of ``seeds`` with its first occurrence among ``holders``, if that is in an earlier document."""
+def _with_first_holders(seeds: DataFrame, holders: DataFrame, keep: Stager) -> DataFrame:
+    """Each of ``seeds`` that ``holders`` has more than once, with that ``count`` and the first occurrence."""
     firsts = keep(
         holders.groupBy("seed")
         .agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
         .selectExpr("seed", "first.doc_id AS source_doc_id", "first.position AS source_position", "count")
     )
-    return salted_join(seeds, firsts.drop("count"), "seed", counts=firsts).where("source_doc_id < doc_id").drop("seed")
+    return salted_join(seeds, firsts, "seed", counts=firsts)
 
 
 def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFrame:
@@ -134,6 +140,9 @@ def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFra
 
     In a run such as "la la la" every seed points at the same words of the source. Aligning one such
     echo runs through the next ones, so a fragment for every ``min_words`` of them is enough.
+
+    Two documents are ``promising``, and worth fetching whole, if they match in enough nearby words
+    for a passage. The seeds of the others are left to ``_further_fragments``, which is cheaper for them.
     """
     in_order, stretch = Window.partitionBy("doc_id").orderBy("position"), Window.partitionBy("doc_id", "stretch")
     step = F.col("position") - F.lag("position").over(in_order)
@@ -145,8 +154,11 @@ def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFra
     def numbered(continues: Column) -> Column:
         return F.count_if(~F.coalesce(continues, F.lit(False))).over(in_order)
 
+    pair = Window.partitionBy("doc_id", "source_doc_id")
+    nearby = pair.orderBy("start").rangeBetween(0, 2 * repeats.min_words)
     return (
-        matches.withColumn("echo", F.coalesce(echo, F.lit(False)))
+        matches.where("source_doc_id < doc_id")
+        .withColumn("echo", F.coalesce(echo, F.lit(False)))
         .withColumn("stretch", numbered(step <= repeats.window))
         .withColumn("fragment", numbered(F.col("echo") | on_diagonal))
         .groupBy("doc_id", "stretch", "fragment", "source_doc_id")
@@ -156,7 +168,11 @@ def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFra
             F.expr(f"max(position) FILTER (WHERE NOT echo) + {seed_words} AS end"),
             F.expr(f"max(position) + {seed_words} AS stretch_end"),
         )
+        .withColumn("length", F.col("stretch_end") - F.col("start"))
         .withColumns({"stretch_start": F.min("start").over(stretch), "stretch_end": F.max("stretch_end").over(stretch)})
+        .withColumn("matched", F.sum("length").over(nearby))
+        .withColumn("promising", F.max("matched").over(pair) >= repeats.min_words - repeats.max_edits)
+        .where(f"promising OR stretch_end - stretch_start >= {repeats.min_words - 2 * (repeats.window - 1)}")
     )
 
 
@@ -237,5 +253,53 @@ def _unexplained_windows(fragments: DataFrame, passages: DataFrame, texts: DataF
     return map_slices(marks.join(_texts_of(texts, marks, "doc_id"), "doc_id"), windows, seed_schema(texts, "doc_id"))
 
 
+def _further_fragments(
+    shared: DataFrame, passages: DataFrame, texts: DataFrame, repeats: Repeats, keep: Stager
+) -> DataFrame:
+    """Match each *open* seed, one that repeats an earlier document but is in no passage, with a holder that fits."""
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
+    inside = f"""forall(sequence(position, position + {repeats.seed_words - 1}), word ->
+                     exists(spans, span -> word >= span.first_word AND word < span.first_word + span.n_words))"""
+    seeds = shared.join(spans, "doc_id", "left").selectExpr(
+        "doc_id", "seed", "count", "position", f"source_doc_id < doc_id AND NOT coalesce({inside}, false) AS open"
+    )
+    anchors = keep(_anchors(seeds, repeats.seed_words))
+    holders = keep(
+        salted_join(seeds, anchors.select("seed"), "seed", counts=anchors)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("seed", "count", "position", "open")).alias("seeds"))
+    )
+    search = Surroundings(repeats.min_words, repeats.min_identity, repeats.max_edits, repeats.seed_words)
+    with_texts = holders.hint("merge").join(_texts_of(texts, holders, "doc_id"), "doc_id")
+    return fitting_matches(with_texts, search).selectExpr(
+        "doc_id",
+        "source_doc_id",
+        "position AS start",
+        "source_position AS source_start",
+        f"position + {repeats.seed_words} AS end",
+    )
+
+
+def _anchors(seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The seeds that are open somewhere, except those whose holders all meet under the seed next to it anyway.
+
+    The seed after stands in only if it is more frequent, so that no two stand in for each other.
+    """
+    in_order, neighbours, own = Window.partitionBy("doc_id").orderBy("position"), {}, F.lit(True)
+    for name, beside, more in (("before", F.lag, 0), ("after", F.lead, 1)):
+        other = beside(F.struct("seed", "count", "position", "open")).over(in_order)
+        step = F.abs(other["position"] - F.col("position"))
+        stands_in = (step <= seed_words) & (other["count"] >= F.col("count") + more) & (other["open"] | ~F.col("open"))
+        neighbours[name] = F.when(stands_in, F.xxhash64(other["seed"], step))
+        own &= (F.count(name) < F.count("*")) | (F.min(name) != F.max(name))
+    return (
+        seeds.withColumns(neighbours)
+        .groupBy("seed")
+        .agg(F.count("*").alias("count"), (F.bool_or("open") & own).alias("needed"))
+        .where("needed")
+        .drop("needed")
+    )
+
+
 def _texts_of(texts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return texts.join(broadcast_if_few(rows.select(key).distinct()), key, "left_semi")

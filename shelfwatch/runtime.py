@@ -32,6 +32,7 @@ SESSION_SETTINGS = {
 }
 
 _RESIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _settings_lock = Lock()
 
 
@@ -94,6 +95,13 @@ def stages() -> Iterator[Stager]:
         yield lambda rows: folders.enter_context(staged(rows))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, for a block that stages all it reads again."""
+    with _switched_on(spark, _RELEASE_SHUFFLES):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for one block. Lineage stays, so lost partitions are computed again.

@@ -2,9 +2,11 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfwatch.llm import surroundings
 from shelfwatch.llm.chaining import GAP_COST, Fragment, chains, edit_distance
 from shelfwatch.llm.passages import cut_passages, find_repeated_passages, minimizers
 from shelfwatch.llm.words import Runs, bounds_of
@@ -102,6 +104,18 @@ def test_short_passages_with_many_edits_are_found(spark):
     assert min(percent.values()) >= 95, percent
 
 
+@pytest.mark.parametrize("block_rows", [surroundings.BLOCK_ROWS, 40])
+def test_an_edited_copy_finds_its_source_behind_many_holders_of_scraps(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(surroundings, "BLOCK_ROWS", block_rows)
+    passage = words(3, 60)
+    scraps = [" ".join(passage[:40]), " ".join(passage[20:])] * 100
+    planted = [*scraps, " ".join(passage), substituted(passage, [30]), substituted(passage, range(40, 60, 4))]
+    texts = [f"{prose(1000 + n, 30)} {text} {prose(2000 + n, 30)}" for n, text in enumerate(planted)]
+    found = find_repeated_passages(documents(spark, texts)).collect()
+    assert sorted((row.doc_id, row.first_word, row.n_words) for row in found) == [(201, 30, 60), (202, 30, 60)]
+    assert {row.source_doc_id for row in found} == {200}
+
+
 def test_odd_rows_and_cutting(spark):
     passage, long = prose(1, 60), prose(2, 120_000)
     rows = [(1, passage), (1, passage), (2, f"{long} 😀 {passage}!"), (3, None), (4, ""), (None, passage)]

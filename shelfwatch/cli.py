@@ -82,9 +82,16 @@ def _watch(options: argparse.Namespace) -> None:
         feed = Inputs(spark, options.data).stream("topic_messages")
     rules = Inputs(spark, options.rules).read("alert_rules") if options.rules else standard_rules(spark)
     upkeep = {"keep_days": options.keep_days, "compact_every": options.compact_every}
-    live.watch(feed, live.wall_clock(spark), rules, _warehouse(options), **upkeep)
-    live.keep_tables(feed, _warehouse(options), options.rollups_every, **upkeep)
-    spark.streams.awaitAnyTermination()
+    running = [
+        live.watch(feed, live.wall_clock(spark), rules, _warehouse(options), **upkeep),
+        live.keep_tables(feed, _warehouse(options), options.rollups_every, **upkeep),
+    ]
+    # The query that absorbed the backlog has ended, which is no reason to stop.
+    spark.streams.resetTerminated()
+    if ended := [query for query in running if not query.isActive]:
+        ended[0].awaitTermination()
+    else:
+        spark.streams.awaitAnyTermination()
 
 
 def _replay(options: argparse.Namespace) -> None:

@@ -7,13 +7,15 @@ Each event's own times decide what it may change, so it doesn't matter how the f
   the change log, a day thus knows the outcomes of the next ``keep_days`` and no later ones.
 - The attempt table has no such limit, so a listing that is retried for a week is timed exactly.
 
-The stream's clock is the latest day of receipt so far. As it moves, the facts that no event can
+The stream's clock is the latest day of receipt so far. It stands still until the backlog that a run
+finds is absorbed, whose files may thus be in any order. As it moves, the facts that no event can
 replace any more are removed. ``keep_days`` later such a day is *sealed*: nothing can restate it,
 and its activity is folded to one row per attempt. A sealed month loses its item-level state, and
-its long-term rows go after a year. If a feed delivers a receipt out of order, after that day's
-facts were removed, the event is kept in ``late_facts`` too.
+its long-term rows go after a year. If a feed delivers a receipt out of order later on, after that
+day's facts were removed, the event is kept in ``late_facts`` too.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -46,15 +48,39 @@ def keep_rollups_expiring(
     """Keep the rollups current, and remove each day's facts ``keep_days`` after its end."""
     cascade.catch_up(warehouse, keep_days)
     handle = partial(absorb, warehouse, keep_days=keep_days)
-    return start(events.drop(*UNSTORED_FIELDS), warehouse, _NAME, handle, every)
+    return start_expiring(events.drop(*UNSTORED_FIELDS), warehouse, _NAME, handle, every, keep_days)
+
+
+def start_expiring(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[DataFrame, Batch], None],
+    every: str | None,
+    keep_days: int,
+    compact_every: int | None = None,
+) -> StreamingQuery:
+    """``start`` a stream that calls ``absorb``, wait until its whole backlog is in, and only then expire.
+
+    With ``every``, a second query then takes over, and expires after each of its batches.
+    """
+
+    def handle_and_expire(rows: DataFrame, batch: Batch) -> None:
+        handle(rows, batch)
+        _move_clock(warehouse, keep_days)
+
+    _expire_closed_days(warehouse, keep_days)
+    backlog = start(stream, warehouse, name, handle, None, compact_every)
+    backlog.awaitTermination()
+    _move_clock(warehouse, keep_days)
+    return start(stream, warehouse, name, handle_and_expire, every, compact_every) if every else backlog
 
 
 def absorb(
     warehouse: Warehouse, deliveries: DataFrame, batch: Batch, keep_days: int = 1, received: str = "received_at"
 ) -> None:
-    """Absorb the deliveries that came in time, divert the others, and expire as far as ``received`` allows."""
-    clock = warehouse.mark(f"{_NAME}_clock")
-    kept_from = clock.read() or 0
+    """Absorb the deliveries that came in time, divert the others, and note how far ``received`` allows expiry."""
+    kept_from = warehouse.mark(f"{_NAME}_clock").read() or 0
     first_open_day = F.greatest(period_number(received, DAY) - keep_days, F.lit(kept_from))
     in_time = div("ts_ns", DAY) >= first_open_day
 
@@ -67,11 +93,7 @@ def absorb(
     keep_from, _ = together(
         warehouse.spark, divert, lambda: cascade.absorb(warehouse, deliveries.where(in_time), batch, keep_days)
     )
-    if keep_from > kept_from:
-        remove_facts_through(warehouse, keep_from * DAY - 1)
-        _seal(warehouse, (kept_from - keep_days) * DAY, (keep_from - keep_days) * DAY)
-        expire_months(warehouse[LONG_TERM], (keep_from + keep_days) * DAY, ROLLUP_MONTHS[LONG_TERM])
-        clock.advance(keep_from)
+    warehouse.mark(f"{_NAME}_due").advance(keep_from)
 
 
 def long_term_statistics(warehouse: Warehouse, keep_days: int = 1) -> DataFrame:
@@ -81,6 +103,22 @@ def long_term_statistics(warehouse: Warehouse, keep_days: int = 1) -> DataFrame:
     return seller_stats.statistics(warehouse.rows(LONG_TERM)).withColumn("sealed", sealed)
 
 
+def _move_clock(warehouse: Warehouse, keep_days: int) -> None:
+    """Close the days that are due. This is noted first, so that the next run finishes it after a stop."""
+    warehouse.mark(f"{_NAME}_closed").advance(warehouse.mark(f"{_NAME}_due").read() or 0)
+    _expire_closed_days(warehouse, keep_days)
+
+
+def _expire_closed_days(warehouse: Warehouse, keep_days: int) -> None:
+    clock = warehouse.mark(f"{_NAME}_clock")
+    kept_from, keep_from = clock.read() or 0, warehouse.mark(f"{_NAME}_closed").read() or 0
+    if keep_from > kept_from:
+        remove_facts_through(warehouse, keep_from * DAY - 1)
+        _seal(warehouse, (kept_from - keep_days) * DAY, (keep_from - keep_days) * DAY)
+        expire_months(warehouse[LONG_TERM], (keep_from + keep_days) * DAY, ROLLUP_MONTHS[LONG_TERM])
+        clock.advance(keep_from)
+
+
 def _seal(warehouse: Warehouse, since_ns: int, before_ns: int) -> None:
     """Fold the activity of the days between two midnights, and drop the monthly state of ended months."""
     activity, monthly = warehouse[cascade.ACTIVITY], warehouse[MONTHLY]

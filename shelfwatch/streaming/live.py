@@ -123,10 +123,16 @@ def keep_tables(
     keep_days: int | None = None,
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """The monitor's second stream: quarantine, facts and all rollups from the same topic messages."""
+    """The monitor's second stream: quarantine, facts and all rollups from the same topic messages.
+
+    With ``keep_days`` this returns only when the backlog is absorbed; see ``expiry.start_expiring``.
+    """
     cascade.catch_up(warehouse, keep_days)
     absorb = cascade.absorb if keep_days is None else partial(expiry.absorb, keep_days=keep_days, received="broker_ts")
-    return start(feed, warehouse, "live_tables", partial(ingest, warehouse, absorb=absorb), every, compact_every)
+    handle = partial(ingest, warehouse, absorb=absorb)
+    if keep_days is None:
+        return start(feed, warehouse, "live_tables", handle, every, compact_every)
+    return expiry.start_expiring(feed, warehouse, "live_tables", handle, every, keep_days, compact_every)
 
 
 def timeline(warehouse: Warehouse) -> DataFrame:

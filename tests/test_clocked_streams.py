@@ -56,6 +56,36 @@ def test_the_result_does_not_depend_on_how_the_feed_is_cut(spark, tmp_path, ware
     assert_matches_sql(result, data_dir, getattr(streams_sql, query.__name__.upper()))
 
 
+def test_a_backlog_of_shuffled_files_loses_no_timely_event(spark, tmp_path, warehouse):
+    rng, start = random.Random(7), ns("2025-01-27")
+    events = [event(n % 12, start + n * DAY // 4, is_created=rng.random() < 0.2) for n in range(35)]
+    late = event(99, start, received_at=moment(start + 5 * DAY))
+    shuffled, data_dir = rng.sample([*events, late], 36), write_tables(tmp_path)
+    for first in range(6):
+        add_file(data_dir, "upload_events", shuffled[first::6])
+    feed = Inputs(spark, data_dir).stream("upload_events", batch_bytes=1)
+    query = expiry.keep_rollups_expiring(feed, warehouse)
+    query.awaitTermination()
+
+    assert query.lastProgress["batchId"] >= 5
+    assert_rows(warehouse.rows(expiry.LATE_FACTS).select("arrival_seq"), [(late["arrival_seq"],)])
+    assert_matches_sql(expiry.long_term_statistics(warehouse), data_dir, streams_sql.STREAM_ROLLUPS_WITH_EXPIRY)
+    assert warehouse[STATUSES].partitions() == [20250203, 20250204]
+
+
+def test_a_running_stream_goes_on_expiring_after_its_backlog(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path, upload_events=[event(1, ns("2025-01-10"))])
+    query = expiry.keep_rollups_expiring(Inputs(spark, data_dir).stream("upload_events"), warehouse, "1 second")
+    try:
+        add_file(data_dir, "upload_events", [event(2, ns("2025-01-14"))])
+        deadline = time.monotonic() + 120
+        while not any(each["numInputRows"] for each in query.recentProgress) and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert warehouse[STATUSES].partitions() == [20250114]
+
+
 def test_sealed_activity_is_folded_to_one_row_per_attempt(spark, tmp_path, warehouse):
     retries = [event(1, ns("2025-01-01") + day * DAY, category_id=day, media={"a": 1, "b": 2}) for day in range(20)]
     data_dir = write_tables(tmp_path, upload_events=[*retries, event(2, ns("2025-01-30"))])

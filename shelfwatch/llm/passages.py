@@ -19,7 +19,7 @@ from shelfwatch.llm.chaining import Alignment, Fragment, align, chains, longest_
 from shelfwatch.llm.frames import Columns, broadcast_if_few, map_slices, one_row_per, packed, with_spans_replaced
 from shelfwatch.llm.seeds import likely_occurrences, seed_rows, seed_schema, seeds_of
 from shelfwatch.llm.surroundings import Surroundings, fitting_matches
-from shelfwatch.llm.words import Runs, alphanumeric, ranges, split_words
+from shelfwatch.llm.words import Runs, alphanumeric, bounds_of, ranges, split_words
 from shelfwatch.operators.keyed import salted_join
 from shelfwatch.runtime import Stager, releasing_shuffles, stage, stages
 
@@ -65,7 +65,7 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
 
     ``start``, ``end``, ``source_start`` and ``source_end`` are characters, and ``first_word``,
     ``n_words`` and ``identity`` describe the words, whose case and punctuation are ignored. Every
-    verbatim repeat of ``min_words`` overlaps a row; an edited one is sought from each seed that survives.
+    word of a verbatim repeat of ``min_words`` is in a row; an edited one is sought from each seed that survives.
     A passage inside another is left out, and of equal ones the closest, then the earliest, stays.
 
     Null and short texts have no passages, and repeats inside one document don't count. Rows that
@@ -225,24 +225,30 @@ def _alignments(
 
 
 def _unexplained_windows(fragments: DataFrame, passages: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """As seeds, the runs of ``min_words`` that could be verbatim repeats but overlap no passage."""
+    """As seeds, the runs of ``min_words`` that could be verbatim repeats and have a word in no passage."""
 
     def windows(batch: pa.RecordBatch) -> Columns:
         seeds = seeds_of(batch["text"], repeats.min_words)
         wanted = Runs(np.zeros(len(seeds.values), bool), seeds.bounds)
         for row, marks in enumerate(batch["marks"].to_pylist()):
+            covered = np.zeros(len(wanted.of(row)) + length - 1, bool)
             for mark in marks:
-                wanted.of(row)[max(mark["first"], 0) : mark["last"] + 1] = not mark["explained"]
+                if mark["explained"]:
+                    covered[mark["first"] : mark["last"] + length] = True
+                else:
+                    wanted.of(row)[max(mark["first"], 0) : mark["last"] + 1] = True
+            bare = bounds_of(~covered)
+            wanted.of(row)[bare[length:] == bare[:-length]] = False
         return seed_rows(batch["doc_id"], "doc_id", seeds, np.flatnonzero(wanted.values))
 
     slack, length = repeats.window - 1, repeats.min_words
     possible = fragments.selectExpr(
         "doc_id", "false AS explained", f"stretch_start - {slack} AS first", f"stretch_end + {slack - length} AS last"
     )
-    overlapping = passages.selectExpr("doc_id", "true", f"first_word - {length - 1}", "first_word + n_words - 1")
+    inside = passages.selectExpr("doc_id", "true", "first_word", f"first_word + n_words - {length}")
     marks = (
         possible.where("last >= greatest(first, 0)")
-        .union(overlapping)
+        .union(inside)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("explained", "first", "last"))).alias("marks"))
         .where(

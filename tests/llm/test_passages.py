@@ -24,6 +24,10 @@ def levenshtein(left, right):
     return row[-1]
 
 
+def covered_words(found, doc_id):
+    return {row.first_word + at for row in found if row.doc_id == doc_id for at in range(row.n_words)}
+
+
 def gaps(before, after):
     return after.start - before.start - before.length, after.source_start - before.source_start - before.length
 
@@ -78,12 +82,14 @@ def test_passages_are_true_and_miss_no_verbatim_repeat(spark):
         assert 0.8 <= row.identity <= 1 - levenshtein(ours, theirs) / len(ours) + 1e-9
     first_seen = {}
     for doc_id, split in enumerate(map(plain_words, texts)):
-        spans = [range(row.first_word - 49, row.first_word + row.n_words) for row in found if row.doc_id == doc_id]
+        covered = covered_words(found, doc_id)
         for at in range(len(split) - 49):
             repeats = first_seen.setdefault(tuple(split[at : at + 50]), doc_id) < doc_id
-            assert not repeats or any(at in span for span in spans)
+            assert not repeats or covered.issuperset(range(at, at + 50))
     ordinary = sorted(row.doc_id for row in found if row.doc_id < 220)
-    assert ordinary == [1, 2, 2, 4, 5, 6, 7, 8, 12, 15, *range(20, 219)]
+    # By chance, these share the word before the common passage with one earlier text, and the word after with another.
+    twice = [177, 194]
+    assert ordinary == sorted([1, 2, 2, 4, 5, 6, 7, 8, 12, 15, *range(20, 219), *twice])
     assert all(row.n_words > 185 and row.identity < 1 for row in found if 4 <= row.doc_id <= 8)
 
 
@@ -116,6 +122,16 @@ def test_an_edited_copy_finds_its_source_behind_many_holders_of_scraps(spark, mo
     assert {row.source_doc_id for row in found} == {200}
 
 
+def test_a_repeat_that_runs_past_another_passage_is_covered_to_its_last_word(spark):
+    texts = []
+    for extra in (1, 2, 3, 10, 30):
+        whole = words(extra, 80 + 2 * extra)
+        texts += map(" ".join, [whole[extra:-extra], whole[:38], whole[-38:], whole, whole])
+    found = find_repeated_passages(documents(spark, texts)).collect()
+    for doc_id in range(4, len(texts), 5):
+        assert covered_words(found, doc_id) == set(range(len(texts[doc_id].split())))
+
+
 def test_odd_rows_and_cutting(spark):
     passage, long = prose(1, 60), prose(2, 120_000)
     rows = [(1, passage), (1, passage), (2, f"{long} 😀 {passage}!"), (3, None), (4, ""), (None, passage)]

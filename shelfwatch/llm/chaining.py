@@ -182,9 +182,12 @@ def _ends(left: np.ndarray, right: np.ndarray, limit: int) -> list[tuple[int, in
 
 def _one_more_edit(left: np.ndarray, right: np.ndarray, front: dict[int, int]) -> dict[int, int]:
     """From how far each diagonal reaches into ``left``, how far each does with one more edit."""
-    edited = {}
+    edited, n_left, n_right = {}, len(left), len(right)
     for shift, reach in front.items():
         for to, at in ((shift, reach + 1), (shift - 1, reach + 1), (shift + 1, reach)):
-            if edited.get(to, -1) < at <= min(len(left), len(right) - to):
+            if edited.get(to, -1) < at <= n_left and at + to <= n_right:
                 edited[to] = at
-    return {shift: at + common_prefix(left[at:], right[at + shift :]) for shift, at in edited.items()}
+    for shift, at in edited.items():
+        if at < n_left and at + shift < n_right and left[at] == right[at + shift]:
+            edited[shift] += common_prefix(left[at:], right[at + shift :])
+    return edited

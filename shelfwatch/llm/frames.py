@@ -18,6 +18,8 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 # Array code needs some 50 bytes of memory per byte of text, so tasks work on this much at a time.
 SLICE_BYTES = 2**19
+# Work that does little but split words is quicker on slices whose arrays stay in the processor's cache.
+CACHED_SLICE_BYTES = 2**17
 
 _STRINGS = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 

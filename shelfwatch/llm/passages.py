@@ -12,12 +12,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.chaining import Alignment, Fragment, align, chains, longest_around
-from shelfwatch.llm.frames import Columns, broadcast_if_few, map_slices, one_row_per, packed, with_spans_replaced
+from shelfwatch.llm.frames import (
+    CACHED_SLICE_BYTES,
+    Columns,
+    broadcast_if_few,
+    map_slices,
+    one_row_per,
+    packed,
+    with_spans_replaced,
+)
 from shelfwatch.llm.seeds import likely_occurrences, seed_rows, seed_schema, seeds_of
+from shelfwatch.llm.shared_seeds import pack_seeds, shared_seeds, unpack_seeds
 from shelfwatch.llm.surroundings import Surroundings, fitting_matches
 from shelfwatch.llm.words import Runs, alphanumeric, bounds_of, ranges, split_words
 from shelfwatch.operators.keyed import salted_join
@@ -34,6 +43,11 @@ _PASSAGE = {
     "n_words": "int",
     "identity": "double",
 }
+_FRAGMENT = """doc_id bigint, source_doc_id bigint, start int, source_start int, end int, length int,
+    stretch_start int, stretch_end int"""
+_MARKED_SEED = "doc_id bigint, seed bigint, count bigint, position int, open boolean"
+# Packed seeds take little more memory when they are worked on, so their slices are larger than those of texts.
+_SEED_SLICE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -74,15 +88,15 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     """
     texts = one_row_per(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     with releasing_shuffles(docs.sparkSession), stages() as keep:
-        seeds = _minimizer_seeds(texts, repeats)
-        shared = keep(_with_first_holders(seeds, seeds, keep))
+        shared = keep(_shared_minimizers(texts, repeats))
         fragments = keep(_fragments(shared, repeats.seed_words, repeats))
         passages = keep(_aligned(fragments.where("promising"), texts, repeats.seed_words, repeats))
 
         unexplained = keep(_unexplained_windows(fragments, passages, texts, repeats))
         if not unexplained.isEmpty():
             holders = likely_occurrences(texts, "doc_id", unexplained, repeats.min_words)
-            verbatim = keep(_fragments(_with_first_holders(unexplained, holders, keep), repeats.min_words, repeats))
+            matches = keep(pack_seeds(_with_first_holders(unexplained, holders, keep)))
+            verbatim = keep(_fragments(matches, repeats.min_words, repeats))
             passages = passages.union(keep(_aligned(verbatim, texts, repeats.min_words, repeats)))
 
         further = keep(_further_fragments(shared, passages, texts, repeats, keep))
@@ -116,12 +130,12 @@ def _sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np
     return values
 
 
-def _minimizer_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _shared_minimizers(texts: DataFrame, repeats: Repeats) -> DataFrame:
     def winnow(batch: pa.RecordBatch) -> Columns:
         seeds = seeds_of(batch["text"], repeats.seed_words)
         return seed_rows(batch["doc_id"], "doc_id", seeds, minimizers(seeds, repeats.window))
 
-    return map_slices(texts, winnow, seed_schema(texts, "doc_id"))
+    return shared_seeds(texts, winnow)
 
 
 def _with_first_holders(seeds: DataFrame, holders: DataFrame, keep: Stager) -> DataFrame:
@@ -144,32 +158,35 @@ def _fragments(matches: DataFrame, seed_words: int, repeats: Repeats) -> DataFra
     Two documents are ``promising``, and worth fetching whole, if they match in enough nearby words
     for a passage. The seeds of the others are left to ``_further_fragments``, which is cheaper for them.
     """
-    in_order, stretch = Window.partitionBy("doc_id").orderBy("position"), Window.partitionBy("doc_id", "stretch")
-    step = F.col("position") - F.lag("position").over(in_order)
-    source_step = F.col("source_position") - F.lag("source_position").over(in_order)
-    adjacent = (step <= repeats.window) & (F.col("source_doc_id") == F.lag("source_doc_id").over(in_order))
-    echo = adjacent & (source_step == 0) & (step <= F.col("position") % repeats.min_words)
-    on_diagonal = adjacent & (source_step == step) & ~F.lag("echo").over(in_order)
 
-    def numbered(continues: Column) -> Column:
-        return F.count_if(~F.coalesce(continues, F.lit(False))).over(in_order)
+    def merge(batch: pa.RecordBatch) -> Columns:
+        seeds, _ = unpack_seeds(batch)
+        repeated = seeds["source_doc_id"] < seeds["doc_id"]
+        doc, position, source, source_position = (
+            seeds[name][repeated] for name in ("doc_id", "position", "source_doc_id", "source_position")
+        )
+        step, source_step = position - np.roll(position, 1), source_position - np.roll(source_position, 1)
+        near = (doc == np.roll(doc, 1)) & (step > 0) & (step <= repeats.window)
+        adjacent = near & (source == np.roll(source, 1))
+        echo = adjacent & (source_step == 0) & (step <= position % repeats.min_words)
+        on_diagonal = adjacent & (source_step == step) & ~np.roll(echo, 1)
+        firsts, stretches = np.flatnonzero(~(echo | on_diagonal)), np.flatnonzero(~near)
+        stretch = np.cumsum(~near[firsts]) - 1
+        return {
+            "doc_id": doc[firsts],
+            "source_doc_id": source[firsts],
+            "start": position[firsts],
+            "source_start": source_position[firsts],
+            "end": np.maximum.reduceat(np.where(echo, 0, position), firsts) + seed_words,
+            "length": np.maximum.reduceat(position, firsts) + seed_words - position[firsts],
+            "stretch_start": position[stretches][stretch],
+            "stretch_end": np.maximum.reduceat(position, stretches)[stretch] + seed_words,
+        }
 
     pair = Window.partitionBy("doc_id", "source_doc_id")
     nearby = pair.orderBy("start").rangeBetween(0, 2 * repeats.min_words)
     return (
-        matches.where("source_doc_id < doc_id")
-        .withColumn("echo", F.coalesce(echo, F.lit(False)))
-        .withColumn("stretch", numbered(step <= repeats.window))
-        .withColumn("fragment", numbered(F.col("echo") | on_diagonal))
-        .groupBy("doc_id", "stretch", "fragment", "source_doc_id")
-        .agg(
-            F.expr("min(position) AS start"),
-            F.expr("min(source_position) AS source_start"),
-            F.expr(f"max(position) FILTER (WHERE NOT echo) + {seed_words} AS end"),
-            F.expr(f"max(position) + {seed_words} AS stretch_end"),
-        )
-        .withColumn("length", F.col("stretch_end") - F.col("start"))
-        .withColumns({"stretch_start": F.min("start").over(stretch), "stretch_end": F.max("stretch_end").over(stretch)})
+        map_slices(matches, merge, _FRAGMENT, _SEED_SLICE_BYTES)
         .withColumn("matched", F.sum("length").over(nearby))
         .withColumn("promising", F.max("matched").over(pair) >= repeats.min_words - repeats.max_edits)
         .where(f"promising OR stretch_end - stretch_start >= {repeats.min_words - 2 * (repeats.window - 1)}")
@@ -199,7 +216,8 @@ def _aligned(fragments: DataFrame, texts: DataFrame, seed_words: int, repeats: R
         "source_doc_id",
         counts=pairs.groupBy("source_doc_id").count(),
     )
-    return map_slices(both, passages, ", ".join(f"{name} {kind}" for name, kind in _PASSAGE.items()))
+    schema = ", ".join(f"{name} {kind}" for name, kind in _PASSAGE.items())
+    return map_slices(both, passages, schema, CACHED_SLICE_BYTES)
 
 
 def _alignments(
@@ -263,13 +281,18 @@ def _further_fragments(
     shared: DataFrame, passages: DataFrame, texts: DataFrame, repeats: Repeats, keep: Stager
 ) -> DataFrame:
     """Match each *open* seed, one that repeats an earlier document but is in no passage, with a holder that fits."""
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
-    inside = f"""forall(sequence(position, position + {repeats.seed_words - 1}), word ->
-                     exists(spans, span -> word >= span.first_word AND word < span.first_word + span.n_words))"""
-    seeds = shared.join(spans, "doc_id", "left").selectExpr(
-        "doc_id", "seed", "count", "position", f"source_doc_id < doc_id AND NOT coalesce({inside}, false) AS open"
-    )
-    anchors = keep(_anchors(seeds, repeats.seed_words))
+
+    def marked(batch: pa.RecordBatch) -> Columns:
+        return _marked_seeds(batch, repeats.seed_words)
+
+    def with_stand_ins(batch: pa.RecordBatch) -> Columns:
+        columns = marked(batch)
+        return {**columns, **_stand_ins(columns, repeats.seed_words)}
+
+    with_spans = keep(_with_spans(shared, passages))
+    compared = "seed bigint, open boolean, before bigint, after bigint"
+    anchors = keep(_anchors(map_slices(with_spans, with_stand_ins, compared, _SEED_SLICE_BYTES)))
+    seeds = map_slices(with_spans, marked, _MARKED_SEED, _SEED_SLICE_BYTES)
     holders = keep(
         salted_join(seeds, anchors.select("seed"), "seed", counts=anchors)
         .groupBy("doc_id")
@@ -286,22 +309,48 @@ def _further_fragments(
     )
 
 
-def _anchors(seeds: DataFrame, seed_words: int) -> DataFrame:
-    """The seeds that are open somewhere, except those whose holders all meet under the seed next to it anyway.
+def _with_spans(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each document's seeds with the ``spans`` of its passages. The many documents without any skip that join."""
+    span = F.struct("first_word", "n_words")
+    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    repeating = broadcast_if_few(passages.select("doc_id").distinct())
+    joined = shared.join(repeating, "doc_id", "left_semi").join(spans, "doc_id")
+    return joined.unionByName(shared.join(repeating, "doc_id", "left_anti"), allowMissingColumns=True)
+
+
+def _marked_seeds(batch: pa.RecordBatch, seed_words: int) -> Columns:
+    """The seeds of some documents, ``open`` if they repeat an earlier one and have a word outside all ``spans``."""
+    seeds, rows = unpack_seeds(batch)
+    spans, sizes = batch["spans"].flatten(), batch["spans"].value_lengths().fill_null(0)
+    starts = (np.repeat(np.arange(len(batch)), sizes) << 32) + spans.field("first_word").to_numpy()
+    reach = np.maximum.accumulate(np.append(-1, starts + spans.field("n_words").to_numpy()))
+    apart, places = starts > reach[:-1], (rows << 32) + seeds["position"]
+    covered_to = reach[np.append(apart, True)][np.searchsorted(starts[apart], places, "right")]
+    is_open = (seeds["source_doc_id"] < seeds["doc_id"]) & (covered_to < places + seed_words)
+    return {name: seeds[name].copy() for name in ("doc_id", "seed", "count", "position")} | {"open": is_open}
+
+
+def _stand_ins(seeds: Columns, seed_words: int) -> Columns:
+    """A hash of the seeds ``before`` and ``after`` each one and of their distance, or 0 if they can't stand in.
 
     The seed after stands in only if it is more frequent, so that no two stand in for each other.
     """
-    in_order, neighbours, own = Window.partitionBy("doc_id").orderBy("position"), {}, F.lit(True)
-    for name, beside, more in (("before", F.lag, 0), ("after", F.lead, 1)):
-        other = beside(F.struct("seed", "count", "position", "open")).over(in_order)
-        step = F.abs(other["position"] - F.col("position"))
-        stands_in = (step <= seed_words) & (other["count"] >= F.col("count") + more) & (other["open"] | ~F.col("open"))
-        neighbours[name] = F.when(stands_in, F.xxhash64(other["seed"], step))
-        own &= (F.count(name) < F.count("*")) | (F.min(name) != F.max(name))
+    found = {}
+    for name, shift, more in (("before", 1, 0), ("after", -1, 1)):
+        other = {field: np.roll(values, shift) for field, values in seeds.items()}
+        step = (seeds["position"] - other["position"]) * shift
+        touches = (other["doc_id"] == seeds["doc_id"]) & (step > 0) & (step <= seed_words)
+        stands_in = touches & (other["count"] >= seeds["count"] + more) & (other["open"] | ~seeds["open"])
+        found[name] = np.where(stands_in, other["seed"] ^ step, 0)
+    return found
+
+
+def _anchors(seeds: DataFrame) -> DataFrame:
+    """The seeds that are open somewhere, except those whose holders all meet under the seed next to it anyway."""
+    before, after = ((F.min(name) != F.max(name)) | (F.min(name) == 0) for name in ("before", "after"))
     return (
-        seeds.withColumns(neighbours)
-        .groupBy("seed")
-        .agg(F.count("*").alias("count"), (F.bool_or("open") & own).alias("needed"))
+        seeds.groupBy("seed")
+        .agg(F.count("*").alias("count"), (F.bool_or("open") & before & after).alias("needed"))
         .where("needed")
         .drop("needed")
     )

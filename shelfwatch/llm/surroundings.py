@@ -3,6 +3,7 @@
 Holders meet in tiles of bounded size, with 16-bit hashes of the words around the seed in place of
 their texts. An edit spoils at most two word pairs, so of any ``2 * max_edits + 1`` pairs in a passage
 its source holds one. Looking up the rarest spares comparing all holders of a frequent line.
+Runs of one word have no rare pairs; their holders are told apart by the words at which the runs end.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,18 +15,43 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import Columns, arrow_schema, cuts, map_slices
-from shelfwatch.llm.words import GOLDEN, alphanumeric, ranges, split_words
+from shelfwatch.llm.frames import CACHED_SLICE_BYTES, Columns, arrow_schema, cuts, map_slices
+from shelfwatch.llm.words import GOLDEN, alphanumeric, bounds_of, ranges, split_words
 
 # A seed's holders are dealt into blocks of about this many, and every two blocks make a tile.
 BLOCK_ROWS = 2**14
 # Array code works on about this many rows, or pairs of rows, at a time.
 STEP_ROWS = 2**12
+# The steps that make many passes over their rows take this many, which stay in the processor's cache.
+CACHED_ROWS = 2**9
 
 _HOLDER = "seed bigint, count bigint, doc_id bigint, position int, open boolean, words binary"
 _MATCH = "doc_id bigint, position int, source_doc_id bigint, source_position int"
 
 
+@dataclass(frozen=True)
+class _Walls:
+    """On both sides of each row's seed: the ``run`` of its first word, and the *wall* of words that comes next.
+
+    An alignment neither crosses a wall nor ends in it without matching one of its words. ``wall`` has
+    two 64-bit sketches of those words, and ``held`` two of the whole side. Short of that, an alignment
+    gets no further into our run than the other row's ``supply``, and the two sides must add up to ``needed``.
+    """
+
+    wall: np.ndarray
+    held: np.ndarray
+    run: np.ndarray
+    supply: np.ndarray
+    needed: int
+
+    def leave_room(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """For pairs of row numbers, false only if the two rows make no passage."""
+        common = (self.wall.take(ours, axis=0) & self.held.take(theirs, axis=0)) != 0
+        crossed = (common[:, 0, 0] & common[:, 1, 0]) | (common[:, 0, 1] & common[:, 1, 1])
+        between = np.minimum(self.run.take(ours, axis=0), self.supply.take(theirs, axis=0))
+        return crossed | (between[:, 0] + between[:, 1] >= self.needed)
+
+
 @dataclass(frozen=True)
 class Surroundings:
     """The search for ``min_words`` with at most ``max_edits`` around a seed of ``seed_words``."""
@@ -72,9 +98,10 @@ class Surroundings:
         )
         words = np.frombuffer(b"".join(around[row] for row in kept), np.uint16).reshape(len(kept), -1)
 
-        source = self._sources(tile, doc, words, is_open, (follows, ~in_run))
+        lookups, walls = self._lookups(tile, words, is_open), self._walls(words)
+        source = self._sources(tile, doc, words, walls, _or_scans(lookups, tile, follows, ~in_run), is_open)
         if (again := is_open & follows & (source < 0) & np.isin(run, run[source >= 0])).any():
-            source[again] = self._sources(tile, doc, words, again)[again]
+            source[again] = self._sources(tile, doc, words, walls, lookups, again)[again]
         ours = np.flatnonzero(source >= 0)
         return {
             "doc_id": doc[ours],
@@ -84,21 +111,33 @@ class Surroundings:
         }
 
     def _sources(
-        self, tile: np.ndarray, doc: np.ndarray, words: np.ndarray, is_open: np.ndarray, *scans: tuple[np.ndarray, ...]
+        self,
+        tile: np.ndarray,
+        doc: np.ndarray,
+        words: np.ndarray,
+        walls: _Walls,
+        lookups: tuple[np.ndarray, ...],
+        is_open: np.ndarray,
     ) -> np.ndarray:
         """Try ever more of each open row's candidates, until one fits or none is left, which gives -1."""
-        lookups = self._lookups(tile, words, is_open)
-        for rows, among in (*scans, (is_open, np.ones(len(tile), bool))):
-            lookups = _or_scans(lookups, tile, rows, among)
-        holders, asking, starts, counts = lookups
+        holders, asking, starts, counts = _or_scans(lookups, tile, is_open, np.ones(len(tile), bool))
+        asking, starts, counts = (each[is_open[asking]] for each in (asking, starts, counts))
         source, share = np.full(len(words), -1), 1
-        while len(asking):
-            taken = np.minimum(counts, share)
+
+        def candidates(asking: np.ndarray, starts: np.ndarray, taken: np.ndarray) -> Iterator[np.ndarray]:
             for low, high in cuts(taken, STEP_ROWS):
                 ours = np.repeat(asking[low:high], taken[low:high])
                 theirs = holders[ranges(starts[low:high], taken[low:high])]
+                possible = np.flatnonzero(walls.leave_room(ours, theirs))
+                ours, theirs = ours[possible], theirs[possible]
                 due = (source[ours] < 0) & (tile[theirs] == tile[ours]) & (doc[theirs] < doc[ours])
-                ours, theirs = np.divmod(np.unique(ours[due] * len(words) + theirs[due]), len(words))
+                pairs = np.sort(ours[due] * len(words) + theirs[due])
+                yield pairs[pairs != np.append(-1, pairs[:-1])]
+
+        while len(asking):
+            taken = np.minimum(counts, share)
+            for pairs in _in_steps(candidates(asking, starts, taken), STEP_ROWS // 2):
+                ours, theirs = np.divmod(pairs[source[pairs // len(words)] < 0], len(words))
                 close = self._may_fit(words[ours], words[theirs])
                 if close.any():
                     close[close] = self._fits(words[ours[close]], words[theirs[close]])
@@ -109,10 +148,31 @@ class Surroundings:
             share = min(8 * share, STEP_ROWS)
         return source
 
+    def _walls(self, words: np.ndarray) -> _Walls:
+        """A wall has ``max_edits + 1`` words. Past the end of a run, each copy of its word pays for one edit."""
+        wall, held = np.empty((2, len(words), 2, 2), np.uint64)
+        run, copies = np.empty((2, len(words), 2), np.int32)
+        for first in range(0, len(words), CACHED_ROWS):
+            rows = slice(first, first + CACHED_ROWS)
+            sides = self._sides(words[rows])
+            same = sides == words[rows, self.reach, None, None]
+            in_run = np.logical_and.accumulate(same, axis=2)
+            run[rows], copies[rows] = (each.sum(axis=2, dtype=np.int32) for each in (in_run, same))
+            in_wall = ~in_run
+            in_wall[:, :, self.max_edits + 1 :] &= in_run[:, :, : -self.max_edits - 1]
+            for n in range(2):
+                bits = (sides != 0).astype(np.uint64) << (sides >> 8 * n & 63)
+                wall[rows, n], held[rows, n] = (np.bitwise_or.reduce(each, axis=2) for each in (bits * in_wall, bits))
+        return _Walls(wall, held, run, 2 * copies - run, self.min_words - self.seed_words)
+
+    def _sides(self, words: np.ndarray) -> np.ndarray:
+        """The words before and after each row's seed, both from the seed outwards."""
+        return np.stack([words[:, : self.reach][:, ::-1], words[:, self.reach + self.seed_words :]], axis=1)
+
     def _lookups(self, tile: np.ndarray, words: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, ...]:
         """Rows in the order of their word pairs, and for each lookup its row and its start and length among those."""
         width = words.shape[1] - 1
-        order, places, earlier = _pair_index(tile, words, self.reach)
+        holders, starts, earlier = _pair_index(tile, words, self.reach)
         inner, span = slice(self.max_edits, width - self.max_edits), self.min_words - 1
         chosen = np.zeros(earlier.shape, bool)
         for rows in np.array_split(np.flatnonzero(is_open), len(words) // STEP_ROWS + 1):
@@ -125,7 +185,7 @@ class Surroundings:
                 in_lacking = _window_sums(np.pad(lacking[left], ((0, 0), (span - 1, span - 1))), span) > 0
                 wanted |= in_lacking & (counts <= rare)
                 chosen[rows, inner] = wanted & (counts > 0)
-        return order // width, np.nonzero(chosen)[0], places[chosen] - earlier[chosen], earlier[chosen].astype(np.int64)
+        return holders, np.flatnonzero(chosen) // width, starts[chosen], earlier[chosen].astype(np.int64)
 
     def _may_fit(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Whether a passage could result if every word matched that the other side holds within ``max_edits``."""
@@ -136,7 +196,7 @@ class Surroundings:
         close = matched.sum(axis=1, dtype=np.int32) >= least
         # The seed's first word may fill a whole run, but matches no more often than the other side holds it.
         near, word = matched[close], ours[close, self.reach, None]
-        held = (theirs[close] == word).sum(axis=1, keepdims=True)
+        held = (theirs[close] == word).sum(axis=1, dtype=np.int16, keepdims=True)
         excess = np.maximum(_window_sums(near & (ours[close] == word), self.min_words) - held, 0)
         close[close] = (_window_sums(near, self.min_words) - excess).max(axis=1) >= least
         length = 0
@@ -147,30 +207,50 @@ class Surroundings:
 
     def _fits(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Whether ``chaining.longest_around`` makes a passage of the seed, for many pairs of rows at once."""
-        back = self._ends(ours[:, : self.reach][:, ::-1], theirs[:, : self.reach][:, ::-1])
-        on = self._ends(ours[:, self.reach + self.seed_words :], theirs[:, self.reach + self.seed_words :])
+        ends = self._ends(*(self._sides(each).reshape(2 * len(each), self.reach) for each in (ours, theirs)))
+        longest = np.fmax.reduce(ends, axis=0)
+        fits = longest[0::2] + self.seed_words + longest[1::2] >= self.min_words
+        back, on = ends.T[0::2][fits], ends.T[1::2][fits]
         length, edits = back[:, :, None] + self.seed_words + on[:, None, :], np.arange(self.max_edits + 1)
         identity = (length - edits - edits[:, None]) / length
-        return ((length >= self.min_words) & (identity >= self.min_identity)).any(axis=(1, 2))
+        fits[fits] = ((length >= self.min_words) & (identity >= self.min_identity)).any(axis=(1, 2))
+        return fits
 
     def _ends(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        """For each number of edits, after how many words an alignment may end, or NaN if it may not."""
-        shifts, places = np.arange(-self.max_edits, self.max_edits + 1), np.arange(self.reach + 1, dtype=np.int16)
-        limit = np.minimum(np.count_nonzero(ours, 1)[:, None], np.count_nonzero(theirs, 1)[:, None] - shifts)
-        diagonals = sliding_window_view(np.pad(theirs, ((0, 0), (self.max_edits,) * 2)).T, len(shifts), 0)
-        stops = np.full((self.reach + 1, *limit.shape), self.reach, np.int16)
-        for at in places[-2::-1]:
-            stops[at] = np.where(diagonals[at] == ours[:, at, None], stops[at + 1], at)
-        limit, cells, lengths = limit.astype(np.int16), np.arange(limit.size).reshape(limit.shape), []
-        front, start = np.full((len(ours), len(shifts) + 2), -2, np.int16), np.where(shifts == 0, 0, -2)
-        for _ in range(self.max_edits + 1):
-            reached = np.minimum(stops.ravel()[np.maximum(start, 0).astype(np.intp) * limit.size + cells], limit)
-            front[:, 1:-1] = np.where(start >= 0, reached, -2)
-            lengths.append(front.max(axis=1))
-            steps = (front[:, 1:-1] + 1, front[:, 2:] + 1, front[:, :-2])
-            start = np.maximum.reduce([np.where(each <= limit, each, -2) for each in steps])
-        scores = np.column_stack(lengths) - 2 * np.arange(self.max_edits + 1)
-        return np.where(scores == np.maximum.accumulate(scores, axis=1), np.column_stack(lengths), np.nan)
+        """For each number of edits and each pair, after how many words an alignment may end, or NaN if it may not.
+
+        A diagonal that has got past n words has its lowest n + 1 bits set. The further of two is
+        then their union, and adding one runs through all the equal words that come next.
+        """
+        equal, middle = self._equal_words(ours, theirs), self.max_edits + 1
+        front, furthest = np.zeros((2 * middle + 1, *equal.shape[1:]), np.uint64), []
+        for edits in range(self.max_edits + 1):
+            low, high = middle - edits, middle + edits + 1
+            advancing = front[low:high] | front[low + 1 : high + 1]
+            passed = advancing << 1 | front[low - 1 : high - 1] | equal[low - 1 : high - 1]
+            passed[:, 0] |= 1
+            for part in range(1, equal.shape[1]):
+                passed[:, part] |= advancing[:, part - 1] >> 63
+                passed[:, part] *= ~passed[:, part - 1] == 0
+            front[low:high] = passed & ~(passed + 1)
+            furthest.append(np.bitwise_or.reduce(front[low:high], axis=0))
+        furthest = np.array(furthest)
+        lengths = np.frexp(furthest ^ furthest >> 1)[1].sum(axis=1) - 1
+        scores = lengths - 2 * np.arange(self.max_edits + 1)[:, None]
+        return np.where(scores == np.maximum.accumulate(scores), lengths, np.nan)
+
+    def _equal_words(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """By diagonal, 64-bit part and pair: bit n + 1 is set if our word n equals theirs on that diagonal."""
+        shifts, width = np.arange(-self.max_edits, self.max_edits + 1), 64 * (self.reach // 64 + 1)
+        spaced = np.zeros((2, len(ours) + 2, width), np.uint16)
+        spaced[0, 1:-1, 1 : self.reach + 1], spaced[1, 1:-1, 1 : self.reach + 1] = ours, theirs
+        ours, theirs = spaced[0, 1:-1].ravel(), spaced[1].ravel()
+
+        def bits(flags: np.ndarray) -> np.ndarray:
+            return np.packbits(flags, bitorder="little").view("<u8").reshape(-1, width // 64)
+
+        equal = np.array([bits(ours == theirs[width + shift :][: len(ours)]).T for shift in shifts.tolist()])
+        return equal & bits(ours != 0).T & bits(np.arange(width) + shifts[:, None] <= self.reach)[:, :, None]
 
 
 def fitting_matches(texts: DataFrame, surroundings: Surroundings) -> DataFrame:
@@ -188,7 +268,7 @@ def fitting_matches(texts: DataFrame, surroundings: Surroundings) -> DataFrame:
         return (pa.record_batch(surroundings.search(tiles), schema=schema) for tiles in _whole_tiles(batches))
 
     return (
-        map_slices(texts, surroundings.holders, _HOLDER)
+        map_slices(texts, surroundings.holders, _HOLDER, CACHED_SLICE_BYTES)
         .withColumn("other", F.explode(others))
         .select(tile.alias("tile"), "doc_id", "position", "open", "words")
         .repartition("tile")
@@ -216,32 +296,55 @@ def _or_scans(
 
 
 def _pair_index(tile: np.ndarray, words: np.ndarray, middle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort the word pairs by tile, side and words: their order, each one's place, and the equal ones before it.
+    """Sort the word pairs by tile, side and words: their rows, where each one's equals start, and those before it.
 
     Pairs beyond the ends of a text equal none. Pairs whose hashes collide only cost comparisons.
     """
-    keys = words[:, :-1].astype(np.uint64) << 16
-    keys |= words[:, 1:]
-    keys[:, middle:] |= 1 << 32
-    keys ^= tile.view(np.uint64)[:, None]
-    keys *= GOLDEN
-    shape, keys, low = keys.shape, keys.ravel(), np.uint64((1 << keys.size.bit_length()) - 1)
-    numbers = np.arange(len(keys), dtype=np.int32)
-    keys &= ~low
-    keys |= numbers.view(np.uint32)
-    keys.sort()
-    order = (keys & low).astype(np.int32)
-    keys &= ~low
-    firsts = np.maximum.accumulate(numbers * np.append(True, keys[1:] != keys[:-1]))
-    places, earlier = np.empty_like(numbers), np.empty_like(numbers)
-    places[order], earlier[order] = numbers, numbers - firsts
-    return order, places.reshape(shape), earlier.reshape(shape) * ((words[:, :-1] != 0) & (words[:, 1:] != 0))
+    width, sizes = words.shape[1] - 1, np.unique(tile, return_counts=True)[1]
+    holders, starts, earlier = (np.zeros((len(words), width), np.int32) for _ in range(3))
+    for first, end in bounds_of(sizes)[list(cuts(sizes, CACHED_ROWS))].tolist():
+        keys = words[first:end, :-1].astype(np.uint64) << 16
+        keys |= words[first:end, 1:]
+        keys[:, middle:] |= 1 << 32
+        keys ^= tile[first:end, None].view(np.uint64)
+        keys *= GOLDEN
+        keys, low = keys.ravel(), np.uint64((1 << keys.size.bit_length()) - 1)
+        keys &= ~low
+        keys |= np.arange(len(keys), dtype=np.uint32)
+        keys.sort()
+        order = keys.astype(np.int32) & int(low)
+        keys &= ~low
+        repeats = np.flatnonzero(keys[1:] == keys[:-1]).astype(np.int32) + 1
+        firsts = np.maximum.accumulate((repeats - 1) * (np.diff(repeats, prepend=np.int32(-1)) > 1))
+        holders[first:end], repeated = order.reshape(-1, width) // width + first, order[repeats].astype(np.intp)
+        starts[first:end].ravel()[repeated] = firsts + first * width
+        earlier[first:end].ravel()[repeated] = repeats - firsts
+    earlier *= (words[:, :-1] != 0) & (words[:, 1:] != 0)
+    return holders.ravel(), starts, earlier
 
 
 def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    running = np.zeros((len(flags), flags.shape[1] + 1), np.int32)
-    np.cumsum(flags, axis=1, dtype=np.int32, out=running[:, 1:])
-    return running[:, width:] - running[:, :-width]
+    """The sum of every ``width`` consecutive flags of each row, from windows that double in size."""
+    values = np.zeros(flags.size + width - 1, np.min_scalar_type(width))
+    values[: flags.size] = flags.ravel()
+    sums, done = values, 1
+    for digit in f"{width:b}"[1:]:
+        sums, done = sums[:-done] + sums[done:], 2 * done
+        if digit == "1":
+            sums, done = sums[:-1] + values[done:], done + 1
+    return sums.reshape(flags.shape)[:, : flags.shape[1] - width + 1]
+
+
+def _in_steps(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The same integers in the same order, ``size`` at a time."""
+    held = np.empty(0, np.int64)
+    for part in parts:
+        held = np.append(held, part)
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if len(held):
+        yield held
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
